@@ -49,4 +49,4 @@ def analyze(
 ) -> Analysis:
     """Clean the raw inputs and store their analysis. Conflicting item or user rows stop it before any output."""
     clean = clean_visits(visits, gap).select(*SESSION, "item_id", *VISIT_ORDER)
-    return write_analysis(*materialize_all(clean, item_catalog(items, ["category"]), user_directory(users)), folder, bins)
+    return write_analysis(*materialize_all(clean, item_catalog(items), user_directory(users)), folder, bins)

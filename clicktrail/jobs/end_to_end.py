@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from clicktrail.jobs.analysis import store_clean_visits, write_analysis
 from clicktrail.jobs.evaluation import by_model, write_evaluation
-from clicktrail.jobs.recommending import DEFAULT_TOP_N, train_model
+from clicktrail.jobs.recommending import MAIN_MODELS, train_model
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators.dimensions import item_catalog, user_directory
 from clicktrail.operators.sessions import session_sequences
 from clicktrail.session import side_by_side
-from clicktrail.sources.exports import read_session_csv, write_session_csv
+from clicktrail.sources.exports import read_session_sequences, write_session_csv
 from clicktrail.sources.filesystem import is_complete, mark_complete
 from clicktrail.sources.tables import read_stored, write_tables
 
@@ -41,11 +41,11 @@ def run_all_stages(visits: DataFrame, items: DataFrame, users: DataFrame, folder
     export = stage("export", lambda path: write_session_csv(session_sequences(clean), path))
 
     def train_and_evaluate(name: str, load: Callable) -> DataFrame:
-        top_n = DEFAULT_TOP_N[name]
+        top_n = MAIN_MODELS[name]
         model = stage(f"{name}_model", lambda path: train_model(name, clean, catalog, top_n).save(path))
         evaluation = stage(
             f"{name}_evaluation",
-            lambda path: write_evaluation(load(spark, model), read_session_csv(spark, export), path, top_n),
+            lambda path: write_evaluation(load(spark, model), read_session_sequences(spark, export), path, top_n),
         )
         return read_stored(spark, f"{evaluation}/summary")
 

@@ -7,7 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.jobs.recommending import DEFAULT_TOP_N, Model, answer_with_models, train_model, training_tables
+from clicktrail.jobs.recommending import (
+    MAIN_MODELS,
+    Model,
+    answer_with_models,
+    default_top_n,
+    train_model,
+    training_tables,
+)
 from clicktrail.models.popularity import popular_answers
 from clicktrail.operators.dimensions import item_catalog
 from clicktrail.operators.evaluation import (
@@ -21,6 +28,7 @@ from clicktrail.operators.evaluation import (
 )
 from clicktrail.operators.requests import as_rows
 from clicktrail.operators.sessions import clean_visits, session_sequences
+from clicktrail.session import side_by_side
 from clicktrail.sources.tables import write_table, write_tables
 
 
@@ -42,9 +50,8 @@ def _summary(scored: DataFrame, top_n: int) -> DataFrame:
     return hit_rate(scored).select(F.lit(top_n).alias("top_n"), "*")
 
 
-def write_evaluation(model: Model, test_sessions: DataFrame, folder: str, top_n: int) -> Evaluation:
+def write_evaluation(model: Model, sequences: DataFrame, folder: str, top_n: int) -> Evaluation:
     """Store a trained model's hit rate, each session's outcome, and the sessions too short to use."""
-    sequences = parse_sessions(test_sessions)
     cases = holdout_cases(sequences)
     scored = score_cases(cases, model.answer(cases, top_n)).drop("query_id").withColumnRenamed("item_ids", "seeds")
     stored = write_tables(folder, sessions=scored, skipped=skipped_sessions(sequences))
@@ -54,26 +61,39 @@ def write_evaluation(model: Model, test_sessions: DataFrame, folder: str, top_n:
 def evaluate(
     name: str, visits: DataFrame, items: DataFrame, test_sessions: DataFrame, folder: str, top_n: int | None = None
 ) -> Evaluation:
-    """Clean, train the ``attribute`` or ``hybrid`` model, recommend and score."""
-    top_n = DEFAULT_TOP_N.get(name) if top_n is None else top_n
+    """Clean, train the named model, recommend and score."""
+    top_n = default_top_n(name) if top_n is None else top_n
     model = train_model(name, clean_visits(visits), item_catalog(items), top_n)
-    return write_evaluation(model, test_sessions, folder, top_n)
+    return write_evaluation(model, parse_sessions(test_sessions), folder, top_n)
 
 
 def score_both_models(visits: DataFrame, items: DataFrame, test_sessions: DataFrame) -> DataFrame:
     """Every test case once per model, with the ``recommended`` list and whether it is a ``hit``."""
     cases = holdout_cases(parse_sessions(test_sessions))
-    answers = answer_with_models(DEFAULT_TOP_N, *training_tables(visits, items), cases)
+    answers = answer_with_models(MAIN_MODELS, *training_tables(visits, items), cases)
     return by_model({name: score_cases(cases, lists) for name, lists in answers.items()})
 
 
+def _hit_rates(lengths: dict[str, int], visits: DataFrame, items: DataFrame, sequences: DataFrame) -> DataFrame:
+    cases, tables = side_by_side(
+        visits.sparkSession, lambda: holdout_cases(sequences), lambda: training_tables(visits, items)
+    )
+    answers = answer_with_models(lengths, *tables, cases)
+    return by_model({name: _summary(score_cases(cases, answers[name]), top_n) for name, top_n in lengths.items()})
+
+
+def evaluate_both_models(visits: DataFrame, items: DataFrame, test_sessions: DataFrame) -> DataFrame:
+    """The hit rate of each main model, at its usual list length."""
+    return _hit_rates(MAIN_MODELS, visits, items, parse_sessions(test_sessions))
+
+
 def compare_models(
     visits: DataFrame, items: DataFrame, test_sessions: DataFrame, cutoffs: Sequence[int] = (1, 5, 10)
 ) -> DataFrame:
     """Hit rate and reciprocal rank of both models and of plain popularity, at equal list lengths."""
     clean, catalog = training_tables(visits, items)
     cases = holdout_cases(parse_sessions(test_sessions))
-    answers = answer_with_models(dict.fromkeys(DEFAULT_TOP_N, max(cutoffs)), clean, catalog, cases)
+    answers = answer_with_models(dict.fromkeys(MAIN_MODELS, max(cutoffs)), clean, catalog, cases)
     answers["popular"] = popular_answers(cases, clean, max(cutoffs))
     return by_model({name: metrics_by_cutoff(score_cases(cases, lists), cutoffs) for name, lists in answers.items()})
 
@@ -81,14 +101,12 @@ def compare_models(
 def evaluate_on_later_sessions(visits: DataFrame, items: DataFrame, split_ts: int, top_n: int = 5) -> DataFrame:
     """Both models' hit rates on the sessions from ``split_ts`` on, after training only on the visits before."""
     is_earlier = F.col("unix_ts") < split_ts
-    cases = holdout_cases(session_sequences(clean_visits(visits.where(~is_earlier))))
-    clean, catalog = training_tables(visits.where(is_earlier), items)
-    answers = answer_with_models(dict.fromkeys(DEFAULT_TOP_N, top_n), clean, catalog, cases)
-    return by_model({name: _summary(score_cases(cases, lists), top_n) for name, lists in answers.items()})
+    later_sessions = session_sequences(clean_visits(visits.where(~is_earlier)))
+    return _hit_rates(dict.fromkeys(MAIN_MODELS, top_n), visits.where(is_earlier), items, later_sessions)
 
 
 def measure_coverage(visits: DataFrame, items: DataFrame, requests: DataFrame) -> DataFrame:
     """How much of each category both models show in answer to ``requests``, and how unevenly."""
     clean, catalog = training_tables(visits, items)
-    answers = answer_with_models(DEFAULT_TOP_N, clean, catalog, requests)
+    answers = answer_with_models(MAIN_MODELS, clean, catalog, requests)
     return by_model({name: coverage(as_rows(lists), catalog) for name, lists in answers.items()})

@@ -4,45 +4,90 @@ Batches are applied in rising order. One that is stored already is skipped, so a
 offer all batches again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktrail.functions.times import floor_to
 from clicktrail.operators.overlaps import MAX_NARROW, cosine, overlaps, split_baskets, wide_products
 from clicktrail.operators.ranking import spread
-from clicktrail.operators.sessions import SESSION_GAP, clean_visits, complete_visits, condense, session_sequences
+from clicktrail.operators.sessions import (
+    SESSION,
+    SESSION_GAP,
+    VISIT,
+    VISIT_ORDER,
+    complete_visits,
+    session_number,
+    time_spans,
+)
 from clicktrail.operators.similarity import CELL, visited_items
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.sources.scratch import materialize
 
 _PAIR = ["item_a", "item_b"]
+_STORED_SESSION = ["user_id", "first_ts"]
 
 
 class SessionStore:
-    """The clean sessions of all visits so far. A late visit may extend, reorder or join stored sessions."""
+    """The clean sessions of all visits so far. A late visit may extend, reorder or join stored sessions.
+
+    A stored session keeps its time span and its first visit to each item, which is all that a merge needs.
+    One-item sessions are kept too, as they may grow. A replaced session is overwritten by an empty row.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
         self._gap = gap
-        self._history = BatchLog(spark, f"{folder}/history", "user_id long, item_id long, unix_ts long, event_seq long")
-        self._sessions = KeyedTable(
-            spark, f"{folder}/sessions", "user_id long, start_ts long, item_ids array<long>, since_batch int", ("user_id",)
+        schema = (
+            "user_id long, first_ts long, last_ts long, "
+            "visits array<struct<unix_ts: long, event_seq: long, item_id: long>>, since_batch int"
         )
+        self._table = KeyedTable(spark, folder, schema, tuple(_STORED_SESSION))
 
     def apply(self, batch: int, visits: DataFrame) -> None:
-        """Merge a batch. Only its users are cut into sessions again, from their condensed history."""
-        if batch <= self._sessions.last_batch():
+        """Merge a batch. Only the sessions that its visits fall into or touch are computed and written."""
+        if batch <= self._table.last_batch():
             return
-        self._history.replace(batch, condense(visits, self._gap))
-        history = self._history.read(through=batch)
-        users = history.where(F.col("batch") == batch).select("user_id").distinct()
-        sessions = session_sequences(clean_visits(history.drop("batch").join(users, "user_id"), self._gap))
-        dated = sessions.drop("session_id", "end_ts").join(
-            self._sessions.lookup(users), ["user_id", "start_ts", "item_ids"], "left"
+        arrived = complete_visits(visits).select(*VISIT, "event_seq", floor_to("unix_ts", self._gap).alias("slot"))
+        stored = self._table.read().dropna(subset="last_ts")
+        spans = materialize(self._touched_spans(arrived, stored))
+        replaced = stored.join(spans.where(F.isnull("slot")), [*_STORED_SESSION, "last_ts"])
+
+        visit = F.struct(*VISIT_ORDER, "item_id")
+        merged = (
+            arrived.join(spans, ["user_id", "slot"])
+            .select(*SESSION, "last_ts", *VISIT_ORDER, "item_id")
+            .union(replaced.select(*SESSION, "last_ts", F.inline("visits")))
+            .groupBy(*SESSION, "item_id")
+            .agg(F.min(visit).alias("visit"), F.max("last_ts").alias("last_ts"))
+            .groupBy(*SESSION)
+            .agg(
+                F.min("visit.unix_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+                F.sort_array(F.collect_list("visit")).alias("visits"),
+            )
         )
-        self._sessions.upsert(batch, dated.fillna({"since_batch": batch}))
+        before = replaced.select(*_STORED_SESSION, F.col("visits.item_id").alias("items_before"), "since_batch")
+        since_batch = F.when(F.col("visits.item_id") == F.col("items_before"), F.col("since_batch")).otherwise(batch)
+        self._table.upsert(batch, merged.join(before, _STORED_SESSION, "full").withColumn("since_batch", since_batch))
 
     def sessions(self) -> DataFrame:
         """``user_id``, ``start_ts``, ``item_ids``, and ``since_batch``, from which on the row has been as it is."""
-        return self._sessions.read()
+        return (
+            self._table.read()
+            .where(F.array_size("visits") >= 2)
+            .select("user_id", "first_ts", "visits.item_id", "since_batch")
+            .toDF("user_id", "start_ts", "item_ids", "since_batch")
+        )
+
+    def _touched_spans(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The slots of new visits and the stored sessions that join them, numbered as the merged sessions."""
+        slots = time_spans(arrived, "slot")
+        of_same_users = stored.select(*_STORED_SESSION, "last_ts").join(slots, "user_id", "left_semi")
+        return (
+            slots.unionByName(of_same_users, allowMissingColumns=True)
+            .withColumn("session_id", session_number(self._gap))
+            .withColumn("n_slots", F.count("slot").over(Window.partitionBy(*SESSION)))
+            .where(F.col("n_slots") > 0)
+        )
 
 
 class SimilarityStore:
@@ -74,7 +119,9 @@ class SimilarityStore:
         before = self._counts.read(through=earlier_batch).join(pairs, _PAIR, "left_semi").select(*_PAIR, "dot")
         if baskets.wide is not None:
             earlier_cells = baskets.wide.where(F.col("batch") <= earlier_batch)
-            before = before.union(wide_products(pairs, earlier_cells).select(*_PAIR, "dot"))
+            already_wide = earlier_cells.groupBy("basket").count().where(F.col("count") > self._max_narrow)
+            uncounted = earlier_cells.join(already_wide, "basket", "left_semi")
+            before = before.union(wide_products(pairs, uncounted).select(*_PAIR, "dot"))
         return pairs.join(before.groupBy(*_PAIR).agg(F.sum("dot").alias("before")), _PAIR, "left").select(
             *_PAIR,
             F.coalesce("before", F.lit(0)).alias("shared_before"),

@@ -85,7 +85,8 @@ def analyze_lines(event_lines: DataFrame, item_lines: DataFrame, user_lines: Dat
 
 def analyze_files(spark: SparkSession, items_path: str, users_path: str, events_path: str, folder: str) -> Analysis:
     """``analyze_lines`` for CSV files, folders or globs."""
-    return analyze_lines(*(deliveries.read_lines(spark, path) for path in (events_path, items_path, users_path)), folder)
+    lines = (deliveries.read_lines(spark, path) for path in (events_path, items_path, users_path))
+    return analyze_lines(*lines, folder)
 
 
 def stored_catalog(spark: SparkSession, path: str, attributes: Sequence[str] = ATTRIBUTES) -> KeyedTable:
@@ -122,5 +123,5 @@ def merge_into_catalog(catalog: KeyedTable, lines: DataFrame, folder: str) -> Da
         .dropna(subset="outcome")
     )
     if not changes.isEmpty():
-        catalog.upsert(catalog.last_batch() + 1, changes.drop("outcome"))
+        catalog.upsert(catalog.last_batch() + 1, changes)
     return catalog.read().join(changes.select("item_id", "outcome"), "item_id", "left").fillna({"outcome": "unchanged"})

@@ -14,7 +14,15 @@ from clicktrail.sources.tables import write_table
 
 Model = AttributeModel | HybridModel
 
-DEFAULT_TOP_N = {"attribute": ATTRIBUTE_TOP_N, "hybrid": HYBRID_TOP_N}
+MODEL_NAMES = ("attribute", "hybrid", "weighted_hybrid")
+
+# The two models that reports set side by side, with the usual lengths of their answers.
+MAIN_MODELS = {"attribute": ATTRIBUTE_TOP_N, "hybrid": HYBRID_TOP_N}
+
+
+def default_top_n(name: str) -> int:
+    """The usual length of a model's answers."""
+    return ATTRIBUTE_TOP_N if name == "attribute" else HYBRID_TOP_N
 
 
 def training_tables(visits: DataFrame, items: DataFrame) -> list[DataFrame]:
@@ -23,12 +31,12 @@ def training_tables(visits: DataFrame, items: DataFrame) -> list[DataFrame]:
 
 
 def train_model(name: str, clean: DataFrame, catalog: DataFrame, top_n: int) -> Model:
-    """The ``attribute`` or the ``hybrid`` model, for answers of ``top_n`` items."""
+    """One of ``MODEL_NAMES``, for answers of ``top_n`` items."""
+    if name not in MODEL_NAMES:
+        raise ValueError(f"unknown model {name!r}; choose from {MODEL_NAMES}")
     if name == "attribute":
         return AttributeModel.train(clean, catalog)
-    if name == "hybrid":
-        return HybridModel.train(clean, catalog, top_n)
-    raise ValueError(f"unknown model {name!r}; choose from {sorted(DEFAULT_TOP_N)}")
+    return HybridModel.train(clean, catalog, top_n, weighted=name == "weighted_hybrid")
 
 
 def answer_with_models(

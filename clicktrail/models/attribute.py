@@ -65,6 +65,14 @@ class AttributeModel:
         """The recommendations as one ``recommended`` array per request."""
         return as_answers(self.recommend(requests, top_n))
 
+    def score(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The ``score`` of chosen ``pairs`` of ``query_id`` and ``item_id``, such as another model's candidates.
+
+        Pairs whose request has no listed seed, or whose item has no trained label, are left out.
+        """
+        described = pairs.join(self._candidates(), "item_id").join(self._profile_arrays(requests), "query_id")
+        return described.select(*pairs.columns, match_score("item_labels").alias("score"))
+
     def target_ranks(self, cases: DataFrame) -> DataFrame:
         """Every case with ``n_candidates``, and with ``target_score``, ``n_above`` and ``n_tied``.
 

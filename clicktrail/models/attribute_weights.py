@@ -8,7 +8,7 @@ and the fit runs on those few counts.
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.dimensions import attributes_of
@@ -18,33 +18,38 @@ from clicktrail.sources.tables import literal_table
 _TOLERANCE = 1e-9
 
 
+def _totals_by_values(rows: DataFrame, attributes: list[str], total: str) -> DataFrame:
+    """The sum of ``n`` for each subset of the attributes, a bit ``mask``, and each of its non-null ``values``."""
+
+    def key(mask: int) -> Column:
+        chosen = [name for bit, name in enumerate(attributes) if mask >> bit & 1]
+        return F.struct(F.lit(mask).alias("mask"), F.array(*chosen).cast("array<string>").alias("values"))
+
+    return (
+        rows.select("n", F.inline(F.array(*map(key, range(2 ** len(attributes))))))
+        .where(~F.exists("values", F.isnull))
+        .groupBy("mask", "values")
+        .agg(F.sum("n").cast("decimal(19,0)").alias(total))
+    )
+
+
 def _pattern_counts(transitions: DataFrame, catalog: DataFrame) -> tuple[list[int], list[int]]:
     """The chosen pairs and all pairs for each pattern, a bit mask of exactly the attributes that agree."""
     attributes = attributes_of(catalog)
-    masks = range(2 ** len(attributes))
-    following = catalog.toDF(*(f"next_{name}" for name in catalog.columns)).withColumnRenamed("next_item_id", "next_id")
-    agreement = sum(F.when(F.col(name) == F.col(f"next_{name}"), 1 << bit).otherwise(0) for bit, name in enumerate(attributes))
+    following = catalog.select("item_id", *attributes).toDF("next_id", *(f"next_{name}" for name in attributes))
+    bits = [F.when(F.col(name) == F.col(f"next_{name}"), 1 << bit).otherwise(0) for bit, name in enumerate(attributes)]
     steps = materialize(
         transitions.join(catalog, "item_id")
         .join(following, "next_id")
-        .groupBy(*attributes, agreement.alias("agreement"))
+        .groupBy(*attributes, sum(bits).alias("pattern"))
         .agg(F.sum("n").alias("n"))
     )
-
-    def filed(rows: DataFrame, count: str) -> DataFrame:
-        keys = [
-            F.struct(
-                F.lit(mask).alias("mask"),
-                F.array(*(name for bit, name in enumerate(attributes) if mask >> bit & 1)).cast("array<string>").alias("values"),
-            )
-            for mask in masks
-        ]
-        complete = rows.select("n", F.inline(F.array(*keys))).where(~F.exists("values", F.isnull))
-        return complete.groupBy("mask", "values").agg(F.sum("n").cast("decimal(19,0)").alias(count))
-
-    pairs = filed(steps, "steps").join(filed(catalog.withColumn("n", F.lit(1)), "items"), ["mask", "values"])
+    items = _totals_by_values(catalog.withColumn("n", F.lit(1)), attributes, "items")
+    pairs = _totals_by_values(steps, attributes, "steps").join(items, ["mask", "values"])
     at_least = dict(pairs.groupBy("mask").agg(F.sum(F.col("steps") * (F.col("items") - 1))).collect())
-    chosen = dict(steps.groupBy("agreement").agg(F.sum("n")).collect())
+    chosen = dict(steps.groupBy("pattern").agg(F.sum("n")).collect())
+
+    masks = range(2 ** len(attributes))
     exactly = [
         sum((-1) ** (wider ^ mask).bit_count() * int(at_least.get(wider, 0)) for wider in masks if wider & mask == mask)
         for mask in masks

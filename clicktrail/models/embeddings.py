@@ -6,15 +6,16 @@ MLlib's word2vec keeps the vectors of all items on one machine. Here they stay a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.vectors import divided, dot, weighted_sum
+from clicktrail.functions.vectors import dot, weighted_sum
 from clicktrail.operators.sessions import transition_counts
 from clicktrail.operators.statistics import item_visit_counts
 from clicktrail.sources.scratch import materialize
 
 
-def _unit_length(vectors: DataFrame, dimensions: int) -> DataFrame:
-    measured = vectors.withColumn("length", F.sqrt(dot("embedding", "embedding", dimensions)))
-    return measured.select("item_id", divided("embedding", "length", dimensions).cast("array<float>").alias("embedding"))
+def _unit_length(vectors: DataFrame) -> DataFrame:
+    scaled = F.transform("embedding", lambda value: (value / F.col("length")).cast("float"))
+    measured = vectors.withColumn("length", F.sqrt(dot("embedding", "embedding")))
+    return measured.select("item_id", scaled.alias("embedding"))
 
 
 def item_embeddings(clean: DataFrame, dimensions: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
@@ -36,7 +37,8 @@ def item_embeddings(clean: DataFrame, dimensions: int = 32, steps: int = 3, seed
         .join(items.withColumnRenamed("item_id", "context_id"), "context_id")
         .select("item_id", "context_id", (F.col("n") / F.sqrt("n_sessions")).alias("weight"))
     )
-    noise = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.xxhash64("item_id", axis, F.lit(seed)) / 2.0**63)
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    noise = F.transform(axes, lambda axis: F.xxhash64("item_id", axis, F.lit(seed)) / 2.0**63)
     vectors = items.select("item_id", noise.cast("array<float>").alias("embedding"))
     for _ in range(steps):
         sums = (
@@ -44,5 +46,5 @@ def item_embeddings(clean: DataFrame, dimensions: int = 32, steps: int = 3, seed
             .groupBy("item_id")
             .agg(weighted_sum("embedding", "weight", dimensions).alias("embedding"))
         )
-        vectors = materialize(_unit_length(sums, dimensions))
+        vectors = materialize(_unit_length(sums))
     return items.join(vectors, "item_id")

@@ -1,12 +1,12 @@
 """Predicting, at each visit, whether the user is about to leave."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import usable_weight
 from clicktrail.functions.times import floor_to
 from clicktrail.models.logistic import LogisticModel
-from clicktrail.operators.sessions import SESSION, SESSION_GAP, complete_visits, session_number
+from clicktrail.operators.sessions import SESSION, SESSION_GAP, VISIT_ORDER, complete_visits, session_number, time_spans
 
 FEATURES = ("strength", "no_strength", "opens_session", "depth", "time_in_session", "own_exit_rate")
 
@@ -14,6 +14,10 @@ FEATURES = ("strength", "no_strength", "opens_session", "depth", "time_in_sessio
 _PRIOR_VISITS = 5
 
 
+def _visits_before(keys: list[str], order: str) -> Column:
+    return F.sum("n").over(Window.partitionBy(*keys).orderBy(order)) - F.col("n")
+
+
 def _progress_by_second(visits: DataFrame, gap: int) -> DataFrame:
     """How far a user and their session have come before each second in which they visit anything.
 
@@ -22,14 +26,13 @@ def _progress_by_second(visits: DataFrame, gap: int) -> DataFrame:
     slotted = visits.withColumn("slot", floor_to("unix_ts", gap))
     session = Window.partitionBy(*SESSION)
     slots = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"), F.count("*").alias("n"))
+        time_spans(slotted, "slot", F.count("*").alias("n"))
         .withColumn("session_id", session_number(gap))
         .select(
             *SESSION,
             "slot",
-            (F.sum("n").over(Window.partitionBy("user_id").orderBy("slot")) - F.col("n")).alias("user_visits"),
-            (F.sum("n").over(session.orderBy("slot")) - F.col("n")).alias("session_visits"),
+            _visits_before(["user_id"], "slot").alias("user_visits"),
+            _visits_before(SESSION, "slot").alias("session_visits"),
             F.min("first_ts").over(session).alias("session_start"),
             F.max("last_ts").over(session).alias("session_end"),
         )
@@ -37,7 +40,7 @@ def _progress_by_second(visits: DataFrame, gap: int) -> DataFrame:
     return (
         slotted.groupBy("user_id", "slot", "unix_ts")
         .agg(F.count("*").alias("n"), F.max("event_seq").alias("last_seq"))
-        .withColumn("slot_visits", F.sum("n").over(Window.partitionBy("user_id", "slot").orderBy("unix_ts")) - F.col("n"))
+        .withColumn("slot_visits", _visits_before(["user_id", "slot"], "unix_ts"))
         .join(slots, ["user_id", "slot"])
     )
 
@@ -45,7 +48,7 @@ def _progress_by_second(visits: DataFrame, gap: int) -> DataFrame:
 def exit_examples(visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Every complete visit with ``is_exit`` and with ``FEATURES`` that use only itself and earlier visits."""
     interaction = F.col("interaction") if "interaction" in visits.columns else F.lit(None).cast("double")
-    visits = complete_visits(visits).select("user_id", "unix_ts", "event_seq", usable_weight(interaction).alias("weight"))
+    visits = complete_visits(visits).select("user_id", *VISIT_ORDER, usable_weight(interaction).alias("weight"))
     depth = F.col("session_visits") + F.col("slot_visits")
     earlier_visits = F.col("user_visits") + F.col("slot_visits")
     return visits.join(_progress_by_second(visits, gap), ["user_id", "unix_ts"]).select(

@@ -6,8 +6,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,8 @@ class LogisticModel:
         positive, negative = examples.agg(*(F.count_if(F.col("label") == outcome) for outcome in (1, 0))).first()
         if not (positive and negative):
             return cls(math.log((positive + 1) / (negative + 1)), dict.fromkeys(features, 0.0))
-        regression = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4)
+        # With few features, reweighted least squares needs far fewer passes than a gradient method.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=15, tol=1e-2)
         fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 

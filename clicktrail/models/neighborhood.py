@@ -1,9 +1,8 @@
-"""Recommenders that count directly: summed item similarity, next-item transitions and similar sessions."""
+"""Recommenders that count directly: by summed item similarity, and by next-item transitions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.ranking import spread, top_k
 from clicktrail.operators.requests import as_rows, best_scored, first_unseen, seeds_of, shortlist_depth, shortlists
 from clicktrail.sources.scratch import materialize
 
@@ -54,42 +53,3 @@ def by_next_item(requests: DataFrame, transitions: DataFrame, catalog: DataFrame
         .join(steps, ["anchor_id", "item_id"])
         .select("query_id", "rec_rank", "item_id", "anchor_id", (F.col("n") / F.col("total")).alias("probability"))
     )
-
-
-def by_similar_sessions(
-    requests: DataFrame, sequences: DataFrame, top_n: int = 5, recent: int = 100, similar: int = 20
-) -> DataFrame:
-    """Session-based nearest neighbours (Jannach and Ludewig, 2017).
-
-    A request is compared with the ``recent`` latest sessions of each of its seeds. The ``similar`` closest
-    by cosine then vote for their items with that cosine.
-    """
-    session = ["user_id", "start_ts"]
-    recency = [F.desc("start_ts"), "user_id"]
-    sessions = materialize(sequences.select(*session, F.col("item_ids").alias("items")))
-    latest = (
-        top_k(sessions.select(*session, F.explode("items").alias("item_id")), ["item_id"], recency, recent)
-        .groupBy("item_id")
-        .agg(F.collect_list(F.struct(*session)).alias("sessions"))
-    )
-    seed_sets = requests.select("query_id", F.array_distinct(F.array_compact("item_ids")).alias("seeds"))
-    pool = (
-        spread(seed_sets.select("query_id", F.explode("seeds").alias("item_id")).join(latest, "item_id"), "query_id")
-        .select("query_id", F.inline("sessions"))
-        .distinct()
-    )
-    shared = F.size(F.array_intersect("seeds", "items")).cast("double")
-    compared = (
-        pool.join(sessions, session)
-        .join(seed_sets, "query_id")
-        .select("query_id", *session, F.sqrt(F.pow(shared, 2) / F.size("items") / F.size("seeds")).alias("similarity"))
-    )
-    scores = (
-        top_k(compared, ["query_id"], [F.desc("similarity"), *recency], similar)
-        .join(sessions, session)
-        .join(seed_sets, "query_id")
-        .select("query_id", "similarity", F.explode(F.array_except("items", "seeds")).alias("item_id"))
-        .groupBy("query_id", "item_id")
-        .agg(F.sum("similarity").alias("score"))
-    )
-    return best_scored(scores, "query_id", top_n)

@@ -20,7 +20,16 @@ from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 from clicktrail.sources.tables import read_stored, write_table
 
-FEATURES = ("place", "votes", "n_seeds", "mean_similarity", "top_similarity", "recent_similarity", "likeness", "popularity")
+FEATURES = (
+    "place",
+    "votes",
+    "n_seeds",
+    "mean_similarity",
+    "top_similarity",
+    "recent_similarity",
+    "likeness",
+    "popularity",
+)
 
 # Features are summed as decimals, so that equal seeds get equal scores in any order of addition.
 _EXACT = "decimal(8,7)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rank_key
 from clicktrail.operators.dimensions import with_category
-from clicktrail.operators.ranking import ordered_list, top_k
+from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import SCORE_DECIMALS
 from clicktrail.operators.similarity import visited_items
 from clicktrail.sources.scratch import materialize
@@ -43,7 +43,8 @@ def segment_users(clean: DataFrame, catalog: DataFrame, segments: int = 8, seed:
     if profiles.isEmpty():
         placed = profiles.withColumn("segment", F.lit(0))
     else:
-        placed = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(profiles).transform(profiles)
+        k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment")
+        placed = k_means.fit(profiles).transform(profiles)
     members = materialize(placed.select("user_id", "n_visits", "segment"))
     centres = (
         shares.join(members, "user_id")
@@ -79,7 +80,7 @@ def predict_categories(clean: DataFrame, catalog: DataFrame) -> DataFrame:
 
     items = cells.select("item_id", "category").distinct()
     sizes = items.dropna().groupBy(F.col("category").alias("choice")).count()
-    two_commonest = top_k(sizes, [], [F.desc("count"), "choice"], 2).agg(ordered_list(F.struct("choice", "count"), "rank"))
+    two_commonest = top_k(sizes, [], [F.desc("count"), "choice"], 2).agg(F.collect_list(F.struct("choice", "count")))
     defaults = (
         items.withColumn("commonest", two_commonest.scalar())
         .select("item_id", "category", F.inline("commonest"))

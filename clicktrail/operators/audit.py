@@ -22,10 +22,12 @@ def _repeats(table: DataFrame, *keys: str) -> Column:
 def audit_inputs(visits: DataFrame, items: DataFrame, users: DataFrame, late_after: int = DAY) -> DataFrame:
     """One row per ``measure`` of the raw tables, with its count ``n``.
 
-    ``incomplete``, ``repeat_in_session``, ``single_visit`` and ``clean`` add up to ``visits``.
+    ``incomplete``, ``repeat_in_session``, ``single_visit`` and ``clean`` add up to ``visits``. In a log
+    without ``received_at``, nothing is ``late``.
     """
     complete = complete_visits(visits)
-    is_late = epoch_seconds("received_at") - F.col("unix_ts") > late_after
+    arrival = epoch_seconds("received_at") if "received_at" in visits.columns else F.col("unix_ts")
+    is_late = arrival - F.col("unix_ts") > late_after
     counts = (
         summarize_sessions(clean_visits(visits, min_items=1))
         .agg(_total("n_visits").alias("first"), F.count_if(F.col("n_visits") == 1).alias("single"))

@@ -26,9 +26,8 @@ def page_rank(transitions: DataFrame, iterations: int = 20, damping: float = 0.8
     """
     transitions = materialize(transitions)
     outflow = transitions.groupBy("item_id").agg(F.sum("n").alias("outflow"))
-    edges = materialize(
-        transitions.join(outflow, "item_id").select("item_id", "next_id", (F.col("n") / F.col("outflow")).alias("share"))
-    )
+    share = F.col("n") / F.col("outflow")
+    edges = materialize(transitions.join(outflow, "item_id").select("item_id", "next_id", share.alias("share")))
     items = transitions.select(F.explode(F.array("item_id", "next_id")).alias("item_id")).distinct()
     nodes = materialize(
         items.join(outflow, "item_id", "left").select("item_id", F.col("outflow").isNull().alias("dead_end"))

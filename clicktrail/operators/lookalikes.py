@@ -6,7 +6,7 @@ Both searches put each user's items in order of rarity, since a rare item says m
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.overlaps import both_ways, most_similar
+from clicktrail.operators.overlaps import both_ways, cosine, most_similar
 from clicktrail.operators.ranking import rank_within, spread, top_k
 from clicktrail.sources.scratch import materialize
 
@@ -39,7 +39,8 @@ def approximate_neighbors(
     )
     met = (
         spread(cells.where(position > 1), "user_id")
-        .select("user_id", F.explode(partners).alias("position"), F.col("item_id").alias("item_a"), F.col("mass").alias("mass_a"))
+        .select("user_id", F.explode(partners), "item_id", "mass")
+        .toDF("user_id", "position", "item_a", "mass_a")
         .join(cells.toDF("user_id", "position", "item_b", "mass_b").hint("shuffle_hash"), ["user_id", "position"])
         .groupBy("item_a", "item_b", "mass_a", "mass_b")
         .agg(F.count("*").alias("dot"))
@@ -49,14 +50,15 @@ def approximate_neighbors(
         .groupBy("item_id", "mass")
         .agg(F.collect_list("hash"))
     )
-    sampled_share = F.least(sketch_size / F.greatest("mass", "neighbor_mass"), F.lit(1.0))
-    sampled_users = F.size(F.array_intersect("sketch", "neighbor_sketch"))
-    shared = F.least(F.greatest(sampled_users / sampled_share, "dot"), "mass", "neighbor_mass")
+    sampled_share = F.least(sketch_size / F.greatest("mass_a", "mass_b"), F.lit(1.0))
+    sampled_users = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    shared = F.least(F.greatest(sampled_users / sampled_share, "dot"), "mass_a", "mass_b")
     measured = (
         most_similar(both_ways(met), 2 * top_n)
-        .join(sketches.toDF("item_id", "mass", "sketch"), "item_id")
-        .join(sketches.toDF("neighbor_id", "neighbor_mass", "neighbor_sketch"), "neighbor_id")
-        .select("item_id", "neighbor_id", (shared / F.sqrt(F.col("mass") * F.col("neighbor_mass").cast("double"))).alias("similarity"))
+        .join(sketches.toDF("item_id", "mass_a", "sketch_a"), "item_id")
+        .join(sketches.toDF("neighbor_id", "mass_b", "sketch_b"), "neighbor_id")
+        .withColumn("dot", shared)
+        .select("item_id", "neighbor_id", cosine().alias("similarity"))
     )
     return most_similar(measured, top_n).select("item_id", "neighbor_rank", "neighbor_id", "similarity")
 
@@ -93,7 +95,8 @@ def similar_users(matrix: DataFrame, min_jaccard: float = 0.5, min_items: int =
     return (
         candidates.join(matrix, "user_id")
         .join(matrix.withColumnRenamed("user_id", "other_id"), ["other_id", "item_id"])
-        .groupBy(F.least("user_id", "other_id").alias("user_a"), F.greatest("user_id", "other_id").alias("user_b"), "both_sizes")
+        .withColumns({"user_a": F.least("user_id", "other_id"), "user_b": F.greatest("user_id", "other_id")})
+        .groupBy("user_a", "user_b", "both_sizes")
         .agg(F.count("*").alias("shared_items"))
         .withColumn("jaccard", F.col("shared_items") / (F.col("both_sizes") - F.col("shared_items")))
         .where(F.col("jaccard") >= min_jaccard)

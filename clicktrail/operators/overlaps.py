@@ -72,15 +72,19 @@ def _summed(products: DataFrame) -> DataFrame:
     return products.groupBy(*_PAIR).agg(F.sum("dot").alias("dot"))
 
 
-def _narrow_pairs(baskets: Baskets) -> DataFrame:
-    members = spread(baskets.narrow.select("basket", "item_id", "mass", "weight"), "basket")
-    first = members.toDF("basket", "item_a", "mass_a", "weight_a")
-    second = members.toDF("basket", "item_b", "mass_b", "weight_b")
+def _paired(members: DataFrame) -> DataFrame:
+    """The pairs within narrow baskets, with each column but ``basket`` suffixed by ``_a`` and ``_b``."""
+    names = members.withColumnRenamed("item_id", "item").columns
+    first, second = (members.toDF(*(n if n == "basket" else f"{n}_{side}" for n in names)) for side in "ab")
     return first.join(second.hint("merge"), "basket").where(F.col("item_a") < F.col("item_b"))
 
 
+def _narrow_members(baskets: Baskets) -> DataFrame:
+    return spread(baskets.narrow.select("basket", "item_id", "mass", "weight"), "basket")
+
+
 def _narrow_products(baskets: Baskets) -> DataFrame:
-    return _narrow_pairs(baskets).select(*_PAIR, (F.col("weight_a") * F.col("weight_b")).alias("dot"))
+    return _paired(_narrow_members(baskets)).select(*_PAIR, (F.col("weight_a") * F.col("weight_b")).alias("dot"))
 
 
 def _leading_products(seekers: DataFrame, wide: DataFrame) -> DataFrame:
@@ -187,16 +191,17 @@ def overlaps(
 def pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """Which ``basket`` holds which of ``pairs``, a result of ``overlaps``."""
     columns = ["basket", "item_a", "item_b"]
-    found = _narrow_pairs(baskets).join(pairs, ["item_a", "item_b"], "left_semi").select(*columns)
+    found = _paired(_narrow_members(baskets)).join(pairs, ["item_a", "item_b"], "left_semi").select(*columns)
     return found if baskets.wide is None else found.union(wide_products(pairs, baskets.wide).select(*columns))
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair as two rows of ``item_id``, ``neighbor_id``, ``dot`` and ``similarity``."""
+def both_ways(pairs: DataFrame, for_a: Column | bool = True, for_b: Column | bool = True) -> DataFrame:
+    """Each pair as a row of ``item_id``, ``neighbor_id``, ``dot`` and ``similarity`` for each item that wants it."""
     forward = F.col("forward")
     return (
-        pairs.select("item_a", "item_b", "dot", cosine().alias("similarity"))
+        pairs.withColumn("similarity", cosine())
         .withColumn("forward", F.explode(F.lit([True, False])))
+        .where(F.when(forward, for_a).otherwise(for_b))
         .select(
             F.when(forward, F.col("item_a")).otherwise(F.col("item_b")).alias("item_id"),
             F.when(forward, F.col("item_b")).otherwise(F.col("item_a")).alias("neighbor_id"),
@@ -212,11 +217,34 @@ def most_similar(neighbors: DataFrame, k: int, decimals: int | None = None) -> D
     return top_k(neighbors, ["item_id"], order, k, "neighbor_rank")
 
 
+def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFrame:
+    """The rows of ``both_ways`` that can be among an item's best ``k``, if all baskets are narrow.
+
+    Most pairs share one basket only. Such a partner loses to the ``k + 1`` strongest members of that basket,
+    unless it is one of them or close enough to tie.
+    """
+    tie = 2 * 10.0 ** -(15 if decimals is None else decimals)
+    strength = F.col("weight") / F.sqrt("mass")
+    strongest_first = Window.partitionBy("basket").orderBy(strength.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    shortfall = F.coalesce(F.nth_value(strength, k + 1).over(strongest_first) - strength, F.lit(0.0))
+    contends = shortfall * F.min(strength).over(Window.partitionBy("basket")) <= tie
+    pairs = (
+        _paired(_narrow_members(baskets).withColumn("contends", contends))
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"),
+            ((F.count("*") > 1) | F.bool_or("contends_a")).alias("a_contends"),
+            ((F.count("*") > 1) | F.bool_or("contends_b")).alias("b_contends"),
+        )
+    )
+    return both_ways(pairs, for_a=F.col("b_contends"), for_b=F.col("a_contends"))
+
+
 def nearest(baskets: Baskets, k: int, decimals: int | None = None) -> DataFrame:
     """The ``k`` most similar other items that share a basket with each item, as ``most_similar`` ranks them."""
     wide = baskets.wide
     if wide is None:
-        return most_similar(both_ways(_summed(_narrow_products(baskets))), k, decimals)
+        return most_similar(_narrow_contenders(baskets, k, decimals), k, decimals)
 
     # The head of each wide basket gives all its members a full list, whose last entry is the one to beat.
     head = k + 1

@@ -30,6 +30,13 @@ def complete_visits(visits: DataFrame) -> DataFrame:
     return visits.where(is_complete_visit())
 
 
+def time_spans(visits: DataFrame, slot: Column | str, *measures: Column) -> DataFrame:
+    """One row per user and ``slot``, with ``first_ts``, ``last_ts`` and any further ``measures``."""
+    return visits.groupBy("user_id", slot).agg(
+        F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"), *measures
+    )
+
+
 def session_number(gap: Column | int) -> Column:
     """Window expression: the session, from 0, of each of a user's spans ``first_ts`` to ``last_ts``."""
     in_order = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
@@ -45,11 +52,7 @@ def _in_slots(visits: DataFrame, gap: int) -> DataFrame:
 
 
 def _numbered_slots(slotted: DataFrame, gap: int, *measures: Column) -> DataFrame:
-    return (
-        slotted.groupBy("user_id", "_slot")
-        .agg(F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"), *measures)
-        .withColumn("session_id", session_number(gap))
-    )
+    return time_spans(slotted, "_slot", *measures).withColumn("session_id", session_number(gap))
 
 
 def clean_visits(visits: DataFrame, gap: int = SESSION_GAP, min_items: int = 2) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.times import HOUR, floor_to, monday_of, utc_date
 from clicktrail.operators.dimensions import with_category
 from clicktrail.operators.ranking import top_k
-from clicktrail.operators.sessions import SESSION, complete_visits, session_number, summarize_sessions
+from clicktrail.operators.sessions import SESSION, complete_visits, session_number, summarize_sessions, time_spans
 from clicktrail.sources.scratch import materialize
 
 COMPARED_GAPS = (HOUR // 2, HOUR, 4 * HOUR, 8 * HOUR, 24 * HOUR)
@@ -22,11 +22,7 @@ def session_gap_sweep(visits: DataFrame, gaps: Sequence[int] = COMPARED_GAPS) ->
     gaps = sorted(set(gaps))
     slotted = complete_visits(visits).withColumn("slot", floor_to("unix_ts", gaps[0]))
     numbers = [F.struct(F.lit(gap).alias("gap_seconds"), session_number(gap).alias("session_id")) for gap in gaps]
-    slots = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"))
-        .select("user_id", "slot", F.array(*numbers).alias("sessions"))
-    )
+    slots = time_spans(slotted, "slot").select("user_id", "slot", F.array(*numbers).alias("sessions"))
     lengths = (
         slotted.select("user_id", "slot", "item_id")
         .distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.jobs import loading
+from clicktrail.jobs.evaluation import evaluate_both_models
 from clicktrail.plans.inputs import Inputs
 from clicktrail.sources.scratch import scratch_path
 
@@ -34,6 +35,13 @@ def analyze_uploaded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loading.analyze_lines(*deliveries, scratch_path(spark, "deliveries")).report
 
 
+def evaluate_uploaded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both models' hit rates on the delivered test sessions, after training on the delivered events and items."""
+    data, folder = Inputs(spark, sf_dir), scratch_path(spark, "deliveries")
+    visits, items, _ = loading.load_inputs(*map(data.delivered, ("events", "items", "users")), folder)
+    return evaluate_both_models(visits, items, loading.load_sessions(data.delivered("sessions"), f"{folder}/sessions"))
+
+
 def catalog_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalog after the delivered item files are merged into it, with what happened to each item."""
     data, folder = Inputs(spark, sf_dir), scratch_path(spark, "catalog")

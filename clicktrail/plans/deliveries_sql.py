@@ -1,6 +1,7 @@
 """The queries over delivered files in DuckDB SQL."""
 
-from clicktrail.plans.inputs_sql import CATALOG, cleaned
+from clicktrail.plans.evaluations_sql import both_hit_rates
+from clicktrail.plans.inputs_sql import CATALOG, cases, cleaned, seeds
 from clicktrail.plans.reports_sql import headline
 
 _RECORDS = """
@@ -62,13 +63,18 @@ SELECT file_name, {_field("session_id")} AS session_id, {_field("user_id")} AS u
     {_field("session_items")} AS session_items
 FROM records WHERE feed = 'sessions'"""
 
-ANALYZE_UPLOADED_FILES = headline(f"""{_RECORDS}, {_EVENTS}, {_ITEMS}, {_USERS},
+_DELIVERED_INPUTS = f"""{_RECORDS}, {_EVENTS}, {_ITEMS}, {_USERS},
 ordered_events AS (
     SELECT *, row_number() OVER (ORDER BY file_name, line_id) AS event_seq FROM delivered_events),
 {cleaned(source="ordered_events")},
 catalog AS (SELECT * FROM delivered_items QUALIFY file_name = max(file_name) OVER (PARTITION BY item_id)),
 directory AS (
-    SELECT * FROM delivered_users QUALIFY file_name = max(file_name) OVER (PARTITION BY user_id))""")
+    SELECT * FROM delivered_users QUALIFY file_name = max(file_name) OVER (PARTITION BY user_id))"""
+
+ANALYZE_UPLOADED_FILES = headline(_DELIVERED_INPUTS)
+
+EVALUATE_UPLOADED_FILES = f"""
+WITH {_DELIVERED_INPUTS}, {cases(f"({LOAD_SESSION_FILES})")}, {seeds("cases")}, {both_hit_rates(5, 10)}"""
 
 CATALOG_UPSERT = f"""
 WITH {_RECORDS}, {_ITEMS}, {CATALOG},

@@ -20,6 +20,11 @@ from clicktrail.plans.inputs import TRAINING_END, Inputs
 from clicktrail.sources.scratch import scratch_path
 
 
+def _hit_rate(spark: SparkSession, sf_dir: str, model: str) -> DataFrame:
+    data = Inputs(spark, sf_dir)
+    return evaluate(model, data.visits, data.items, data.test_sessions, scratch_path(spark, "evaluation")).summary
+
+
 def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The untidy item list of each test session, parsed and split into seeds and a target."""
     return leave_last_out(parse_sessions(Inputs(spark, sf_dir).test_sessions)).select(
@@ -29,14 +34,17 @@ def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evaluate_attribute_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The attribute model's hit rate on the test sessions."""
-    data = Inputs(spark, sf_dir)
-    return evaluate("attribute", data.visits, data.items, data.test_sessions, scratch_path(spark, "evaluation")).summary
+    return _hit_rate(spark, sf_dir, "attribute")
 
 
 def evaluate_hybrid_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hybrid model's hit rate on the test sessions."""
-    data = Inputs(spark, sf_dir)
-    return evaluate("hybrid", data.visits, data.items, data.test_sessions, scratch_path(spark, "evaluation")).summary
+    return _hit_rate(spark, sf_dir, "hybrid")
+
+
+def evaluate_hybrid_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hybrid model's hit rate when visits weigh by their interaction, to see whether the weights help."""
+    return _hit_rate(spark, sf_dir, "weighted_hybrid")
 
 
 def session_hits(spark: SparkSession, sf_dir: str) -> DataFrame:

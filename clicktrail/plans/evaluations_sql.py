@@ -2,11 +2,12 @@
 
 from clicktrail.plans.inputs import TRAINING_END
 from clicktrail.plans.inputs_sql import (
-    CASES,
     CATALOG,
     CLEAN,
     ITEM_COUNTS,
+    WEIGHTED_COSINES,
     attribute,
+    cases,
     cleaned,
     cosines,
     hybrid,
@@ -14,7 +15,7 @@ from clicktrail.plans.inputs_sql import (
     sessions,
 )
 
-_TESTED = f"{CLEAN}, {CASES}, {seeds('cases')}"
+_TESTED = f"{CLEAN}, {cases()}, {seeds('cases')}"
 
 _SESSION_CASES = f"""
 cases AS MATERIALIZED (
@@ -32,14 +33,15 @@ def _scored(model: str) -> str:
     FROM cases LEFT JOIN {model} USING (query_id) GROUP BY ALL)"""
 
 
-def _both_hit_rates(attribute_top_n: int, hybrid_top_n: int) -> str:
+def both_hit_rates(attribute_top_n: int, hybrid_top_n: int) -> str:
+    """The end of a statement that has defined ``clean``, ``catalog``, ``cases`` and their ``seeds``."""
     return f"""{attribute(attribute_top_n)}, {cosines()}, {hybrid(hybrid_top_n)}
 SELECT 'attribute' AS model_name, {attribute_top_n} AS top_n, {_HIT_RATE} FROM {_scored("attribute")}
 UNION ALL SELECT 'hybrid', {hybrid_top_n}, {_HIT_RATE} FROM {_scored("hybrid")}"""
 
 
 HOLDOUT_SPLIT = f"""
-WITH {CASES}
+WITH {cases()}
 SELECT session_id, user_id, array_to_string(item_ids, ',') AS seeds, len(item_ids)::INT AS n_seeds, target
 FROM cases"""
 
@@ -49,6 +51,9 @@ WITH {_TESTED}, {attribute()} SELECT 5 AS top_n, {_HIT_RATE} FROM {_scored("attr
 EVALUATE_HYBRID_MODEL = f"""
 WITH {_TESTED}, {cosines()}, {hybrid()} SELECT 10 AS top_n, {_HIT_RATE} FROM {_scored("hybrid")}"""
 
+EVALUATE_HYBRID_WEIGHTED = f"""
+WITH {_TESTED}, {WEIGHTED_COSINES}, {hybrid()} SELECT 10 AS top_n, {_HIT_RATE} FROM {_scored("hybrid")}"""
+
 SESSION_HITS = f"""
 WITH {_TESTED}, {attribute()}, {cosines()}, {hybrid()}
 SELECT model_name, session_id, user_id, target, recommended, target_rank IS NOT NULL AS hit
@@ -85,7 +90,7 @@ popular AS (
 
 TEMPORAL_HOLDOUT_EVALUATION = f"""
 WITH {cleaned(where=f"unix_ts < {TRAINING_END}")}, {cleaned("later", f"unix_ts >= {TRAINING_END}")},
-{CATALOG}, {sessions(clean="later")}, {_SESSION_CASES}, {_both_hit_rates(5, 5)}"""
+{CATALOG}, {sessions(clean="later")}, {_SESSION_CASES}, {both_hit_rates(5, 5)}"""
 
 HIT_RATE_BY_SEGMENT = f"""
 WITH {_TESTED}, {cosines()}, {hybrid()},
@@ -113,4 +118,4 @@ SELECT model_name, category, count(*) AS n_items, count(*) FILTER (exposure > 0)
     sum(exposure)::BIGINT AS exposures, sum(differences) / nullif(2 * n_items * exposures, 0) AS gini
 FROM compared GROUP BY model_name, category"""
 
-RUN_ALL_STAGES = f"WITH {CLEAN}, {sessions()}, {_SESSION_CASES}, {_both_hit_rates(5, 10)}"
+RUN_ALL_STAGES = f"WITH {CLEAN}, {sessions()}, {_SESSION_CASES}, {both_hit_rates(5, 10)}"

@@ -19,7 +19,10 @@ item_labels AS (
         UNION ALL SELECT item_id, 'eyes', eyes, 3 FROM catalog)
     WHERE label IS NOT NULL)"""
 
-CASES = r"""
+
+def cases(source: str = "eval_sessions") -> str:
+    """The test sessions that have a seed and a target."""
+    return rf"""
 cases AS MATERIALIZED (
     SELECT row_number() OVER () AS query_id, session_id, user_id, ids[:-2] AS item_ids, ids[-1] AS target
     FROM (
@@ -28,7 +31,7 @@ cases AS MATERIALIZED (
                 string_split(session_items, ','),
                 lambda token: try_cast(regexp_extract(token, '^[\s\v]*([0-9]+)[\s\v]*$', 1) AS BIGINT)),
             lambda id: id IS NOT NULL) AS ids
-        FROM eval_sessions)
+        FROM {source})
     WHERE len(ids) >= 2)"""
 
 

@@ -7,6 +7,7 @@ from clicktrail.jobs import recommending
 from clicktrail.models import hybrid, neighborhood
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.popularity import fill_with_popular
+from clicktrail.models.similar_sessions import by_similar_sessions
 from clicktrail.operators.sessions import session_sequences, transition_counts
 from clicktrail.operators.similarity import nearest_items, padded_neighbors, visited_items
 from clicktrail.plans.inputs import Inputs
@@ -89,4 +90,4 @@ def recommend_next_item(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_by_similar_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five items per request from the recent sessions that most resemble it."""
     data = Inputs(spark, sf_dir)
-    return neighborhood.by_similar_sessions(data.requests, session_sequences(data.clean))
+    return by_similar_sessions(data.requests, session_sequences(data.clean))

@@ -4,12 +4,13 @@ Each batch is a folder that counts only once its write is complete. A batch that
 half-written one is written anew, and readers see the table as of the last whole batch.
 """
 
-import functools
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktrail.sources.filesystem import children, is_complete
 from clicktrail.sources.tables import literal_table, write_table
@@ -87,7 +88,7 @@ class KeyedTable:
         *changes, snapshot = parts
         if not changes:
             return snapshot
-        aged = functools.reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(changes)))
+        aged = reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(changes)))
         newest = aged.withColumn("_newest", F.min("_age").over(Window.partitionBy(*self.keys)))
         return self._overlay(snapshot, newest.where("_age = _newest"))
 
@@ -100,6 +101,7 @@ class KeyedTable:
         live = self._live_folders()
         if batch <= max(live, default=-1):
             return
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
         if 0 < len(live) <= self.max_changes:
             write_table(rows, f"{self.path}/changes={batch}")
         else:

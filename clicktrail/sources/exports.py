@@ -29,3 +29,8 @@ def write_session_csv(sequences: DataFrame, path: str) -> None:
 def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_session_csv`` wrote, as text. Another header or a damaged line is an error."""
     return spark.read.csv(path, schema=_CSV_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_session_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """The exported sessions with exactly the ``item_ids`` that were written, negative ones too."""
+    return read_session_csv(spark, path).withColumn("item_ids", F.split("session_items", ",").cast("array<long>"))

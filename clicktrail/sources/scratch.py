@@ -5,8 +5,8 @@ choice between a broadcast and a shuffle join then rests.
 """
 
 import functools
-import pathlib
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +16,29 @@ from clicktrail.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[tuple[str, str], str] = {}
+_lock = threading.Lock()
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a session on one machine may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return pathlib.Path(tempfile.gettempdir()).as_uri()
-
-
-@functools.cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = f"{shared_folder}/clicktrail-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, name: str = "table") -> str:
     """An unused path whose contents are kept until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{name}-{uuid.uuid4().hex[:12]}"
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    with _lock:
+        if (application, shared) not in _own_folders:
+            folder = f"{shared}/clicktrail-{uuid.uuid4().hex}"
+            make_temporary_folder(spark, folder)
+            _own_folders[application, shared] = folder
+    return f"{_own_folders[application, shared]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

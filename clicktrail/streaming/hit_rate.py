@@ -51,7 +51,10 @@ class LiveHitRate(StreamJob):
             .select(window, "user_id", "item_id", "query_id", "item_ids", F.unix_seconds("ts").alias("second"))
             .where(in_first_half | F.col("query_id").isNull())
             .groupBy("window", "user_id", "item_id", "query_id", "item_ids")
-            .agg(F.max(F.when(in_first_half, second)).alias("early"), F.min(F.when(~in_first_half, second)).alias("late"))
+            .agg(
+                F.max(F.when(in_first_half, second)).alias("early"),
+                F.min(F.when(~in_first_half, second)).alias("late"),
+            )
         )
         return {"outcomes": for_each_batch(closed, self._decide), "set_aside": self._set_aside_writer(visits)}
 

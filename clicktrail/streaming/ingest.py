@@ -56,5 +56,5 @@ class LiveUserItemMatrix(StreamJob):
             F.count(weight).alias("n_weights"),
         )
         sums = (F.sum(name).alias(name) for name in ("n_visits", "weight_sum", "n_weights"))
-        merged = added.unionByName(self._cells.lookup(added)).groupBy(*CELL).agg(F.max("last_ts").alias("last_ts"), *sums)
-        self._cells.upsert(batch, merged)
+        old_and_new = added.unionByName(self._cells.lookup(added))
+        self._cells.upsert(batch, old_and_new.groupBy(*CELL).agg(F.max("last_ts").alias("last_ts"), *sums))

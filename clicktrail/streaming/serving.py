@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicktrail.functions.times import floor_to
 from clicktrail.models.hybrid import HYBRID_TOP_N, HybridModel
 from clicktrail.operators.requests import with_answers
-from clicktrail.operators.sessions import SESSION, SESSION_GAP, session_number
+from clicktrail.operators.sessions import SESSION, SESSION_GAP, session_number, time_spans
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
 from clicktrail.streaming.job import StreamJob, cached, for_each_batch
@@ -30,7 +30,8 @@ class LiveAnswers(StreamJob):
         return self._answers.read().drop("batch")
 
     def _answer(self, requests: DataFrame, batch: int) -> None:
-        self._answers.append(batch, with_answers(requests.select("query_id"), self._model.answer(requests, self._top_n)))
+        answers = self._model.answer(requests, self._top_n)
+        self._answers.append(batch, with_answers(requests.select("query_id"), answers))
 
 
 class LiveSessionRecommendations(StreamJob):
@@ -65,16 +66,12 @@ class LiveSessionRecommendations(StreamJob):
             latest = spans.select("user_id", F.inline(F.slice("spans", -1, 1)))
             with cached(self._journal.sequences(latest).withColumn("query_id", F.col("user_id"))) as requests:
                 answered = with_answers(requests, self._model.answer(requests, self._top_n))
-                self._users.upsert(batch, answered.join(spans, "user_id").drop("query_id", "end_ts"))
+                self._users.upsert(batch, answered.join(spans, "user_id"))
 
     def _recent_spans(self, visits: DataFrame) -> DataFrame:
         """For each user of the batch, the stored ``spans`` merged with the new visits, in order."""
         gap = self._journal.gap
-        arrived = (
-            visits.groupBy("user_id", floor_to("unix_ts", gap).alias("slot"))
-            .agg(F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"))
-            .drop("slot")
-        )
+        arrived = time_spans(visits, floor_to("unix_ts", gap)).select("user_id", "first_ts", "last_ts")
         sessions = (
             self._users.lookup(arrived)
             .select("user_id", F.inline("spans"))
