@@ -104,21 +104,22 @@ class SimilarityStore:
 
     def apply(self, batch: int, visits: DataFrame) -> None:
         """Merge a batch without reading earlier visits. It takes effect when its pair counts are stored."""
-        previous = self._counts.last_batch()
-        if batch <= previous:
+        applied = self._counts.batches()
+        if batch <= max(applied, default=-1):
             return
-        known = self._cells.read(through=previous)
+        known = self._cells.read(applied)
         self._cells.replace(batch, visited_items(complete_visits(visits)).join(known, CELL, "left_anti"))
-        self._counts.append(batch, self._count_changes(batch))
+        self._counts.append(batch, self._count_changes(self._cells.read([*applied, batch]), batch))
 
     def pairs(self, earlier_batch: int, min_shared: int = 2) -> DataFrame:
         """Pairs with their ``shared_users`` and cosine now, and ``shared_before`` as of ``earlier_batch``."""
-        cells = self._cells.read(through=self._counts.last_batch())
+        cells = self._cells.read(self._counts.batches())
+        counts, is_earlier = self._counts.read(), F.col("batch") <= earlier_batch
         baskets = split_baskets(cells.withColumnRenamed("user_id", "basket"), self._max_narrow)
-        pairs = materialize(overlaps(baskets, min_dot=min_shared, narrow_dots=self._counts.read()))
-        before = self._counts.read(through=earlier_batch).join(pairs, _PAIR, "left_semi").select(*_PAIR, "dot")
+        pairs = materialize(overlaps(baskets, min_dot=min_shared, narrow_dots=counts))
+        before = counts.where(is_earlier).join(pairs, _PAIR, "left_semi").select(*_PAIR, "dot")
         if baskets.wide is not None:
-            earlier_cells = baskets.wide.where(F.col("batch") <= earlier_batch)
+            earlier_cells = baskets.wide.where(is_earlier)
             already_wide = earlier_cells.groupBy("basket").count().where(F.col("count") > self._max_narrow)
             uncounted = earlier_cells.join(already_wide, "basket", "left_semi")
             before = before.union(wide_products(pairs, uncounted).select(*_PAIR, "dot"))
@@ -129,9 +130,8 @@ class SimilarityStore:
             cosine().alias("similarity"),
         )
 
-    def _count_changes(self, batch: int) -> DataFrame:
+    def _count_changes(self, cells: DataFrame, batch: int) -> DataFrame:
         """Plus one for each pair that a new cell forms, and minus one for the pairs of users who leave."""
-        cells = self._cells.read(through=batch)
         is_new = F.col("batch") == batch
         touched_users = (
             cells.groupBy("user_id")

@@ -33,11 +33,11 @@ def load_events(lines: DataFrame, folder: str) -> DataFrame:
 
     parsed = materialize(deliveries.parse_events(lines.join(files.read(), "file_name", "left_anti")))
     if not parsed.isEmpty():
-        load = files.last_batch() + 1
+        load = len(files.batches())
         accepted.replace(load, with_event_time(deliveries.accepted(parsed)))
         rejected.replace(load, deliveries.rejected(parsed))
         files.append(load, parsed.select("file_name").distinct())
-    return accepted.read(through=files.last_batch()).drop("batch")
+    return accepted.read(files.batches()).drop("batch")
 
 
 def _store_listing(parsed: DataFrame, folder: str) -> DataFrame:
@@ -65,15 +65,27 @@ def _from_last_file(listing: DataFrame, key: str) -> DataFrame:
     return listing.groupBy(key).agg(F.max_by(F.struct(*values), "file_name").alias("row")).select(key, "row.*")
 
 
-def load_inputs(event_lines: DataFrame, item_lines: DataFrame, user_lines: DataFrame, folder: str) -> list[DataFrame]:
-    """Load three deliveries and return them as visits, items and users.
+def _load_as_visits(lines: DataFrame, folder: str) -> DataFrame:
+    parsed = materialize(deliveries.parse_events(lines))
+    stored = write_tables(folder, accepted=deliveries.accepted(parsed), rejected=deliveries.rejected(parsed))
+    return stored["accepted"].withColumn("event_seq", F.struct("file_name", "line_id"))
+
+
+def load_inputs(
+    event_lines: DataFrame,
+    item_lines: DataFrame,
+    user_lines: DataFrame,
+    folder: str,
+    attributes: Sequence[str] = ATTRIBUTES,
+) -> list[DataFrame]:
+    """Load three deliveries in place of any earlier ones, and return them as visits, items and users.
 
     Where several files describe an id, the last file name wins. Visits at equal times keep file order.
     """
     return side_by_side(
         event_lines.sparkSession,
-        lambda: load_events(event_lines, f"{folder}/events").withColumn("event_seq", F.struct("file_name", "line_id")),
-        lambda: _from_last_file(load_items(item_lines, f"{folder}/items"), "item_id"),
+        lambda: _load_as_visits(event_lines, f"{folder}/events"),
+        lambda: _from_last_file(load_items(item_lines, f"{folder}/items", attributes), "item_id"),
         lambda: _from_last_file(load_users(user_lines, f"{folder}/users"), "user_id"),
     )
 

@@ -12,7 +12,7 @@ from clicktrail.operators.label_search import best_matches, count_matches, match
 from clicktrail.operators.labels import combine_matrices, label_counts, with_probabilities
 from clicktrail.operators.ranking import spread, top_k
 from clicktrail.operators.requests import as_answers, seeds_of
-from clicktrail.sources.scratch import materialize
+from clicktrail.sources.scratch import materialize, materialize_all
 from clicktrail.sources.tables import read_stored, write_tables
 
 ATTRIBUTE_TOP_N = 5
@@ -33,8 +33,7 @@ class AttributeModel:
     @classmethod
     def train(cls, visits: DataFrame, catalog: DataFrame) -> AttributeModel:
         """Learn from ``visits``, usually clean ones, and a result of ``item_catalog``."""
-        catalog = materialize(catalog)
-        return cls(materialize(with_probabilities(label_counts(visits, catalog))), catalog)
+        return cls(*materialize_all(with_probabilities(label_counts(visits, catalog)), catalog))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> AttributeModel:

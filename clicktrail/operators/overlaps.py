@@ -14,12 +14,14 @@ a leading stretch of it, and the others are never produced.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rank_key
 from clicktrail.operators.ranking import ordered_list, rank_within, spread, top_k
+from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 
 MAX_NARROW = 1024
@@ -41,19 +43,20 @@ def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
     """Prepare ``members``, which is read several times and so should be a stored table."""
     if "weight" not in members.columns:
         members = members.withColumn("weight", F.lit(1))
-    masses = members.groupBy("item_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"))
-    members_with_mass = members.join(masses, "item_id")
+    squares = F.sum(F.col("weight") * F.col("weight"))
+    masses = members.groupBy("item_id").agg(squares.alias("mass"))
     wide_sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > max_narrow)
-    if wide_sizes.isEmpty():
-        return Baskets(masses, members_with_mass, None)
+    # Masses become grouping keys, so sums of doubles must not come out differently when computed again.
+    masses, all_narrow = side_by_side(members.sparkSession, partial(materialize, masses), wide_sizes.isEmpty)
+    members = members.join(masses, "item_id")
+    if all_narrow:
+        return Baskets(masses, members, None)
 
     widest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "basket")
-    wide = members_with_mass.join(wide_sizes, "basket").withColumn(
-        "rest", F.sum(F.col("weight") * F.col("weight")).over(widest_first)
-    )
+    wide = materialize(members.join(wide_sizes, "basket").withColumn("rest", squares.over(widest_first)))
     return Baskets(
         masses,
-        members_with_mass.join(wide_sizes, "basket", "left_anti"),
+        members.join(wide_sizes, "basket", "left_anti"),
         rank_within(wide, ["basket"], [(F.col("rest") / F.col("mass")).desc(), "item_id"], "position"),
     )
 

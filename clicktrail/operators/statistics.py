@@ -60,6 +60,7 @@ def exit_category_counts(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sessions that end on each category, ranked. Exits on items without a category are left out."""
     by_item = summarize_sessions(clean).groupBy(F.col("exit_item").alias("item_id")).count()
     by_category = with_category(by_item, catalog).groupBy("category").agg(F.sum("count").alias("exit_count"))
+    # This window has no partitions, but it sees only one row per category.
     ranking = Window.orderBy(F.desc("exit_count"), "category")
     return by_category.withColumn("exit_rank", F.row_number().over(ranking))
 
@@ -78,6 +79,7 @@ def country_avg_visits(clean: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_users"), F.sum("visit_count").alias("n_visits"))
         .withColumn("avg_visits", F.col("n_visits") / F.col("n_users"))
     )
+    # This window has no partitions, but it sees only one row per country.
     ranking = Window.orderBy(F.desc("avg_visits"), "country")
     return by_country.withColumn("country_rank", F.row_number().over(ranking))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.times import HOUR, floor_to, monday_of, utc_date
@@ -14,25 +14,39 @@ from clicktrail.sources.scratch import materialize
 COMPARED_GAPS = (HOUR // 2, HOUR, 4 * HOUR, 8 * HOUR, 24 * HOUR)
 
 
-def session_gap_sweep(visits: DataFrame, gaps: Sequence[int] = COMPARED_GAPS) -> DataFrame:
-    """For each gap, the number of sessions, and the number and lengths of those with two or more items.
+def _lengths_by_gap(visits: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    """The ``length`` of every session under every gap.
 
-    Slots as long as the shortest gap serve all gaps, so the log is cut only once.
+    Slots as long as the shortest gap serve all gaps. An item adds to a session's length in the first slot in which
+    that session has it, so the visits are neither cut nor copied once per gap.
     """
-    gaps = sorted(set(gaps))
-    slotted = complete_visits(visits).withColumn("slot", floor_to("unix_ts", gaps[0]))
-    numbers = [F.struct(F.lit(gap).alias("gap_seconds"), session_number(gap).alias("session_id")) for gap in gaps]
-    slots = time_spans(slotted, "slot").select("user_id", "slot", F.array(*numbers).alias("sessions"))
-    lengths = (
-        slotted.select("user_id", "slot", "item_id")
+    slotted = complete_visits(visits).withColumn("slot", floor_to("unix_ts", min(gaps)))
+    slots = time_spans(slotted, "slot").select("user_id", "slot", F.array(*map(session_number, gaps)).alias("sessions"))
+    last_seen_in = F.lag("sessions").over(Window.partitionBy("user_id", "item_id").orderBy("slot"))
+
+    def part_of_session(index: int, gap: int) -> Column:
+        session = F.col("sessions")[index]
+        new_items = F.count_if(~session.eqNullSafe(F.col("last_seen_in")[index]))
+        return F.struct(F.lit(gap).alias("gap_seconds"), session.alias("session_id"), new_items.alias("new_items"))
+
+    return (
+        slotted.select("user_id", "item_id", "slot")
         .distinct()
         .join(slots, ["user_id", "slot"])
-        .select("user_id", "item_id", F.inline("sessions"))
+        .withColumn("last_seen_in", last_seen_in)
+        .groupBy("user_id", "sessions")
+        .agg(F.array(*(part_of_session(index, gap) for index, gap in enumerate(gaps))).alias("parts"))
+        .select("user_id", F.inline("parts"))
         .groupBy("gap_seconds", *SESSION)
-        .agg(F.count_distinct("item_id").alias("length"))
+        .agg(F.sum("new_items").alias("length"))
     )
+
+
+def session_gap_sweep(visits: DataFrame, gaps: Sequence[int] = COMPARED_GAPS) -> DataFrame:
+    """For each gap, the number of sessions, and the number and lengths of those with two or more items."""
+    gaps = sorted(set(gaps))
     kept_length = F.when(F.col("length") >= 2, F.col("length"))
-    figures = lengths.groupBy("gap_seconds").agg(
+    figures = _lengths_by_gap(visits, gaps).groupBy("gap_seconds").agg(
         F.count("*").alias("n_raw_sessions"),
         F.count(kept_length).alias("n_sessions"),
         F.avg(kept_length).alias("avg_length"),

@@ -42,12 +42,19 @@ class Recommender:
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, items_path: str, users_path: str, events_path: str, folder: str | None = None
+        cls,
+        spark: SparkSession,
+        items_path: str,
+        users_path: str,
+        events_path: str,
+        folder: str | None = None,
+        gap: int = SESSION_GAP,
+        attributes: Sequence[str] = ATTRIBUTES,
     ) -> Recommender:
         """Load headed CSV files, folders or globs. ``folder`` keeps their accepted rows and rejected lines."""
         lines = (read_lines(spark, path) for path in (events_path, items_path, users_path))
-        visits, items, users = load_inputs(*lines, folder or scratch_path(spark, "deliveries"))
-        return cls(items, users, visits)
+        visits, items, users = load_inputs(*lines, folder or scratch_path(spark, "deliveries"), attributes)
+        return cls(items, users, visits, gap, attributes)
 
     @cached_property
     def clean(self) -> DataFrame:

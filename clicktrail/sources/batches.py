@@ -5,7 +5,8 @@ half-written one is written anew, and readers see the table as of the last whole
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,14 +32,17 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: str
+    _known_whole: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def has(self, batch: int) -> bool:
         """Whether a batch is completely written."""
-        return is_complete(self.spark, f"{self.path}/batch={batch}")
+        if batch not in self._known_whole and is_complete(self.spark, self._folder(batch)):
+            self._known_whole.add(batch)
+        return batch in self._known_whole
 
-    def last_batch(self) -> int:
-        """The number of the newest whole batch, or -1."""
-        return next((batch for batch, _ in _batch_folders(self.spark, self.path) if self.has(batch)), -1)
+    def batches(self) -> list[int]:
+        """The numbers of the whole batches, in rising order."""
+        return sorted(batch for batch, _ in _batch_folders(self.spark, self.path) if self.has(batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, unless that is stored already."""
@@ -47,20 +51,19 @@ class BatchLog:
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch in any case, for a log whose batches another table confirms."""
-        write_table(rows, f"{self.path}/batch={batch}")
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows of all whole batches, or of those up to ``through``, with their ``batch``."""
-        folders = [
-            f"{self.path}/{name}"
-            for batch, name in _batch_folders(self.spark, self.path)
-            if (through is None or batch <= through) and self.has(batch)
-        ]
+        write_table(rows, self._folder(batch))
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all whole ones, with their ``batch``."""
+        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
         schema = f"{self.schema}, batch long"
         if not folders:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.text import join_ids
 from clicktrail.sources.scratch import materialize
+from clicktrail.sources.tables import replacing
 
 _CSV_SCHEMA = "session_id string, user_id string, session_items string"
 
@@ -16,14 +17,14 @@ def write_session_lines(sequences: DataFrame, path: str) -> DataFrame:
     """
     text_line = F.concat_ws("\t", join_ids("item_ids"), F.element_at("item_ids", -1).cast("string"))
     lines = materialize(sequences.select("user_id", "session_id", text_line.alias("text_line")))
-    lines.orderBy("user_id", "session_id").select("text_line").write.mode("overwrite").text(path)
+    replacing(lines.orderBy("user_id", "session_id").select("text_line"), path).save(format="text")
     return lines
 
 
 def write_session_csv(sequences: DataFrame, path: str) -> None:
     """Write headed CSV files of test sessions, with each item list as one quoted field."""
     rows = sequences.select("session_id", "user_id", join_ids("item_ids").alias("session_items"))
-    rows.write.mode("overwrite").csv(path, header=True)
+    replacing(rows, path).save(format="csv", header=True)
 
 
 def read_session_csv(spark: SparkSession, path: str) -> DataFrame:

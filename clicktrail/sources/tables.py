@@ -4,19 +4,22 @@ import functools
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktrail.errors import InputError
 from clicktrail.session import side_by_side
-from clicktrail.sources.filesystem import is_complete, mark_complete
+from clicktrail.sources.filesystem import children, is_complete, mark_complete
 
 VISITS_SCHEMA = (
     "event_seq long, user_id long, item_id long, unix_ts long, interaction double, received_at timestamp"
 )
 REQUESTS_SCHEMA = "query_id long, user_id long, requested_at timestamp, item_ids array<long>"
 
+# How the names of Spark's data files and of its committers' markers begin.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_", "._")
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of source files keeps the table ``name``."""
@@ -28,10 +31,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. A path that holds anything else is refused."""
+    foreign = [name for name in children(rows.sparkSession, path) if not name.startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
+    return rows.write.mode("overwrite").option("path", path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` in place of the table at ``path``, and return the stored table."""
     spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).save(format="parquet")
     mark_complete(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

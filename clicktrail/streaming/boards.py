@@ -9,7 +9,7 @@ from clicktrail.operators.dimensions import with_category
 from clicktrail.operators.ranking import top_k
 from clicktrail.sources.batches import KeyedTable
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
-from clicktrail.streaming.job import StreamJob, for_each_batch
+from clicktrail.streaming.job import StreamJob
 
 
 class LiveTopItems(StreamJob):
@@ -35,7 +35,7 @@ class LiveTopItems(StreamJob):
             .agg(F.count("*").alias("n_users"))
             .select(F.unix_seconds("window.start").alias("window_start"), "item_id", "n_users")
         )
-        board = for_each_batch(audiences, self._update).outputMode("update")
+        board = self._for_each_batch(audiences, self._update).outputMode("update")
         return {"board": board, "set_aside": self._set_aside_writer(visits)}
 
     def result(self) -> DataFrame:

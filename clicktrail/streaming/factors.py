@@ -52,13 +52,13 @@ class LiveFactors(StreamJob):
             for trained, table in ((self._trained.users, self._users), (self._trained.items, self._items))
         ]
 
-    def _cells_through(self, batch: int) -> DataFrame:
-        return self._matrix.unionByName(self._cells.read(through=batch).drop("batch"))
+    def _all_cells(self) -> DataFrame:
+        return self._matrix.unionByName(self._cells.read().drop("batch"))
 
     def _update(self, visits: DataFrame, batch: int) -> None:
         settings = self._trained.settings
-        self._cells.append(batch, visited_items(visits).join(self._cells_through(batch - 1), CELL, "left_anti"))
-        cells, added = self._cells_through(batch), self._cells.read().where(F.col("batch") == batch)
+        self._cells.append(batch, visited_items(visits).join(self._all_cells(), CELL, "left_anti"))
+        cells, added = self._all_cells(), self._cells.read([batch])
 
         users = added.select("user_id").distinct()
         self._users.upsert(batch, fold_in(cells.join(users, "user_id"), "user_id", self.model().items, settings))

@@ -10,7 +10,7 @@ from clicktrail.operators.evaluation import hit_rate
 from clicktrail.operators.requests import with_answers
 from clicktrail.sources.batches import BatchLog
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
-from clicktrail.streaming.job import StreamJob, for_each_batch
+from clicktrail.streaming.job import StreamJob
 
 
 class LiveHitRate(StreamJob):
@@ -56,7 +56,7 @@ class LiveHitRate(StreamJob):
                 F.min(F.when(~in_first_half, second)).alias("late"),
             )
         )
-        return {"outcomes": for_each_batch(closed, self._decide), "set_aside": self._set_aside_writer(visits)}
+        return {"outcomes": self._for_each_batch(closed, self._decide), "set_aside": self._set_aside_writer(visits)}
 
     def outcomes(self) -> DataFrame:
         """Every decided request, with its ``request_date`` and whether it was a ``hit``."""

@@ -1,8 +1,7 @@
 """What all streaming jobs share: a folder for checkpoints and tables, and the ways to run them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktrail.session import configured
 from clicktrail.sources.filesystem import make_folder
+from clicktrail.sources.tables import write_table
 from clicktrail.streaming.feeds import Feed, set_aside_visits
 
-SLICE_BYTES = 16 * 2**30
+# A batch of a backfill passes through streaming state, so its size follows that of the cluster.
+_SLICE_BYTES_PER_CORE = 8 * 2**20
 
 _END_OF_TIME = "9000-01-01"
 
@@ -20,28 +21,6 @@ _END_OF_TIME = "9000-01-01"
 _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows of a micro-batch while they are used more than once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Pass every micro-batch that has rows to ``handle``, computed once however often it is read."""
-
-    def handle_cached(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            # Counting runs all partitions, which stateful operators need in order to commit their state.
-            if rows.count():
-                handle(rows, batch)
-
-    return stream.writeStream.foreachBatch(handle_cached)
-
-
 class StreamJob(ABC):
     """A streaming job that resumes from its ``folder``, whenever and however it was stopped."""
 
@@ -84,8 +63,9 @@ class StreamJob(ABC):
         self.catch_up(*streams)
         return self.result()
 
-    def backfill(self, *feeds: Feed, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    def backfill(self, *feeds: Feed, slice_bytes: int | None = None) -> DataFrame:
         """Run a new job over finished logs, in batches of about ``slice_bytes``, and return the result."""
+        slice_bytes = slice_bytes or _SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         slices = max(feed.slices_needed(self.spark, slice_bytes) for feed in feeds)
         for index, streams in enumerate(zip(*(feed.in_slices(self.spark, slices) for feed in feeds)), start=1):
             if index == slices:
@@ -93,6 +73,25 @@ class StreamJob(ABC):
             self.catch_up(*streams)
         return self.result()
 
+    def _staged(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` as a written table, which lasts until the next micro-batch stages the same ``name``.
+
+        It is read through the job's own session. A stateful stream's session has adaptive execution switched off,
+        and would split no skewed join.
+        """
+        path = f"{self.folder}/staging/{name}"
+        return self.spark.read.schema(write_table(rows, path).schema).parquet(path)
+
+    def _for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Pass every micro-batch that has rows to ``handle``, computed once however often it is read."""
+
+        def handle_staged(rows: DataFrame, batch: int) -> None:
+            rows = self._staged(rows, "batch")
+            if not rows.isEmpty():
+                handle(rows, batch)
+
+        return stream.writeStream.foreachBatch(handle_staged)
+
     def _watermarked(self, stream: DataFrame, delay: int) -> DataFrame:
         """``stream`` with a watermark ``delay`` seconds behind ``ts``, which the end of input moves past all rows.
 

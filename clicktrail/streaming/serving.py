@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicktrail.functions.times import floor_to
 from clicktrail.models.hybrid import HYBRID_TOP_N, HybridModel
 from clicktrail.operators.requests import with_answers
-from clicktrail.operators.sessions import SESSION, SESSION_GAP, session_number, time_spans
+from clicktrail.operators.sessions import SESSION, SESSION_GAP, VISIT, session_number, time_spans
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
-from clicktrail.streaming.job import StreamJob, cached, for_each_batch
+from clicktrail.streaming.job import StreamJob
 from clicktrail.streaming.journal import VisitJournal
 
 
@@ -54,7 +54,7 @@ class LiveSessionRecommendations(StreamJob):
         self._users = KeyedTable(spark, f"{folder}/users", schema, ("user_id",))
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
-        users = for_each_batch(accepted_visits(visits), self._refresh)
+        users = self._for_each_batch(accepted_visits(visits).select(*VISIT, "event_seq"), self._refresh)
         return {"users": users, "set_aside": self._set_aside_writer(visits)}
 
     def result(self) -> DataFrame:
@@ -62,11 +62,11 @@ class LiveSessionRecommendations(StreamJob):
 
     def _refresh(self, visits: DataFrame, batch: int) -> None:
         self._journal.record(visits)
-        with cached(self._recent_spans(visits)) as spans:
-            latest = spans.select("user_id", F.inline(F.slice("spans", -1, 1)))
-            with cached(self._journal.sequences(latest).withColumn("query_id", F.col("user_id"))) as requests:
-                answered = with_answers(requests, self._model.answer(requests, self._top_n))
-                self._users.upsert(batch, answered.join(spans, "user_id"))
+        spans = self._staged(self._recent_spans(visits), "spans")
+        latest = self._journal.sequences(spans.select("user_id", F.inline(F.slice("spans", -1, 1))))
+        requests = self._staged(latest.withColumn("query_id", F.col("user_id")), "requests")
+        answered = with_answers(requests, self._model.answer(requests, self._top_n))
+        self._users.upsert(batch, answered.join(spans, "user_id"))
 
     def _recent_spans(self, visits: DataFrame) -> DataFrame:
         """For each user of the batch, the stored ``spans`` merged with the new visits, in order."""

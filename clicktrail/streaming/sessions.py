@@ -11,7 +11,7 @@ from clicktrail.operators.dimensions import with_category
 from clicktrail.operators.sessions import SESSION_GAP, VISIT
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
-from clicktrail.streaming.job import StreamJob, cached
+from clicktrail.streaming.job import StreamJob
 from clicktrail.streaming.journal import VisitJournal
 
 
@@ -34,16 +34,15 @@ class _EndedSessionJob(StreamJob):
         )
         # One query carries both kinds of rows, so that the journal is never behind the sessions.
         both = ended.unionByName(accepted.select(*VISIT, "event_seq"), allowMissingColumns=True)
-        return {"sessions": both.writeStream.foreachBatch(self._process), "set_aside": self._set_aside_writer(visits)}
+        return {"sessions": self._for_each_batch(both, self._process), "set_aside": self._set_aside_writer(visits)}
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            n_visits, n_ended = rows.agg(F.count("item_id"), F.count("first_ts")).first()
-            if n_visits:
-                self._journal.record(rows.dropna(subset="item_id"))
-            if n_ended:
-                sessions = self._journal.sequences(rows.dropna(subset="first_ts"))
-                self._store(sessions.where(F.size("item_ids") >= 2), batch)
+        n_visits, n_ended = rows.agg(F.count("item_id"), F.count("first_ts")).first()
+        if n_visits:
+            self._journal.record(rows.dropna(subset="item_id"))
+        if n_ended:
+            sessions = self._journal.sequences(rows.dropna(subset="first_ts"))
+            self._store(sessions.where(F.size("item_ids") >= 2), batch)
 
     @abstractmethod
     def _store(self, sessions: DataFrame, batch: int) -> None:
@@ -84,5 +83,5 @@ class LiveExitCounts(_EndedSessionJob):
         by_item = sessions.groupBy(
             utc_date("end_ts").alias("exit_date"), F.element_at("item_ids", -1).alias("item_id")
         ).agg(F.count("*").alias("exit_count"))
-        with cached(totals(with_category(by_item, self._catalog))) as added:
-            self._counts.upsert(batch, totals(added.unionByName(self._counts.lookup(added))))
+        added = self._staged(totals(with_category(by_item, self._catalog)), "exits")
+        self._counts.upsert(batch, totals(added.unionByName(self._counts.lookup(added))))

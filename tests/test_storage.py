@@ -6,7 +6,7 @@ import pytest
 from clicktrail import InputError
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.sources.scratch import CHECKPOINT_SETTING, shared_folder
-from clicktrail.sources.tables import literal_table, read_stored
+from clicktrail.sources.tables import literal_table, read_stored, write_table
 from tests.support import half_written, rows
 
 SCHEMA = "key long, value string"
@@ -32,13 +32,21 @@ def test_a_half_written_table_is_refused(spark, folder):
         read_stored(spark, folder)
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_log_skips_repeated_batches_and_redoes_broken_ones(spark, folder):
     log = BatchLog(spark, folder, SCHEMA)
-    assert (log.last_batch(), rows(log.read())) == (-1, [])
+    assert (log.batches(), rows(log.read())) == ([], [])
     log.append(0, literal_table(spark, [(1, "first")], SCHEMA))
     log.append(0, literal_table(spark, [(1, "again")], SCHEMA))
     half_written(f"{folder}/batch=1")
-    assert (log.last_batch(), rows(log.read())) == (0, [(1, "first", 0)])
+    assert (log.batches(), rows(log.read())) == ([0], [(1, "first", 0)])
     log.append(1, literal_table(spark, [(2, "second")], SCHEMA))
     assert rows(log.read()) == [(1, "first", 0), (2, "second", 1)]
 
