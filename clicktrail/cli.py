@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.jobs.end_to_end import run_all_stages
-from clicktrail.jobs.loading import analyze_files
+from clicktrail.jobs.loading import analyze_files, rejection_counts
 from clicktrail.jobs.recommending import MODEL_NAMES
 from clicktrail.plans import (
     deliveries,
@@ -54,13 +55,23 @@ def _run_all(args: argparse.Namespace) -> None:
     run_all_stages(data.visits, data.items, data.users, args.out).show()
 
 
+def _report_rejections(spark: SparkSession, folder: str) -> None:
+    for feed, reason, lines in sorted(rejection_counts(spark, folder).collect()):
+        print(f"rejected {lines} line(s), see {folder}/{feed}/rejected: {reason}", file=sys.stderr)
+
+
 def _analyze(args: argparse.Namespace) -> None:
-    for table in analyze_files(build_session(args.master), args.items, args.users, args.events, args.out):
+    spark = build_session(args.master)
+    analysis = analyze_files(spark, args.items, args.users, args.events, args.out)
+    _report_rejections(spark, args.out)
+    for table in analysis:
         table.show(truncate=False)
 
 
 def _trained(args: argparse.Namespace) -> Recommender:
-    recommender = Recommender.from_csv(build_session(args.master), args.items, args.users, args.events, args.out)
+    spark = build_session(args.master)
+    recommender = Recommender.from_csv(spark, args.items, args.users, args.events, args.out)
+    _report_rejections(spark, args.out)
     recommender.train(args.model, args.top_n).save(f"{args.out}/{args.model}_model")
     return recommender
 

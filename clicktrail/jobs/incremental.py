@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.times import floor_to
-from clicktrail.operators.overlaps import MAX_NARROW, cosine, overlaps, split_baskets, wide_products
+from clicktrail.operators.baskets import MAX_NARROW, cosine, split_baskets
+from clicktrail.operators.overlaps import overlaps
 from clicktrail.operators.ranking import spread
 from clicktrail.operators.sessions import (
     SESSION,
@@ -20,6 +21,7 @@ from clicktrail.operators.sessions import (
     time_spans,
 )
 from clicktrail.operators.similarity import CELL, visited_items
+from clicktrail.operators.wide_baskets import looked_up_products
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.sources.scratch import materialize
 
@@ -122,7 +124,7 @@ class SimilarityStore:
             earlier_cells = baskets.wide.where(is_earlier)
             already_wide = earlier_cells.groupBy("basket").count().where(F.col("count") > self._max_narrow)
             uncounted = earlier_cells.join(already_wide, "basket", "left_semi")
-            before = before.union(wide_products(pairs, uncounted).select(*_PAIR, "dot"))
+            before = before.union(looked_up_products(pairs, uncounted).select(*_PAIR, "dot"))
         return pairs.join(before.groupBy(*_PAIR).agg(F.sum("dot").alias("before")), _PAIR, "left").select(
             *_PAIR,
             F.coalesce("before", F.lit(0)).alias("shared_before"),

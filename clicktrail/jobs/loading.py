@@ -1,6 +1,7 @@
 """Loading delivered CSV files into tables. The jobs take *lines*, as ``deliveries.read_lines`` gives them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from clicktrail.session import side_by_side
 from clicktrail.sources import deliveries
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.sources.scratch import materialize
-from clicktrail.sources.tables import write_table, write_tables
+from clicktrail.sources.tables import read_stored, write_table, write_tables
 
 _EVENTS_SCHEMA = (
     "file_name string, line_id long, user_id long, item_id long, unix_ts long, ts timestamp, "
@@ -90,6 +91,15 @@ def load_inputs(
     )
 
 
+def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ``lines`` of each ``feed`` the last ``load_inputs`` into ``folder`` rejected, by ``reason``."""
+    rejected = (
+        read_stored(spark, f"{folder}/{feed}/rejected").withColumn("feed", F.lit(feed))
+        for feed in ("events", "items", "users")
+    )
+    return reduce(DataFrame.unionByName, rejected).groupBy("feed", "reason").agg(F.count("*").alias("lines"))
+
+
 def analyze_lines(event_lines: DataFrame, item_lines: DataFrame, user_lines: DataFrame, folder: str) -> Analysis:
     """Load three deliveries and store their analysis beside them."""
     return analyze(*load_inputs(event_lines, item_lines, user_lines, folder), f"{folder}/analysis")

@@ -46,5 +46,5 @@ def item_embeddings(clean: DataFrame, dimensions: int = 32, steps: int = 3, seed
             .groupBy("item_id")
             .agg(weighted_sum("embedding", "weight", dimensions).alias("embedding"))
         )
-        vectors = materialize(_unit_length(sums))
+        vectors = _unit_length(sums)
     return items.join(vectors, "item_id")

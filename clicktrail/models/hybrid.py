@@ -60,8 +60,11 @@ class HybridModel:
         write_tables(folder, neighbor_lists=self.lists)
 
     def answer(self, requests: DataFrame, top_n: int = HYBRID_TOP_N) -> DataFrame:
-        """One ``recommended`` array for every request with a listed, visited seed."""
-        in_seed_order = F.flatten(ordered_list("neighbor_ids", "seed_pos"))
+        """One ``recommended`` array for every request with a listed, visited seed.
+
+        Each seed contributes the first ``top_n`` of its list, so the model should be trained for that many or more.
+        """
+        in_seed_order = F.flatten(ordered_list(F.slice("neighbor_ids", 1, top_n), "seed_pos"))
         unseen = F.array_except(in_seed_order, F.collect_list("item_id"))
         return (
             seeds_of(requests)

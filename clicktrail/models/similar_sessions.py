@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.overlaps import MAX_NARROW
+from clicktrail.operators.baskets import MAX_NARROW
 from clicktrail.operators.ranking import spread, top_k
 from clicktrail.operators.requests import best_scored
 from clicktrail.sources.scratch import materialize

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.times import DAY, epoch_seconds
-from clicktrail.operators.sessions import VISIT, clean_visits, complete_visits, summarize_sessions
+from clicktrail.operators.sessions import VISIT, clean_visits, complete_visits, is_complete_visit, summarize_sessions
 
 
 def _total(value: Column | str) -> Column:
@@ -28,20 +28,24 @@ def audit_inputs(visits: DataFrame, items: DataFrame, users: DataFrame, late_aft
     complete = complete_visits(visits)
     arrival = epoch_seconds("received_at") if "received_at" in visits.columns else F.col("unix_ts")
     is_late = arrival - F.col("unix_ts") > late_after
+    row_counts = F.struct(
+        F.count("*").alias("logged"),
+        F.count_if(is_complete_visit()).alias("complete"),
+        F.count_if(is_complete_visit() & is_late).alias("late"),
+    )
     counts = (
         summarize_sessions(clean_visits(visits, min_items=1))
         .agg(_total("n_visits").alias("first"), F.count_if(F.col("n_visits") == 1).alias("single"))
-        .withColumn("logged", visits.agg(F.count("*")).scalar())
-        .withColumn("complete", complete.agg(F.count("*")).scalar())
+        .withColumn("rows", visits.agg(row_counts).scalar())
     )
     measures = {
-        "visits": F.col("logged"),
-        "incomplete": F.col("logged") - F.col("complete"),
-        "repeat_in_session": F.col("complete") - F.col("first"),
+        "visits": F.col("rows.logged"),
+        "incomplete": F.col("rows.logged") - F.col("rows.complete"),
+        "repeat_in_session": F.col("rows.complete") - F.col("first"),
         "single_visit": F.col("single"),
         "clean": F.col("first") - F.col("single"),
         "resent": _repeats(complete, *VISIT),
-        "late": complete.agg(F.count_if(is_late)).scalar(),
+        "late": F.col("rows.late"),
         "unlisted_item": _unlisted(complete, items, "item_id"),
         "unlisted_user": _unlisted(complete, users, "user_id"),
         "repeated_performers": _repeats(items, "item_id"),

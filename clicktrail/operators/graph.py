@@ -2,53 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rank_key
 from clicktrail.operators.ranking import spread, top_k
 from clicktrail.operators.requests import SCORE_DECIMALS
 from clicktrail.sources.scratch import materialize
+from clicktrail.sources.tables import literal_table
 
 # Iterations that may be chained in one plan before their state is written out.
 _CHAINED_STEPS = 5
 
 
-def _materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    return materialize(rows.observe(observation, *measures)), observation.get
+def _edges_through_hub(transitions: DataFrame) -> DataFrame:
+    """Edges from ``source`` to ``target`` with their ``share``, including those of a hub whose id is null.
+
+    The hub leads evenly to all items, and receives a copy of whatever reaches an item without outgoing edges.
+    """
+    outflow = transitions.groupBy("item_id").agg(F.sum("n").alias("outflow"))
+    items = transitions.select(F.explode(F.array("item_id", "next_id")).alias("target")).distinct()
+    from_items = transitions.join(outflow, "item_id").select("item_id", "next_id", F.col("n") / F.col("outflow"))
+    from_hub = items.select(F.lit(None), "target", F.try_divide(F.lit(1), items.agg(F.count("*")).scalar()))
+    edges = materialize(from_items.union(from_hub).toDF("source", "target", "share"))
+    to_dead_ends = edges.join(outflow, F.col("target") == F.col("item_id"), "left_anti")
+    keeps_hub_alive = literal_table(edges.sparkSession, [(None, None, 0.0)], "source long, target long, share double")
+    return edges.union(materialize(to_dead_ends.withColumn("target", F.lit(None)).union(keeps_hub_alive)))
 
 
 def page_rank(transitions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of every item at either end of an edge ``item_id`` to ``next_id`` of weight ``n``.
 
-    Items without outgoing edges spread their score evenly over all items.
+    Items without outgoing edges spread their score evenly over all items. A hub holds the sum of their scores and
+    hands it out together with the undamped part, so an iteration is one join and needs no total of its own.
     """
-    transitions = materialize(transitions)
-    outflow = transitions.groupBy("item_id").agg(F.sum("n").alias("outflow"))
-    share = F.col("n") / F.col("outflow")
-    edges = materialize(transitions.join(outflow, "item_id").select("item_id", "next_id", share.alias("share")))
-    items = transitions.select(F.explode(F.array("item_id", "next_id")).alias("item_id")).distinct()
-    nodes = materialize(
-        items.join(outflow, "item_id", "left").select("item_id", F.col("outflow").isNull().alias("dead_end"))
-    )
-    n_items, n_dead_ends = nodes.agg(F.count("*"), F.count_if("dead_end")).first()
-    if n_items == 0:
-        return nodes.select("item_id", F.lit(0.0).alias("score"))
-
-    scores, stranded = nodes.withColumn("score", F.lit(1 / n_items)), n_dead_ends / n_items
-    for _ in range(iterations):
-        base = (1 - damping + damping * stranded) / n_items
-        scores, measured = _materialize_measured(
-            edges.join(scores, "item_id")
-            .select(F.col("next_id").alias("item_id"), (F.col("score") * F.col("share")).alias("flow"))
-            .unionByName(nodes.withColumn("flow", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy("item_id")
-            .agg(F.max("dead_end").alias("dead_end"), (base + damping * F.sum("flow")).alias("score")),
-            F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)).alias("stranded"),
-        )
-        stranded = measured["stranded"]
-    return scores.select("item_id", "score")
+    edges = _edges_through_hub(materialize(transitions))
+    from_hub = F.col("source").isNull()
+    flow = F.col("share") * (damping * F.col("score") + F.when(from_hub, 1 - damping).otherwise(0.0))
+    scores = edges.where(from_hub).groupBy("target").sum("share").toDF("item_id", "score")
+    for iteration in range(1, iterations + 1):
+        leaving = scores.join(edges, F.col("item_id").eqNullSafe(F.col("source")))
+        scores = leaving.groupBy("target").agg(F.sum(flow)).toDF("item_id", "score")
+        if iteration % _CHAINED_STEPS == 0:
+            scores = materialize(scores)
+    return scores.dropna(subset="item_id")
 
 
 def _hang_under_lowest(edges: DataFrame) -> DataFrame:

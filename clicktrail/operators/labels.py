@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.operators.baskets import split_baskets
 from clicktrail.operators.dimensions import item_labels
-from clicktrail.operators.overlaps import both_ways, overlaps, split_baskets
+from clicktrail.operators.overlaps import both_ways, overlaps
 from clicktrail.operators.sessions import SESSION
 from clicktrail.operators.statistics import item_visit_counts
 from clicktrail.sources.scratch import materialize

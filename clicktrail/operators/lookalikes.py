@@ -6,7 +6,8 @@ Both searches put each user's items in order of rarity, since a rare item says m
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.overlaps import both_ways, cosine, most_similar
+from clicktrail.operators.baskets import cosine
+from clicktrail.operators.overlaps import both_ways, most_similar
 from clicktrail.operators.ranking import rank_within, spread, top_k
 from clicktrail.sources.scratch import materialize
 

@@ -1,162 +1,26 @@
-"""Exact overlaps between items that share *baskets*, such as users or sessions.
+"""Exact overlaps between the items of ``Baskets``: all above a minimum, or each item's best."""
 
-The input has one row per ``basket`` and ``item_id``, with an optional positive ``weight``. An item's
-``mass`` is the sum of its squared weights, and a pair's ``dot`` the sum of its weight products. Without
-weights these are the numbers of baskets that hold the item, and that hold both.
-
-Only *narrow* baskets are paired directly, so a row never has more than ``MAX_NARROW`` partners. A *wide*
-basket, such as a crawler that saw the whole catalog, is searched instead. An item's wide baskets are put in
-order of size; ``rest`` is the part of its mass in one of them and those after it. Two items that first meet
-there have a cosine of at most ``sqrt(rest_a / mass_a * rest_b / mass_b)``, the suffix bound of Anastasiu and
-Karypis (L2AP, 2014). With the basket sorted by ``rest / mass``, the partners that can matter to an item are
-a leading stretch of it, and the others are never produced.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rank_key
-from clicktrail.operators.ranking import ordered_list, rank_within, spread, top_k
-from clicktrail.session import side_by_side
+from clicktrail.operators.baskets import PAIR, Baskets, cosine, paired
+from clicktrail.operators.ranking import top_k
+from clicktrail.operators.wide_baskets import leading_products, looked_up_products, with_depth
 from clicktrail.sources.scratch import materialize
 
-MAX_NARROW = 1024
-
-_BLOCK = 128
-_PAIR = ["item_a", "item_b", "mass_a", "mass_b"]
-
-
-@dataclass(frozen=True)
-class Baskets:
-    """Basket members with their items' masses, split by basket size. ``wide`` is ``None`` if none is wide."""
-
-    masses: DataFrame
-    narrow: DataFrame
-    wide: DataFrame | None
-
-
-def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
-    """Prepare ``members``, which is read several times and so should be a stored table."""
-    if "weight" not in members.columns:
-        members = members.withColumn("weight", F.lit(1))
-    squares = F.sum(F.col("weight") * F.col("weight"))
-    masses = members.groupBy("item_id").agg(squares.alias("mass"))
-    wide_sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > max_narrow)
-    # Masses become grouping keys, so sums of doubles must not come out differently when computed again.
-    masses, all_narrow = side_by_side(members.sparkSession, partial(materialize, masses), wide_sizes.isEmpty)
-    members = members.join(masses, "item_id")
-    if all_narrow:
-        return Baskets(masses, members, None)
-
-    widest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "basket")
-    wide = materialize(members.join(wide_sizes, "basket").withColumn("rest", squares.over(widest_first)))
-    return Baskets(
-        masses,
-        members.join(wide_sizes, "basket", "left_anti"),
-        rank_within(wide, ["basket"], [(F.col("rest") / F.col("mass")).desc(), "item_id"], "position"),
-    )
-
-
-def _root_of_ratio(top_a: Column, top_b: Column, bottom_a: Column, bottom_b: Column) -> Column:
-    """One division of exact products, so that equal ratios of counts give the very same double."""
-    return F.sqrt(top_a.cast("double") * top_b / (bottom_a.cast("double") * bottom_b))
-
-
-def cosine() -> Column:
-    """The similarity of a pair with the columns ``dot``, ``mass_a`` and ``mass_b``."""
-    return _root_of_ratio(F.col("dot"), F.col("dot"), F.col("mass_a"), F.col("mass_b"))
-
-
-def _summed(products: DataFrame) -> DataFrame:
-    return products.groupBy(*_PAIR).agg(F.sum("dot").alias("dot"))
-
-
-def _paired(members: DataFrame) -> DataFrame:
-    """The pairs within narrow baskets, with each column but ``basket`` suffixed by ``_a`` and ``_b``."""
-    names = members.withColumnRenamed("item_id", "item").columns
-    first, second = (members.toDF(*(n if n == "basket" else f"{n}_{side}" for n in names)) for side in "ab")
-    return first.join(second.hint("merge"), "basket").where(F.col("item_a") < F.col("item_b"))
-
-
-def _narrow_members(baskets: Baskets) -> DataFrame:
-    return spread(baskets.narrow.select("basket", "item_id", "mass", "weight"), "basket")
-
-
-def _narrow_products(baskets: Baskets) -> DataFrame:
-    return _paired(_narrow_members(baskets)).select(*_PAIR, (F.col("weight_a") * F.col("weight_b")).alias("dot"))
-
-
-def _leading_products(seekers: DataFrame, wide: DataFrame) -> DataFrame:
-    """Pair each of ``seekers`` with the first ``depth`` members of its wide basket, a block at a time."""
-    partners = wide.select(
-        "basket",
-        F.floor(F.col("position") / _BLOCK).alias("block"),
-        F.struct("item_id", "mass", "weight", "position").alias("partner"),
-    )
-    needed_blocks = F.sequence(F.lit(0), F.floor(F.col("depth") / _BLOCK))
-    blocks = spread(seekers, "item_id").withColumn("block", F.explode(needed_blocks))
-    own, other = F.struct("item_id", "mass"), F.struct("partner.item_id", "partner.mass")
-    first, second = F.least(own, other), F.greatest(own, other)
-    return (
-        blocks.join(partners, ["basket", "block"])
-        .where((F.col("partner.position") <= F.col("depth")) & (F.col("partner.item_id") != F.col("item_id")))
-        .select(
-            first["item_id"].alias("item_a"),
-            second["item_id"].alias("item_b"),
-            first["mass"].alias("mass_a"),
-            second["mass"].alias("mass_b"),
-            (F.col("weight") * F.col("partner.weight")).alias("dot"),
-        )
-    )
-
 
-def _with_depth(
-    seekers: DataFrame, wide: DataFrame, matters: Callable[[Column, Column], Column], known: int = 0
-) -> DataFrame:
-    """Add the ``depth`` beyond which no partner passes ``matters(cosine_bound, partner_id)``.
-
-    The basket is probed at doubling distances after its first ``known`` members, so the depth is at most
-    twice what is needed, and a basket has fewer than 64 probes.
-    """
-    distance = F.col("position") - known
-    probes = (
-        wide.where((distance > 0) & (F.bit_count(distance) == 1))
-        .groupBy("basket")
-        .agg(ordered_list(F.struct("position", "item_id", "rest", "mass"), "position").alias("probes"))
-    )
-
-    def out_of_reach(probe: Column) -> Column:
-        bound = _root_of_ratio(F.col("rest"), probe["rest"], F.col("mass"), probe["mass"])
-        return ~matters(bound, probe["item_id"])
-
-    first_miss = F.get(F.filter("probes", out_of_reach), 0)["position"]
-    return seekers.join(probes, "basket").withColumn("depth", F.coalesce(first_miss - 1, "size")).drop("probes")
-
-
-def wide_products(pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    """What each wide ``basket`` adds to the given distinct pairs, looked up from the side of the rarer item."""
-    a_is_rarer = F.col("mass_a") <= F.col("mass_b")
-    members = wide.select("basket", "item_id", "weight")
-    return (
-        pairs.select(
-            *_PAIR,
-            F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")).alias("rarer"),
-            F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("commoner"),
-        )
-        .join(members.toDF("basket", "rarer", "rarer_weight"), "rarer")
-        .join(members.toDF("basket", "commoner", "commoner_weight"), ["basket", "commoner"])
-        .select("basket", *_PAIR, (F.col("rarer_weight") * F.col("commoner_weight")).alias("dot"))
-    )
+def _summed(*products: DataFrame) -> DataFrame:
+    parts = (part.select(*PAIR, "dot") for part in products)
+    return reduce(DataFrame.union, parts).groupBy(*PAIR).agg(F.sum("dot").alias("dot"))
 
 
 def _completed(narrow_products: DataFrame, wide_candidates: DataFrame, wide: DataFrame) -> DataFrame:
     """The full overlaps of all pairs that share a narrow basket or are among ``wide_candidates``."""
-    candidates = materialize(_summed(narrow_products.unionByName(wide_candidates.withColumn("dot", F.lit(0)))))
-    return _summed(candidates.unionByName(wide_products(candidates, wide).drop("basket")))
+    candidates = materialize(_summed(narrow_products, wide_candidates.withColumn("dot", F.lit(0))))
+    return _summed(candidates, looked_up_products(candidates, wide))
 
 
 def _with_masses(dots: DataFrame, masses: DataFrame) -> DataFrame:
@@ -173,7 +37,7 @@ def overlaps(
     """
     wide = baskets.wide
     if narrow_dots is None:
-        narrow = _narrow_products(baskets)
+        narrow = paired(baskets.narrow)
     else:
         dots = narrow_dots.groupBy("item_a", "item_b").agg(F.sum("dot").alias("dot"))
         narrow = _with_masses(dots.where(F.col("dot") >= (min_dot if wide is None else 0)), baskets.masses)
@@ -182,20 +46,19 @@ def overlaps(
     if wide is None:
         pairs = _summed(narrow)
     elif not (min_dot or min_cosine):
-        pairs = _summed(narrow.unionByName(_leading_products(wide.withColumn("depth", earlier), wide)))
+        pairs = _summed(narrow, leading_products(wide.withColumn("depth", earlier), wide))
     else:
         eligible = wide.where(F.col("rest") >= min_dot)
-        seekers = _with_depth(eligible, wide, lambda bound, _: bound >= min_cosine)
-        candidates = _leading_products(seekers.withColumn("depth", F.least("depth", earlier)), eligible)
+        seekers = with_depth(eligible, wide, lambda bound, _: bound >= min_cosine)
+        candidates = leading_products(seekers.withColumn("depth", F.least("depth", earlier)), eligible)
         pairs = _completed(narrow, candidates, wide)
     return pairs.where((F.col("dot") >= min_dot) & (cosine() >= min_cosine))
 
 
 def pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """Which ``basket`` holds which of ``pairs``, a result of ``overlaps``."""
-    columns = ["basket", "item_a", "item_b"]
-    found = _paired(_narrow_members(baskets)).join(pairs, ["item_a", "item_b"], "left_semi").select(*columns)
-    return found if baskets.wide is None else found.union(wide_products(pairs, baskets.wide).select(*columns))
+    found = paired(baskets.narrow).join(pairs, ["item_a", "item_b"], "left_semi").select("basket", *PAIR)
+    return found if baskets.wide is None else found.union(looked_up_products(pairs, baskets.wide).drop("dot"))
 
 
 def both_ways(pairs: DataFrame, for_a: Column | bool = True, for_b: Column | bool = True) -> DataFrame:
@@ -220,7 +83,7 @@ def most_similar(neighbors: DataFrame, k: int, decimals: int | None = None) -> D
     return top_k(neighbors, ["item_id"], order, k, "neighbor_rank")
 
 
-def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFrame:
+def _narrow_contenders(narrow: DataFrame, k: int, decimals: int | None) -> DataFrame:
     """The rows of ``both_ways`` that can be among an item's best ``k``, if all baskets are narrow.
 
     Most pairs share one basket only. Such a partner loses to the ``k + 1`` strongest members of that basket,
@@ -232,10 +95,10 @@ def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFr
     shortfall = F.coalesce(F.nth_value(strength, k + 1).over(strongest_first) - strength, F.lit(0.0))
     contends = shortfall * F.min(strength).over(Window.partitionBy("basket")) <= tie
     pairs = (
-        _paired(_narrow_members(baskets).withColumn("contends", contends))
-        .groupBy(*_PAIR)
+        paired(narrow.withColumn("contends", contends))
+        .groupBy(*PAIR)
         .agg(
-            F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"),
+            F.sum("dot").alias("dot"),
             ((F.count("*") > 1) | F.bool_or("contends_a")).alias("a_contends"),
             ((F.count("*") > 1) | F.bool_or("contends_b")).alias("b_contends"),
         )
@@ -243,16 +106,14 @@ def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFr
     return both_ways(pairs, for_a=F.col("b_contends"), for_b=F.col("a_contends"))
 
 
-def nearest(baskets: Baskets, k: int, decimals: int | None = None) -> DataFrame:
-    """The ``k`` most similar other items that share a basket with each item, as ``most_similar`` ranks them."""
-    wide = baskets.wide
-    if wide is None:
-        return most_similar(_narrow_contenders(baskets, k, decimals), k, decimals)
+def _mixed_contenders(narrow: DataFrame, wide: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    """The rows of ``both_ways`` that can be among an item's best ``k``, if some baskets are wide.
 
-    # The head of each wide basket gives all its members a full list, whose last entry is the one to beat.
+    The head of a wide basket gives each of its members a full provisional list. The rest of the basket is then
+    searched only as far as a partner could still beat the last entry of that list.
+    """
     head = k + 1
-    head_pairs = _leading_products(wide.withColumn("depth", F.lit(head)), wide)
-    candidates = _completed(_narrow_products(baskets), head_pairs, wide)
+    candidates = _completed(paired(narrow), leading_products(wide.withColumn("depth", F.lit(head)), wide), wide)
     provisional = materialize(most_similar(both_ways(candidates), k, decimals))
     last_entries = provisional.where(F.col("neighbor_rank") == k).select(
         "item_id", rank_key("similarity", decimals).alias("last_key"), F.col("neighbor_id").alias("last_id")
@@ -262,14 +123,22 @@ def nearest(baskets: Baskets, k: int, decimals: int | None = None) -> DataFrame:
         key = rank_key(bound, decimals)
         return (key > F.col("last_key")) | ((key == F.col("last_key")) & (partner_id < F.col("last_id")))
 
-    seekers = _with_depth(wide.join(last_entries, "item_id"), wide, beats_last_entry, head)
-    challengers = _leading_products(seekers.where(F.col("depth") > head), wide.where(F.col("position") > head))
+    seekers = with_depth(wide.join(last_entries, "item_id"), wide, beats_last_entry, head)
+    challengers = leading_products(seekers.where(F.col("depth") > head), wide.where(F.col("position") > head))
     # A challenger that also shares a narrow basket is undervalued here, but was ranked in full above.
-    challenges = both_ways(_summed(wide_products(challengers.select(*_PAIR).distinct(), wide)))
-    best = (
+    challenges = both_ways(_summed(looked_up_products(challengers.select(*PAIR).distinct(), wide)))
+    return (
         provisional.drop("neighbor_rank")
         .unionByName(challenges)
         .groupBy("item_id", "neighbor_id")
         .agg(F.max("dot").alias("dot"), F.max("similarity").alias("similarity"))
     )
-    return most_similar(best, k, decimals)
+
+
+def nearest(baskets: Baskets, k: int, decimals: int | None = None) -> DataFrame:
+    """The ``k`` most similar other items that share a basket with each item, as ``most_similar`` ranks them."""
+    if baskets.wide is None:
+        contenders = _narrow_contenders(baskets.narrow, k, decimals)
+    else:
+        contenders = _mixed_contenders(baskets.narrow, baskets.wide, k, decimals)
+    return most_similar(contenders, k, decimals)

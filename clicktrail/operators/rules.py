@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.text import join_ids
-from clicktrail.operators.overlaps import MAX_NARROW, overlaps, pair_occurrences, split_baskets
+from clicktrail.operators.baskets import MAX_NARROW, split_baskets
+from clicktrail.operators.overlaps import overlaps, pair_occurrences
 from clicktrail.operators.sessions import SESSION
 from clicktrail.sources.scratch import materialize
 
@@ -18,14 +19,17 @@ def _frequent_sets(members: DataFrame, singles: DataFrame, min_sessions: int, ma
     sessions = split_baskets(members.join(singles, "item_id", "left_semi"), max_narrow)
     pairs = materialize(overlaps(sessions, min_dot=min_sessions))
 
-    # A triple is two frequent pairs with the same lowest item that occur in the same session.
+    # A triple is two frequent pairs of one session that have the same rarer item, which has the fewest partners.
+    a_is_rarer = F.col("mass_a") <= F.col("mass_b")
+    rarer = F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")).alias("rarer")
+    partner = F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("partner")
     occurrences = pair_occurrences(sessions, pairs).select(
-        F.struct("basket", "item_a").alias("basket"), F.struct("item_a", "item_b").alias("item_id")
+        F.struct("basket.*", rarer).alias("basket"), F.struct(rarer, partner).alias("item_id")
     )
     triples = overlaps(split_baskets(materialize(occurrences), max_narrow), min_dot=min_sessions)
     return (
         pairs.select(F.array("item_a", "item_b"), "dot")
-        .union(triples.select(F.array("item_a.item_a", "item_a.item_b", "item_b.item_b"), "dot"))
+        .union(triples.select(F.sort_array(F.array("item_a.rarer", "item_a.partner", "item_b.partner")), "dot"))
         .toDF("items", "n_sessions")
     )
 

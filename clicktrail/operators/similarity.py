@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import usable_weight
-from clicktrail.operators.overlaps import Baskets, both_ways, most_similar, nearest, overlaps, split_baskets
+from clicktrail.operators.baskets import Baskets, split_baskets
+from clicktrail.operators.overlaps import both_ways, most_similar, nearest, overlaps
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.sessions import VISIT_ORDER
+from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 
 CELL = ["user_id", "item_id"]
@@ -101,9 +103,11 @@ def neighbor_drift(old_matrix: DataFrame, new_matrix: DataFrame, top_n: int = 10
         return listed.unionByName(matrix.select("item_id").distinct(), allowMissingColumns=True)
 
     is_head = F.col("neighbor_rank") == 1
+    old, new = side_by_side(
+        old_matrix.sparkSession, lambda: entries(old_matrix, "old"), lambda: entries(new_matrix, "new")
+    )
     return (
-        entries(old_matrix, "old")
-        .unionByName(entries(new_matrix, "new"), allowMissingColumns=True)
+        old.unionByName(new, allowMissingColumns=True)
         .groupBy("item_id")
         .agg(
             F.count("old").cast("int").alias("n_old"),

@@ -41,7 +41,8 @@ def _model_of_training_period(spark: SparkSession, sf_dir: str) -> HybridModel:
 
 def stream_ingest_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dated table of visits, without resent, incomplete or very late rows."""
-    return VisitIngest(spark, scratch_path(spark, "ingest")).backfill(_visits(sf_dir)).select(*VISIT, "visit_date")
+    job = VisitIngest(spark, scratch_path(spark, "ingest"), max_writers=spark.sparkContext.defaultParallelism)
+    return job.backfill(_visits(sf_dir)).select(*VISIT, "visit_date")
 
 
 def stream_clean_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from clicktrail.jobs.analysis import Analysis, write_analysis
 from clicktrail.jobs.evaluation import Evaluation, write_evaluation
 from clicktrail.jobs.loading import load_inputs
 from clicktrail.jobs.recommending import Model, default_top_n, train_model
+from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators.dimensions import ATTRIBUTES, item_catalog, user_directory
 from clicktrail.operators.evaluation import parse_sessions
 from clicktrail.operators.sessions import SESSION_GAP, clean_visits, session_sequences
@@ -22,6 +24,12 @@ from clicktrail.sources.tables import literal_table
 _EXPORTERS = {"lines": write_session_lines, "csv": write_session_csv}
 
 
+class _Trained(NamedTuple):
+    name: str
+    top_n: int
+    model: Model
+
+
 class Recommender:
     """The analysis and the models of one catalog, user table and visit log, which is cleaned only once."""
 
@@ -37,8 +45,7 @@ class Recommender:
         self.catalog, self.users = materialize_all(item_catalog(items, attributes), user_directory(users))
         self._visits = visits
         self._gap = gap
-        self._model: Model | None = None
-        self._top_n: int | None = None
+        self._trained: _Trained | None = None
 
     @classmethod
     def from_csv(
@@ -61,41 +68,48 @@ class Recommender:
         """The clean visits."""
         return materialize(clean_visits(self._visits, self._gap))
 
-    @property
-    def model(self) -> Model:
-        """The model that was trained last."""
-        if self._model is None:
-            raise RuntimeError("there is no model yet; call train() first")
-        return self._model
-
     def analyze(self, folder: str | None = None, bins: int = 10) -> Analysis:
         """The headline report, the histogram of session lengths and the visit counts of items."""
         folder = folder or scratch_path(self.spark, "analysis")
         return write_analysis(self.clean, self.catalog, self.users, folder, bins)
 
     def train(self, name: str = "attribute", top_n: int | None = None) -> Model:
-        """Train the ``attribute``, ``hybrid`` or ``weighted_hybrid`` model for answers of ``top_n`` items."""
+        """Train the ``attribute``, ``hybrid`` or ``weighted_hybrid`` model, which answers from then on.
+
+        ``top_n`` becomes the usual length of its answers. By default it is 5 for the first model and 10 otherwise.
+        """
         top_n = default_top_n(name) if top_n is None else top_n
-        self._model, self._top_n = train_model(name, self.clean, self.catalog, top_n), top_n
-        return self._model
+        self._trained = _Trained(name, top_n, train_model(name, self.clean, self.catalog, top_n))
+        return self._trained.model
 
-    def recommend(self, requests: DataFrame) -> DataFrame:
+    def recommend(self, requests: DataFrame, top_n: int | None = None) -> DataFrame:
         """Ranked items for a table of requests with ``query_id`` and ``item_ids``."""
-        return self.model.recommend(requests, self._top_n)
+        model, top_n = self._model_for(top_n)
+        return model.recommend(requests, top_n)
 
-    def recommend_one(self, item_ids: Sequence[int]) -> list[int]:
+    def recommend_one(self, item_ids: Sequence[int], top_n: int | None = None) -> list[int]:
         """The answer for one session. It runs Spark jobs, so use ``recommend`` for more than a few."""
         request = literal_table(self.spark, [(0, list(item_ids))], "query_id long, item_ids array<long>")
-        answer = self.model.answer(request, self._top_n).first()
-        return answer["recommended"] if answer else []
+        return [item for _, item in sorted(self.recommend(request, top_n).select("rec_rank", "item_id").collect())]
 
-    def evaluate(self, test_sessions: DataFrame, folder: str | None = None) -> Evaluation:
+    def evaluate(self, test_sessions: DataFrame, folder: str | None = None, top_n: int | None = None) -> Evaluation:
         """The leave-last-out hit rate on a table with ``session_id``, ``user_id`` and ``session_items``."""
+        model, top_n = self._model_for(top_n)
         folder = folder or scratch_path(self.spark, "evaluation")
-        return write_evaluation(self.model, parse_sessions(test_sessions), folder, self._top_n)
+        return write_evaluation(model, parse_sessions(test_sessions), folder, top_n)
 
     def export_sessions(self, path: str, layout: str = "lines") -> None:
         """Write the clean sessions as ``lines`` of items and target, or as a ``csv`` of test sessions."""
         if layout not in _EXPORTERS:
             raise ValueError(f"unknown layout {layout!r}; choose from {sorted(_EXPORTERS)}")
         _EXPORTERS[layout](session_sequences(self.clean), path)
+
+    def _model_for(self, top_n: int | None) -> tuple[Model, int]:
+        """The trained model and the length of its answers. Longer ones than trained need longer neighbour lists."""
+        if self._trained is None:
+            raise RuntimeError("there is no model yet; call train() first")
+        name, usual, model = self._trained
+        top_n = usual if top_n is None else top_n
+        if top_n > usual and isinstance(model, HybridModel):
+            model = train_model(name, self.clean, self.catalog, top_n)
+        return model, top_n

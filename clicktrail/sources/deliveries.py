@@ -20,7 +20,7 @@ LINE = ["file_name", "line_id", "raw_line"]
 # The last second that a 64-bit count of nanoseconds can hold. Larger times are usually milliseconds.
 MAX_TIMESTAMP = 9_223_372_036
 
-_EVENT_FIELDS = ("user_id", "item_id", "timestamp", "interaction")
+_REQUIRED_EVENT_FIELDS = ("user_id", "item_id", "timestamp")
 _SESSION_FIELDS = ("session_id", "user_id", "session_items")
 
 
@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def _filled_lines(lines: DataFrame) -> DataFrame:
     require_columns(lines, LINE, "the table of delivered lines")
-    return lines.select(*LINE, F.rtrim("raw_line", F.lit("\r")).alias("text")).where(F.col("text") != "")
+    return lines.select(*LINE, F.regexp_replace("raw_line", r"\r+\z", "").alias("text")).where(F.col("text") != "")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -83,9 +83,15 @@ def _missing_columns(lines: DataFrame, names: Sequence[str]) -> list[str]:
     return [f"{n} file(s) have no {name} column, among them {example}" for name, n, example in sorted(gaps.collect())]
 
 
+def _warn_of_missing_columns(lines: DataFrame, names: Sequence[str]) -> None:
+    for gap in _missing_columns(lines, names):
+        warnings.warn(gap, stacklevel=3)
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """Typed visits. ``interaction`` is 1 in a file without that column, and other columns go to ``extra``."""
-    other_names = F.array_except(F.array_compact("header"), F.lit(list(_EVENT_FIELDS)))
+    _warn_of_missing_columns(lines, _REQUIRED_EVENT_FIELDS)
+    other_names = F.array_except(F.array_compact("header"), F.lit([*_REQUIRED_EVENT_FIELDS, "interaction"]))
     strength = _field("interaction")
     values = {
         "user_id": parse_id(_field("user_id"), padded=True),
@@ -105,6 +111,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 def _parse_listing(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Lines that describe an id. All lines of an id are rejected if they disagree within one file."""
+    _warn_of_missing_columns(lines, [key, *values])
     parsed = materialize(
         _records(lines)
         .withColumn(key, parse_id(_field(key), padded=True))
@@ -121,8 +128,6 @@ def _parse_listing(lines: DataFrame, key: str, values: Sequence[str]) -> DataFra
 
 def parse_items(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Catalog lines. An attribute that a header lacks is null, with a warning."""
-    for gap in _missing_columns(lines, attributes):
-        warnings.warn(gap, stacklevel=2)
     return _parse_listing(lines, "item_id", attributes)
 
 

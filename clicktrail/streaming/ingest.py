@@ -15,7 +15,14 @@ from clicktrail.streaming.job import StreamJob
 
 
 class VisitIngest(StreamJob):
-    """Appends each accepted visit once to a table laid out by ``visit_date``, however often it is resent."""
+    """Appends each accepted visit once to a table laid out by ``visit_date``, however often it is resent.
+
+    Every task writes a file for each date in a batch. ``max_writers`` limits the tasks, where that makes too many.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_writers: int | None = None):
+        super().__init__(spark, folder)
+        self._max_writers = max_writers
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
         unique = (
@@ -25,6 +32,8 @@ class VisitIngest(StreamJob):
             .withColumn("visit_date", utc_date("unix_ts"))
             .drop("ts")
         )
+        if self._max_writers is not None:
+            unique = unique.coalesce(self._max_writers)
         table = unique.writeStream.format("parquet").partitionBy("visit_date").option("path", f"{self.folder}/visits")
         return {"visits": table, "set_aside": self._set_aside_writer(visits)}
 

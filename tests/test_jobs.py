@@ -91,6 +91,8 @@ def test_the_recommender_from_csv_files_to_hit_rate(spark, tmp_path, folder):
 
     recommender.train("hybrid", top_n=5)
     assert recommender.recommend_one([3, 1]) == [5, 99, 2, 4]
+    assert recommender.recommend_one([1], top_n=3) == [2, 5]
+    assert recommender.recommend_one([1], top_n=6) == [2, 5, 3, 4, 99]
     assert recommender.recommend_one([99]) == []
     recommender.export_sessions(folder, layout="csv")
     assert rows(recommender.evaluate(read_session_csv(spark, folder)).summary) == [(5, 5, 5, 1.0)]

@@ -39,6 +39,11 @@ def test_event_lines_are_accepted_or_rejected_with_a_reason(spark, folder):
     assert rows(spark.read.parquet(f"{folder}/rejected"), "raw_line", "reason") == sorted(zip(faulty, reasons))
 
 
+def test_a_file_of_the_wrong_kind_is_rejected_with_a_warning(spark, folder):
+    with pytest.warns(UserWarning, match="no (item_id|timestamp) column, among them users"):
+        assert rows(loading.load_events(delivery(spark, users=["user_id,country", "1,USA"]), folder)) == []
+
+
 def test_event_files_are_loaded_once(spark, folder):
     content = ["user_id,item_id,timestamp", "1,2,3", "1,2,3"]
     loading.load_events(delivery(spark, a=content), folder)

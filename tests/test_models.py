@@ -1,4 +1,3 @@
-import itertools
 import random
 
 import pytest
@@ -7,10 +6,9 @@ from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.hybrid import HybridMatrices, HybridModel
 from clicktrail.models.similar_sessions import by_similar_sessions
 from clicktrail.operators.evaluation import hit_rate, holdout_cases, parse_sessions, score_cases
-from clicktrail.operators.graph import connected_components
 from clicktrail.operators.labels import session_label_counts, with_probabilities
 from clicktrail.operators.sessions import clean_visits, session_sequences
-from clicktrail.operators.similarity import padded_neighbors, user_item_weights, visited_items
+from clicktrail.operators.similarity import item_similarity, padded_neighbors, user_item_weights, visited_items
 from clicktrail.sources.tables import literal_table
 from tests.support import ranked, requests_table, rows, sessions_table, visits_table
 
@@ -76,6 +74,14 @@ def test_weights_are_means_and_default_to_one(spark):
     assert rows(user_item_weights(visits.drop("interaction")), "weight") == [(1.0,)] * 3
 
 
+def test_similarity_does_not_depend_on_the_scale_of_the_weights(spark):
+    cells = [(1, 1, 3.0), (1, 2, 1.0), (2, 1, 4.0), (2, 3, 0.0)]
+    for scale in (1e-120, 1.0, 1e120):
+        visits = visits_table(spark, [(user, item, 0, weight * scale) for user, item, weight in cells])
+        similarity = {(a, b): cosine for a, b, cosine in rows(item_similarity(user_item_weights(visits)))}
+        assert similarity == pytest.approx({(1, 1): 1.0, (1, 2): 0.6, (2, 1): 0.6, (2, 2): 1.0})
+
+
 def test_neighbors_include_the_item_itself_and_unrelated_items(site):
     of_first = padded_neighbors(visited_items(site.clean), 6).where("item_id = 1")
     _, _, neighbors, similarities = zip(*rows(of_first))
@@ -118,12 +124,3 @@ def test_very_long_sessions_vote_as_if_all_their_items_were_listed(spark):
     requests = requests_table(spark, [[0, 1, 2], *(draw.sample(range(80), size) for size in [1, 2, 5] * 10)])
     listed, looked_up = (by_similar_sessions(requests, sequences, similar=4, max_narrow=limit) for limit in (100, 10))
     assert ranked(looked_up) == ranked(listed)
-
-
-def test_components_of_long_shuffled_chains(spark):
-    nodes = random.Random(2).sample(range(300), 300)
-    chains = [nodes[:250], nodes[250:299], nodes[299:]]
-    pairs = [sorted(pair) for chain in chains for pair in itertools.pairwise(chain)]
-    links = literal_table(spark, pairs, "item_a long, item_b long")
-    found = connected_components(spark.range(300).toDF("item_id"), links)
-    assert rows(found) == sorted((node, min(chain), len(chain)) for chain in chains for node in chain)

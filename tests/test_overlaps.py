@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators.overlaps import nearest, overlaps, split_baskets
+from clicktrail.operators.baskets import split_baskets
+from clicktrail.operators.overlaps import nearest, overlaps
 from clicktrail.operators.rules import covisit_rules
 from clicktrail.operators.sessions import clean_visits
 from clicktrail.sources.tables import literal_table
