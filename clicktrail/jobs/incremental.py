@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from clicktrail.functions.times import floor_to
 from clicktrail.operators.baskets import MAX_NARROW, cosine, split_baskets
 from clicktrail.operators.overlaps import overlaps
-from clicktrail.operators.ranking import spread
 from clicktrail.operators.sessions import (
     SESSION,
     SESSION_GAP,
@@ -22,6 +21,7 @@ from clicktrail.operators.sessions import (
 )
 from clicktrail.operators.similarity import CELL, visited_items
 from clicktrail.operators.wide_baskets import looked_up_products
+from clicktrail.partitioning import as_lookup, spread
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.sources.scratch import materialize
 
@@ -135,7 +135,7 @@ class SimilarityStore:
     def _count_changes(self, cells: DataFrame, batch: int) -> DataFrame:
         """Plus one for each pair that a new cell forms, and minus one for the pairs of users who leave."""
         is_new = F.col("batch") == batch
-        touched_users = (
+        touched_users = as_lookup(
             cells.groupBy("user_id")
             .agg(F.count_if(~is_new).alias("n_before"), F.count("*").alias("n_now"))
             .where((F.col("n_now") > F.col("n_before")) & (F.col("n_before") <= self._max_narrow))

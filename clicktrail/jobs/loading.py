@@ -32,28 +32,27 @@ def load_events(lines: DataFrame, folder: str) -> DataFrame:
     accepted = BatchLog(spark, f"{folder}/accepted", _EVENTS_SCHEMA)
     rejected = BatchLog(spark, f"{folder}/rejected", _REJECTED_SCHEMA)
 
-    parsed = materialize(deliveries.parse_events(lines.join(files.read(), "file_name", "left_anti")))
-    if not parsed.isEmpty():
-        load = len(files.batches())
-        accepted.replace(load, with_event_time(deliveries.accepted(parsed)))
-        rejected.replace(load, deliveries.rejected(parsed))
-        files.append(load, parsed.select("file_name").distinct())
+    new_lines = lines.join(files.read(), "file_name", "left_anti")
+    if not new_lines.isEmpty():
+        load, delivery = len(files.batches()), deliveries.parse_events(new_lines)
+        accepted.replace(load, with_event_time(delivery.accepted))
+        rejected.replace(load, delivery.rejected)
+        files.append(load, new_lines.select("file_name").distinct())
     return accepted.read(files.batches()).drop("batch")
 
 
-def _store_listing(parsed: DataFrame, folder: str) -> DataFrame:
-    accepted = deliveries.accepted(parsed).drop("line_id").distinct()
-    return write_tables(folder, accepted=accepted, rejected=deliveries.rejected(parsed))["accepted"]
+def _store(delivery: deliveries.Delivery, folder: str) -> DataFrame:
+    return write_tables(folder, **delivery._asdict())["accepted"]
 
 
 def load_items(lines: DataFrame, folder: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Store ``accepted``, one row per file and item, which is returned, and the ``rejected`` lines."""
-    return _store_listing(deliveries.parse_items(lines, attributes), folder)
+    return _store(deliveries.parse_items(lines, attributes), folder)
 
 
 def load_users(lines: DataFrame, folder: str) -> DataFrame:
     """Store ``accepted``, one row per file and user, which is returned, and the ``rejected`` lines."""
-    return _store_listing(deliveries.parse_users(lines), folder)
+    return _store(deliveries.parse_users(lines), folder)
 
 
 def load_sessions(lines: DataFrame, folder: str) -> DataFrame:
@@ -67,9 +66,7 @@ def _from_last_file(listing: DataFrame, key: str) -> DataFrame:
 
 
 def _load_as_visits(lines: DataFrame, folder: str) -> DataFrame:
-    parsed = materialize(deliveries.parse_events(lines))
-    stored = write_tables(folder, accepted=deliveries.accepted(parsed), rejected=deliveries.rejected(parsed))
-    return stored["accepted"].withColumn("event_seq", F.struct("file_name", "line_id"))
+    return _store(deliveries.parse_events(lines), folder).withColumn("event_seq", F.struct("file_name", "line_id"))
 
 
 def load_inputs(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from clicktrail.operators.dimensions import attributes_of, item_labels
 from clicktrail.operators.label_search import best_matches, count_matches, match_score
 from clicktrail.operators.labels import combine_matrices, label_counts, with_probabilities
-from clicktrail.operators.ranking import spread, top_k
+from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import as_answers, seeds_of
+from clicktrail.partitioning import as_lookup, spread
 from clicktrail.sources.scratch import materialize, materialize_all
 from clicktrail.sources.tables import read_stored, write_tables
 
@@ -119,7 +120,7 @@ class AttributeModel:
         )
         first_occurrences = (
             seeds_of(requests)
-            .join(keys.join(cells, "col_label"), "item_id")
+            .join(keys.join(as_lookup(cells), "col_label"), "item_id")
             .groupBy("query_id", F.col("row_label").alias("label"))
             .agg(F.min(F.struct("seed_pos", "key_pos", "rank", "n")).alias("first"))
         )
@@ -144,7 +145,7 @@ class AttributeModel:
         rows = item_labels(self.catalog).join(
             self.matrices.withColumnRenamed("row_label", "label"), ["attribute", "label"]
         )
-        listed = self.catalog.select("item_id").join(rows, "item_id", "left")
+        listed = as_lookup(self.catalog.select("item_id").join(rows, "item_id", "left"))
         seeds = seeds_of(requests.withColumn("n_seeds", F.size(F.array_distinct("item_ids"))), "n_seeds")
         return (
             spread(seeds.join(listed, "item_id"), "query_id")

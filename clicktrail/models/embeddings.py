@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.vectors import dot, weighted_sum
 from clicktrail.operators.sessions import transition_counts
 from clicktrail.operators.statistics import item_visit_counts
+from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def item_embeddings(clean: DataFrame, dimensions: int = 32, steps: int = 3, seed
     and of the items visited just before or after it. Popular items weigh less, or they would pull all
     vectors together.
     """
-    items = item_visit_counts(clean).withColumnRenamed("visit_count", "n_sessions")
+    items = materialize(item_visit_counts(clean).withColumnRenamed("visit_count", "n_sessions"))
     both_ways = F.array(
         F.struct("item_id", F.col("next_id").alias("context_id")),
         F.struct(F.col("next_id").alias("item_id"), F.col("item_id").alias("context_id")),
@@ -46,5 +47,5 @@ def item_embeddings(clean: DataFrame, dimensions: int = 32, steps: int = 3, seed
             .groupBy("item_id")
             .agg(weighted_sum("embedding", "weight", dimensions).alias("embedding"))
         )
-        vectors = _unit_length(sums)
+        vectors = as_lookup(_unit_length(sums))
     return items.join(vectors, "item_id")

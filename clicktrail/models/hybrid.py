@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.operators.overlaps import most_similar
-from clicktrail.operators.ranking import ordered_list, spread
+from clicktrail.operators.ranking import ordered_list
 from clicktrail.operators.requests import as_rows, or_no_items, seeds_of
 from clicktrail.operators.similarity import (
     WEIGHTED_DECIMALS,
@@ -20,6 +20,7 @@ from clicktrail.operators.similarity import (
     user_item_weights,
     visited_items,
 )
+from clicktrail.partitioning import as_lookup, spread
 from clicktrail.sources.scratch import materialize
 from clicktrail.sources.tables import read_stored, write_tables
 
@@ -93,7 +94,7 @@ def blend(content: DataFrame, collaborative: DataFrame, top_n: int = HYBRID_TOP_
 def collaborative_candidates(requests: DataFrame, neighbors: DataFrame) -> DataFrame:
     """All neighbours of each request's seeds in order of first occurrence, with the seed that brought each in."""
     first_occurrences = (
-        spread(seeds_of(requests).join(neighbors, "item_id"), "query_id")
+        spread(seeds_of(requests).join(as_lookup(neighbors), "item_id"), "query_id")
         .groupBy("query_id", "neighbor_id")
         .agg(F.min(F.struct("seed_pos", "neighbor_rank", "item_id", "similarity")).alias("first"))
     )

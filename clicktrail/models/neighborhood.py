@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.requests import as_rows, best_scored, first_unseen, seeds_of, shortlist_depth, shortlists
+from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
 
@@ -33,7 +34,7 @@ def by_summed_similarity(
 def by_next_item(requests: DataFrame, transitions: DataFrame, catalog: DataFrame, top_n: int = 5) -> DataFrame:
     """The listed new items that most often follow ``anchor_id``, the last seed that anything ever followed."""
     steps = materialize(transitions.select(F.col("item_id").alias("anchor_id"), F.col("next_id").alias("item_id"), "n"))
-    totals = steps.groupBy("anchor_id").agg(F.sum("n").alias("total"))
+    totals = as_lookup(steps.groupBy("anchor_id").agg(F.sum("n").alias("total")))
     anchors = (
         seeds_of(requests)
         .withColumnRenamed("item_id", "anchor_id")

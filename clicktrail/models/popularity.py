@@ -8,6 +8,7 @@ from clicktrail.operators.label_search import subsets
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import as_answers, as_rows, first_unseen, or_no_items, shortlist_depth, shortlists
 from clicktrail.operators.statistics import item_visit_counts
+from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
 
@@ -78,7 +79,7 @@ def cold_item_neighbors(visits: DataFrame, catalog: DataFrame, top_n: int = 5) -
     matches = (
         filed.where(F.col("visit_count").isNull())
         .select("item_id", "pattern")
-        .join(top_k(warm, ["pattern"], established, top_n), "pattern")
+        .join(as_lookup(top_k(warm, ["pattern"], established, top_n)), "pattern")
         .groupBy("item_id", "neighbor_id", "visit_count")
         .agg(F.max("n_equal").alias("n_equal"))
     )

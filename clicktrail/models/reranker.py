@@ -11,11 +11,12 @@ from clicktrail.models.hybrid import HYBRID_TOP_N
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.operators.dimensions import attributes_of
 from clicktrail.operators.evaluation import holdout_cases
-from clicktrail.operators.ranking import spread, top_k
+from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import as_answers, seeds_of
 from clicktrail.operators.sessions import session_sequences
 from clicktrail.operators.similarity import padded_neighbors, visited_items
 from clicktrail.operators.statistics import item_visit_counts
+from clicktrail.partitioning import spread
 from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 from clicktrail.sources.tables import read_stored, write_table

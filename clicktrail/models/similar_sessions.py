@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.baskets import MAX_NARROW
-from clicktrail.operators.ranking import spread, top_k
+from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import best_scored
+from clicktrail.partitioning import as_lookup, spread
 from clicktrail.sources.scratch import materialize
 
 _SESSION = ["user_id", "start_ts", "length"]
@@ -24,7 +25,7 @@ def _pool(seeds: DataFrame, sessions: DataFrame, recent: int) -> DataFrame:
 
     A session holds ``at_least`` the seeds that brought it in. It can hold another only if that one's list is full.
     """
-    latest = (
+    latest = as_lookup(
         top_k(sessions.select(*_SESSION, F.explode("items").alias("item_id")), ["item_id"], _latest_first(), recent)
         .groupBy("item_id")
         .agg(F.collect_list(F.struct(*_SESSION)).alias("sessions"), (F.count("*") == recent).alias("full"))

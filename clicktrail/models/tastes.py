@@ -12,6 +12,7 @@ from clicktrail.operators.dimensions import with_category
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import SCORE_DECIMALS
 from clicktrail.operators.similarity import visited_items
+from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
 
@@ -63,7 +64,7 @@ def predict_categories(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     takes the commonest category among the other visited items.
     """
     cells = materialize(visited_items(clean).join(catalog.select("item_id", "category"), "item_id", "left"))
-    tastes = (
+    tastes = as_lookup(
         cells.dropna(subset="category")
         .groupBy("user_id", F.col("category").alias("choice"))
         .count()

@@ -14,7 +14,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.ranking import rank_within, spread
+from clicktrail.operators.ranking import rank_within
+from clicktrail.partitioning import spread
 from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 
@@ -50,6 +51,7 @@ def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
     if all_narrow:
         narrow, wide = members, None
     else:
+        wide_sizes = materialize(wide_sizes)
         narrow = members.join(wide_sizes, "basket", "left_anti")
         widest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "basket")
         wide = materialize(members.join(wide_sizes, "basket").withColumn("rest", squares.over(widest_first)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.errors import require_columns
+from clicktrail.partitioning import as_lookup
 
 ATTRIBUTES = ("category", "hair", "eyes")
 
@@ -14,7 +15,7 @@ ATTRIBUTES = ("category", "hair", "eyes")
 def _one_row_per_id(table: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     row = F.struct(*values)
     complaint = F.format_string(f"{key} %s has conflicting rows", key)
-    return (
+    return as_lookup(
         table.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.min(row).alias("lowest"), F.max(row).alias("highest"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rank_key
-from clicktrail.operators.ranking import spread, top_k
+from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import SCORE_DECIMALS
+from clicktrail.partitioning import as_lookup, spread
 from clicktrail.sources.scratch import materialize
 from clicktrail.sources.tables import literal_table
 
@@ -20,7 +21,7 @@ def _edges_through_hub(transitions: DataFrame) -> DataFrame:
 
     The hub leads evenly to all items, and receives a copy of whatever reaches an item without outgoing edges.
     """
-    outflow = transitions.groupBy("item_id").agg(F.sum("n").alias("outflow"))
+    outflow = as_lookup(transitions.groupBy("item_id").agg(F.sum("n").alias("outflow")))
     items = transitions.select(F.explode(F.array("item_id", "next_id")).alias("target")).distinct()
     from_items = transitions.join(outflow, "item_id").select("item_id", "next_id", F.col("n") / F.col("outflow"))
     from_hub = items.select(F.lit(None), "target", F.try_divide(F.lit(1), items.agg(F.count("*")).scalar()))
@@ -50,9 +51,9 @@ def page_rank(transitions: DataFrame, iterations: int = 20, damping: float = 0.8
 
 def _hang_under_lowest(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges from a ``high`` id to a ``low`` one."""
-    lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    lowest = as_lookup(edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest")))
     shortened = edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
-    lowest = shortened.groupBy("high").agg(F.min("low").alias("lowest"))
+    lowest = as_lookup(shortened.groupBy("high").agg(F.min("low").alias("lowest")))
     return (
         shortened.join(lowest, "high")
         .select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
@@ -80,7 +81,7 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     clusters = items.join(edges.withColumnRenamed("high", "item_id"), "item_id", "left").select(
         "item_id", F.coalesce("low", "item_id").alias("cluster_id")
     )
-    tips = edges.groupBy(F.col("low").alias("cluster_id")).count()
+    tips = as_lookup(edges.groupBy(F.col("low").alias("cluster_id")).count())
     return clusters.join(tips, "cluster_id", "left").select(
         "item_id", "cluster_id", (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import first_unseen, shortlist_depth, shortlists
+from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
 
@@ -81,7 +82,8 @@ def best_matches(requests: DataFrame, profiles: DataFrame, candidates: DataFrame
         .groupBy("query_id", "item_id")
         .agg(F.max("score").alias("score"))
     )
-    contenders = candidates.join(index.select(F.explode("shortlist").alias("item_id")), "item_id", "left_semi")
+    shortlisted = index.select(F.explode("shortlist").alias("item_id"))
+    contenders = as_lookup(candidates.join(shortlisted, "item_id", "left_semi"))
     ranked = top_k(scored.join(contenders, "item_id"), ["query_id"], [F.desc("score"), *tie_break], top_n, "rec_rank")
     return ranked.select("query_id", "rec_rank", "item_id", "score")
 

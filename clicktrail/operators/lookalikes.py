@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.baskets import cosine
 from clicktrail.operators.overlaps import both_ways, most_similar
-from clicktrail.operators.ranking import rank_within, spread, top_k
+from clicktrail.operators.ranking import rank_within, top_k
+from clicktrail.partitioning import as_lookup, spread
 from clicktrail.sources.scratch import materialize
 
 _USERS_PER_BLOCK = 256
@@ -19,7 +20,7 @@ _SLACK = 1e-9
 
 def _by_rarity(matrix: DataFrame) -> DataFrame:
     """Add each item's number of users, ``mass``, and its ``position`` among the user's items, rarest first."""
-    masses = matrix.groupBy("item_id").agg(F.count("*").alias("mass"))
+    masses = as_lookup(matrix.groupBy("item_id").agg(F.count("*").alias("mass")))
     return rank_within(matrix.join(masses, "item_id"), ["user_id"], ["mass", "item_id"], "position")
 
 
@@ -39,10 +40,10 @@ def approximate_neighbors(
         F.sequence(F.greatest(position - nearby, F.lit(1)), position - 1),
     )
     met = (
-        spread(cells.where(position > 1), "user_id")
+        spread(cells.where(position > 1), "user_id", "position")
         .select("user_id", F.explode(partners), "item_id", "mass")
         .toDF("user_id", "position", "item_a", "mass_a")
-        .join(cells.toDF("user_id", "position", "item_b", "mass_b").hint("shuffle_hash"), ["user_id", "position"])
+        .join(cells.toDF("user_id", "position", "item_b", "mass_b"), ["user_id", "position"])
         .groupBy("item_a", "item_b", "mass_a", "mass_b")
         .agg(F.count("*").alias("dot"))
     )
@@ -71,14 +72,14 @@ def similar_users(matrix: DataFrame, min_jaccard: float = 0.5, min_items: int =
     users share an item among the rarest of both, so popular items seldom bring users together.
     """
     matrix = materialize(matrix)
-    sizes = matrix.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items)
+    sizes = as_lookup(matrix.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items))
     cells = _by_rarity(matrix.join(sizes, "user_id")).withColumn("left", F.col("size") - F.col("position") + 1)
     # Two users need this share of their summed sizes in common.
     needed = min_jaccard / (1 + min_jaccard) - _SLACK
 
     as_smaller = cells.where(F.col("left") >= 2 * needed * F.col("size"))
     as_larger = cells.where(F.col("left") >= (1 + min_jaccard) * needed * F.col("size"))
-    blocks = as_smaller.groupBy("item_id").agg(F.ceil(F.count("*") / _USERS_PER_BLOCK).alias("blocks"))
+    blocks = as_lookup(as_smaller.groupBy("item_id").agg(F.ceil(F.count("*") / _USERS_PER_BLOCK).alias("blocks")))
     user = F.struct("size", "user_id", "left")
     smaller = as_smaller.join(blocks, "item_id").select(
         "item_id", F.pmod(F.xxhash64("user_id"), "blocks").alias("block"), user.alias("small")

@@ -56,11 +56,3 @@ def ordered_list(value: Column | str, *order: Column | str) -> Column:
     """Aggregate: the group's values as an array in ascending ``order``. For groups of bounded size."""
     value = F.col(value) if isinstance(value, str) else value
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
-
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions, ahead of a step that multiplies the rows.
-
-    Adaptive execution sizes a stage by its input, and would give such a step too few tasks.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

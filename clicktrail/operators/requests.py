@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clicktrail.errors import require_columns
 from clicktrail.functions.numbers import rank_key
 from clicktrail.operators.ranking import Order, ordered_list, top_k
+from clicktrail.partitioning import as_lookup
 
 # Sums of similarities are ranked at this precision.
 SCORE_DECIMALS = 9
@@ -36,7 +37,8 @@ def shortlist_depth(requests: DataFrame, top_n: int) -> int:
 
 def shortlists(rows: DataFrame, keys: Sequence[str], order: Order, depth: int) -> DataFrame:
     """The first ``depth`` items of every group, as the array ``shortlist``."""
-    return top_k(rows, keys, order, depth).groupBy(*keys).agg(ordered_list("item_id", "rank").alias("shortlist"))
+    heads = top_k(rows, keys, order, depth)
+    return as_lookup(heads.groupBy(*keys).agg(ordered_list("item_id", "rank").alias("shortlist")))
 
 
 def first_unseen(shortlist: Column | str, top_n: int) -> Column:

@@ -16,7 +16,7 @@ from clicktrail.sources.scratch import materialize
 
 def _frequent_sets(members: DataFrame, singles: DataFrame, min_sessions: int, max_narrow: int) -> DataFrame:
     """The sorted ``items`` and ``n_sessions`` of all frequent pairs and triples."""
-    sessions = split_baskets(members.join(singles, "item_id", "left_semi"), max_narrow)
+    sessions = split_baskets(materialize(members.join(singles, "item_id", "left_semi")), max_narrow)
     pairs = materialize(overlaps(sessions, min_dot=min_sessions))
 
     # A triple is two frequent pairs of one session that have the same rarer item, which has the fewest partners.

@@ -65,7 +65,7 @@ def heavy_hitters(visits: DataFrame, share: float = 0.005) -> DataFrame:
         ids = visits.select(F.col(column).alias("key_id")).dropna()
         suspects = ids.freqItems(["key_id"], share / 2).select(F.explode("key_id_freqItems").alias("key_id"))
         return (
-            ids.join(suspects, "key_id", "left_semi")
+            ids.join(F.broadcast(suspects), "key_id", "left_semi")
             .groupBy(F.lit(kind).alias("kind"), "key_id")
             .agg(F.count("*").alias("approx_visits"))
             .where(F.try_divide("approx_visits", totals.select(column).scalar()) >= share)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.baskets import PAIR, root_of_ratio
-from clicktrail.operators.ranking import ordered_list, spread
+from clicktrail.operators.ranking import ordered_list
+from clicktrail.partitioning import as_lookup, spread
 
 _BLOCK = 128
 
@@ -25,7 +26,7 @@ def with_depth(
     is needed, and a basket has fewer than 64 probes.
     """
     distance = F.col("position") - known
-    probes = (
+    probes = as_lookup(
         wide.where((distance > 0) & (F.bit_count(distance) == 1))
         .groupBy("basket")
         .agg(ordered_list(F.struct("position", "item_id", "rest", "mass"), "position").alias("probes"))

@@ -62,9 +62,8 @@ def recommend_summed_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five items per request by similarity summed over all its items, so that the first does not dominate."""
     data = Inputs(spark, sf_dir)
     seeds = data.requests.select("query_id", F.explode(F.array_distinct("item_ids")).alias("item_id"))
-    listed_seeds = seeds.join(data.catalog, "item_id", "left_semi")
-    neighbors = nearest_items(visited_items(data.clean))
-    return neighborhood.by_summed_similarity(listed_seeds, "query_id", neighbors, data.catalog)
+    of_listed_items = nearest_items(visited_items(data.clean)).join(data.catalog.select("item_id"), "item_id")
+    return neighborhood.by_summed_similarity(seeds, "query_id", of_listed_items, data.catalog)
 
 
 def recommend_for_users(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 Spark's CSV reader takes one layout for all files, so the files are read as *lines* instead: ``file_name``,
 ``line_id`` (the order within the file) and ``raw_line``. Each line then binds to its own file's header.
-The ``parse_*`` functions return every non-empty data line, with a ``reason`` if it is rejected.
 """
 
 import warnings
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.errors import InputError, require_columns
 from clicktrail.functions.text import csv_fields, parse_decimal, parse_id
+from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
 LINE = ["file_name", "line_id", "raw_line"]
@@ -24,6 +25,13 @@ _REQUIRED_EVENT_FIELDS = ("user_id", "item_id", "timestamp")
 _SESSION_FIELDS = ("session_id", "user_id", "session_items")
 
 
+class Delivery(NamedTuple):
+    """The values of the good lines, and the others as delivered, with their file and a ``reason``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The lines of the files, folders or globs in ``paths``. Large files are read in parallel."""
     block = ["file_name", "block_start"]
@@ -47,7 +55,7 @@ def _filled_lines(lines: DataFrame) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header``, an array of column names, and the ``header_id`` of that line."""
-    return (
+    return as_lookup(
         _filled_lines(lines)
         .groupBy("file_name")
         .agg(F.min("line_id").alias("header_id"), csv_fields(F.min_by("text", "line_id")).alias("header"))
@@ -88,7 +96,12 @@ def _warn_of_missing_columns(lines: DataFrame, names: Sequence[str]) -> None:
         warnings.warn(gap, stacklevel=3)
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
+def _sorted_out(parsed: DataFrame) -> Delivery:
+    accepted = parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
+    return Delivery(accepted, parsed.dropna(subset="reason").select(*LINE, "reason"))
+
+
+def parse_events(lines: DataFrame) -> Delivery:
     """Typed visits. ``interaction`` is 1 in a file without that column, and other columns go to ``extra``."""
     _warn_of_missing_columns(lines, _REQUIRED_EVENT_FIELDS)
     other_names = F.array_except(F.array_compact("header"), F.lit([*_REQUIRED_EVENT_FIELDS, "interaction"]))
@@ -106,33 +119,34 @@ def parse_events(lines: DataFrame) -> DataFrame:
         (F.col("unix_ts").isNull() | (F.col("unix_ts") > MAX_TIMESTAMP), "bad timestamp"),
         (F.col("interaction").isNull() & strength.isNotNull(), "bad interaction"),
     )
-    return _records(lines).withColumns(values).select(*LINE, *values, reason)
+    return _sorted_out(materialize(_records(lines).withColumns(values).select(*LINE, *values, reason)))
 
 
-def _parse_listing(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Lines that describe an id. All lines of an id are rejected if they disagree within one file."""
+def _parse_listing(lines: DataFrame, key: str, values: Sequence[str]) -> Delivery:
+    """Lines that describe an id. Within one file, equal ones count once, and if they disagree all are rejected."""
     _warn_of_missing_columns(lines, [key, *values])
+    columns = {key: parse_id(_field(key), padded=True), **{name: _field(name) for name in values}}
     parsed = materialize(
-        _records(lines)
-        .withColumn(key, parse_id(_field(key), padded=True))
-        .select(*LINE, key, *(_field(name).alias(name) for name in values), _first_fault((F.isnull(key), f"bad {key}")))
+        _records(lines).withColumns(columns).select(*LINE, *columns, _first_fault((F.isnull(key), f"bad {key}")))
     )
+    readable, unreadable = _sorted_out(parsed)
     row = F.struct(*values)
-    conflicts = accepted(parsed).groupBy("file_name", key).agg((F.min(row) != F.max(row)).alias("conflict"))
-    return (
-        parsed.join(conflicts.where("conflict"), ["file_name", key], "left")
-        .withColumn("reason", F.coalesce("reason", F.when(F.col("conflict"), f"conflicting rows for {key}")))
-        .select(*parsed.columns)
+    ids = readable.groupBy("file_name", key).agg(F.min(row).alias("row"), (F.min(row) == F.max(row)).alias("agreed"))
+    conflicting = (
+        parsed.where(F.col("reason").isNull())
+        .join(as_lookup(ids.where(~F.col("agreed"))), ["file_name", key], "left_semi")
+        .select(*LINE, F.lit(f"conflicting rows for {key}"))
     )
+    return Delivery(ids.where("agreed").select("file_name", key, "row.*"), unreadable.union(conflicting))
 
 
-def parse_items(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Catalog lines. An attribute that a header lacks is null, with a warning."""
+def parse_items(lines: DataFrame, attributes: Sequence[str]) -> Delivery:
+    """One row per file and item. An attribute that a header lacks is null, with a warning."""
     return _parse_listing(lines, "item_id", attributes)
 
 
-def parse_users(lines: DataFrame) -> DataFrame:
-    """User lines. Columns other than ``user_id`` and ``country`` are ignored."""
+def parse_users(lines: DataFrame) -> Delivery:
+    """One row per file and user. Columns other than ``user_id`` and ``country`` are ignored."""
     return _parse_listing(lines, "user_id", ["country"])
 
 
@@ -142,13 +156,3 @@ def session_rows(lines: DataFrame) -> DataFrame:
     if gaps:
         raise InputError("; ".join(gaps))
     return _records(lines).select("file_name", *(_field(name).alias(name) for name in _SESSION_FIELDS))
-
-
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The values of the lines without a fault."""
-    return parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The faulty lines as delivered, with their file and the ``reason``."""
-    return parsed.where(F.col("reason").isNotNull()).select(*LINE, "reason")

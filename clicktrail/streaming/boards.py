@@ -1,12 +1,16 @@
 """A live board of the most watched item of each category."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicktrail.functions.times import DAY, HOUR
+from clicktrail.functions.times import DAY, HOUR, floor_to
 from clicktrail.operators.dimensions import with_category
 from clicktrail.operators.ranking import top_k
+from clicktrail.operators.sessions import VISIT, with_event_time
+from clicktrail.partitioning import drop_nearby_copies
 from clicktrail.sources.batches import KeyedTable
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
 from clicktrail.streaming.job import StreamJob
@@ -22,13 +26,16 @@ class LiveTopItems(StreamJob):
         super().__init__(spark, folder)
         self._catalog = catalog
         self._window = F.window("ts", f"{length} seconds", f"{slide} seconds")
+        # All times within one pane lie in the same windows.
+        self._pane = math.gcd(length, slide)
         schema = "window_start long, category string, item_id long, n_users long"
         self._board = KeyedTable(spark, f"{folder}/board", schema, ("window_start", "category"))
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
+        by_pane = accepted_visits(visits).select("user_id", "item_id", floor_to("unix_ts", self._pane).alias("unix_ts"))
         audiences = (
-            accepted_visits(visits)
-            .withWatermark("ts", f"{MAX_DISORDER} seconds")
+            with_event_time(drop_nearby_copies(by_pane, VISIT))
+            .withWatermark("ts", f"{MAX_DISORDER + self._pane} seconds")
             .select(self._window, "item_id", "user_id")
             .dropDuplicates()
             .groupBy("window", "item_id")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicktrail.models.factors import FactorModel, fold_in
 from clicktrail.operators.sessions import complete_visits
 from clicktrail.operators.similarity import CELL, visited_items
+from clicktrail.partitioning import as_lookup
 from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.streaming.job import StreamJob
 
@@ -56,11 +57,13 @@ class LiveFactors(StreamJob):
         return self._matrix.unionByName(self._cells.read().drop("batch"))
 
     def _update(self, visits: DataFrame, batch: int) -> None:
-        settings = self._trained.settings
         self._cells.append(batch, visited_items(visits).join(self._all_cells(), CELL, "left_anti"))
-        cells, added = self._all_cells(), self._cells.read([batch])
+        added = self._cells.read([batch])
+        self._refit(self._users, added, self.model().items, batch)
+        self._refit(self._items, added.join(self._trained.items, "item_id", "left_anti"), self.model().users, batch)
 
-        users = added.select("user_id").distinct()
-        self._users.upsert(batch, fold_in(cells.join(users, "user_id"), "user_id", self.model().items, settings))
-        items = added.select("item_id").distinct().join(self._trained.items, "item_id", "left_anti")
-        self._items.upsert(batch, fold_in(cells.join(items, "item_id"), "item_id", self.model().users, settings))
+    def _refit(self, table: KeyedTable, added: DataFrame, fixed: DataFrame, batch: int) -> None:
+        """Fit the ids of ``table`` that occur in ``added`` to all their cells."""
+        [key] = table.keys
+        cells = self._staged(self._all_cells().join(as_lookup(added.select(key).distinct()), key), "cells")
+        table.upsert(batch, fold_in(cells, key, fixed, self._trained.settings))

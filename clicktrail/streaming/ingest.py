@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.functions.numbers import usable_weight
 from clicktrail.functions.times import utc_date
-from clicktrail.operators.sessions import complete_visits
+from clicktrail.operators.sessions import VISIT, complete_visits
 from clicktrail.operators.similarity import CELL
+from clicktrail.partitioning import drop_nearby_copies
 from clicktrail.sources.batches import KeyedTable
 from clicktrail.sources.tables import VISITS_SCHEMA
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
@@ -26,7 +27,7 @@ class VisitIngest(StreamJob):
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
         unique = (
-            accepted_visits(visits)
+            drop_nearby_copies(accepted_visits(visits), VISIT)
             .withWatermark("ts", f"{MAX_DISORDER} seconds")
             .dropDuplicates([*CELL, "ts"])
             .withColumn("visit_date", utc_date("unix_ts"))
