@@ -35,8 +35,11 @@ def load_events(lines: DataFrame, folder: str) -> DataFrame:
     new_lines = lines.join(files.read(), "file_name", "left_anti")
     if not new_lines.isEmpty():
         load, delivery = len(files.batches()), deliveries.parse_events(new_lines)
-        accepted.replace(load, with_event_time(delivery.accepted))
-        rejected.replace(load, delivery.rejected)
+        side_by_side(
+            spark,
+            lambda: accepted.replace(load, with_event_time(delivery.accepted)),
+            lambda: rejected.replace(load, delivery.rejected),
+        )
         files.append(load, new_lines.select("file_name").distinct())
     return accepted.read(files.batches()).drop("batch")
 

@@ -56,7 +56,7 @@ def heavy_hitters(visits: DataFrame, share: float = 0.005) -> DataFrame:
     """The users and items that hold at least ``share`` of the rows naming a user or an item.
 
     A first pass keeps about ``2 / share`` suspects per kind in a frequent-items summary, which misses no
-    heavy hitter. A second pass counts only the suspects, so neither pass shuffles the log.
+    heavy hitter. A second pass broadcasts those few ids and counts only them, so neither pass shuffles the log.
     """
     columns = list(_HITTER_COLUMNS.values())
     totals = visits.agg(*(F.count(column).alias(column) for column in columns))
