@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clicktrail.errors import require_columns
 from clicktrail.functions.times import HOUR, floor_to
 from clicktrail.operators.ranking import ordered_list
+from clicktrail.partitioning import as_lookup
 
 SESSION_GAP = 8 * HOUR
 SESSION = ["user_id", "session_id"]
@@ -64,6 +65,7 @@ def clean_visits(visits: DataFrame, gap: int = SESSION_GAP, min_items: int = 2)
     slotted = _in_slots(visits, gap)
     slots = _numbered_slots(slotted, gap, F.min("item_id").alias("lowest"), F.max("item_id").alias("highest"))
     if min_items >= 2:
+        # Two different items show in the lowest and highest id, so these sessions are found without counting.
         session = Window.partitionBy(*SESSION)
         varied = F.min("lowest").over(session) < F.max("highest").over(session)
         slots = slots.withColumn("varied", varied).where("varied")
@@ -77,7 +79,7 @@ def clean_visits(visits: DataFrame, gap: int = SESSION_GAP, min_items: int = 2)
     )
     if min_items > 2:
         long_enough = clean.groupBy(*SESSION).count().where(F.col("count") >= min_items)
-        clean = clean.join(long_enough, SESSION, "left_semi")
+        clean = clean.join(as_lookup(long_enough), SESSION, "left_semi")
     return clean
 
 

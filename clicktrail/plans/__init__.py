@@ -1,6 +1,8 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Every query is a function of ``(spark, sf_dir)``, where ``sf_dir`` is the folder of source files. What a
-query stores on the way goes to a fresh scratch folder; call the job behind it to choose the place.
+query stores on the way goes to a scratch folder that lasts as long as the application; call the job
+behind it to keep those tables.
+
 Each ``*_sql`` module states the results of the module beside it in plain DuckDB SQL, for the tests.
 """
