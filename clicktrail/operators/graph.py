@@ -9,7 +9,7 @@ from clicktrail.functions.numbers import rank_key
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import SCORE_DECIMALS
 from clicktrail.partitioning import as_lookup, spread
-from clicktrail.sources.scratch import materialize
+from clicktrail.sources.scratch import materialize, supersede
 from clicktrail.sources.tables import literal_table
 
 # Iterations that may be chained in one plan before their state is written out.
@@ -41,11 +41,12 @@ def page_rank(transitions: DataFrame, iterations: int = 20, damping: float = 0.8
     from_hub = F.col("source").isNull()
     flow = F.col("share") * (damping * F.col("score") + F.when(from_hub, 1 - damping).otherwise(0.0))
     scores = edges.where(from_hub).groupBy("target").sum("share").toDF("item_id", "score")
+    stored = scores
     for iteration in range(1, iterations + 1):
         leaving = scores.join(edges, F.col("item_id").eqNullSafe(F.col("source")))
         scores = leaving.groupBy("target").agg(F.sum(flow)).toDF("item_id", "score")
         if iteration % _CHAINED_STEPS == 0:
-            scores = materialize(scores)
+            scores = stored = supersede(scores, stored)
     return scores.dropna(subset="item_id")
 
 
@@ -69,15 +70,25 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where((F.col("up") > 0) & (F.col("all") > 1)).isEmpty()
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Union-find over edges given as two id columns: each ``node`` with the lowest id connected to it as ``root``.
+
+    The roots themselves have no row. Edges are contracted to stars as in Kiveris et al., "Connected components
+    in MapReduce and beyond" (2014), which takes few iterations even on long chains.
+    """
+    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    edges = materialize(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
+    while not _are_stars(edges):
+        edges = supersede(_hang_under_lowest(edges), edges)
+    return edges.toDF("node", "root")
+
+
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``item_id`` with ``cluster_id``, the lowest id that links connect it to, and ``cluster_size``.
 
-    ``links`` are pairs ``item_a < item_b``. They are contracted to stars as in Kiveris et al., "Connected
-    components in MapReduce and beyond" (2014), which takes few iterations even on long chains.
+    ``links`` are pairs ``item_a``, ``item_b``.
     """
-    edges = materialize(links.select(F.col("item_b").alias("high"), F.col("item_a").alias("low")))
-    while not _are_stars(edges):
-        edges = materialize(_hang_under_lowest(edges))
+    edges = component_roots(links.select("item_a", "item_b")).toDF("high", "low")
     clusters = items.join(edges.withColumnRenamed("high", "item_id"), "item_id", "left").select(
         "item_id", F.coalesce("low", "item_id").alias("cluster_id")
     )
@@ -94,9 +105,10 @@ def shortest_hops(starts: DataFrame, neighbors: DataFrame, max_hops: int) -> Dat
     """
     lists = materialize(neighbors.groupBy("item_id").agg(F.collect_list("neighbor_id").alias("onward")))
     reached = starts.select("item_id", F.lit(0).alias("hops"), F.col("item_id").alias("start_id"))
+    stored = reached
     for hop in range(max_hops):
         if hop % _CHAINED_STEPS == 0:
-            reached = materialize(reached)
+            reached = stored = supersede(reached, stored)
         itself = F.array("item_id")
         targets = F.coalesce(F.when(F.col("hops") == hop, F.concat(itself, "onward")), itself)
         hops = F.when(F.col("index") == 0, F.col("hops")).otherwise(hop + 1)

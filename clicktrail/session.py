@@ -3,17 +3,25 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that change no result, and that the jobs also give to a session which they did not start.
+DEFAULTS = {
+    # Joins on a hot user or item rely on adaptive execution to split their large partitions.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every step is stored, so its shuffle files are of no use once it has ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 SETTINGS = {
+    **DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on a hot user or item rely on adaptive execution to split their large partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterations and micro-batches repeat their stages, whose compiled code should stay at hand.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of long plans.
@@ -27,6 +35,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those of the ``DEFAULTS`` that it leaves unset."""
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a one-machine session import this package. A cluster gets it by ``--py-files``."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    if context.master.partition("[")[0] == "local" and package.is_dir():
+        if not any(added.rstrip("/").endswith(f"/{package.name}") for added in context.listFiles):
+            context.addFile(str(package), recursive=True)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves unset, for the length of a block."""

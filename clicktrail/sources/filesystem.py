@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_temporary_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -57,3 +59,13 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
+    _temporary_folders.add(folder)
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Free an entry of a folder that ``make_temporary_folder`` made in this run. Any other path is refused."""
+    folder, _, name = path.rpartition("/")
+    if folder not in _temporary_folders or name in ("", ".", ".."):
+        raise ValueError(f"{path} is not a scratch path of this run")
+    store, location = _resolve(spark, path)
+    store.delete(location, True)

@@ -8,15 +8,18 @@ import functools
 import tempfile
 import threading
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.session import side_by_side
-from clicktrail.sources.filesystem import make_temporary_folder
+from clicktrail.partitioning import shuffle_partitions
+from clicktrail.session import apply_defaults, side_by_side
+from clicktrail.sources.filesystem import make_temporary_folder, remove_temporary
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_table_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -41,14 +44,41 @@ def scratch_path(spark: SparkSession, name: str = "table") -> str:
     return f"{_own_folders[application, shared]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a scratch table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as a scratch table.
+
+    With ``bucket_by``, later joins and aggregations on that column do not shuffle the table. The rows should
+    come partitioned by it, or every task writes a file for every bucket.
+    """
+    spark = apply_defaults(rows.sparkSession)
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if bucket_by is None:
+        rows.write.parquet(path)
+        table = spark.read.schema(rows.schema).parquet(path)
+    else:
+        name = f"clicktrail_{uuid.uuid4().hex}"
+        rows.write.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name, format="parquet", path=path)
+        # The resolved DataFrame knows the buckets, so the catalog need not keep the name.
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    _table_paths[table] = path
+    return table
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` independent tables side by side."""
     return side_by_side(tables[0].sparkSession, *(functools.partial(materialize, rows) for rows in tables))
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            remove_temporary(table.sparkSession, path)
+
+
+def supersede(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """``materialize`` the next state of a job, then ``release`` the scratch tables that it replaces."""
+    table = materialize(rows)
+    release(*inputs)
+    return table

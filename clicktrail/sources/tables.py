@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktrail.errors import InputError
-from clicktrail.session import side_by_side
+from clicktrail.session import apply_defaults, side_by_side
 from clicktrail.sources.filesystem import children, is_complete, mark_complete
 
 VISITS_SCHEMA = (
@@ -28,7 +28,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, with the columns that its files hold."""
-    return spark.read.parquet(table_path(folder, name))
+    return apply_defaults(spark).read.parquet(table_path(folder, name))
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
