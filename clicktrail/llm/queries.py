@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.llm.decontamination import find_contamination
+from clicktrail.llm.jaccard_join import near_duplicate_classes
 from clicktrail.llm.line_dedup import dedup_lines
 from clicktrail.llm.packing import pack_documents
 from clicktrail.llm.quality_classifier import QualityClassifier
@@ -32,6 +34,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file(TOKENIZER))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its class of near duplicates and the number of documents that resemble it."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the text that is left when only the first of each group of similar lines stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
@@ -63,3 +70,8 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document that holds a passage of a benchmark item, with that item."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
