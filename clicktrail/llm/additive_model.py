@@ -36,19 +36,36 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     return (distinct[below] + distinct[below + 1]) / 2
 
 
-def _shallow_tree(sums: np.ndarray, smoothing: float, depth: int = 2) -> np.ndarray:
-    """The Newton step of a greedy tree for every cell of a table. ``sums`` stacks the residuals and the curvatures."""
-    best_gain, best_split = -np.inf, None
-    for axis in range(1, sums.ndim) if depth else ():
-        running = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(axis=2).cumsum(axis=1)
-        sides = running[:, :-1], running[:, -1:] - running[:, :-1]
-        gains = sum(residual**2 / (curvature + smoothing) for residual, curvature in sides)
-        if len(gains) and gains.max() > best_gain:
-            best_gain, best_split = gains.max(), (axis, gains.argmax() + 1)
-    if best_split is None:
-        return np.full(sums.shape[1:], sums[0].sum() / (sums[1].sum() + smoothing))
-    axis, cut = best_split
-    return np.concatenate([_shallow_tree(side, smoothing, depth - 1) for side in np.split(sums, [cut], axis)], axis - 1)
+def _sides(sums: np.ndarray, axis: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sums below and above every cut along an axis."""
+    below, total = np.split(sums.cumsum(axis), [-1], axis)
+    return below, total - below
+
+
+def _cut_gains(sums: np.ndarray, smoothing: float) -> np.ndarray:
+    """What each cut along the last axis explains. Here and below, ``sums`` stacks the residuals and the curvatures."""
+    return sum(residual**2 / (curvature + smoothing) for residual, curvature in _sides(sums, -1))
+
+
+def _feature_tree(sums: np.ndarray, smoothing: float, depth: int = 2) -> np.ndarray:
+    """The Newton step of a greedy tree for every bin of one feature."""
+    if depth == 0 or sums.shape[1] == 1:
+        return np.full(sums.shape[1], sums[0].sum() / (sums[1].sum() + smoothing))
+    halves = np.split(sums, [_cut_gains(sums, smoothing).argmax() + 1], axis=1)
+    return np.concatenate([_feature_tree(half, smoothing, depth - 1) for half in halves])
+
+
+def _pair_tree(sums: np.ndarray, smoothing: float) -> np.ndarray:
+    """The Newton step of the best tree that cuts the first feature, and then the second on either side.
+
+    The cuts are chosen together, since the first cut of a pure interaction explains nothing by itself.
+    """
+    if min(sums.shape) == 1:
+        return np.zeros(sums.shape[1:])
+    gains = sum(_cut_gains(side, smoothing).max(axis=1) for side in _sides(sums, 1))
+    halves = np.split(sums, [gains.argmax() + 1], axis=1)
+    steps = [_feature_tree(half.sum(axis=1), smoothing, depth=1) for half in halves]
+    return np.repeat(steps, [half.shape[1] for half in halves], axis=0)
 
 
 class _Trainer:
@@ -64,8 +81,12 @@ class _Trainer:
         shape = [self.n_bins[feature] for feature in term]
         cells, chance = np.ravel_multi_index(self.binned[list(term)], shape), _sigmoid(self.log_odds)
         sums = [np.bincount(cells, part, np.prod(shape)) for part in (self.labels - chance, chance * (1 - chance))]
-        tree = _shallow_tree(np.reshape(sums, (2, *shape)), self.settings.smoothing)
-        return tree, float(tree.ravel() @ sums[0])
+        sums, smoothing = np.reshape(sums, (2, *shape)), self.settings.smoothing
+        if len(term) == 1:
+            trees = [_feature_tree(sums, smoothing)]
+        else:
+            trees = [_pair_tree(sums, smoothing), _pair_tree(sums.swapaxes(1, 2), smoothing).T]
+        return max(((tree, (tree * sums[0]).sum()) for tree in trees), key=lambda fitted: fitted[1])
 
     def boost(self, terms: list[tuple[int, ...]], cycles: int) -> None:
         """Add one small step to the table of every term, ``cycles`` times over."""
