@@ -173,7 +173,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance(), c
     document, with the same one of their texts on every run, and rows without an id are left out. Other columns are
     ignored, and no rows give no rows. ``cell_docs`` affects only how the work is divided.
     """
-    links, membership = _over_tiles(docs, rule, cell_docs, _summarize_links, "doc_id long, joined_to long, n_links long")
+    schema = "doc_id long, joined_to long, n_links long"
+    links, membership = _over_tiles(docs, rule, cell_docs, _summarize_links, schema)
     roots = component_roots(links.select("doc_id", "joined_to")).toDF("original", "root")
     outside = links.groupBy(F.col("doc_id").alias("original")).agg(F.sum("n_links").alias("outside"))
     return membership.join(as_lookup(outside.join(roots, "original", "left")), "original", "left").select(

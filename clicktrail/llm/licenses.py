@@ -1,4 +1,4 @@
-"""Give every file a licence, from its own text or from the nearest licence file above it, with built-in functions alone.
+"""Give every file a licence, from its own text or the nearest licence file above it, with built-in functions alone.
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors, computed as a join on terms. Terms are
 weighed by how few templates use them, so the words that tell licences apart decide.
@@ -13,7 +13,9 @@ from clicktrail.sources.scratch import materialize, supersede
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
 
 # A passage without any of these words is no statement about a licence.
-LEGAL_WORDS = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|(?:released|distributed) under"
+LEGAL_WORDS = (
+    r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|(?:released|distributed) under"
+)
 
 _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
@@ -51,8 +53,8 @@ def _template_vectors(templates: DataFrame) -> tuple[DataFrame, Column]:
     weighted = terms.join(terms.groupBy("term").agg(idf(F.count("*")).alias("idf")), "term")
     weighted = weighted.withColumn("weight", F.col("tf") * F.col("idf"))
     sizes = weighted.groupBy("text_key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
-    vectors = weighted.join(sizes, "text_key").join(templates, "text_key")
-    return vectors.select(F.col("text_key").alias("template"), "license", "size", "term", "idf", "weight"), idf(F.lit(0))
+    vectors = weighted.join(sizes, "text_key").join(templates, "text_key").withColumnRenamed("text_key", "template")
+    return vectors.select("template", "license", "size", "term", "idf", "weight"), idf(F.lit(0))
 
 
 def _nearest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -81,7 +83,8 @@ def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: flo
     nearest = _nearest_templates(passages, templates)
     matched = passages.join(nearest.where(F.col("similarity") >= min_similarity), "text_key")
     best = F.max(F.struct(F.col("similarity") * F.col("size"), "license", "similarity")).alias("best")
-    return supersede(matched.groupBy("file_key").agg(best).select("file_key", "best.license", "best.similarity"), passages, nearest)
+    stated = matched.groupBy("file_key").agg(best).select("file_key", "best.license", "best.similarity")
+    return supersede(stated, passages, nearest)
 
 
 def _directory(path: Column) -> Column:
@@ -99,7 +102,8 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(1), F.array_size(F.split("directory", "/")))
     ancestors = files.select("directory").distinct().select("directory", F.explode(depths).alias("depth"))
     ancestors = ancestors.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
-    return ancestors.join(as_lookup(declared), "ancestor").groupBy("directory").agg(F.max_by("above", "depth").alias("above"))
+    offered = ancestors.join(as_lookup(declared), "ancestor")
+    return offered.groupBy("directory").agg(F.max_by("above", "depth").alias("above"))
 
 
 def scan_licenses(
@@ -112,7 +116,8 @@ def scan_licenses(
     applies. A file's own statement goes before an inherited one, and ties go to the last licence name.
 
     A null or empty text states nothing but can inherit. A file without a path neither inherits nor hands down.
-    Repeated rows each get their result. Other columns are ignored, and no rows give no rows.
+    Rows with the same id and path are one file, and each gets its result. Other columns are ignored, and no rows give
+    no rows.
     """
     files = files.select("doc_id", "path", "text", F.xxhash64("doc_id", "path").alias("file_key"))
     stated = _stated_licenses(files, templates, min_similarity, legal_words)

@@ -1,8 +1,8 @@
 """Pack documents into training sequences of a fixed capacity by best-two-fit.
 
 The choices of best-two-fit (Friesen and Langston, 1991) depend only on how many pieces there are of each length. They
-are therefore made on that histogram, whose size the capacity bounds, as patterns with a number of repeats. Spark numbers
-the pieces of each length and joins them to their places, so the whole corpus is packed as one instance.
+are therefore made on that histogram, whose size the capacity bounds, as patterns with a number of repeats. Spark
+numbers the pieces of each length and joins them to their places, so the whole corpus is packed as one instance.
 """
 
 import bisect
@@ -23,7 +23,9 @@ from clicktrail.sources.scratch import materialize, release
 from clicktrail.sources.tables import literal_table
 
 _PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
-_PLACES_SCHEMA = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
+_PLACES_SCHEMA = (
+    "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
+)
 _MAX_BROADCAST_PLACES = 200_000
 
 
@@ -106,8 +108,8 @@ def pack_documents(
 
     A document is its ids under the ``tokenizer`` file followed by ``end_id``. Only one that exceeds the capacity is
     cut, into full pieces and a rest. The columns are ``doc_id``, ``piece`` (from 0), ``start`` (ids before it),
-    ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``sequence_id`` (from 0), ``offset`` (gapless
-    from 0) and, if asked for, ``ids``.
+    ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``sequence_id`` (from 0), ``offset``
+    (gapless from 0) and, if asked for, ``ids``.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one and one without an id. Pieces
     of equal length are placed in the order of their ids. Other columns are ignored, and no rows give no rows.
@@ -117,7 +119,8 @@ def pack_documents(
     spark = docs.sparkSession
     cut = functools.partial(_cut, capacity=capacity, end_id=end_id, with_ids=with_ids)
     fields = _PIECE_FIELDS + (", ids array<int>" if with_ids else "")
-    pieces = materialize(docs.select("doc_id", F.inline(over_tokens(spark, tokenizer, cut, f"array<struct<{fields}>>"))))
+    of_text = over_tokens(spark, tokenizer, cut, f"array<struct<{fields}>>")
+    pieces = materialize(docs.select("doc_id", F.inline(of_text)))
 
     rows = list(_places(dict(pieces.groupBy("length").count().collect()), capacity))
     places = literal_table(spark, rows, _PLACES_SCHEMA)

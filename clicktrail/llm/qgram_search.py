@@ -128,7 +128,8 @@ class PassageIndex:
             # Stretches overlap, so that every band lies wholly in one of them.
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.reach))
             bands = self._dense_bands(np.repeat(places[part], n_hits[part]), ranges(firsts[part], n_hits[part]))
-            matches += [self._align(chars, bands[at : at + _BANDS_AT_ONCE]) for at in range(0, len(bands), _BANDS_AT_ONCE)]
+            for start in range(0, len(bands), _BANDS_AT_ONCE):
+                matches.append(self._align(chars, bands[start : start + _BANDS_AT_ONCE]))
         return np.concatenate(matches, axis=1)
 
     def _dense_bands(self, places: np.ndarray, grams: np.ndarray) -> np.ndarray:

@@ -50,7 +50,8 @@ def _bucket_starts(scattered: DataFrame) -> DataFrame:
     ranges = sizes.groupBy("range").agg(F.sum("n").alias("n"))
     ranges = ranges.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("range_start"))
     within = F.sum("n").over(Window.partitionBy("range").orderBy("bucket")) - F.col("n")
-    return supersede(sizes.join(ranges, "range").select("bucket", (F.col("range_start") + within).alias("start")), sizes)
+    starts = sizes.join(ranges, "range").select("bucket", (F.col("range_start") + within).alias("start"))
+    return supersede(starts, sizes)
 
 
 def shuffle_into_shards(

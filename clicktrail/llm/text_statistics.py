@@ -44,7 +44,9 @@ def _kind(character: str) -> int:
         return _Kind.SPACE
     if character in SYMBOLS:
         return _Kind.SYMBOL
-    return _Kind.UPPER if character.isupper() else _KIND_OF_CATEGORY.get(unicodedata.category(character)[0], _Kind.OTHER)
+    if character.isupper():
+        return _Kind.UPPER
+    return _KIND_OF_CATEGORY.get(unicodedata.category(character)[0], _Kind.OTHER)
 
 
 def _character_counts(texts: pa.Array) -> Counts:

@@ -64,7 +64,8 @@ class TokenRollup:
         winner = F.max(F.struct(F.col("n_tokens").isNull(), *_VALUE)).alias("winner")
         latest = changes.dropna(subset=list(_KEY)).groupBy(F.col("doc_id").cast("long").alias("doc_id"), "tokenizer")
         latest = materialize(latest.agg(winner).select(*_KEY, *(f"winner.{name}" for name in _VALUE)))
-        signed = self._counts.lookup(latest).withColumn("sign", F.lit(-1)).unionByName(latest.withColumn("sign", F.lit(1)))
+        retracted = self._counts.lookup(latest).withColumn("sign", F.lit(-1))
+        signed = retracted.unionByName(latest.withColumn("sign", F.lit(1)))
         self.deltas.append(batch, signed.where(F.col("n_tokens").isNotNull()))
         release(latest)
         self._roll_forward()

@@ -26,7 +26,10 @@ _SLICE_BYTES = 8 << 20
 _FRAGMENTS_PER_CALL = 4096
 
 # Every kind of cut, next to the characters whose treatment differs between tokenizers.
-_PROBE = "It's a test, isn't it?  Yes.\n\n  x = 12.50; y\t\r\nend.\nÉté d’Σ. мир е́   b　 世界! a, (b) c \n"
+_PROBE = (
+    "It's a test, isn't it?  Yes.\n\n  x = 12.50; y\t\r\nend.\n"
+    "Été d’Σ. мир е́   b　 世界! a, (b) c \n"
+)
 
 # First bytes of the UTF-8 forms of white space outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -37,7 +40,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def over_tokens(spark: SparkSession, path: str, compute: Callable[[pa.ListArray], pa.Array], result_type: str) -> Column:
+def over_tokens(
+    spark: SparkSession, path: str, compute: Callable[[pa.ListArray], pa.Array], result_type: str
+) -> Column:
     """A column that holds what ``compute`` makes of the ids of the ``text`` column. No special tokens are added.
 
     The tokenizer file is read where the job is submitted, and broadcast.
