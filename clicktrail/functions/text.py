@@ -54,8 +54,11 @@ def csv_fields(line: Column | str) -> Column:
 
 def json_integer(document: Column | str, field: str) -> Column:
     """A top-level integer field of a JSON object; null for any other value and for malformed JSON."""
-    # Spark stops reading after the first value. Inside a wrapper, trailing text becomes a syntax error.
-    wrapped = F.concat(F.lit('{"body":['), document, F.lit('],"whole":true}'))
-    parsed = F.from_json(wrapped, f"body array<struct<`{field}`: long>>, whole boolean", _STRICT_JSON)
+    # Spark stops reading after the first value. Inside a wrapper, trailing text becomes a syntax error, unless it
+    # happens to complete the wrapper. No text can complete both an array and an object.
+    in_array = F.concat(F.lit('{"body":['), document, F.lit('],"whole":true}'))
+    in_object = F.concat(F.lit('{"body":'), document, F.lit(',"whole":true}'))
+    parsed = F.from_json(in_array, f"body array<struct<`{field}`: long>>, whole boolean", _STRICT_JSON)
     whole = F.filter(F.array(parsed), lambda value: value["whole"] & (F.size(value["body"]) == 1))
-    return F.get(F.get(whole, 0)["body"], 0)[field]
+    is_one_value = F.from_json(in_object, "whole boolean", _STRICT_JSON)["whole"]
+    return F.when(is_one_value, F.get(F.get(whole, 0)["body"], 0)[field])

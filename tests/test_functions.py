@@ -64,6 +64,11 @@ def test_json_integers_need_a_whole_valid_object(spark):
     assert evaluate(spark, lambda text: json_integer(text, "k"), documents) == [-5, *[None] * 8]
 
 
+def test_malformed_json_cannot_complete_what_surrounds_it(spark):
+    documents = ['{"k":1}],"x":[', '{"k":1}],"whole":true}', '{"k":1},"whole":true}', '{"k":1},"x":2']
+    assert evaluate(spark, lambda text: json_integer(text, "k"), documents) == [None] * 4
+
+
 def test_periods_and_dates_hold_before_1970(spark):
     assert evaluate(spark, lambda time: floor_to(time, 10), [-11, -10, -1, 0, 19], "long") == [-20, -10, -10, 0, 10]
     assert evaluate(spark, utc_date, [-1], "long") == [datetime.date(1969, 12, 31)]
