@@ -13,6 +13,7 @@ from clicktrail.errors import require_columns
 from clicktrail.functions.times import HOUR, floor_to
 from clicktrail.operators.ranking import ordered_list
 from clicktrail.partitioning import as_lookup
+from clicktrail.session import apply_defaults
 
 SESSION_GAP = 8 * HOUR
 SESSION = ["user_id", "session_id"]
@@ -25,6 +26,11 @@ def is_complete_visit() -> Column:
     return F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("unix_ts").isNotNull()
 
 
+def received_before(unix_ts: int) -> Column:
+    """Whether the log got a visit before an instant."""
+    return F.col("received_at") < F.timestamp_seconds(F.lit(unix_ts))
+
+
 def complete_visits(visits: DataFrame) -> DataFrame:
     """The visits that have a user, an item and a time."""
     require_columns(visits, [*VISIT, "event_seq"], "the visit log")
@@ -49,6 +55,7 @@ def session_number(gap: Column | int) -> Column:
 def _in_slots(visits: DataFrame, gap: int) -> DataFrame:
     if gap < 1:
         raise ValueError(f"the session gap must be at least one second, not {gap}")
+    apply_defaults(visits.sparkSession)
     return complete_visits(visits).drop("session_id").withColumn("_slot", floor_to("unix_ts", gap))
 
 

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from clicktrail.session import apply_defaults
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -26,6 +28,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that is already partitioned
     by the key would skip its shuffle, and so keep all rows of the hot key in one task. Stored tables need no such help.
     """
+    apply_defaults(rows.sparkSession)
     return rows.hint("rebalance")
 
 

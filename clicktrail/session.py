@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,10 +46,10 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def share_package(spark: SparkSession) -> None:
     """Let the Python workers of a one-machine session import this package. A cluster gets it by ``--py-files``."""
-    context, package = spark.sparkContext, Path(__file__).resolve().parent
-    if context.master.partition("[")[0] == "local" and package.is_dir():
-        if not any(added.rstrip("/").endswith(f"/{package.name}") for added in context.listFiles):
-            context.addFile(str(package), recursive=True)
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
 @contextmanager

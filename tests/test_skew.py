@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators.dimensions import enrich, item_catalog, user_directory
 from clicktrail.operators.sessions import clean_visits, sessionize
 from clicktrail.partitioning import drop_nearby_copies
-from clicktrail.session import configured
+from clicktrail.session import DEFAULTS, configured
 from clicktrail.sources.deliveries import session_rows
 from tests.support import physical_plan, rows
 
@@ -24,8 +24,12 @@ LARGE_TABLES = {
 
 @pytest.fixture
 def numbers(spark):
-    with configured(spark, LARGE_TABLES):
-        yield spark.range(0, ROWS, numPartitions=12)
+    """Rows in a session that has none of the library's own settings."""
+    plain = spark.newSession()
+    for key in DEFAULTS:
+        plain.conf.unset(key)
+    with configured(plain, LARGE_TABLES):
+        yield plain.range(0, ROWS, numPartitions=12)
 
 
 @pytest.fixture
