@@ -3,7 +3,7 @@
 Both searches put each user's items in order of rarity, since a rare item says most about whoever visits it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.baskets import cosine
@@ -14,6 +14,9 @@ from clicktrail.sources.scratch import materialize
 
 _USERS_PER_BLOCK = 256
 
+# Users with up to so many items meet on pairs of them.
+_MAX_PAIRED_SIZE = 32
+
 # Keeps a bound that holds with equality from failing by a rounding error.
 _SLACK = 1e-9
 
@@ -65,42 +68,80 @@ def approximate_neighbors(
     return most_similar(measured, top_n).select("item_id", "neighbor_rank", "neighbor_id", "similarity")
 
 
-def similar_users(matrix: DataFrame, min_jaccard: float = 0.5, min_items: int = 5) -> DataFrame:
-    """All pairs ``user_a < user_b`` of users with ``min_items`` whose item sets reach ``min_jaccard``.
+def _signatures(cells: DataFrame, paired: Column, single: Column, common: Column) -> DataFrame:
+    """The ``signature`` of each item, or pair of items, that can be the rarest of ``common`` shared ones.
 
-    This is the prefix and position filter of Xiao et al. (PPJoin, 2008), and it misses no pair. Two similar
-    users share an item among the rarest of both, so popular items seldom bring users together.
+    ``room`` is how many items a user can share at most with someone whom they first meet under it.
     """
-    matrix = materialize(matrix)
-    sizes = as_lookup(matrix.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items))
-    cells = _by_rarity(matrix.join(sizes, "user_id")).withColumn("left", F.col("size") - F.col("position") + 1)
+    user = ["user_id", "size"]
+    singles = cells.where(single).select(*user, F.xxhash64("item_id").alias("signature"), F.col("left").alias("room"))
+    leading = cells.where(paired & (F.col("left") + 1 >= common))
+    pairs = (
+        leading.join(leading.select("user_id", F.struct("position", "item_id").alias("rarer")), "user_id")
+        .where(F.col("rarer.position") < F.col("position"))
+        .select(*user, F.xxhash64("rarer.item_id", "item_id"), F.col("left") + 1)
+    )
+    return singles.union(pairs).where(F.col("room") >= common)
+
+
+def candidate_users(sets: DataFrame, min_jaccard: float, min_items: int) -> DataFrame:
+    """Pairs ``user_id``, ``other_id`` with ``both_sizes`` that include all similar ones, from cells with ``size``.
+
+    Two similar users share an item among the rarest of both (Xiao et al., PPJoin, 2008), and a second one soon after
+    (Wang, Li and Feng, 2012). Short histories, whose rarest item may well be popular, must agree on both.
+    """
+    cells = materialize(_by_rarity(sets).withColumn("left", F.col("size") - F.col("position") + 1))
     # Two users need this share of their summed sizes in common.
-    needed = min_jaccard / (1 + min_jaccard) - _SLACK
-
-    as_smaller = cells.where(F.col("left") >= 2 * needed * F.col("size"))
-    as_larger = cells.where(F.col("left") >= (1 + min_jaccard) * needed * F.col("size"))
-    blocks = as_lookup(as_smaller.groupBy("item_id").agg(F.ceil(F.count("*") / _USERS_PER_BLOCK).alias("blocks")))
-    user = F.struct("size", "user_id", "left")
-    smaller = as_smaller.join(blocks, "item_id").select(
-        "item_id", F.pmod(F.xxhash64("user_id"), "blocks").alias("block"), user.alias("small")
+    size, needed = F.col("size"), min_jaccard / (1 + min_jaccard) - _SLACK
+    short = _MAX_PAIRED_SIZE if 2 * needed * min_items > 1 else 0
+
+    as_smaller = materialize(_signatures(cells, size <= short, size > short, 2 * needed * size))
+    may_match_short = size <= short / min_jaccard + _SLACK
+    as_larger = _signatures(cells, may_match_short, size > short, (1 + min_jaccard) * needed * size)
+    blocks = as_lookup(as_smaller.groupBy("signature").agg(F.ceil(F.count("*") / _USERS_PER_BLOCK).alias("blocks")))
+    user = F.struct("size", "user_id", "room")
+    smaller = as_smaller.join(blocks, "signature").select(
+        "signature", F.pmod(F.xxhash64("user_id"), "blocks").alias("block"), user.alias("small")
     )
-    larger = as_larger.join(blocks, "item_id").select(
-        "item_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), user.alias("large")
+    larger = as_larger.join(blocks, "signature").select(
+        "signature", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), user.alias("large")
     )
     both_sizes = F.col("small.size") + F.col("large.size")
-    candidates = (
-        larger.join(smaller, ["item_id", "block"])
-        .where((F.col("small") < F.col("large")) & (F.least("small.left", "large.left") >= needed * both_sizes))
+    return (
+        larger.join(smaller, ["signature", "block"])
+        .where((F.col("small") < F.col("large")) & (F.least("small.room", "large.room") >= needed * both_sizes))
         .select("small.user_id", F.col("large.user_id").alias("other_id"), both_sizes.alias("both_sizes"))
         .distinct()
     )
-    return (
-        candidates.join(matrix, "user_id")
+
+
+def similar_users(matrix: DataFrame, min_jaccard: float = 0.5, min_items: int = 5) -> DataFrame:
+    """All pairs ``user_a < user_b`` of users with ``min_items`` whose item sets reach ``min_jaccard``.
+
+    Users with the same items, told by a 128-bit hash, are searched as one. No pair is missed.
+    """
+    matrix = materialize(matrix)
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"hash_{seed}") for seed in (0, 1))
+    users = matrix.groupBy("user_id").agg(F.count("*").alias("size"), *hashes).where(F.col("size") >= min_items)
+    same_items = ["size", "hash_0", "hash_1"]
+    firsts = as_lookup(users.groupBy(*same_items).agg(F.min("user_id").alias("first_id")))
+    users = materialize(users.join(firsts, same_items).select("first_id", "user_id", "size"))
+    firsts = users.where("user_id = first_id").select("user_id", "size")
+
+    similar = (
+        candidate_users(matrix.join(firsts, "user_id"), min_jaccard, min_items)
+        .join(matrix, "user_id")
         .join(matrix.withColumnRenamed("user_id", "other_id"), ["other_id", "item_id"])
-        .withColumns({"user_a": F.least("user_id", "other_id"), "user_b": F.greatest("user_id", "other_id")})
-        .groupBy("user_a", "user_b", "both_sizes")
+        .groupBy("user_id", "other_id", "both_sizes")
         .agg(F.count("*").alias("shared_items"))
-        .withColumn("jaccard", F.col("shared_items") / (F.col("both_sizes") - F.col("shared_items")))
+        .selectExpr("user_id", "other_id", "shared_items", "shared_items / (both_sizes - shared_items) AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
-        .drop("both_sizes")
+        .union(firsts.select("user_id", "user_id", "size", F.lit(1.0)))
+    )
+    members = users.select("first_id", "user_id")
+    return (
+        similar.join(members.toDF("user_id", "one"), "user_id")
+        .join(members.toDF("other_id", "other"), "other_id")
+        .where("user_id != other_id OR one < other")
+        .selectExpr("least(one, other) AS user_a", "greatest(one, other) AS user_b", "shared_items", "jaccard")
     )

@@ -13,9 +13,10 @@ from clicktrail.models.factors import FactorModel, FactorSettings, fold_in
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.reranker import Reranker
 from clicktrail.models.tastes import predict_categories
-from clicktrail.operators.lookalikes import similar_users
+from clicktrail.operators.lookalikes import candidate_users, similar_users
 from clicktrail.operators.sessions import clean_visits, transition_counts
 from clicktrail.operators.similarity import visited_items
+from clicktrail.operators.vector_search import best_unseen_items
 from clicktrail.sources.tables import literal_table
 from tests.support import items_table, ranked, requests_table, rows, sessions_table
 
@@ -115,13 +116,40 @@ def test_factors_with_hot_and_64_bit_ids_recommend_within_each_taste(spark, fold
     }
 
 
+@pytest.mark.parametrize("shelf_items, tile_users", [(512, 1024), (7, 100)])
+def test_factor_lists_equal_a_ranking_of_the_whole_catalog(spark, shelf_items, tile_users):
+    """Small whole numbers make many scores tie. User 0 has no taste at all, and user 1 has seen nearly everything."""
+    draw = np.random.default_rng(0)
+    users = draw.integers(-4, 5, size=(200, 6)) * (np.arange(200) > 0)[:, None]
+    items = draw.integers(-2, 3, size=(5000, 6)) * draw.geometric(0.5, size=(5000, 1))
+    seen = draw.random((200, 5000)) < 0.01
+    seen[1, 4:] = True
+    order = np.argsort(-(users @ items.T), axis=1, kind="stable")
+    expected = {user: ids[~seen[user, ids]][:10].tolist() for user, ids in enumerate(order)}
+
+    tables = [
+        literal_table(spark, enumerate(vectors.astype(float).tolist()), f"{key} long, factors array<float>")
+        for key, vectors in (("user_id", users), ("item_id", items))
+    ]
+    cells = literal_table(spark, np.argwhere(seen).tolist(), "user_id long, item_id long")
+    assert ranked(best_unseen_items(*tables, cells, 6, 10, shelf_items, tile_users), key="user_id") == expected
+
+
 @pytest.mark.parametrize("min_jaccard", [0.5, 0.8])
 def test_similar_users_are_all_found_when_every_item_is_popular(spark, min_jaccard):
     draw = random.Random(7)
     users = [set(draw.sample(range(12), draw.randint(4, 9))) for _ in range(700)]
+    users += [set(draw.sample(range(size + size // 4), size)) for size in range(15, 80)]
     expected = [
         (a, b, len(own & other))
         for (a, own), (b, other) in itertools.combinations(enumerate(users), 2)
         if min(len(own), len(other)) >= 5 and len(own & other) / len(own | other) >= min_jaccard
     ]
     assert rows(similar_users(visited_items(sessions_table(spark, users)), min_jaccard).drop("jaccard")) == expected
+
+
+def test_many_users_of_the_same_popular_items_yield_few_candidates(spark):
+    draw = random.Random(8)
+    sets = visited_items(sessions_table(spark, [draw.sample(range(60), 6) for _ in range(3000)]))
+    candidates = candidate_users(sets.withColumn("size", F.lit(6)), min_jaccard=0.5, min_items=5)
+    assert candidates.count() < 0.04 * 3000 * 2999 / 2
