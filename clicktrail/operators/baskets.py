@@ -5,11 +5,11 @@ sum of its squared weights, and a pair's ``dot`` the sum of its weight products.
 of baskets that hold the item, and that hold both.
 
 Only *narrow* baskets are paired directly, so a row never has more than ``MAX_NARROW`` partners. The *wide* ones are
-left to the exact search in ``wide_baskets``.
+left to the exact searches in ``wide_baskets`` and ``wide_neighbors``.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,23 +26,37 @@ PAIR = ["item_a", "item_b", "mass_a", "mass_b"]
 
 @dataclass(frozen=True)
 class Baskets:
-    """Basket members with their items' masses, split by basket size. ``wide`` is ``None`` if none is wide.
-
-    An item's wide baskets are put in order of ``size``; ``rest`` is the part of its mass in one of them and in the
-    larger ones. ``position`` numbers the members of a wide basket by falling ``rest / mass``.
-    """
+    """Basket members with their items' masses, split by basket size. ``wide_members`` is ``None`` if none is wide."""
 
     masses: DataFrame
     narrow: DataFrame
-    wide: DataFrame | None
+    wide_members: DataFrame | None
+    weighted: bool
+
+    @cached_property
+    def wide(self) -> DataFrame | None:
+        """The members of wide baskets, ordered for a search.
+
+        An item's wide baskets are put in order of ``size``; ``rest`` is the part of its mass in one of them and in the
+        larger ones. ``position`` numbers the members of a wide basket by falling ``rest / mass``.
+        """
+        if self.wide_members is None:
+            return None
+        widest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "basket")
+        members = self.wide_members.withColumn("rest", _squares().over(widest_first))
+        return rank_within(members, ["basket"], [(F.col("rest") / F.col("mass")).desc(), "item_id"], "position")
+
+
+def _squares() -> Column:
+    return F.sum(F.col("weight") * F.col("weight"))
 
 
 def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
     """Prepare ``members``, which is read several times and so should be a stored table."""
-    if "weight" not in members.columns:
+    weighted = "weight" in members.columns
+    if not weighted:
         members = members.withColumn("weight", F.lit(1))
-    squares = F.sum(F.col("weight") * F.col("weight"))
-    masses = members.groupBy("item_id").agg(squares.alias("mass"))
+    masses = members.groupBy("item_id").agg(_squares().alias("mass"))
     wide_sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > max_narrow)
     # Masses become grouping keys, so sums of doubles must not come out differently when computed again.
     masses, all_narrow = side_by_side(members.sparkSession, partial(materialize, masses), wide_sizes.isEmpty)
@@ -52,11 +66,8 @@ def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
         narrow, wide = members, None
     else:
         wide_sizes = materialize(wide_sizes)
-        narrow = members.join(wide_sizes, "basket", "left_anti")
-        widest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "basket")
-        wide = materialize(members.join(wide_sizes, "basket").withColumn("rest", squares.over(widest_first)))
-        wide = rank_within(wide, ["basket"], [(F.col("rest") / F.col("mass")).desc(), "item_id"], "position")
-    return Baskets(masses, spread(narrow.select("basket", "item_id", "mass", "weight"), "basket"), wide)
+        narrow, wide = members.join(wide_sizes, "basket", "left_anti"), members.join(wide_sizes, "basket")
+    return Baskets(masses, spread(narrow.select("basket", "item_id", "mass", "weight"), "basket"), wide, weighted)
 
 
 def paired(narrow: DataFrame) -> DataFrame:

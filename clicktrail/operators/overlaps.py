@@ -9,6 +9,8 @@ from clicktrail.functions.numbers import rank_key
 from clicktrail.operators.baskets import PAIR, Baskets, cosine, paired
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.wide_baskets import leading_products, looked_up_products, with_depth
+from clicktrail.operators.wide_neighbors import PARTNERS_PER_TILE, best_in_blocks, wide_vectors, with_wide_dot
+from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 
 
@@ -83,8 +85,8 @@ def most_similar(neighbors: DataFrame, k: int, decimals: int | None = None) -> D
     return top_k(neighbors, ["item_id"], order, k, "neighbor_rank")
 
 
-def _narrow_contenders(narrow: DataFrame, k: int, decimals: int | None) -> DataFrame:
-    """The rows of ``both_ways`` that can be among an item's best ``k``, if all baskets are narrow.
+def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFrame:
+    """The rows of ``both_ways`` that share a narrow basket and can be among an item's best ``k``, with full overlaps.
 
     Most pairs share one basket only. Such a partner loses to the ``k + 1`` strongest members of that basket,
     unless it is one of them or close enough to tie.
@@ -95,7 +97,7 @@ def _narrow_contenders(narrow: DataFrame, k: int, decimals: int | None) -> DataF
     shortfall = F.coalesce(F.nth_value(strength, k + 1).over(strongest_first) - strength, F.lit(0.0))
     contends = shortfall * F.min(strength).over(Window.partitionBy("basket")) <= tie
     pairs = (
-        paired(narrow.withColumn("contends", contends))
+        paired(baskets.narrow.withColumn("contends", contends))
         .groupBy(*PAIR)
         .agg(
             F.sum("dot").alias("dot"),
@@ -103,18 +105,38 @@ def _narrow_contenders(narrow: DataFrame, k: int, decimals: int | None) -> DataF
             ((F.count("*") > 1) | F.bool_or("contends_b")).alias("b_contends"),
         )
     )
-    return both_ways(pairs, for_a=F.col("b_contends"), for_b=F.col("a_contends"))
+    if baskets.wide_members is None:
+        return both_ways(pairs, for_a=F.col("b_contends"), for_b=F.col("a_contends"))
+    pairs = with_wide_dot(pairs, wide_vectors(baskets.wide_members), baskets.weighted)
+    pairs, shares_more = pairs.withColumn("dot", F.col("dot") + F.col("wide_dot")), F.col("wide_dot") > 0
+    return both_ways(pairs, for_a=F.col("b_contends") | shares_more, for_b=F.col("a_contends") | shares_more)
 
 
-def _mixed_contenders(narrow: DataFrame, wide: DataFrame, k: int, decimals: int | None) -> DataFrame:
+def _best_values(*neighbors: DataFrame) -> DataFrame:
+    """One row per pair. A pair that was also valued without its narrow baskets keeps its full value."""
+    return (
+        reduce(DataFrame.union, (rows.select("item_id", "neighbor_id", "dot", "similarity") for rows in neighbors))
+        .groupBy("item_id", "neighbor_id")
+        .agg(F.max("dot").alias("dot"), F.max("similarity").alias("similarity"))
+    )
+
+
+def _with_wide_contenders(baskets: Baskets, k: int, decimals: int | None, block_size: int) -> DataFrame:
     """The rows of ``both_ways`` that can be among an item's best ``k``, if some baskets are wide.
 
-    The head of a wide basket gives each of its members a full provisional list. The rest of the basket is then
-    searched only as far as a partner could still beat the last entry of that list.
+    A partner that shares no narrow basket must be among the best by the wide baskets alone. The first block of a wide
+    basket gives each member a full list. The rest is searched only as far as a partner could beat the last entry.
     """
-    head = k + 1
-    candidates = _completed(paired(narrow), leading_products(wide.withColumn("depth", F.lit(head)), wide), wide)
-    provisional = materialize(most_similar(both_ways(candidates), k, decimals))
+    wide, (widest,) = side_by_side(
+        baskets.masses.sparkSession, lambda: baskets.wide, baskets.wide_members.agg(F.max("size")).first
+    )
+    vectors = wide_vectors(baskets.wide_members)
+    in_first_block = best_in_blocks(wide.withColumn("blocks", F.lit([1])), wide, vectors, k, decimals, block_size)
+    contenders = _best_values(most_similar(_narrow_contenders(baskets, k, decimals), k, decimals), in_first_block)
+    if widest <= block_size:
+        return contenders
+
+    provisional = materialize(most_similar(contenders, k, decimals))
     last_entries = provisional.where(F.col("neighbor_rank") == k).select(
         "item_id", rank_key("similarity", decimals).alias("last_key"), F.col("neighbor_id").alias("last_id")
     )
@@ -123,22 +145,16 @@ def _mixed_contenders(narrow: DataFrame, wide: DataFrame, k: int, decimals: int
         key = rank_key(bound, decimals)
         return (key > F.col("last_key")) | ((key == F.col("last_key")) & (partner_id < F.col("last_id")))
 
-    seekers = with_depth(wide.join(last_entries, "item_id"), wide, beats_last_entry, head)
-    challengers = leading_products(seekers.where(F.col("depth") > head), wide.where(F.col("position") > head))
-    # A challenger that also shares a narrow basket is undervalued here, but was ranked in full above.
-    challenges = both_ways(_summed(looked_up_products(challengers.select(*PAIR).distinct(), wide)))
-    return (
-        provisional.drop("neighbor_rank")
-        .unionByName(challenges)
-        .groupBy("item_id", "neighbor_id")
-        .agg(F.max("dot").alias("dot"), F.max("similarity").alias("similarity"))
-    )
+    seekers = with_depth(wide.join(last_entries, "item_id"), wide, beats_last_entry, block_size)
+    blocks = F.sequence(F.lit(2), F.ceil(F.col("depth") / block_size))
+    seekers = seekers.where(F.col("depth") > block_size).withColumn("blocks", blocks)
+    return _best_values(provisional, best_in_blocks(seekers, wide, vectors, k, decimals, block_size))
 
 
-def nearest(baskets: Baskets, k: int, decimals: int | None = None) -> DataFrame:
+def nearest(baskets: Baskets, k: int, decimals: int | None = None, block_size: int = PARTNERS_PER_TILE) -> DataFrame:
     """The ``k`` most similar other items that share a basket with each item, as ``most_similar`` ranks them."""
-    if baskets.wide is None:
-        contenders = _narrow_contenders(baskets.narrow, k, decimals)
+    if baskets.wide_members is None:
+        contenders = _narrow_contenders(baskets, k, decimals)
     else:
-        contenders = _mixed_contenders(baskets.narrow, baskets.wide, k, decimals)
+        contenders = _with_wide_contenders(baskets, k, decimals, max(block_size, k + 1))
     return most_similar(contenders, k, decimals)

@@ -40,15 +40,16 @@ def all_pairs(baskets):
 
 
 @pytest.mark.parametrize("weighted", [False, True])
-@pytest.mark.parametrize("max_narrow, k", [(1000, 3), (10, 3), (2, 12)])
-def test_nearest_items_are_exact(spark, weighted, max_narrow, k):
+@pytest.mark.parametrize("max_narrow, k, block_size", [(1000, 3, 500), (10, 3, 500), (10, 3, 16), (2, 12, 40)])
+def test_nearest_items_are_exact(spark, weighted, max_narrow, k, block_size):
     baskets = random_baskets(max_narrow, weighted)
     candidates = {}
     for (item, other), (_, cosine) in all_pairs(baskets).items():
         candidates.setdefault(item, []).append((-round(cosine, 12), other))
     expected = {item: [other for _, other in sorted(others)[:k]] for item, others in candidates.items()}
 
-    found = nearest(split_baskets(members_table(spark, baskets, weighted), max_narrow), k, 12 if weighted else None)
+    split = split_baskets(members_table(spark, baskets, weighted), max_narrow)
+    found = nearest(split, k, 12 if weighted else None, block_size)
     assert ranked(found, "neighbor_id", "item_id", "neighbor_rank") == expected
 
 
