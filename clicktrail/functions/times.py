@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 
 def floor_to(seconds: Column | str, step: int) -> Column:

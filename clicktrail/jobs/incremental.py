@@ -7,7 +7,7 @@ offer all batches again.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.times import floor_to
+from clicktrail.functions.times import WEEK, floor_to
 from clicktrail.operators.baskets import MAX_NARROW, cosine, split_baskets
 from clicktrail.operators.overlaps import overlaps
 from clicktrail.operators.sessions import (
@@ -22,11 +22,11 @@ from clicktrail.operators.sessions import (
 from clicktrail.operators.similarity import CELL, visited_items
 from clicktrail.operators.wide_baskets import looked_up_products
 from clicktrail.partitioning import as_lookup, spread
-from clicktrail.sources.batches import BatchLog, KeyedTable
-from clicktrail.sources.scratch import materialize
+from clicktrail.sources.batches import HASH_PARTS, PART, BatchLog, KeyedTable, hash_part
+from clicktrail.sources.scratch import materialize, release
 
 _PAIR = ["item_a", "item_b"]
-_STORED_SESSION = ["user_id", "first_ts"]
+_STORED_SESSION = ["user_id", "first_ts", "last_ts"]
 
 
 class SessionStore:
@@ -34,24 +34,28 @@ class SessionStore:
 
     A stored session keeps its time span and its first visit to each item, which is all that a merge needs.
     One-item sessions are kept too, as they may grow. A replaced session is overwritten by an empty row.
+
+    Sessions are filed by the ``period`` in which they end, and a batch reads only the periods that its visits reach.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
+    def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP, period: int = WEEK):
         self._gap = gap
+        self._period = period
         schema = (
             "user_id long, first_ts long, last_ts long, "
             "visits array<struct<unix_ts: long, event_seq: long, item_id: long>>, since_batch int"
         )
-        self._table = KeyedTable(spark, folder, schema, tuple(_STORED_SESSION))
+        self._table = KeyedTable(spark, folder, schema, tuple(_STORED_SESSION), part=floor_to("last_ts", period))
 
     def apply(self, batch: int, visits: DataFrame) -> None:
         """Merge a batch. Only the sessions that its visits fall into or touch are computed and written."""
         if batch <= self._table.last_batch():
             return
         arrived = complete_visits(visits).select(*VISIT, "event_seq", floor_to("unix_ts", self._gap).alias("slot"))
-        stored = self._table.read().dropna(subset="last_ts")
+        [earliest] = arrived.agg(floor_to(F.min("unix_ts") - self._gap, self._period)).first()
+        stored = self._table.read(F.col(PART) >= F.lit(earliest)).dropna(subset="visits")
         spans = materialize(self._touched_spans(arrived, stored))
-        replaced = stored.join(spans.where(F.isnull("slot")), [*_STORED_SESSION, "last_ts"])
+        replaced = stored.join(spans.where(F.isnull("slot")), _STORED_SESSION)
 
         visit = F.struct(*VISIT_ORDER, "item_id")
         merged = (
@@ -67,9 +71,17 @@ class SessionStore:
                 F.sort_array(F.collect_list("visit")).alias("visits"),
             )
         )
-        before = replaced.select(*_STORED_SESSION, F.col("visits.item_id").alias("items_before"), "since_batch")
-        since_batch = F.when(F.col("visits.item_id") == F.col("items_before"), F.col("since_batch")).otherwise(batch)
-        self._table.upsert(batch, merged.join(before, _STORED_SESSION, "full").withColumn("since_batch", since_batch))
+        was = F.struct("last_ts", F.col("visits.item_id").alias("items"), "since_batch")
+        before = replaced.select("user_id", "first_ts", was.alias("was"))
+        since_batch = F.when(F.col("visits.item_id") == F.col("was.items"), F.col("was.since_batch")).otherwise(batch)
+        # A session that now ends later has a new key, and leaves an empty row under the old one.
+        ends = F.explode(F.array_compact(F.array_distinct(F.array("last_ts", "was.last_ts"))))
+        changes = merged.join(before, ["user_id", "first_ts"], "full").withColumn("end", ends)
+        still_visits = F.when(F.col("end") == F.col("last_ts"), F.col("visits"))
+        self._table.upsert(
+            batch, changes.withColumns({"last_ts": F.col("end"), "visits": still_visits, "since_batch": since_batch})
+        )
+        release(spans)
 
     def sessions(self) -> DataFrame:
         """``user_id``, ``start_ts``, ``item_ids``, and ``since_batch``, from which on the row has been as it is."""
@@ -83,7 +95,7 @@ class SessionStore:
     def _touched_spans(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """The slots of new visits and the stored sessions that join them, numbered as the merged sessions."""
         slots = time_spans(arrived, "slot")
-        of_same_users = stored.select(*_STORED_SESSION, "last_ts").join(slots, "user_id", "left_semi")
+        of_same_users = stored.select(*_STORED_SESSION).join(slots, "user_id", "left_semi")
         return (
             slots.unionByName(of_same_users, allowMissingColumns=True)
             .withColumn("session_id", session_number(self._gap))
@@ -97,11 +109,13 @@ class SimilarityStore:
 
     Each batch stores the user-item cells that are new in it, and what these add to the pair counts. A user
     with more than ``max_narrow`` items leaves the counts, and is added from the cells when pairs are read.
+    Cells are filed by user in ``n_parts`` parts, and a batch reads only those of its own users.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_narrow: int = MAX_NARROW):
+    def __init__(self, spark: SparkSession, folder: str, max_narrow: int = MAX_NARROW, n_parts: int = HASH_PARTS):
         self._max_narrow = max_narrow
-        self._cells = BatchLog(spark, f"{folder}/cells", "user_id long, item_id long")
+        by_user = hash_part("user_id", n_parts)
+        self._cells = BatchLog(spark, f"{folder}/cells", "user_id long, item_id long", part=by_user)
         self._counts = BatchLog(spark, f"{folder}/pair_counts", "item_a long, item_b long, dot long")
 
     def apply(self, batch: int, visits: DataFrame) -> None:
@@ -109,9 +123,10 @@ class SimilarityStore:
         applied = self._counts.batches()
         if batch <= max(applied, default=-1):
             return
-        known = self._cells.read(applied)
-        self._cells.replace(batch, visited_items(complete_visits(visits)).join(known, CELL, "left_anti"))
-        self._counts.append(batch, self._count_changes(self._cells.read([*applied, batch]), batch))
+        arrived = visited_items(complete_visits(visits))
+        parts = self._cells.parts_of(arrived)
+        self._cells.replace(batch, arrived.join(self._cells.read(applied, parts), CELL, "left_anti"))
+        self._counts.append(batch, self._count_changes(self._cells.read([*applied, batch], parts), batch))
 
     def pairs(self, earlier_batch: int, min_shared: int = 2) -> DataFrame:
         """Pairs with their ``shared_users`` and cosine now, and ``shared_before`` as of ``earlier_batch``."""

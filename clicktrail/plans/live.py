@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.text import join_ids
+from clicktrail.functions.times import WEEK
 from clicktrail.models.factors import FactorModel
 from clicktrail.models.hybrid import HybridModel
-from clicktrail.operators.sessions import VISIT, clean_visits, complete_visits
+from clicktrail.operators.sessions import VISIT, clean_visits, complete_visits, received_before
 from clicktrail.operators.similarity import visited_items
-from clicktrail.plans.inputs import TRAINING_END, Inputs, received_before
+from clicktrail.plans.inputs import TRAINING_END, Inputs
 from clicktrail.sources.scratch import materialize, scratch_path
 from clicktrail.sources.tables import table_path
 from clicktrail.streaming.boards import LiveTopItems
@@ -21,6 +22,10 @@ from clicktrail.streaming.ingest import LiveUserItemMatrix, VisitIngest
 from clicktrail.streaming.serving import LiveAnswers, LiveSessionRecommendations
 from clicktrail.streaming.sessions import LiveExitCounts, LiveSessions
 
+# The arrivals that make up one batch, at every size: of the whole log, and of the shorter part after the training.
+LOG_PERIOD = 4 * WEEK
+LIVE_PERIOD = 2 * WEEK
+
 
 def _visits(sf_dir: str) -> Feed:
     return visit_feed(table_path(sf_dir, "visits"))
@@ -42,12 +47,12 @@ def _model_of_training_period(spark: SparkSession, sf_dir: str) -> HybridModel:
 def stream_ingest_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dated table of visits, without resent, incomplete or very late rows."""
     job = VisitIngest(spark, scratch_path(spark, "ingest"), max_writers=spark.sparkContext.defaultParallelism)
-    return job.backfill(_visits(sf_dir)).select(*VISIT, "visit_date")
+    return job.backfill(_visits(sf_dir), period=LOG_PERIOD).select(*VISIT, "visit_date")
 
 
 def stream_clean_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each clean session, emitted once it has ended."""
-    sessions = LiveSessions(spark, scratch_path(spark, "live_sessions")).backfill(_visits(sf_dir))
+    sessions = LiveSessions(spark, scratch_path(spark, "live_sessions")).backfill(_visits(sf_dir), period=LOG_PERIOD)
     return sessions.select(
         "user_id",
         "start_ts",
@@ -60,32 +65,32 @@ def stream_clean_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_exit_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily counts of the categories on which sessions end."""
     job = LiveExitCounts(spark, scratch_path(spark, "live_exits"), Inputs(spark, sf_dir).catalog)
-    return job.backfill(_visits(sf_dir))
+    return job.backfill(_visits(sf_dir), period=LOG_PERIOD)
 
 
 def stream_top_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each category's most watched item in windows of 24 hours that start every 6 hours."""
     job = LiveTopItems(spark, scratch_path(spark, "live_board"), Inputs(spark, sf_dir).catalog)
-    return job.backfill(_visits(sf_dir))
+    return job.backfill(_visits(sf_dir), period=LOG_PERIOD)
 
 
 def stream_user_item_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visits, last visit and mean interaction of each user and item."""
-    return LiveUserItemMatrix(spark, scratch_path(spark, "live_matrix")).backfill(_visits(sf_dir))
+    return LiveUserItemMatrix(spark, scratch_path(spark, "live_matrix")).backfill(_visits(sf_dir), period=LOG_PERIOD)
 
 
 def stream_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One answer for every request, served from a stored hybrid model."""
     data, folder = Inputs(spark, sf_dir), scratch_path(spark, "live_answers")
     HybridModel.train(data.clean, data.catalog).save(f"{folder}/model")
-    answers = LiveAnswers(spark, folder, HybridModel.load(spark, f"{folder}/model")).backfill(_requests(sf_dir))
-    return answers.withColumn("recommended", join_ids("recommended"))
+    job = LiveAnswers(spark, folder, HybridModel.load(spark, f"{folder}/model"))
+    return job.backfill(_requests(sf_dir), period=LOG_PERIOD).withColumn("recommended", join_ids("recommended"))
 
 
 def stream_current_session_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest session of every user since the training period, with fresh recommendations."""
     job = LiveSessionRecommendations(spark, scratch_path(spark, "live_users"), _model_of_training_period(spark, sf_dir))
-    return job.backfill(_visits_after_training(sf_dir)).select(
+    return job.backfill(_visits_after_training(sf_dir), period=LIVE_PERIOD).select(
         "user_id", "start_ts", join_ids("item_ids").alias("seeds"), join_ids("recommended").alias("recommended")
     )
 
@@ -94,7 +99,7 @@ def stream_online_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, how often a request led to a visit to a recommended item within half an hour."""
     model = _model_of_training_period(spark, sf_dir)
     job = LiveHitRate(spark, scratch_path(spark, "live_hits"), model, since_ts=TRAINING_END)
-    return job.backfill(_requests(sf_dir), _visits(sf_dir))
+    return job.backfill(_requests(sf_dir), _visits(sf_dir), period=LOG_PERIOD)
 
 
 def stream_factor_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,4 +107,4 @@ def stream_factor_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     earlier = Inputs(spark, sf_dir).visits.where(received_before(TRAINING_END))
     matrix = materialize(visited_items(complete_visits(earlier)))
     job = LiveFactors(spark, scratch_path(spark, "live_factors"), FactorModel.train(matrix), matrix)
-    return job.backfill(_visits_after_training(sf_dir))
+    return job.backfill(_visits_after_training(sf_dir), period=LIVE_PERIOD)

@@ -5,34 +5,67 @@ half-written one is written anew, and readers see the table as of the last whole
 """
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktrail.sources.filesystem import children, is_complete
+from clicktrail.sources.filesystem import children, is_complete, size_in_bytes
 from clicktrail.sources.tables import literal_table, write_table
 
-_FOLDER_NAME = re.compile(r"(batch|snapshot|changes)=([0-9]+)")
+PART = "_part"
+HASH_PARTS = 16
 
+_FOLDER_NAME = re.compile(r"(batch|snapshot|merged|changes)=([0-9]+)")
 
-def _batch_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """The number and name of every batch folder, whole or not, the newest first."""
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, children(spark, path)))
-    return sorted(((int(match[2]), match[0]) for match in matches), reverse=True)
 
+def hash_part(key: str, n_parts: int) -> Column:
+    """A ``part`` for tables that are looked up by an id. A stored table must keep its number of parts."""
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(n_parts))
 
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table."""
+
+@dataclass(frozen=True, eq=False)
+class _BatchFolders:
+    """With ``part``, a whole number computed from a row, each batch is stored in one subfolder per value."""
 
     spark: SparkSession
     path: str
     schema: str
-    _known_whole: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
+    _: KW_ONLY
+    part: Column | None = None
+
+    def parts_of(self, rows: DataFrame) -> Column | None:
+        """A condition for ``read`` that leaves out the parts into which none of ``rows`` falls."""
+        if self.part is None or not self._folder_names():
+            return None
+        return F.col(PART).isin([part for (part,) in rows.select(self.part).distinct().collect()])
+
+    def _folder_names(self) -> list[tuple[int, str]]:
+        """The number and name of every batch folder, whole or not, the newest first."""
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, children(self.spark, self.path)))
+        return sorted(((int(match[2]), match[0]) for match in matches), reverse=True)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        if self.part is None:
+            write_table(rows, folder)
+        else:
+            write_table(rows.withColumn(PART, self.part).hint("rebalance", PART), folder, partition_by=PART)
+
+    def _scan(self, schema: str, base: str, folders: list[str], parts: Column | None) -> DataFrame:
+        reader = self.spark.read.schema(schema if self.part is None else f"{schema}, {PART} long")
+        rows = reader.option("basePath", base).parquet(*folders)
+        return (rows if parts is None else rows.where(parts)).select(*StructType.fromDDL(schema).names)
+
+
+@dataclass(frozen=True, eq=False)
+class BatchLog(_BatchFolders):
+    """An append-only table."""
+
+    _known_whole: set[int] = field(default_factory=set, init=False, repr=False)
 
     def has(self, batch: int) -> bool:
         """Whether a batch is completely written."""
@@ -42,7 +75,7 @@ class BatchLog:
 
     def batches(self) -> list[int]:
         """The numbers of the whole batches, in rising order."""
-        return sorted(batch for batch, _ in _batch_folders(self.spark, self.path) if self.has(batch))
+        return sorted(batch for batch, _ in self._folder_names() if self.has(batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, unless that is stored already."""
@@ -51,31 +84,27 @@ class BatchLog:
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch in any case, for a log whose batches another table confirms."""
-        write_table(rows, self._folder(batch))
+        self._write(rows, self._folder(batch))
 
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+    def read(self, batches: Iterable[int] | None = None, parts: Column | None = None) -> DataFrame:
         """The rows of the given batches, or of all whole ones, with their ``batch``."""
         folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
         schema = f"{self.schema}, batch long"
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self._scan(schema, self.path, folders, parts) if folders else literal_table(self.spark, [], schema)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table in which a batch replaces the rows of the keys that it holds. Keys are never null.
+@dataclass(frozen=True, eq=False)
+class KeyedTable(_BatchFolders):
+    """A table in which a batch replaces the rows of the keys that it holds. Keys are never null, and decide the part.
 
-    A batch writes only its own rows. After ``max_changes`` such batches the table is written whole, so that
-    reading stays cheap; the folders before the newest ``snapshot=`` are no longer read and may be expired.
+    A batch writes only its own rows. After ``max_changes`` such batches they are merged into one folder, so that
+    reading stays cheap. The whole table is written again only once the changes are as large as it is. The folders
+    before the newest ``snapshot=`` are no longer read and may be expired.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
     keys: tuple[str, ...]
     max_changes: int = 15
 
@@ -83,43 +112,67 @@ class KeyedTable:
         """The number of the newest whole batch, or -1."""
         return max(self._live_folders(), default=-1)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not change the returned DataFrame."""
-        parts = [self.spark.read.schema(self.schema).parquet(folder) for folder in self._live_folders().values()]
-        if not parts:
-            return literal_table(self.spark, [], self.schema)
-        *changes, snapshot = parts
-        if not changes:
-            return snapshot
-        aged = reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(changes)))
-        newest = aged.withColumn("_newest", F.min("_age").over(Window.partitionBy(*self.keys)))
-        return self._overlay(snapshot, newest.where("_age = _newest"))
+    def read(self, parts: Column | None = None) -> DataFrame:
+        """The table as it is now, or the ``parts`` that meet a condition. Later batches do not change the result."""
+        return self._combine(self._layers(self._live_folders().values(), parts))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys that occur in ``rows``."""
-        return self.read().join(rows, list(self.keys), "left_semi")
+        return self.read(self.parts_of(rows)).join(rows, list(self.keys), "left_semi")
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge ``rows`` as the given batch, unless that or a later one is stored already."""
         live = self._live_folders()
         if batch <= max(live, default=-1):
             return
+        kind, absorbed = self._next_folder(list(live.values()))
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        if 0 < len(live) <= self.max_changes:
-            write_table(rows, f"{self.path}/changes={batch}")
-        else:
-            write_table(self._overlay(self.read(), rows), f"{self.path}/snapshot={batch}")
+        self._write(self._combine([rows, *self._layers(absorbed)]), f"{self.path}/{kind}={batch}")
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = older.join(newer.select(*self.keys), list(self.keys), "left_anti")
-        return newer.select(*older.columns).unionByName(kept)
+    def _next_folder(self, live: list[str]) -> tuple[str, list[str]]:
+        """The kind of folder that the next batch writes, and the live folders whose place it takes."""
+        if 0 < len(live) <= self.max_changes:
+            return "changes", []
+        sizes = [size_in_bytes(self.spark, folder) for folder in live]
+        return ("merged", live[:-1]) if sum(sizes[:-1]) < sum(sizes[-1:]) else ("snapshot", live)
+
+    def _layers(self, folders: Iterable[str], parts: Column | None = None) -> list[DataFrame]:
+        return [self._scan(self.schema, folder, [folder], parts) for folder in folders]
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) > 1:
+            return self._merge(layers)
+        return layers[0] if layers else literal_table(self.spark, [], self.schema)
+
+    def _merge(self, layers: list[DataFrame]) -> DataFrame:
+        """The rows that count of two or more layers, the newest first."""
+        *changes, oldest = layers
+        aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)))
+        newest = aged.withColumn("_newest", F.min("_age").over(Window.partitionBy(*self.keys))).where("_age = _newest")
+        kept = oldest.join(aged.select(*self.keys), list(self.keys), "left_anti")
+        return newest.select(*oldest.columns).unionByName(kept)
 
     def _live_folders(self) -> dict[int, str]:
-        """The whole batches from the newest back to the last snapshot."""
-        live = {}
-        for batch, name in _batch_folders(self.spark, self.path):
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                live[batch] = f"{self.path}/{name}"
-                if name.startswith("snapshot"):
+        """The whole batches from the newest back to the last snapshot, without those that were merged since."""
+        live, merged = {}, False
+        for batch, name in self._folder_names():
+            is_snapshot = name.startswith("snapshot")
+            if (is_snapshot or not merged) and is_complete(self.spark, f"{self.path}/{name}"):
+                live[batch], merged = f"{self.path}/{name}", name.startswith("merged")
+                if is_snapshot:
                     break
         return live
+
+
+@dataclass(frozen=True, eq=False)
+class AdditiveTable(KeyedTable):
+    """A keyed table to whose values a batch adds, and which a batch therefore need not read.
+
+    ``merges`` names the aggregate function, such as ``sum`` or ``max``, of every column that is not a key.
+    """
+
+    merges: Mapping[str, str] = field(kw_only=True)
+
+    def _merge(self, layers: list[DataFrame]) -> DataFrame:
+        values = (F.call_function(merge, F.col(name)).alias(name) for name, merge in self.merges.items())
+        return reduce(DataFrame.union, layers).groupBy(*self.keys).agg(*values)

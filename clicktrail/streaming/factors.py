@@ -4,66 +4,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicktrail.models.factors import FactorModel, fold_in
+from clicktrail.models.factors import OTHER_SIDE, FactorModel, fold_in
 from clicktrail.operators.sessions import complete_visits
 from clicktrail.operators.similarity import CELL, visited_items
 from clicktrail.partitioning import as_lookup
-from clicktrail.sources.batches import BatchLog, KeyedTable
+from clicktrail.sources.batches import HASH_PARTS, BatchLog, KeyedTable, hash_part
+from clicktrail.sources.scratch import materialize, materialize_all, release, supersede
+from clicktrail.sources.tables import literal_table
 from clicktrail.streaming.job import StreamJob
 
+_CELL_SCHEMA = "user_id long, item_id long"
+
+Sides = dict[str, DataFrame]
+
+
+def _overlaid(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    return newer.unionByName(older.join(newer, key, "left_anti"))
+
 
 class LiveFactors(StreamJob):
     """Folds live visits into a trained ``model``, whose training ``matrix`` it also needs.
 
     In each batch, the users who visited something new to them are fitted again to the item factors. Then the
     visited items that the training did not know are fitted to the user factors. Trained items stay as they
-    are and so keep the space in place. A new user who has seen only new items waits for another visit.
+    are and so keep the space in place.
+
+    A new id whose partners are all new too is fitted as soon as one of them is, in this batch or a later one. Until
+    then it has the mean of the trained factors, so every user and item of the log has a place in the model.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: FactorModel, matrix: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, model: FactorModel, matrix: DataFrame, n_parts: int = HASH_PARTS
+    ):
         super().__init__(spark, folder)
-        self._trained = model
+        self._settings = model.settings
+        self._trained = {"user_id": model.users, "item_id": model.items}
         self._matrix = matrix.select(*CELL)
-        self._cells = BatchLog(spark, f"{folder}/cells", "user_id long, item_id long")
-        self._users = KeyedTable(spark, f"{folder}/users", "user_id long, factors array<float>", ("user_id",))
-        self._items = KeyedTable(spark, f"{folder}/items", "item_id long, factors array<float>", ("item_id",))
+        self._cells = BatchLog(spark, f"{folder}/cells", _CELL_SCHEMA, part=hash_part("user_id", n_parts))
+        self._waiting = BatchLog(spark, f"{folder}/waiting", _CELL_SCHEMA)
+        self._live = {
+            key: KeyedTable(spark, f"{folder}/{name}", f"{key} long, factors array<float>", (key,))
+            for key, name in zip(CELL, ("users", "items"))
+        }
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
         return {"factors": complete_visits(visits).select(*CELL).writeStream.foreachBatch(self._update)}
 
     def model(self) -> FactorModel:
         """The model as of the last batch."""
-        users, items = self._with_origins()
-        return FactorModel(users.drop("origin"), items.drop("origin"), self._trained.settings)
+        return FactorModel(*(self._with_origin(key).drop("origin") for key in CELL), self._settings)
 
     def result(self) -> DataFrame:
-        """All ``factors`` by ``kind`` and ``key_id``. ``origin`` is ``trained``, ``refreshed`` or ``new``."""
+        """All ``factors`` by ``kind`` and ``key_id``. ``origin`` is ``trained``, ``refreshed``, ``new`` or ``cold``."""
         users, items = (
-            side.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("key_id"), "origin", "factors")
-            for kind, side in zip(("user", "item"), self._with_origins())
+            self._with_origin(key).select(F.lit(kind).alias("kind"), F.col(key).alias("key_id"), "origin", "factors")
+            for key, kind in zip(CELL, ("user", "item"))
         )
         return users.unionByName(items)
 
-    def _with_origins(self) -> list[DataFrame]:
-        origin = F.when(F.isnull("live"), "trained").when(F.isnull("factors"), "new").otherwise("refreshed")
-        return [
-            trained.join(table.read().withColumnRenamed("factors", "live"), list(table.keys), "full").select(
-                *table.keys, F.coalesce("live", "factors").alias("factors"), origin.alias("origin")
-            )
-            for trained, table in ((self._trained.users, self._users), (self._trained.items, self._items))
-        ]
+    def _with_origin(self, key: str) -> DataFrame:
+        trained = self._trained[key]
+        means = (F.coalesce(F.avg(F.col("factors")[index]), F.lit(0)) for index in range(self._settings.rank))
+        mean = F.lit(list(trained.agg(*means).first())).cast("array<float>")
+        if_trained = F.when(F.isnull("live"), "trained").otherwise("refreshed")
+        origin = F.when(F.isnotnull("factors"), if_trained).when(F.isnull("live"), "cold").otherwise("new")
+        return (
+            trained.join(self._live[key].read().withColumnRenamed("factors", "live"), key, "full")
+            .join(self._waiting_cells().select(key).distinct(), key, "full")
+            .select(key, F.coalesce("live", "factors", mean).alias("factors"), origin.alias("origin"))
+        )
 
-    def _all_cells(self) -> DataFrame:
-        return self._matrix.unionByName(self._cells.read().drop("batch"))
+    def _waiting_cells(self) -> DataFrame:
+        """The cells of which neither id could be fitted yet."""
+        return self._waiting.read(self._waiting.batches()[-1:]).select(*CELL)
 
     def _update(self, visits: DataFrame, batch: int) -> None:
-        self._cells.append(batch, visited_items(visits).join(self._all_cells(), CELL, "left_anti"))
-        added = self._cells.read([batch])
-        self._refit(self._users, added, self.model().items, batch)
-        self._refit(self._items, added.join(self._trained.items, "item_id", "left_anti"), self.model().users, batch)
-
-    def _refit(self, table: KeyedTable, added: DataFrame, fixed: DataFrame, batch: int) -> None:
-        """Fit the ids of ``table`` that occur in ``added`` to all their cells."""
-        [key] = table.keys
-        cells = self._staged(self._all_cells().join(as_lookup(added.select(key).distinct()), key), "cells")
-        table.upsert(batch, fold_in(cells, key, fixed, self._trained.settings))
+        arrived = self._staged(visited_items(visits), "arrived")
+        parts = self._cells.parts_of(arrived)
+        earlier = self._cells.read([number for number in self._cells.batches() if number < batch], parts)
+        earlier = self._matrix.unionByName(earlier.drop("batch"))
+        self._cells.append(batch, arrived.join(earlier, CELL, "left_anti"))
+        added = self._cells.read([batch]).select(*CELL)
+
+        users = as_lookup(added.select("user_id").distinct())
+        items = as_lookup(added.select("item_id").subtract(self._trained["item_id"].select("item_id")))
+        due = materialize_all(earlier.union(added).join(users, "user_id"), self._cells.read().join(items, "item_id"))
+        fitted = {key: literal_table(self.spark, [], table.schema) for key, table in self._live.items()}
+        self._fit(dict(zip(CELL, due)), fitted)
+
+        waiting = materialize(self._unfitted(self._waiting_cells().union(added).distinct(), fitted))
+        while not waiting.where("has_user_id OR has_item_id").isEmpty():
+            self._fit({key: waiting.where(f"NOT has_{key}") for key in CELL}, fitted)
+            waiting = supersede(self._unfitted(waiting.select(*CELL), fitted), waiting)
+
+        for key, table in self._live.items():
+            table.upsert(batch, fitted[key])
+        self._waiting.append(batch, waiting)
+        release(*due, *fitted.values(), waiting)
+
+    def _current(self, key: str, fitted: Sides) -> DataFrame:
+        return _overlaid(_overlaid(self._trained[key], self._live[key].read(), key), fitted[key], key)
+
+    def _fit(self, cells: Sides, fitted: Sides) -> None:
+        """Fit the users of their ``cells``, then the items of theirs, and add them to those ``fitted`` so far."""
+        for key, other in OTHER_SIDE.items():
+            if not cells[key].isEmpty():
+                fixed = materialize(self._current(other, fitted))
+                found = fold_in(cells[key].select(*CELL), key, fixed, self._settings)
+                fitted[key] = supersede(fitted[key].unionByName(found), fitted[key], fixed)
+
+    def _unfitted(self, cells: DataFrame, fitted: Sides) -> DataFrame:
+        """The cells that lack the factors of an id. ``has_user_id`` and ``has_item_id`` tell which they have."""
+        for key in CELL:
+            cells = cells.join(self._current(key, fitted).select(key, F.lit(True).alias(f"has_{key}")), key, "left")
+        return cells.fillna(False).where("NOT (has_user_id AND has_item_id)")

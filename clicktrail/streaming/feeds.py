@@ -1,15 +1,13 @@
 """Folders of Parquet files read as streams, and the rule that decides which live visits count."""
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.times import DAY, epoch_seconds
+from clicktrail.functions.times import DAY, epoch_seconds, floor_to
 from clicktrail.operators.sessions import is_complete_visit, with_event_time
-from clicktrail.sources.filesystem import make_folder, move, size_in_bytes
+from clicktrail.sources.filesystem import children, make_folder, move
 from clicktrail.sources.scratch import scratch_path
 from clicktrail.sources.tables import REQUESTS_SCHEMA, VISITS_SCHEMA
 
@@ -40,38 +38,36 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A glob matches a single file as well as a folder; a plain path would have to be a folder.
         parent, _, name = self.path.rstrip("/").rpartition("/")
-        rows = reader.parquet(f"{parent or '.'}/{{{name}}}")
+        return self._since_start(reader.parquet(f"{parent or '.'}/{{{name}}}"))
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The rows that have arrived so far, as a table."""
+        return self._since_start(spark.read.schema(self.schema).parquet(self.path))
+
+    def _since_start(self, rows: DataFrame) -> DataFrame:
         if self.since_ts is None:
             return rows
         return rows.where(F.col(self.arrival) >= F.timestamp_seconds(F.lit(self.since_ts)))
 
-    def slices_needed(self, spark: SparkSession, slice_bytes: int) -> int:
-        """Into how many slices of about ``slice_bytes`` the stored rows fall."""
-        return max(1, math.ceil(size_in_bytes(spark, self.path) / slice_bytes))
-
-    def in_slices(self, spark: SparkSession, slices: int) -> Iterator[DataFrame]:
-        """Yield a stream ``slices`` times, each time grown by the next part of the rows in arrival order.
-
-        This serves a stored log whose files are in no particular order and which is too large for one batch.
-        """
-        if slices == 1:
-            yield self.stream(spark)
-            return
-        files = spark.sparkContext.defaultParallelism
-        staging, inbox = scratch_path(spark, "slices"), scratch_path(spark, "inbox")
-        (
-            spark.read.schema(self.schema)
-            .parquet(self.path)
-            .repartitionByRange(slices * files, self.arrival)
-            .withColumn("slice", F.floor(F.spark_partition_id() / files))
-            .write.partitionBy("slice")
-            .parquet(staging)
-        )
-        make_folder(spark, inbox)
-        for index in range(slices):
-            make_folder(spark, f"{staging}/slice={index}")
-            move(spark, f"{staging}/slice={index}", f"{inbox}/{index}")
-            yield replace(self, path=f"{inbox}/*").stream(spark)
+
+class Replay:
+    """A stored log, whose files may be in any order, as a stream that grows by one ``period`` of arrivals at a time."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, period: int):
+        self._spark = spark
+        self._staging, self._inbox = scratch_path(spark, "periods"), scratch_path(spark, "inbox")
+        self._feed = replace(feed, path=f"{self._inbox}/*")
+        start = F.coalesce(floor_to(F.unix_seconds(feed.arrival), period), F.lit(0))
+        feed.stored(spark).withColumn("period", start).write.partitionBy("period").parquet(self._staging)
+        names = (name.partition("=") for name in children(spark, self._staging))
+        self.periods = {int(start) for kind, _, start in names if kind == "period"}
+        make_folder(spark, self._inbox)
+
+    def through(self, period: int) -> DataFrame:
+        """Let the rows of the period that starts at this Unix second arrive, and return the stream."""
+        make_folder(self._spark, f"{self._staging}/period={period}")
+        move(self._spark, f"{self._staging}/period={period}", f"{self._inbox}/{period}")
+        return self._feed.stream(self._spark)
 
 
 def visit_feed(path: str) -> Feed:

@@ -9,7 +9,7 @@ from clicktrail.functions.times import utc_date
 from clicktrail.operators.sessions import VISIT, complete_visits
 from clicktrail.operators.similarity import CELL
 from clicktrail.partitioning import drop_nearby_copies
-from clicktrail.sources.batches import KeyedTable
+from clicktrail.sources.batches import AdditiveTable
 from clicktrail.sources.tables import VISITS_SCHEMA
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
 from clicktrail.streaming.job import StreamJob
@@ -48,7 +48,8 @@ class LiveUserItemMatrix(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_id long, item_id long, n_visits long, last_ts long, weight_sum double, n_weights long"
-        self._cells = KeyedTable(spark, f"{folder}/cells", schema, tuple(CELL))
+        merges = {"n_visits": "sum", "last_ts": "max", "weight_sum": "sum", "n_weights": "sum"}
+        self._cells = AdditiveTable(spark, f"{folder}/cells", schema, tuple(CELL), merges=merges)
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
         return {"cells": complete_visits(visits).writeStream.foreachBatch(self._merge)}
@@ -65,6 +66,4 @@ class LiveUserItemMatrix(StreamJob):
             F.sum(weight).alias("weight_sum"),
             F.count(weight).alias("n_weights"),
         )
-        sums = (F.sum(name).alias(name) for name in ("n_visits", "weight_sum", "n_weights"))
-        old_and_new = added.unionByName(self._cells.lookup(added))
-        self._cells.upsert(batch, old_and_new.groupBy(*CELL).agg(F.max("last_ts").alias("last_ts"), *sums))
+        self._cells.upsert(batch, added)

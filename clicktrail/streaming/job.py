@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clicktrail.functions.times import DAY
 from clicktrail.session import configured
 from clicktrail.sources.filesystem import make_folder
 from clicktrail.sources.tables import write_table
-from clicktrail.streaming.feeds import Feed, set_aside_visits
-
-# A batch of a backfill passes through streaming state, so its size follows that of the cluster.
-_SLICE_BYTES_PER_CORE = 8 * 2**20
+from clicktrail.streaming.feeds import Feed, Replay, set_aside_visits
 
 _END_OF_TIME = "9000-01-01"
 
@@ -63,14 +61,14 @@ class StreamJob(ABC):
         self.catch_up(*streams)
         return self.result()
 
-    def backfill(self, *feeds: Feed, slice_bytes: int | None = None) -> DataFrame:
-        """Run a new job over finished logs, in batches of about ``slice_bytes``, and return the result."""
-        slice_bytes = slice_bytes or _SLICE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        slices = max(feed.slices_needed(self.spark, slice_bytes) for feed in feeds)
-        for index, streams in enumerate(zip(*(feed.in_slices(self.spark, slices) for feed in feeds)), start=1):
-            if index == slices:
+    def backfill(self, *feeds: Feed, period: int = DAY) -> DataFrame:
+        """Run a new job over finished logs, with one batch per ``period`` seconds of arrival, and return the result."""
+        replays = [Replay(self.spark, feed, period) for feed in feeds]
+        starts = sorted(set().union(*(replay.periods for replay in replays))) or [0]
+        for start in starts:
+            if start == starts[-1]:
                 self._end_input()
-            self.catch_up(*streams)
+            self.catch_up(*(replay.through(start) for replay in replays))
         return self.result()
 
     def _staged(self, rows: DataFrame, name: str) -> DataFrame:

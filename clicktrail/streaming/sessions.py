@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicktrail.functions.times import utc_date
 from clicktrail.operators.dimensions import with_category
 from clicktrail.operators.sessions import SESSION_GAP, VISIT
-from clicktrail.sources.batches import BatchLog, KeyedTable
+from clicktrail.sources.batches import AdditiveTable, BatchLog
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
 from clicktrail.streaming.job import StreamJob
 from clicktrail.streaming.journal import VisitJournal
@@ -70,18 +70,15 @@ class LiveExitCounts(_EndedSessionJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, gap: int = SESSION_GAP):
         super().__init__(spark, folder, gap)
         self._catalog = catalog
-        schema = "exit_date date, category string, exit_count long"
-        self._counts = KeyedTable(spark, f"{folder}/exit_counts", schema, ("exit_date", "category"))
+        schema, keys = "exit_date date, category string, exit_count long", ("exit_date", "category")
+        self._counts = AdditiveTable(spark, f"{folder}/exit_counts", schema, keys, merges={"exit_count": "sum"})
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
     def _store(self, sessions: DataFrame, batch: int) -> None:
-        def totals(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self._counts.keys).agg(F.sum("exit_count").alias("exit_count"))
-
         by_item = sessions.groupBy(
             utc_date("end_ts").alias("exit_date"), F.element_at("item_ids", -1).alias("item_id")
         ).agg(F.count("*").alias("exit_count"))
-        added = self._staged(totals(with_category(by_item, self._catalog)), "exits")
-        self._counts.upsert(batch, totals(added.unionByName(self._counts.lookup(added))))
+        by_category = with_category(by_item, self._catalog).groupBy(*self._counts.keys)
+        self._counts.upsert(batch, by_category.agg(F.sum("exit_count").alias("exit_count")))

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import pathlib
+import re
 
 import duckdb
 import numpy as np
@@ -79,9 +80,23 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def slow_steps(plans):
+    """The joins of everything with everything, and the row-by-row Python functions, in physical plans."""
+    return re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
 def half_written(path):
     """Leave what a stopped write leaves: a folder with a broken file and no marker."""
     path = pathlib.Path(path)
     path.mkdir(parents=True)
     # The damaged content is made up for the test.
     (path / "part-00000.parquet").write_text("cut off")
+
+
+def damage(files):
+    """Overwrite data files with made-up text, so that whatever reads one of them fails. Returns a way to undo it."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    return lambda: [path.write_bytes(content) for path, content in contents.items()]

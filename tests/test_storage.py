@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from clicktrail import InputError
-from clicktrail.sources.batches import BatchLog, KeyedTable
-from clicktrail.sources.scratch import CHECKPOINT_SETTING, shared_folder
+from clicktrail.sources.batches import PART, AdditiveTable, BatchLog, KeyedTable, hash_part
+from clicktrail.sources.filesystem import remove_temporary
+from clicktrail.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, supersede
 from clicktrail.sources.tables import literal_table, read_stored, write_table
-from tests.support import half_written, rows
+from tests.support import damage, half_written, rows
 
 SCHEMA = "key long, value string"
 
@@ -51,14 +52,51 @@ def test_a_log_skips_repeated_batches_and_redoes_broken_ones(spark, folder):
     assert rows(log.read()) == [(1, "first", 0), (2, "second", 1)]
 
 
-def test_a_keyed_table_keeps_the_newest_rows_across_snapshots(spark, folder):
+def folder_names(path):
+    return sorted((entry.name for entry in pathlib.Path(path).iterdir()), key=lambda name: name.partition("=")[2])
+
+
+@pytest.mark.parametrize("n_first, kinds", [(1, {"snapshot"}), (5000, {"merged"})])
+def test_a_keyed_table_is_rewritten_only_when_the_changes_outweigh_it(spark, folder, n_first, kinds):
     table, expected = KeyedTable(spark, folder, SCHEMA, ("key",), max_changes=2), {}
-    for batch in range(6):
-        changes = {key: f"batch {batch}" for key in (batch, batch // 2)}
+    for batch in range(7):
+        changes = {key: f"batch {batch}" for key in ((batch, batch // 2) if batch else range(n_first))}
         table.upsert(batch, literal_table(spark, changes.items(), SCHEMA))
         expected.update(changes)
         assert rows(table.read()) == sorted(expected.items())
-    assert sorted(path.name for path in pathlib.Path(folder).glob("snapshot=*")) == ["snapshot=0", "snapshot=3"]
+    assert {name.partition("=")[0] for name in folder_names(folder)[1:]} == {"changes", *kinds}
+
+
+def test_a_small_batch_reads_only_its_own_part_of_a_keyed_table(spark, folder):
+    table = KeyedTable(spark, folder, SCHEMA, ("key",), part=hash_part("key", 16))
+    table.upsert(0, spark.range(5000).selectExpr("id AS key", "'old' AS value"))
+    batch = literal_table(spark, [(7, "new")], SCHEMA)
+    own = f"{PART}={batch.select(table.part).first()[0]}"
+    damage(path for path in pathlib.Path(folder).rglob("part-*") if path.parent.name != own)
+    assert rows(table.lookup(batch)) == [(7, "old")]
+    table.upsert(1, batch)
+    assert rows(table.lookup(batch)) == [(7, "new")]
+
+
+def test_a_batch_adds_to_a_large_table_without_reading_it(spark, folder):
+    table = AdditiveTable(spark, folder, "key long, n long", ("key",), max_changes=2, merges={"n": "sum"})
+    table.upsert(0, spark.range(5000).selectExpr("id AS key", "id AS n"))
+    repair = damage(pathlib.Path(folder).rglob("part-*"))
+    for batch in (1, 2, 2, 3, 4):
+        table.upsert(batch, literal_table(spark, [(7, 100)], table.schema))
+    repair()
+    assert "merged=3" in folder_names(folder)
+    assert rows(table.read().where("key IN (7, 8)")) == [(7, 407), (8, 8)]
+
+
+def test_scratch_tables_are_freed_but_nothing_else(spark, tmp_path):
+    first, stored = materialize(spark.range(3)), write_table(spark.range(3), str(tmp_path / "kept"))
+    files = [pathlib.Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    second = supersede(first.where("id > 0"), first, stored)
+    assert files and not any(path.exists() for path in files)
+    with pytest.raises(ValueError, match="not a scratch path"):
+        remove_temporary(spark, str(tmp_path / "kept"))
+    assert (second.count(), stored.count()) == (2, 3)
 
 
 def test_a_stopped_or_repeated_upsert_leaves_the_table_as_it_was(spark, folder):

@@ -4,6 +4,7 @@ import os
 from dataclasses import replace
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,13 +16,14 @@ from clicktrail.plans import live, live_sql
 from clicktrail.sources.batches import KeyedTable
 from clicktrail.sources.tables import VISITS_SCHEMA, literal_table
 from clicktrail.streaming.factors import LiveFactors
-from clicktrail.streaming.feeds import Feed, visit_feed
+from clicktrail.streaming.feeds import visit_feed
 from clicktrail.streaming.ingest import LiveUserItemMatrix, VisitIngest
 from clicktrail.streaming.serving import LiveSessionRecommendations
 from clicktrail.streaming.sessions import LiveExitCounts, LiveSessions
 from tests.support import assert_matches_sql, rows
 
 NOON = 1000 * DAY + 12 * HOUR
+ALL_TIME = 100_000 * DAY
 
 
 class Inbox:
@@ -29,7 +31,7 @@ class Inbox:
 
     def __init__(self, spark, path):
         self._spark = spark
-        self._feed = visit_feed(path)
+        self.feed = visit_feed(path)
         self._count = 0
 
     def receive(self, received_ts, *visits):
@@ -37,8 +39,8 @@ class Inbox:
         arrival = datetime.fromtimestamp(received_ts, timezone.utc)
         logged = [(seq, *visit, 1.0, arrival) for seq, visit in enumerate(visits, start=self._count)]
         self._count += len(visits)
-        literal_table(self._spark, logged, VISITS_SCHEMA).coalesce(1).write.mode("append").parquet(self._feed.path)
-        return self._feed.stream(self._spark, max_files=1)
+        literal_table(self._spark, logged, VISITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.feed.path)
+        return self.feed.stream(self._spark, max_files=1)
 
 
 @pytest.fixture
@@ -47,16 +49,19 @@ def inbox(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", [name.lower() for name in vars(live_sql) if name.startswith("STREAM_")])
-def test_restarts_between_slices_give_the_same_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(Feed, "slices_needed", lambda *_: 3)
+def test_one_batch_gives_the_same_result_as_several(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(live, "LOG_PERIOD", ALL_TIME)
+    monkeypatch.setattr(live, "LIVE_PERIOD", ALL_TIME)
     assert_matches_sql(getattr(live, name)(spark, awkward_dir), getattr(live_sql, name.upper()), awkward_dir)
 
 
-def test_a_large_log_is_taken_in_several_batches(spark, awkward_dir, folder):
-    feed = replace(visit_feed(f"{awkward_dir}/visits.parquet"), since_ts=0)
-    matrix = LiveUserItemMatrix(spark, folder).backfill(feed, slice_bytes=os.path.getsize(feed.path) - 1)
-    assert sorted(os.listdir(f"{folder}/cells")) == ["changes=1", "snapshot=0"]
-    assert_matches_sql(matrix, live_sql.STREAM_USER_ITEM_MATRIX, awkward_dir)
+def test_a_stored_log_is_taken_in_one_batch_per_period(spark, inbox, folder):
+    for day in (0, 1, 1, 5):
+        inbox.receive(NOON + day * DAY, (1, 1, NOON))
+    matrix = LiveUserItemMatrix(spark, folder).backfill(inbox.feed, period=DAY)
+    assert sorted(os.listdir(f"{folder}/cells")) == ["changes=1", "changes=2", "snapshot=0"]
+    assert rows(matrix, "n_visits") == [(4,)]
+    assert rows(LiveUserItemMatrix(spark, f"{folder}/later").backfill(replace(inbox.feed, since_ts=ALL_TIME))) == []
 
 
 def test_ingest_keeps_a_late_visit_that_follows_an_early_one(spark, inbox, folder):
@@ -108,13 +113,34 @@ def test_a_late_visit_joins_an_earlier_session_to_the_current_one(spark, site, i
     assert rows(job.result()) == [(1, NOON, [3, 1], [5, 99, 2, 4])]
 
 
-def test_live_factors_take_in_new_users_and_items(spark, site, inbox, folder):
+@pytest.fixture(scope="module")
+def trained(site):
     matrix = visited_items(site.clean)
-    job = LiveFactors(spark, folder, FactorModel.train(matrix, FactorSettings(rank=3)), matrix)
-    job.catch_up(inbox.receive(NOON, (50, 1, NOON), (50, 2, NOON), (3, 70, NOON), (1, 1, NOON)))
-    job.catch_up(inbox.receive(NOON, (51, 70, NOON)))
+    return FactorModel.train(matrix, FactorSettings(rank=3)), matrix
 
-    changed = rows(job.result().where("origin != 'trained'"), "kind", "key_id", "origin")
-    assert changed == [("item", 70, "new"), ("user", 3, "refreshed"), ("user", 50, "new"), ("user", 51, "new")]
+
+def origins(job):
+    return rows(job.result().where("origin != 'trained'"), "kind", "key_id", "origin")
+
+
+@pytest.mark.parametrize("period", [DAY, ALL_TIME])
+def test_live_factors_take_in_new_users_and_items_whatever_the_batches(spark, trained, inbox, folder, period):
+    inbox.receive(NOON, (50, 1, NOON), (50, 2, NOON), (3, 70, NOON), (1, 1, NOON))
+    inbox.receive(NOON + 13 * DAY, (51, 70, NOON + 13 * DAY))
+    job = LiveFactors(spark, folder, *trained)
+    job.backfill(inbox.feed, period=period)
+
+    assert origins(job) == [("item", 70, "new"), ("user", 3, "refreshed"), ("user", 50, "new"), ("user", 51, "new")]
     factors = dict(rows(job.model().users))
     assert factors[50] == pytest.approx(factors[2], abs=1e-4), "users with the same visits get the same factors"
+
+
+def test_unconnected_ids_start_cold_and_are_fitted_once_they_connect(spark, trained, inbox, folder):
+    job = LiveFactors(spark, folder, *trained)
+    job.catch_up(inbox.receive(NOON, (60, 80, NOON), (60, 81, NOON)))
+    assert origins(job) == [("item", 80, "cold"), ("item", 81, "cold"), ("user", 60, "cold")]
+    mean = np.mean([factors for _, factors in rows(trained[0].users)], axis=0)
+    assert dict(rows(job.model().users))[60] == pytest.approx(mean, abs=1e-6)
+
+    job.catch_up(inbox.receive(NOON, (1, 80, NOON)))
+    assert origins(job) == [("item", 80, "new"), ("item", 81, "new"), ("user", 1, "refreshed"), ("user", 60, "new")]
