@@ -59,7 +59,7 @@ class AttributeModel:
 
         Any other item with a trained label is a candidate, even if it scores 0.
         """
-        return best_matches(requests, self._profile_arrays(requests), self._candidates(), self._width, top_n)
+        return best_matches(requests, self._profile_arrays, self._candidates(), self._width, top_n)
 
     def answer(self, requests: DataFrame, top_n: int = ATTRIBUTE_TOP_N) -> DataFrame:
         """The recommendations as one ``recommended`` array per request."""

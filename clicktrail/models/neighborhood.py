@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.requests import as_rows, best_scored, first_unseen, seeds_of, shortlist_depth, shortlists
+from clicktrail.operators.requests import as_rows, best_scored, first_unseen, from_shortlists, seeds_of, shortlists
 from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
@@ -43,12 +43,12 @@ def by_next_item(requests: DataFrame, transitions: DataFrame, catalog: DataFrame
         .agg(F.max_by("anchor_id", "seed_pos").alias("anchor_id"), F.max_by("total", "seed_pos").alias("total"))
     )
     listed_steps = steps.join(catalog, "item_id", "left_semi")
-    followers = shortlists(listed_steps, ["anchor_id"], [F.desc("n"), "item_id"], shortlist_depth(requests, top_n))
-    answers = (
-        requests.join(anchors, "query_id")
-        .join(followers, "anchor_id")
-        .withColumn("recommended", first_unseen("shortlist", top_n))
-    )
+    answers = from_shortlists(
+        requests,
+        top_n,
+        lambda depth: shortlists(listed_steps, ["anchor_id"], [F.desc("n"), "item_id"], depth),
+        lambda served, followers: served.join(anchors, "query_id").join(followers, "anchor_id"),
+    ).withColumn("recommended", first_unseen("shortlist", top_n))
     return (
         as_rows(answers, "anchor_id", "total")
         .join(steps, ["anchor_id", "item_id"])

@@ -1,12 +1,14 @@
 """Recommendations by popularity: a baseline, a fallback for short answers, and hosts for new items."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.dimensions import attributes_of
 from clicktrail.operators.label_search import subsets
 from clicktrail.operators.ranking import top_k
-from clicktrail.operators.requests import as_answers, as_rows, first_unseen, or_no_items, shortlist_depth, shortlists
+from clicktrail.operators.requests import as_answers, as_rows, first_unseen, from_shortlists, or_no_items, shortlists
 from clicktrail.operators.statistics import item_visit_counts
 from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
@@ -18,8 +20,11 @@ def _most_visited(counts: DataFrame, keys: list[str], depth: int) -> DataFrame:
 
 def popular_answers(requests: DataFrame, visits: DataFrame, top_n: int) -> DataFrame:
     """Answer every request with the most visited items that it does not hold, listed or not."""
-    overall = _most_visited(item_visit_counts(visits), [], shortlist_depth(requests, top_n))
-    return requests.select("query_id", first_unseen(overall.scalar(), top_n).alias("recommended"))
+
+    def serve(served: DataFrame, overall: DataFrame) -> DataFrame:
+        return served.select("query_id", first_unseen(overall.scalar(), top_n).alias("recommended"))
+
+    return from_shortlists(requests, top_n, partial(_most_visited, item_visit_counts(visits), []), serve)
 
 
 def fill_with_popular(
@@ -29,7 +34,6 @@ def fill_with_popular(
 
     The model's ``recommendations`` come first, then the favourites of the user's country, then of everyone.
     """
-    depth = shortlist_depth(requests, top_n)
     listed = catalog.select("item_id")
     counts = materialize(
         visits.join(users, "user_id", "left")
@@ -37,17 +41,19 @@ def fill_with_popular(
         .agg(F.count("*").alias("visit_count"))
         .join(listed, "item_id")
     )
-    overall = _most_visited(counts.groupBy("item_id").agg(F.sum("visit_count").alias("visit_count")), [], depth)
+    # The list of everyone is filed under no country.
+    everyone = counts.groupBy("item_id").agg(F.sum("visit_count").alias("visit_count"))
+    counts = counts.dropna(subset="country").unionByName(everyone, allowMissingColumns=True)
+
+    def serve(served: DataFrame, lists: DataFrame) -> DataFrame:
+        overall = first_unseen(lists.where(F.col("country").isNull()).select("shortlist").scalar(), top_n)
+        located = served.join(users, "user_id", "left").join(lists, "country", "left")
+        return located.select("query_id", first_unseen("shortlist", top_n).alias("country"), overall.alias("overall"))
+
     answers = (
-        requests.join(as_answers(recommendations.join(listed, "item_id")), "query_id", "left")
-        .join(users, "user_id", "left")
-        .join(_most_visited(counts.dropna(subset="country"), ["country"], depth), "country", "left")
-        .select(
-            "query_id",
-            or_no_items("recommended").alias("model"),
-            first_unseen("shortlist", top_n).alias("country"),
-            first_unseen(overall.scalar(), top_n).alias("overall"),
-        )
+        from_shortlists(requests, top_n, partial(_most_visited, counts, ["country"]), serve)
+        .join(as_answers(recommendations.join(listed, "item_id")), "query_id", "left")
+        .withColumn("model", or_no_items("recommended"))
         .withColumn("recommended", F.slice(F.array_distinct(F.concat("model", "country", "overall")), 1, top_n))
     )
     origins = [F.when(F.array_contains(name, F.col("item_id")), name) for name in ("model", "country", "overall")]

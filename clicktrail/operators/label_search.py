@@ -10,13 +10,13 @@ seeds are, and not on the size of the catalog.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.ranking import top_k
-from clicktrail.operators.requests import first_unseen, shortlist_depth, shortlists
+from clicktrail.operators.requests import first_unseen, from_shortlists, shortlists
 from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize
 
@@ -56,16 +56,29 @@ def _set_weights(width: int) -> list[Column]:
     return [F.col(f"weight_{step}") for step in range(width)]
 
 
-def best_matches(requests: DataFrame, profiles: DataFrame, candidates: DataFrame, width: int, top_n: int) -> DataFrame:
+def _tie_break() -> list[Column | str]:
+    return [F.get("item_labels", 0), "item_id"]
+
+
+def best_matches(
+    requests: DataFrame, profiles_of: Callable[[DataFrame], DataFrame], candidates: DataFrame, width: int, top_n: int
+) -> DataFrame:
     """The best ``top_n`` candidates outside each request: by ``score``, then smallest label, then id.
 
     All items filed under a set score at least its weight. So only the head of each set's list can win, and
     once one list alone fills the answer, the lighter sets are not opened.
     """
-    tie_break = [F.get("item_labels", 0), "item_id"]
-    index = materialize(
-        shortlists(_filed(candidates, width), ["label_set"], tie_break, shortlist_depth(requests, top_n))
+    return from_shortlists(
+        requests,
+        top_n,
+        lambda depth: shortlists(_filed(candidates, width), ["label_set"], _tie_break(), depth),
+        lambda served, index: _search_index(served, profiles_of(served), index, candidates, width, top_n),
     )
+
+
+def _search_index(
+    requests: DataFrame, profiles: DataFrame, index: DataFrame, candidates: DataFrame, width: int, top_n: int
+) -> DataFrame:
     score = sum((F.coalesce(weight, F.lit(0.0)) for weight in _set_weights(width)), F.lit(0.0))
     fills_answer = F.col("n_listed") >= F.col("n_seeds") + top_n
     sure_score = F.max(F.when(F.col("fills"), F.col("score")).otherwise(0.0)).over(Window.partitionBy("query_id"))
@@ -84,7 +97,8 @@ def best_matches(requests: DataFrame, profiles: DataFrame, candidates: DataFrame
     )
     shortlisted = index.select(F.explode("shortlist").alias("item_id"))
     contenders = as_lookup(candidates.join(shortlisted, "item_id", "left_semi"))
-    ranked = top_k(scored.join(contenders, "item_id"), ["query_id"], [F.desc("score"), *tie_break], top_n, "rec_rank")
+    order = [F.desc("score"), *_tie_break()]
+    ranked = top_k(scored.join(contenders, "item_id"), ["query_id"], order, top_n, "rec_rank")
     return ranked.select("query_id", "rec_rank", "item_id", "score")
 
 

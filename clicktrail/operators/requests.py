@@ -4,7 +4,7 @@
 *Answers* have a ``query_id`` and ``recommended``, an array of item ids with the best first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,14 @@ from clicktrail.errors import require_columns
 from clicktrail.functions.numbers import rank_key
 from clicktrail.operators.ranking import Order, ordered_list, top_k
 from clicktrail.partitioning import as_lookup
+from clicktrail.sources.scratch import materialize
 
 # Sums of similarities are ranked at this precision.
 SCORE_DECIMALS = 9
 
+# A shortlist has room for so many items that a request holds already.
+SPARE_ITEMS = 256
+
 
 def or_no_items(ids: Column | str) -> Column:
     """An array of ids, with null read as empty."""
@@ -30,9 +34,33 @@ def seeds_of(requests: DataFrame, *carried: Column | str) -> DataFrame:
     return seeds.where(F.col("item_id").isNotNull())
 
 
-def shortlist_depth(requests: DataFrame, top_n: int) -> int:
-    """The length at which any ranked list still has ``top_n`` items left for every request."""
-    return top_n + (requests.agg(F.max(F.array_size("item_ids"))).first()[0] or 0)
+def from_shortlists(
+    requests: DataFrame,
+    top_n: int,
+    lists_of: Callable[[int], DataFrame],
+    serve: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``serve(requests, lists)`` from rankings that are cut short, but leave each request ``top_n`` new items.
+
+    ``lists_of(depth)`` makes the table of ``shortlist`` arrays. The few requests that hold too much of a list of the
+    usual depth are served from deeper ones, and so do not change the plan for the others.
+    """
+    require_columns(requests, ["query_id", "item_ids"], "the request table")
+    depth = top_n + SPARE_ITEMS
+    lists = materialize(lists_of(depth))
+    cut = lists.where(F.array_size("shortlist") == depth).select(
+        F.xxhash64("shortlist").alias("list"), F.explode("shortlist").alias("item_id")
+    )
+    held = seeds_of(requests.where(F.array_size("item_ids") > SPARE_ITEMS)).join(cut, "item_id")
+    held = held.groupBy("query_id", "list").agg(F.count_distinct("item_id").alias("n_held"))
+    starved = held.where(F.col("n_held") > SPARE_ITEMS).select("query_id")
+    if starved.isEmpty():
+        return serve(requests, lists)
+
+    long = materialize(requests.join(starved, "query_id", "left_semi"))
+    [most_held] = long.agg(F.max(F.array_size(F.array_distinct("item_ids")))).first()
+    usual = requests.join(long, "query_id", "left_anti")
+    return serve(usual, lists).unionByName(serve(long, materialize(lists_of(top_n + most_held))))
 
 
 def shortlists(rows: DataFrame, keys: Sequence[str], order: Order, depth: int) -> DataFrame:
