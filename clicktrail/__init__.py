@@ -1,7 +1,7 @@
 """Session analytics and session-based recommendation on Apache Spark."""
 
 from clicktrail.errors import InputError
-from clicktrail.recommender import Recommender
+from clicktrail.recommender import ModelServer, Recommender
 from clicktrail.session import build_session
 
-__all__ = ["InputError", "Recommender", "build_session"]
+__all__ = ["InputError", "ModelServer", "Recommender", "build_session"]

@@ -22,7 +22,7 @@ from clicktrail.plans import (
     training,
 )
 from clicktrail.plans.inputs import Inputs
-from clicktrail.recommender import Recommender
+from clicktrail.recommender import ModelServer, Recommender
 from clicktrail.session import build_session
 from clicktrail.sources.deliveries import read_lines, session_rows
 from clicktrail.sources.tables import write_table
@@ -80,6 +80,16 @@ def _recommend(args: argparse.Namespace) -> None:
     print(",".join(map(str, _trained(args).recommend_one(args.seeds))))
 
 
+def _serve(args: argparse.Namespace) -> None:
+    if bool(args.seeds) == bool(args.requests) or bool(args.requests) != bool(args.out):
+        sys.exit("give either the items of one session, or --requests and --out")
+    server = ModelServer.load(build_session(args.master), args.stored)
+    if args.seeds:
+        print(",".join(map(str, server.recommend_one(args.seeds, args.top_n))))
+    else:
+        write_table(server.recommend(server.spark.read.parquet(args.requests), args.top_n), args.out).show()
+
+
 def _evaluate(args: argparse.Namespace) -> None:
     test_sessions = session_rows(read_lines(build_session(args.master), args.sessions))
     _trained(args).evaluate(test_sessions, f"{args.out}/{args.model}_evaluation").summary.show()
@@ -108,6 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     command("analyze", _analyze, "report on the sessions in CSV files", files)
     recommend = command("recommend", _recommend, "train on CSV files and answer one session", model)
     recommend.add_argument("seeds", type=int, nargs="+", help="the items visited so far, in order")
+    serve = command("serve", _serve, "answer one session or a table of requests from a saved model")
+    serve.add_argument("--stored", required=True, help="folder of the model, such as OUT/hybrid_model")
+    serve.add_argument("--top-n", type=int, help="length of an answer; by default the model's own")
+    serve.add_argument("--requests", help="Parquet table with query_id and item_ids")
+    serve.add_argument("--out", help="folder for the answers to --requests")
+    serve.add_argument("seeds", type=int, nargs="*", help="the items visited so far, in order")
     evaluate = command("evaluate", _evaluate, "train on CSV files and measure the hit rate", model)
     evaluate.add_argument("--sessions", required=True, help="CSV file, folder or glob of test sessions")
     run_all = command("run-all", _run_all, "clean, analyze, export, train and evaluate; resumes after a stop", tables)

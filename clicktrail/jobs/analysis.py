@@ -11,10 +11,12 @@ from clicktrail.operators.sessions import (
     SESSION_GAP,
     VISIT_ORDER,
     clean_visits,
+    summarize_sessions,
     with_event_time,
     with_positions,
 )
-from clicktrail.sources.scratch import materialize_all
+from clicktrail.session import side_by_side
+from clicktrail.sources.scratch import materialize, materialize_all
 from clicktrail.sources.tables import write_table, write_tables
 
 
@@ -33,15 +35,20 @@ def store_clean_visits(visits: DataFrame, path: str, gap: int = SESSION_GAP) ->
 
 
 def write_analysis(clean: DataFrame, catalog: DataFrame, users: DataFrame, folder: str, bins: int = 10) -> Analysis:
-    """Store the analysis of clean visits, which are read several times and so should be a stored table."""
-    stored = write_tables(
-        folder,
-        report=statistics.headline_report(clean, catalog, users),
-        histogram=statistics.session_length_histogram(clean, bins),
-        item_visits=statistics.items_by_visits(clean, catalog).orderBy("category", "pos"),
-        top_items=statistics.top_item_per_category(clean, catalog),
-    )
-    return Analysis(**stored)
+    """Store the analysis of clean visits, which are read twice and so should be a stored table."""
+
+    def of_sessions() -> dict[str, DataFrame]:
+        sessions = materialize(summarize_sessions(clean).select(*SESSION, "n_visits", "exit_item"))
+        report = statistics.headline_report(sessions, catalog, users)
+        return write_tables(folder, report=report, histogram=statistics.session_length_histogram(sessions, bins))
+
+    def of_items() -> dict[str, DataFrame]:
+        counts = materialize(statistics.item_visit_counts(clean))
+        listed = statistics.items_by_visits(counts, catalog).orderBy("category", "pos")
+        return write_tables(folder, item_visits=listed, top_items=statistics.top_item_per_category(counts, catalog))
+
+    session_tables, item_tables = side_by_side(clean.sparkSession, of_sessions, of_items)
+    return Analysis(**session_tables, **item_tables)
 
 
 def analyze(

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from clicktrail.jobs.analysis import store_clean_visits, write_analysis
-from clicktrail.jobs.evaluation import by_model, write_evaluation
-from clicktrail.jobs.recommending import MAIN_MODELS, train_model
+from clicktrail.jobs.evaluation import write_evaluation
+from clicktrail.jobs.recommending import MAIN_MODELS, by_model, train_model
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators.dimensions import item_catalog, user_directory

@@ -1,7 +1,6 @@
 """Scoring and comparing the models. Every job starts from raw visits and items."""
 
-import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from clicktrail.jobs.recommending import (
     MAIN_MODELS,
     Model,
     answer_with_models,
+    by_model,
     default_top_n,
     train_model,
     training_tables,
@@ -40,12 +40,6 @@ class Evaluation(NamedTuple):
     skipped: DataFrame
 
 
-def by_model(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Tables of the same shape as one, with their key in a leading ``model_name``."""
-    named = (rows.select(F.lit(name).alias("model_name"), "*") for name, rows in tables.items())
-    return functools.reduce(DataFrame.unionByName, named)
-
-
 def _summary(scored: DataFrame, top_n: int) -> DataFrame:
     return hit_rate(scored).select(F.lit(top_n).alias("top_n"), "*")
 

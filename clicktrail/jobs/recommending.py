@@ -1,14 +1,20 @@
 """From raw visits and items to trained models and to answers for a whole table of requests."""
 
-from pyspark.sql import DataFrame
+import functools
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktrail.models.attribute import ATTRIBUTE_TOP_N, AttributeModel
-from clicktrail.models.hybrid import HYBRID_TOP_N, HybridMatrices, HybridModel
+from clicktrail.models.hybrid import HYBRID_TOP_N, LISTS_TABLE, HybridMatrices, HybridModel
 from clicktrail.models.neighborhood import by_summed_similarity
 from clicktrail.operators.dimensions import item_catalog
+from clicktrail.operators.requests import with_answers
 from clicktrail.operators.sessions import clean_visits
 from clicktrail.operators.similarity import CELL, nearest_items, visited_items
 from clicktrail.session import side_by_side
+from clicktrail.sources.filesystem import children
 from clicktrail.sources.scratch import materialize, materialize_all
 from clicktrail.sources.tables import write_table
 
@@ -25,6 +31,16 @@ def default_top_n(name: str) -> int:
     return ATTRIBUTE_TOP_N if name == "attribute" else HYBRID_TOP_N
 
 
+def by_model(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Tables of the same shape as one, with their key in a leading ``model_name``."""
+    named = (rows.select(F.lit(name).alias("model_name"), "*") for name, rows in tables.items())
+    return functools.reduce(DataFrame.unionByName, named)
+
+
+def _model_columns(visits: DataFrame) -> DataFrame:
+    return visits.select(*CELL, *({"interaction"} & set(visits.columns)))
+
+
 def training_tables(visits: DataFrame, items: DataFrame) -> list[DataFrame]:
     """The users and items of the clean visits, and the catalog, stored for jobs that train more than once."""
     return materialize_all(clean_visits(visits).select(*CELL), item_catalog(items))
@@ -39,6 +55,11 @@ def train_model(name: str, clean: DataFrame, catalog: DataFrame, top_n: int) ->
     return HybridModel.train(clean, catalog, top_n, weighted=name == "weighted_hybrid")
 
 
+def load_model(spark: SparkSession, folder: str) -> Model:
+    """Whichever model was saved in ``folder``."""
+    return (HybridModel if LISTS_TABLE in children(spark, folder) else AttributeModel).load(spark, folder)
+
+
 def answer_with_models(
     lengths: dict[str, int], clean: DataFrame, catalog: DataFrame, requests: DataFrame
 ) -> dict[str, DataFrame]:
@@ -50,6 +71,27 @@ def answer_with_models(
     return dict(zip(lengths, side_by_side(clean.sparkSession, *(step(*entry) for entry in lengths.items()))))
 
 
+def train_and_answer(
+    lengths: dict[str, int], visits: DataFrame, items: DataFrame, requests: DataFrame, clean: bool = True
+) -> dict[str, DataFrame]:
+    """Each named model's ``recommended`` list for every request. Without ``clean``, visits count as logged."""
+    visits = materialize(_model_columns(clean_visits(visits))) if clean else visits
+    answers = answer_with_models(lengths, visits, materialize(item_catalog(items)), requests)
+    return {name: with_answers(requests.select("query_id"), lists) for name, lists in answers.items()}
+
+
+def serve_stored_model(folder: str, requests: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The ``recommended`` list of every request at each ``top_n`` of ``lengths``, from a saved model alone."""
+    model, ids = load_model(requests.sparkSession, folder), requests.select("query_id")
+    if isinstance(model, HybridModel):
+        answers = (with_answers(ids.withColumn("top_n", F.lit(n)), model.answer(requests, n)) for n in lengths)
+        return functools.reduce(DataFrame.union, answers)
+    # The attribute model has one order of candidates, so its longest answer begins with all others.
+    answers = with_answers(ids, model.answer(requests, max(lengths)))
+    answers = answers.withColumn("top_n", F.explode(F.lit(list(lengths))))
+    return answers.select("query_id", "top_n", F.slice("recommended", 1, "top_n").alias("recommended"))
+
+
 def store_attribute_model(visits: DataFrame, items: DataFrame, folder: str) -> AttributeModel:
     """Clean, train and store the attribute model, and return the stored copy."""
     AttributeModel.train(clean_visits(visits), item_catalog(items)).save(folder)
@@ -58,9 +100,7 @@ def store_attribute_model(visits: DataFrame, items: DataFrame, folder: str) -> A
 
 def store_hybrid_matrices(visits: DataFrame, items: DataFrame, folder: str) -> HybridMatrices:
     """Clean, train and store the whole matrices of the hybrid model, and return the stored copy."""
-    columns = [name for name in (*CELL, "interaction") if name in visits.columns]
-    HybridMatrices.train(*materialize_all(clean_visits(visits).select(*columns), item_catalog(items))).save(folder)
-    return HybridMatrices.load(visits.sparkSession, folder)
+    return HybridMatrices.train(*materialize_all(_model_columns(clean_visits(visits)), item_catalog(items)), folder)
 
 
 def recommend_by_attributes(

@@ -2,69 +2,82 @@
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktrail.errors import InputError
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.operators.overlaps import most_similar
 from clicktrail.operators.ranking import ordered_list
 from clicktrail.operators.requests import as_rows, or_no_items, seeds_of
 from clicktrail.operators.similarity import (
+    CELL,
     WEIGHTED_DECIMALS,
-    item_similarity,
+    mirrored,
     pad_neighbors,
     padded_neighbors,
+    similarity_half,
     user_item_weights,
     visited_items,
 )
 from clicktrail.partitioning import as_lookup, spread
+from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
-from clicktrail.sources.tables import read_stored, write_tables
+from clicktrail.sources.tables import literal_table, read_stored, write_table
 
 HYBRID_TOP_N = 10
+LISTS_TABLE = "neighbor_lists"
 
 
 @dataclass(frozen=True)
 class HybridModel:
-    """The ordered ``neighbor_ids`` of every visited ``item_id`` of the catalog.
+    """The ordered ``neighbor_ids`` of every visited ``item_id`` of the catalog, cut at ``list_length``.
 
     An answer is the seeds' lists, one after the other, without repeats and without the seeds. Nothing is
     re-ranked, so the first seed leads. An unlisted item can be recommended but cannot be a seed.
     """
 
     lists: DataFrame
+    list_length: int
 
     @classmethod
     def train(
         cls, visits: DataFrame, catalog: DataFrame, top_n: int = HYBRID_TOP_N, weighted: bool = False
     ) -> HybridModel:
-        """Learn lists of ``top_n`` items. Visits weigh the same, or by their interaction if ``weighted``."""
+        """Learn lists of ``top_n`` items. Visits weigh the same, or by their interaction if ``weighted``.
+
+        The visits are usually clean ones. Of raw visits, all count that have a user and an item.
+        """
+        visits = visits.dropna(subset=CELL)
         matrix = user_item_weights(visits) if weighted else visited_items(visits)
-        return cls.from_neighbors(padded_neighbors(matrix, top_n), catalog)
+        return cls.from_neighbors(padded_neighbors(matrix, top_n), catalog, top_n)
 
     @classmethod
-    def from_neighbors(cls, neighbors: DataFrame, catalog: DataFrame) -> HybridModel:
+    def from_neighbors(cls, neighbors: DataFrame, catalog: DataFrame, list_length: int) -> HybridModel:
         """A model over any ranked neighbour lists."""
         lists = neighbors.groupBy("item_id").agg(ordered_list("neighbor_id", "neighbor_rank").alias("neighbor_ids"))
-        return cls(materialize(lists.join(catalog.select("item_id"), "item_id")))
+        return cls(materialize(lists.join(catalog.select("item_id"), "item_id")), list_length)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> HybridModel:
         """Read a saved model."""
-        return cls(read_stored(spark, f"{folder}/neighbor_lists"))
+        lists = read_stored(spark, f"{folder}/{LISTS_TABLE}")
+        return cls(lists, lists.schema["neighbor_ids"].metadata["list_length"])
 
     def save(self, folder: str) -> None:
-        """Store everything that recommending needs."""
-        write_tables(folder, neighbor_lists=self.lists)
+        """Store everything that recommending needs, as one table."""
+        lists = self.lists.withMetadata("neighbor_ids", {"list_length": self.list_length})
+        write_table(lists, f"{folder}/{LISTS_TABLE}")
 
     def answer(self, requests: DataFrame, top_n: int = HYBRID_TOP_N) -> DataFrame:
         """One ``recommended`` array for every request with a listed, visited seed.
 
-        Each seed contributes the first ``top_n`` of its list, so the model should be trained for that many or more.
+        Each seed contributes the first ``top_n`` of its list, so a model with shorter lists refuses to answer.
         """
+        if top_n > self.list_length:
+            raise InputError(f"the model has lists of {self.list_length} items; train it for top_n={top_n} or more")
         in_seed_order = F.flatten(ordered_list(F.slice("neighbor_ids", 1, top_n), "seed_pos"))
         unseen = F.array_except(in_seed_order, F.collect_list("item_id"))
         return (
@@ -109,51 +122,49 @@ def collaborative_candidates(requests: DataFrame, neighbors: DataFrame) -> DataF
 
 @dataclass(frozen=True)
 class HybridMatrices:
-    """The whole matrices behind the hybrid model, from which lists of any length can be cut later."""
+    """The whole matrices behind the hybrid model, from which lists of any length can be cut later.
+
+    The similarity matrix is symmetric, so only one ``half`` of it is stored.
+    """
 
     weights: DataFrame
-    similarity: DataFrame
+    half: DataFrame
     labels: AttributeModel
 
     @classmethod
-    def train(cls, visits: DataFrame, catalog: DataFrame) -> HybridMatrices:
-        """Learn interaction weights, all item cosines above 0 and the label matrices."""
-        weights = materialize(user_item_weights(visits))
-        return cls(weights, item_similarity(weights), AttributeModel.train(visits, catalog))
+    def train(cls, visits: DataFrame, catalog: DataFrame, folder: str) -> HybridMatrices:
+        """Learn interaction weights, all item cosines above 0 and the label matrices, and store them in ``folder``."""
+
+        def store_cosines() -> None:
+            weights = write_table(user_item_weights(visits), f"{folder}/user_item")
+            write_table(similarity_half(weights), f"{folder}/item_similarity")
+
+        side_by_side(visits.sparkSession, store_cosines, lambda: AttributeModel.train(visits, catalog).save(folder))
+        return cls.load(visits.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> HybridMatrices:
-        """Read saved matrices."""
-        weights, similarity = (read_stored(spark, f"{folder}/{name}") for name in ("user_item", "item_similarity"))
-        return cls(weights, similarity, AttributeModel.load(spark, folder))
-
-    def save(self, folder: str) -> None:
-        """Store all matrices."""
-        write_tables(folder, user_item=self.weights, item_similarity=self.similarity)
-        self.labels.save(folder)
+        """Read stored matrices."""
+        weights, half = (read_stored(spark, f"{folder}/{name}") for name in ("user_item", "item_similarity"))
+        return cls(weights, half, AttributeModel.load(spark, folder))
 
     def model(self, top_n: int = HYBRID_TOP_N) -> HybridModel:
         """The model with lists of ``top_n`` items."""
-        heads = most_similar(self.similarity, top_n, WEIGHTED_DECIMALS)
-        return HybridModel.from_neighbors(pad_neighbors(heads, self.weights, top_n), self.labels.catalog)
+        heads = most_similar(mirrored(self.half), top_n, WEIGHTED_DECIMALS)
+        return HybridModel.from_neighbors(pad_neighbors(heads, self.weights, top_n), self.labels.catalog, top_n)
 
     def summary(self) -> DataFrame:
         """``n_rows``, ``n_cols`` and ``n_nonzero`` of each matrix, as if it were dense."""
-
-        def distinct(table: DataFrame, column: str):
-            return table.agg(F.count_distinct(column)).scalar()
-
-        combined = self.labels.combined
-        items, labels = distinct(self.weights, "item_id"), distinct(combined, "row_label")
-        shapes = {
-            "user_item": (distinct(self.weights, "user_id"), items, self.weights.where("weight > 0")),
-            "item_similarity": (items, items, self.similarity),
-            "combined_labels": (labels, labels, combined),
-        }
-        rows = [
-            cells.agg(F.count("*").alias("n_nonzero")).select(
-                F.lit(name).alias("matrix_name"), n_rows.alias("n_rows"), n_cols.alias("n_cols"), "n_nonzero"
-            )
-            for name, (n_rows, n_cols, cells) in shapes.items()
+        (users, items, weights), (cosines,), (labels, counts) = side_by_side(
+            self.weights.sparkSession,
+            self.weights.selectExpr("count(DISTINCT user_id)", "count(DISTINCT item_id)", "count_if(weight > 0)").first,
+            self.half.selectExpr("count(*) + count_if(item_a < item_b)").first,
+            self.labels.combined.selectExpr("count(DISTINCT row_label)", "count(*)").first,
+        )
+        shapes = [
+            ("user_item", users, items, weights),
+            ("item_similarity", items, items, cosines),
+            ("combined_labels", labels, labels, counts),
         ]
-        return functools.reduce(DataFrame.unionByName, rows)
+        schema = "matrix_name string, n_rows long, n_cols long, n_nonzero long"
+        return literal_table(self.weights.sparkSession, shapes, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import usable_weight
-from clicktrail.operators.baskets import Baskets, split_baskets
+from clicktrail.operators.baskets import Baskets, cosine, split_baskets
 from clicktrail.operators.overlaps import both_ways, most_similar, nearest, overlaps
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.sessions import VISIT_ORDER
@@ -53,10 +53,23 @@ def _with_self_pairs(neighbors: DataFrame, baskets: Baskets) -> DataFrame:
     return neighbors.select(*itself.columns).unionByName(itself)
 
 
+def similarity_half(matrix: DataFrame) -> DataFrame:
+    """The cosines above 0 of a stored matrix, each once: ``item_a <= item_b`` and ``similarity``."""
+    baskets = user_baskets(matrix)
+    pairs = overlaps(baskets).select("item_a", "item_b", cosine().alias("similarity"))
+    return pairs.union(baskets.masses.select("item_id", "item_id", F.lit(1.0)))
+
+
+def mirrored(half: DataFrame) -> DataFrame:
+    """A result of ``similarity_half`` in both directions: ``item_id``, ``neighbor_id`` and ``similarity``."""
+    ends = half.withColumn("item_id", F.explode(F.array("item_a", F.nullif("item_b", "item_a"))))
+    neighbor = F.when(F.col("item_id") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
+    return ends.dropna(subset="item_id").select("item_id", neighbor.alias("neighbor_id"), "similarity")
+
+
 def item_similarity(matrix: DataFrame) -> DataFrame:
     """All cosines above 0, in both directions and with self pairs: ``item_id``, ``neighbor_id``, ``similarity``."""
-    baskets = user_baskets(materialize(matrix))
-    return _with_self_pairs(both_ways(overlaps(baskets)), baskets)
+    return mirrored(similarity_half(materialize(matrix)))
 
 
 def nearest_items(matrix: DataFrame, top_n: int = 10) -> DataFrame:

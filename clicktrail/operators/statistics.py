@@ -1,20 +1,19 @@
-"""The standard analysis of clean sessions: lengths, exits, countries and most visited items."""
+"""The standard analysis of clean sessions: lengths, exits, countries and most visited items.
+
+All of it follows from two summaries of the visits: ``sessions``, a result of ``summarize_sessions``, and ``counts``, a
+result of ``item_visit_counts``.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.dimensions import with_category
 from clicktrail.operators.ranking import rank_within, top_k
-from clicktrail.operators.sessions import summarize_sessions
 
 
-def session_totals(clean: DataFrame) -> DataFrame:
+def session_totals(sessions: DataFrame) -> DataFrame:
     """One row: ``n_sessions``, ``n_session_ordinals`` (distinct per-user numbers) and ``avg_length``."""
-    by_number = (
-        summarize_sessions(clean)
-        .groupBy("session_id")
-        .agg(F.count("*").alias("sessions"), F.sum("n_visits").alias("visits"))
-    )
+    by_number = sessions.groupBy("session_id").agg(F.count("*").alias("sessions"), F.sum("n_visits").alias("visits"))
     return by_number.agg(
         F.coalesce(F.sum("sessions"), F.lit(0)).alias("n_sessions"),
         F.count("*").alias("n_session_ordinals"),
@@ -22,7 +21,7 @@ def session_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def session_length_histogram(clean: DataFrame, bins: int = 10) -> DataFrame:
+def session_length_histogram(sessions: DataFrame, bins: int = 10) -> DataFrame:
     """Sessions counted in ``bins`` equal bins from the shortest to the longest length, empty bins too.
 
     A bin excludes its upper edge, except the last. If all lengths are equal the span widens by a half each
@@ -31,7 +30,7 @@ def session_length_histogram(clean: DataFrame, bins: int = 10) -> DataFrame:
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
     # V visits allow at most sqrt(2 V) different lengths, so their counts fit one row.
-    lengths = summarize_sessions(clean).groupBy("n_visits").count()
+    lengths = sessions.groupBy("n_visits").count()
     span = lengths.agg(
         F.coalesce(F.min("n_visits"), F.lit(0)).alias("shortest"),
         F.coalesce(F.max("n_visits") - F.min("n_visits"), F.lit(1)).alias("width"),
@@ -56,25 +55,25 @@ def session_length_histogram(clean: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def exit_category_counts(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+def exit_category_counts(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sessions that end on each category, ranked. Exits on items without a category are left out."""
-    by_item = summarize_sessions(clean).groupBy(F.col("exit_item").alias("item_id")).count()
+    by_item = sessions.groupBy(F.col("exit_item").alias("item_id")).count()
     by_category = with_category(by_item, catalog).groupBy("category").agg(F.sum("count").alias("exit_count"))
     # This window has no partitions, but it sees only one row per category.
     ranking = Window.orderBy(F.desc("exit_count"), "category")
     return by_category.withColumn("exit_rank", F.row_number().over(ranking))
 
 
-def user_visit_counts(clean: DataFrame, users: DataFrame) -> DataFrame:
+def user_visit_counts(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """The clean visits of every user who has any and whose country is known."""
-    counts = clean.groupBy("user_id").agg(F.count("*").alias("visit_count"))
+    counts = sessions.groupBy("user_id").agg(F.sum("n_visits").alias("visit_count"))
     return counts.join(users.dropna(subset="country"), "user_id").select("user_id", "country", "visit_count")
 
 
-def country_avg_visits(clean: DataFrame, users: DataFrame) -> DataFrame:
+def country_avg_visits(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Countries ranked by the mean number of clean visits per active user."""
     by_country = (
-        user_visit_counts(clean, users)
+        user_visit_counts(sessions, users)
         .groupBy("country")
         .agg(F.count("*").alias("n_users"), F.sum("visit_count").alias("n_visits"))
         .withColumn("avg_visits", F.col("n_visits") / F.col("n_users"))
@@ -89,30 +88,30 @@ def item_visit_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("item_id").agg(F.count("*").alias("visit_count"))
 
 
-def _category_visit_counts(clean: DataFrame, catalog: DataFrame) -> DataFrame:
-    return with_category(item_visit_counts(clean), catalog).select("category", "item_id", "visit_count")
+def _category_visit_counts(counts: DataFrame, catalog: DataFrame) -> DataFrame:
+    return with_category(counts, catalog).select("category", "item_id", "visit_count")
 
 
-def items_by_visits(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+def items_by_visits(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """All visited items with ``pos``, their place in their category from least to most visited."""
-    return rank_within(_category_visit_counts(clean, catalog), ["category"], ["visit_count", "item_id"], "pos")
+    return rank_within(_category_visit_counts(counts, catalog), ["category"], ["visit_count", "item_id"], "pos")
 
 
-def top_item_per_category(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+def top_item_per_category(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """The most visited item of every category; ties go to the lowest id."""
-    counts = _category_visit_counts(clean, catalog)
+    counts = _category_visit_counts(counts, catalog)
     return top_k(counts, ["category"], [F.desc("visit_count"), "item_id"], 1).drop("rank")
 
 
-def headline_report(clean: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
+def headline_report(sessions: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
     """One row: the session totals, the top exit category and the most active country."""
-    top_exit = exit_category_counts(clean, catalog).where("exit_rank = 1")
-    top_country = country_avg_visits(clean, users).where("country_rank = 1")
+    top_exit = exit_category_counts(sessions, catalog).where("exit_rank = 1")
+    top_country = country_avg_visits(sessions, users).where("country_rank = 1")
     leaders = {
         "exit": top_exit.select(F.struct(F.col("category").alias("exit_category"), "exit_count")).scalar(),
         "country": top_country.select(
             F.struct(F.col("country").alias("top_country"), F.col("avg_visits").alias("top_country_avg"))
         ).scalar(),
     }
-    totals = session_totals(clean)
+    totals = session_totals(sessions)
     return totals.withColumns(leaders).select(*totals.columns, "exit.*", "country.*")

@@ -107,6 +107,23 @@ def daily_session_stats(clean: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(sessions: DataFrame) -> DataFrame:
+    """For the users whose first session began in ``cohort_week``, how many begin one ``week_no`` weeks later.
+
+    The windows see one row per user and week, and then one per cohort and week.
+    """
+    return (
+        sessions.select("user_id", monday_of(utc_date("start_ts")).alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_week")))
+        .select("cohort_week", "week_no", "cohort_users", "active_users")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+    )
+
+
 def category_bounce_rates(first_visits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exits per visit and bounces per entry for every category.
 

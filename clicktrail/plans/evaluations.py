@@ -12,12 +12,13 @@ from clicktrail.jobs.evaluation import (
     measure_coverage,
     score_both_models,
 )
+from clicktrail.jobs.releases import ModelReleases
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators import evaluation
 from clicktrail.operators.evaluation import holdout_cases, leave_last_out, parse_sessions, score_cases
-from clicktrail.plans.inputs import TRAINING_END, Inputs
-from clicktrail.sources.scratch import scratch_path
+from clicktrail.plans.inputs import RELEASE_CUTS, TRAINING_END, Inputs
+from clicktrail.sources.scratch import materialize, scratch_path
 
 
 def _hit_rate(spark: SparkSession, sf_dir: str, model: str) -> DataFrame:
@@ -92,3 +93,12 @@ def run_all_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both models' hit rates on the exported sessions, from the job that runs every stage and can resume."""
     data = Inputs(spark, sf_dir)
     return end_to_end.run_all_stages(data.visits, data.items, data.users, scratch_path(spark, "stages"))
+
+
+def release_retrained_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four weekly versions of the hybrid model, each published only if it beats the live one on the week after."""
+    data, releases = Inputs(spark, sf_dir), ModelReleases(spark, scratch_path(spark, "releases"))
+    catalog = materialize(data.catalog)
+    for version, cut_ts in enumerate(RELEASE_CUTS, start=1):
+        releases.consider(version, data.visits, catalog, cut_ts)
+    return releases.decisions()

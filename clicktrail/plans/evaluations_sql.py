@@ -1,6 +1,7 @@
 """The evaluation queries in DuckDB SQL."""
 
-from clicktrail.plans.inputs import TRAINING_END
+from clicktrail.functions.times import WEEK
+from clicktrail.plans.inputs import RELEASE_CUTS, TRAINING_END
 from clicktrail.plans.inputs_sql import (
     CATALOG,
     CLEAN,
@@ -13,6 +14,7 @@ from clicktrail.plans.inputs_sql import (
     hybrid,
     seeds,
     sessions,
+    utc_date,
 )
 
 _TESTED = f"{CLEAN}, {cases()}, {seeds('cases')}"
@@ -119,3 +121,31 @@ SELECT model_name, category, count(*) AS n_items, count(*) FILTER (exposure > 0)
 FROM compared GROUP BY model_name, category"""
 
 RUN_ALL_STAGES = f"WITH {CLEAN}, {sessions()}, {_SESSION_CASES}, {both_hit_rates(5, 10)}"
+
+
+def _trial(version: int, trained: int) -> str:
+    """The hits of the version ``trained`` on the trial week of ``version``."""
+    cut, arrival = RELEASE_CUTS[version - 1], "epoch_us(received_at) // 1000000"
+    return f"""(
+WITH {cleaned(where=f"{arrival} < {RELEASE_CUTS[trained - 1]}")},
+{cleaned("later", f"{arrival} >= {cut} AND {arrival} < {cut + WEEK} AND unix_ts >= {cut}")},
+{CATALOG}, {sessions(clean="later")}, {_SESSION_CASES}, {cosines()}, {hybrid()}
+SELECT {version} AS version_no, {trained} AS trained, {utc_date(f"{cut}::BIGINT")} AS cut_date, {_HIT_RATE}
+FROM {_scored("hybrid")})"""
+
+
+_VERSIONS = range(1, len(RELEASE_CUTS) + 1)
+
+RELEASE_RETRAINED_MODEL = f"""
+WITH RECURSIVE trials AS MATERIALIZED (
+    SELECT * FROM ({" UNION ALL ".join(_trial(new, old) for new in _VERSIONS for old in _VERSIONS[:new])})),
+decisions AS (
+    SELECT version_no, cut_date, total, hits, NULL::BIGINT AS live_hits, true AS promoted, 1 AS live_version
+    FROM trials WHERE version_no = 1
+    UNION ALL
+    SELECT own.version_no, own.cut_date, own.total, own.hits, live.hits, own.hits > live.hits,
+        if(own.hits > live.hits, own.version_no, decisions.live_version)
+    FROM decisions
+    JOIN trials own ON own.version_no = decisions.version_no + 1 AND own.trained = own.version_no
+    JOIN trials live ON live.version_no = own.version_no AND live.trained = decisions.live_version)
+SELECT * FROM decisions"""

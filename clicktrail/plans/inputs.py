@@ -3,11 +3,11 @@
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.functions.times import WEEK
 from clicktrail.operators.dimensions import item_catalog, user_directory
-from clicktrail.operators.sessions import clean_visits
+from clicktrail.operators.sessions import clean_visits, summarize_sessions
 from clicktrail.sources.tables import read_table
 
 # Models that are judged on later visits learn from those before the first instant. Incremental jobs take
@@ -15,10 +15,8 @@ from clicktrail.sources.tables import read_table
 TRAINING_END = int(datetime(2025, 4, 14, tzinfo=timezone.utc).timestamp())
 LAST_BATCH_START = int(datetime(2025, 4, 21, tzinfo=timezone.utc).timestamp())
 
-
-def received_before(unix_ts: int) -> Column:
-    """Whether the log got a visit before an instant."""
-    return F.col("received_at") < F.timestamp_seconds(F.lit(unix_ts))
+# The model is retrained at these instants, a week apart.
+RELEASE_CUTS = range(LAST_BATCH_START - 3 * WEEK, LAST_BATCH_START + 1, WEEK)
 
 
 class Inputs:
@@ -66,6 +64,11 @@ class Inputs:
         """The clean visits."""
         return clean_visits(self.visits)
 
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """One row per clean session."""
+        return summarize_sessions(self.clean)
+
     @cached_property
     def catalog(self) -> DataFrame:
         """One row per item."""

@@ -1,8 +1,11 @@
 """Queries that answer the table of requests, or recommend to every user."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.functions.text import join_ids
 from clicktrail.jobs import recommending
 from clicktrail.models import hybrid, neighborhood
 from clicktrail.models.attribute import AttributeModel
@@ -11,8 +14,11 @@ from clicktrail.models.similar_sessions import by_similar_sessions
 from clicktrail.operators.sessions import session_sequences, transition_counts
 from clicktrail.operators.similarity import nearest_items, padded_neighbors, visited_items
 from clicktrail.plans.inputs import Inputs
+from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import scratch_path
 
+SERVED_LENGTHS = (5, 10, 20)
+
 
 def recommend_by_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five items per request, by the attribute values that they share with its items."""
@@ -32,6 +38,29 @@ def recommend_hybrid_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recommending.recommend_hybrid(data.visits, data.items, data.requests, weighted=True)
 
 
+def recommend_from_raw_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both models' answer to every request when they learn from the log as it is, without sessions."""
+    data = Inputs(spark, sf_dir)
+    lengths = {name: recommending.default_top_n(name) for name in ("attribute", "weighted_hybrid")}
+    answers = recommending.train_and_answer(lengths, data.visits, data.items, data.requests, clean=False)
+    both = recommending.by_model({"attribute": answers["attribute"], "hybrid": answers["weighted_hybrid"]})
+    return both.select("query_id", "model_name", join_ids("recommended").alias("recommended"))
+
+
+def serve_stored_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every request answered with 5, 10 and 20 items, from the stored copies of two models that are trained once."""
+    data, folder = Inputs(spark, sf_dir), scratch_path(spark, "served_models")
+    clean, catalog = recommending.training_tables(data.visits, data.items)
+
+    def store_and_serve(name: str) -> tuple[str, DataFrame]:
+        recommending.train_model(name, clean, catalog, max(SERVED_LENGTHS)).save(f"{folder}/{name}")
+        return name, recommending.serve_stored_model(f"{folder}/{name}", data.requests, SERVED_LENGTHS)
+
+    served = side_by_side(spark, *(partial(store_and_serve, name) for name in recommending.MAIN_MODELS))
+    both = recommending.by_model(dict(served))
+    return both.select("query_id", "model_name", "top_n", join_ids("recommended").alias("recommended"))
+
+
 def request_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's taste: a weight for every attribute label of its items."""
     data = Inputs(spark, sf_dir)

@@ -1,6 +1,7 @@
 """The recommendation queries in DuckDB SQL."""
 
 from clicktrail.plans.inputs_sql import (
+    CATALOG,
     CLEAN,
     ITEM_COUNTS,
     LABEL_COUNTS,
@@ -37,6 +38,32 @@ votes AS (
 {_best_five(key)}"""
 
 
+def _answers(model: str, steps: str, more_columns: str = "") -> str:
+    return f"""(
+WITH {steps}
+SELECT query_id, '{model}' AS model_name, {more_columns}
+    coalesce(string_agg(item_id, ',' ORDER BY rec_rank), '') AS recommended
+FROM rec_requests LEFT JOIN {model} USING (query_id) GROUP BY query_id)"""
+
+
+def _as_logged(where: str) -> str:
+    return f"clean AS (SELECT * FROM visits WHERE {where}), {CATALOG}, {seeds()}"
+
+
+RECOMMEND_FROM_RAW_VISITS = " UNION ALL ".join(
+    _answers(model, f"{_as_logged(where)}, {steps}")
+    for model, where, steps in (
+        ("attribute", "true", attribute()),
+        ("hybrid", "user_id IS NOT NULL AND item_id IS NOT NULL", f"{WEIGHTED_COSINES}, {hybrid()}"),
+    )
+)
+
+SERVE_STORED_MODELS = " UNION ALL ".join(
+    _answers(model, f"{_REQUESTS}, {steps}", f"{top_n} AS top_n,")
+    for top_n in (5, 10, 20)
+    for model, steps in (("attribute", attribute(top_n)), ("hybrid", f"{cosines()}, {hybrid(top_n)}"))
+)
+
 RECOMMEND_BY_ATTRIBUTES = f"WITH {_REQUESTS}, {attribute()} SELECT * FROM attribute"
 
 RECOMMEND_HYBRID = f"WITH {_REQUESTS}, {cosines()}, {hybrid()} SELECT * FROM hybrid"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktrail.jobs.analysis import analyze
 from clicktrail.operators import sketches, statistics, traffic
 from clicktrail.operators.audit import audit_inputs
-from clicktrail.operators.sessions import clean_visits
+from clicktrail.operators.sessions import clean_visits, summarize_sessions
 from clicktrail.plans.inputs import Inputs
 from clicktrail.sources.other_logs import json_log_visits
 from clicktrail.sources.scratch import materialize, scratch_path
@@ -21,37 +21,37 @@ def analysis_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def session_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean sessions in ten equal bins of length."""
-    return statistics.session_length_histogram(Inputs(spark, sf_dir).clean)
+    return statistics.session_length_histogram(Inputs(spark, sf_dir).sessions)
 
 
 def exit_category_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Categories ranked by how often clean sessions end on them."""
     data = Inputs(spark, sf_dir)
-    return statistics.exit_category_counts(data.clean, data.catalog)
+    return statistics.exit_category_counts(data.sessions, data.catalog)
 
 
 def user_visit_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's clean visits and country."""
     data = Inputs(spark, sf_dir)
-    return statistics.user_visit_counts(data.clean, data.directory)
+    return statistics.user_visit_counts(data.sessions, data.directory)
 
 
 def country_avg_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Countries ranked by clean visits per user."""
     data = Inputs(spark, sf_dir)
-    return statistics.country_avg_visits(data.clean, data.directory)
+    return statistics.country_avg_visits(data.sessions, data.directory)
 
 
 def items_by_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All visited items within their categories, from least to most visited."""
     data = Inputs(spark, sf_dir)
-    return statistics.items_by_visits(data.clean, data.catalog)
+    return statistics.items_by_visits(statistics.item_visit_counts(data.clean), data.catalog)
 
 
 def top_item_per_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The most visited item of each category."""
     data = Inputs(spark, sf_dir)
-    return statistics.top_item_per_category(data.clean, data.catalog)
+    return statistics.top_item_per_category(statistics.item_visit_counts(data.clean), data.catalog)
 
 
 def json_log_exit_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def json_log_exit_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Inputs(spark, sf_dir)
     visits = materialize(json_log_visits(data.table("events"), "k"))
     parts = data.table("part").select(F.col("p_partkey").alias("item_id"), F.col("p_type").alias("category"))
-    return statistics.exit_category_counts(clean_visits(visits), parts).drop("exit_rank")
+    return statistics.exit_category_counts(summarize_sessions(clean_visits(visits)), parts).drop("exit_rank")
 
 
 def input_quality_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,6 +78,11 @@ def daily_session_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return traffic.daily_session_stats(Inputs(spark, sf_dir).clean)
 
 
+def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Users grouped by the week of their first session, and the share of each group that is back in each later week."""
+    return traffic.cohort_retention(Inputs(spark, sf_dir).sessions)
+
+
 def category_bounce_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exit and bounce rates per category, with one-visit sessions kept."""
     data = Inputs(spark, sf_dir)

@@ -138,3 +138,12 @@ SELECT week_start, category,
     (row_number() OVER (PARTITION BY week_start, category ORDER BY growth DESC, item_id))::INT AS trend_rank,
     item_id, visit_count, growth
 FROM grown JOIN catalog USING (item_id) WHERE growth > 0 AND category IS NOT NULL QUALIFY trend_rank <= 3"""
+
+COHORT_RETENTION = f"""
+WITH {CLEAN}, {sessions()},
+weeks AS (SELECT DISTINCT user_id, date_trunc('week', {utc_date("start_ts")})::DATE AS week FROM sessions),
+members AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+cohorts AS (SELECT cohort_week, count(*) AS cohort_users FROM members GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no, cohort_users, count(*) AS active_users,
+    active_users / cohort_users AS retention
+FROM weeks JOIN members USING (user_id) JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""

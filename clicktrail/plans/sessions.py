@@ -7,8 +7,8 @@ from clicktrail.functions.text import join_ids
 from clicktrail.jobs.analysis import store_clean_visits
 from clicktrail.jobs.incremental import SessionStore
 from clicktrail.operators.dimensions import ATTRIBUTES, enrich
-from clicktrail.operators.sessions import SESSION, session_sequences, sessionize, with_event_time
-from clicktrail.plans.inputs import LAST_BATCH_START, TRAINING_END, Inputs, received_before
+from clicktrail.operators.sessions import SESSION, received_before, session_sequences, sessionize, with_event_time
+from clicktrail.plans.inputs import LAST_BATCH_START, TRAINING_END, Inputs
 from clicktrail.sources.exports import read_session_csv, write_session_csv, write_session_lines
 from clicktrail.sources.scratch import scratch_path
 

@@ -1,17 +1,17 @@
-"""One object for the usual path: load, analyze, train, recommend and evaluate."""
+"""One object for the usual path: load, analyze, train, recommend and evaluate. And one that only serves."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.jobs.analysis import Analysis, write_analysis
 from clicktrail.jobs.evaluation import Evaluation, write_evaluation
 from clicktrail.jobs.loading import load_inputs
-from clicktrail.jobs.recommending import Model, default_top_n, train_model
+from clicktrail.jobs.recommending import Model, default_top_n, load_model, train_model
+from clicktrail.models.attribute import ATTRIBUTE_TOP_N
 from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators.dimensions import ATTRIBUTES, item_catalog, user_directory
 from clicktrail.operators.evaluation import parse_sessions
@@ -24,13 +24,44 @@ from clicktrail.sources.tables import literal_table
 _EXPORTERS = {"lines": write_session_lines, "csv": write_session_csv}
 
 
-class _Trained(NamedTuple):
-    name: str
-    top_n: int
-    model: Model
+class ModelServer:
+    """Answers requests from one model, with ``top_n`` items unless it is asked for another number."""
 
+    def __init__(self, spark: SparkSession, model: Model | None, top_n: int):
+        self.spark = spark
+        self._model = model
+        self._top_n = top_n
 
-class Recommender:
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> ModelServer:
+        """Serve a saved model, without the visit log. A hybrid one refuses answers longer than its lists."""
+        model = load_model(spark, folder)
+        return ModelServer(spark, model, model.list_length if isinstance(model, HybridModel) else ATTRIBUTE_TOP_N)
+
+    def recommend(self, requests: DataFrame, top_n: int | None = None) -> DataFrame:
+        """Ranked items for a table of requests with ``query_id`` and ``item_ids``."""
+        model, top_n = self._model_for(top_n)
+        return model.recommend(requests, top_n)
+
+    def recommend_one(self, item_ids: Sequence[int], top_n: int | None = None) -> list[int]:
+        """The answer for one session. It runs Spark jobs, so use ``recommend`` for more than a few."""
+        request = literal_table(self.spark, [(0, list(item_ids))], "query_id long, item_ids array<long>")
+        return [item for _, item in sorted(self.recommend(request, top_n).select("rec_rank", "item_id").collect())]
+
+    def evaluate(self, test_sessions: DataFrame, folder: str | None = None, top_n: int | None = None) -> Evaluation:
+        """The leave-last-out hit rate on a table with ``session_id``, ``user_id`` and ``session_items``."""
+        model, top_n = self._model_for(top_n)
+        folder = folder or scratch_path(self.spark, "evaluation")
+        return write_evaluation(model, parse_sessions(test_sessions), folder, top_n)
+
+    def _model_for(self, top_n: int | None) -> tuple[Model, int]:
+        """The model and the length of its answers."""
+        if self._model is None:
+            raise RuntimeError("there is no model yet; call train() first")
+        return self._model, self._top_n if top_n is None else top_n
+
+
+class Recommender(ModelServer):
     """The analysis and the models of one catalog, user table and visit log, which is cleaned only once."""
 
     def __init__(
@@ -41,11 +72,11 @@ class Recommender:
         gap: int = SESSION_GAP,
         attributes: Sequence[str] = ATTRIBUTES,
     ):
-        self.spark = visits.sparkSession
+        super().__init__(visits.sparkSession, None, ATTRIBUTE_TOP_N)
         self.catalog, self.users = materialize_all(item_catalog(items, attributes), user_directory(users))
         self._visits = visits
         self._gap = gap
-        self._trained: _Trained | None = None
+        self._train_for: Callable[[int], Model] | None = None
 
     @classmethod
     def from_csv(
@@ -73,30 +104,16 @@ class Recommender:
         folder = folder or scratch_path(self.spark, "analysis")
         return write_analysis(self.clean, self.catalog, self.users, folder, bins)
 
-    def train(self, name: str = "attribute", top_n: int | None = None) -> Model:
+    def train(self, name: str = "attribute", top_n: int | None = None, clean: bool = True) -> Model:
         """Train the ``attribute``, ``hybrid`` or ``weighted_hybrid`` model, which answers from then on.
 
         ``top_n`` becomes the usual length of its answers. By default it is 5 for the first model and 10 otherwise.
+        Without ``clean``, the model learns from the visits as they were logged, and these need no times.
         """
+        train_for = partial(train_model, name, self.clean if clean else self._visits, self.catalog)
         top_n = default_top_n(name) if top_n is None else top_n
-        self._trained = _Trained(name, top_n, train_model(name, self.clean, self.catalog, top_n))
-        return self._trained.model
-
-    def recommend(self, requests: DataFrame, top_n: int | None = None) -> DataFrame:
-        """Ranked items for a table of requests with ``query_id`` and ``item_ids``."""
-        model, top_n = self._model_for(top_n)
-        return model.recommend(requests, top_n)
-
-    def recommend_one(self, item_ids: Sequence[int], top_n: int | None = None) -> list[int]:
-        """The answer for one session. It runs Spark jobs, so use ``recommend`` for more than a few."""
-        request = literal_table(self.spark, [(0, list(item_ids))], "query_id long, item_ids array<long>")
-        return [item for _, item in sorted(self.recommend(request, top_n).select("rec_rank", "item_id").collect())]
-
-    def evaluate(self, test_sessions: DataFrame, folder: str | None = None, top_n: int | None = None) -> Evaluation:
-        """The leave-last-out hit rate on a table with ``session_id``, ``user_id`` and ``session_items``."""
-        model, top_n = self._model_for(top_n)
-        folder = folder or scratch_path(self.spark, "evaluation")
-        return write_evaluation(model, parse_sessions(test_sessions), folder, top_n)
+        self._model, self._top_n, self._train_for = train_for(top_n), top_n, train_for
+        return self._model
 
     def export_sessions(self, path: str, layout: str = "lines") -> None:
         """Write the clean sessions as ``lines`` of items and target, or as a ``csv`` of test sessions."""
@@ -105,11 +122,8 @@ class Recommender:
         _EXPORTERS[layout](session_sequences(self.clean), path)
 
     def _model_for(self, top_n: int | None) -> tuple[Model, int]:
-        """The trained model and the length of its answers. Longer ones than trained need longer neighbour lists."""
-        if self._trained is None:
-            raise RuntimeError("there is no model yet; call train() first")
-        name, usual, model = self._trained
-        top_n = usual if top_n is None else top_n
-        if top_n > usual and isinstance(model, HybridModel):
-            model = train_model(name, self.clean, self.catalog, top_n)
-        return model, top_n
+        """Answers longer than a hybrid model's lists need longer lists, which are trained once and then kept."""
+        model, top_n = super()._model_for(top_n)
+        if isinstance(model, HybridModel) and top_n > model.list_length:
+            self._model = self._train_for(top_n)
+        return self._model, top_n

@@ -1,6 +1,7 @@
 """Odd rows to add to the sample tables. All of them, the damaged text included, are made up for the tests."""
 
 import random
+import shutil
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -75,6 +76,7 @@ _DOCUMENTS = (
     '{"inner": {"k": 10}}',
     '{"k": 99999999999999999999}',
     '{"k": 11',
+    '{"k":12}],"x":[',
     "",
     None,
 )
@@ -112,3 +114,16 @@ def write_tables(source, target):
         extra = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in added.get(name, [])], table.schema)
         whole = pa.concat_tables([table, extra])
         pq.write_table(whole.take(random.Random(0).sample(range(len(whole)), len(whole))), f"{target}/{name}.parquet")
+
+
+def write_with_crawlers(source, target, sizes):
+    """Copy the tables of the hybrid model, with users added who each visit so many items in one session."""
+    for name in ("performers", "viewers", "rec_requests"):
+        shutil.copy(f"{source}/{name}.parquet", target)
+    draw, visits = random.Random(2), pq.read_table(f"{source}/visits.parquet")
+    cells = [(950 + number, item) for number, size in enumerate(sizes) for item in draw.sample(range(max(sizes)), size)]
+    crawls = [
+        dict(zip(visits.column_names, (2 * _NEW_KEYS + seq, *cell, _START + seq, draw.randint(1, 3), _instant(_START))))
+        for seq, cell in enumerate(cells)
+    ]
+    pq.write_table(pa.concat_tables([visits, pa.Table.from_pylist(crawls, visits.schema)]), f"{target}/visits.parquet")

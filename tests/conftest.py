@@ -7,6 +7,7 @@ from clicktrail.operators.dimensions import item_catalog, user_directory
 from clicktrail.operators.sessions import clean_visits
 from clicktrail.sources.scratch import materialize_all
 from tests import awkward, small_site
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -48,3 +51,12 @@ def site(spark):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every table that is written during a test, intermediate ones included."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(physical_plan(rows)) or writer_of(rows)))
+    return plans

@@ -3,19 +3,22 @@
 import numpy as np
 import pytest
 
+from clicktrail.jobs.tuning import tune_factor_model
 from clicktrail.plans import inputs_sql as sql
 from clicktrail.plans import learning, live, neighbors, reports
 from clicktrail.plans.inputs import TRAINING_END
-from tests.support import sql_tables
+from clicktrail.sources.tables import read_table
+from tests.support import physical_plan, slow_steps, sql_tables
 
 
 @pytest.fixture
-def run(spark, data_dir):
+def run(spark, data_dir, written_plans):
     """Runs a query, and returns a function that evaluates SQL over its ``result`` and the input tables."""
 
     def run_query(query):
-        connection = sql_tables(f"{data_dir}/sf0.01")
-        connection.register("arrow_result", query(spark, f"{data_dir}/sf0.01").toArrow())
+        connection, result = sql_tables(f"{data_dir}/sf0.01"), query(spark, f"{data_dir}/sf0.01")
+        assert slow_steps([*written_plans, physical_plan(result)]) == []
+        connection.register("arrow_result", result.toArrow())
         connection.execute("CREATE TABLE result AS SELECT * FROM arrow_result")
         return lambda statement: connection.sql(statement).fetchall()
 
@@ -86,13 +89,32 @@ def test_factors_beat_popularity_on_later_visits(run):
     assert model_hits > 1.2 * popular_hits and seen == 0 and listed == 10 * users
 
 
-def test_tuning_marks_the_setting_with_most_hits(run):
-    settings = run(learning.tune_factor_model)("SELECT hit_rate, is_best FROM result ORDER BY 1 DESC, 2 DESC")
-    assert [is_best for _, is_best in settings] == [True, False, False, False] and settings[0][0] > 0.4
-
-
-def test_live_factors_favour_the_items_that_new_users_visited(run):
-    [(visited, overall)] = run(live.stream_factor_updates)("""
+def test_tuning_stores_the_setting_with_most_hits(run, folder):
+    ask = run(lambda spark, tables: tune_factor_model(read_table(spark, tables, "visits"), TRAINING_END, folder))
+    settings = ask("SELECT hit_rate, is_best, rank, hits, total FROM result ORDER BY 1 DESC, 2 DESC")
+    assert [row[1] for row in settings] == [True, False, False, False] and settings[0][0] > 0.4
+    assert [settings[0][2:]] == ask(f"""
+        WITH {sql.cleaned(where=f"unix_ts < {TRAINING_END}")}, {sql.cleaned("later", f"unix_ts >= {TRAINING_END}")},
+        lists AS (
+            SELECT user_id, item_id, len(u.factors) AS rank
+            FROM '{folder}/users/*.parquet' u CROSS JOIN '{folder}/items/*.parquet' i
+            ANTI JOIN clean USING (user_id, item_id)
+            QUALIFY row_number() OVER (
+                PARTITION BY user_id
+                ORDER BY list_dot_product(u.factors::DOUBLE[], i.factors::DOUBLE[]) DESC, item_id) <= 10),
+        outcomes AS (
+            SELECT max(rank) AS rank
+            FROM later SEMI JOIN clean USING (user_id) ANTI JOIN clean seen USING (user_id, item_id)
+            LEFT JOIN lists USING (user_id, item_id) GROUP BY user_id, session_id)
+        SELECT max(rank), count(rank), count(*) FROM outcomes""")
+
+
+def test_live_factors_hold_everyone_and_favour_the_items_that_new_users_visited(run):
+    ask = run(live.stream_factor_updates)
+    for kind in ("user", "item"):
+        logged = ask(f"SELECT DISTINCT {kind}_id FROM visits WHERE {sql.COMPLETE} ORDER BY 1")
+        assert ask(f"SELECT key_id FROM result WHERE kind = '{kind}' ORDER BY 1") == logged
+    [(visited, overall)] = ask("""
         WITH scores AS (
             SELECT u.key_id AS user_id, i.key_id AS item_id, list_dot_product(u.factors, i.factors) AS score
             FROM result u, result i WHERE u.kind = 'user' AND u.origin = 'new' AND i.kind = 'item')

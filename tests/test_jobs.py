@@ -6,15 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clicktrail import Recommender, cli
+from clicktrail import InputError, ModelServer, Recommender, cli
 from clicktrail.jobs.analysis import analyze, store_clean_visits
 from clicktrail.jobs.end_to_end import run_all_stages
 from clicktrail.jobs.incremental import SessionStore, SimilarityStore
+from clicktrail.jobs.releases import ModelReleases
 from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators.sessions import session_sequences
 from clicktrail.sources.exports import read_session_csv, write_session_lines
 from tests.small_site import REPORT, write_csv_files
-from tests.support import half_written, rows, visits_table
+from tests.support import damage, half_written, ranked, requests_table, rows, visits_table
 
 
 def test_a_rerun_replaces_the_clean_table(site, folder):
@@ -67,6 +68,17 @@ def test_late_visits_extend_reorder_and_join_stored_sessions(spark, folder):
     assert rows(store.sessions().where("user_id = 3")) == [(3, 0, [1, 2, 5], 3)]
 
 
+def test_a_batch_reads_only_the_periods_of_sessions_that_it_can_reach(spark, folder):
+    history = [(1, item, 100 * period + 98 + item) for period in range(20) for item in (0, 1)]
+    visits, store = visits_table(spark, [*history, (1, 2, 2003)]), SessionStore(spark, folder, gap=10, period=100)
+    store.apply(1, visits.where("unix_ts < 2000"))
+    repair = damage(path for path in pathlib.Path(folder).rglob("part-*") if not path.parent.name.endswith("=1900"))
+    store.apply(2, visits.where("unix_ts >= 2000"))
+    store.apply(3, visits.limit(0))
+    repair()
+    assert rows(store.sessions())[-2:] == [(1, 1898, [0, 1], 1), (1, 1998, [0, 1, 2], 2)]
+
+
 def test_similarity_updates_equal_one_training_as_users_outgrow_the_counts(spark, folder):
     draw = random.Random(4)
     batches = [[(draw.choice([0, 0, 1, *range(12)]), draw.randrange(15), 0) for _ in range(40)] for _ in range(3)]
@@ -98,6 +110,61 @@ def test_the_recommender_from_csv_files_to_hit_rate(spark, tmp_path, folder):
     assert rows(recommender.evaluate(read_session_csv(spark, folder)).summary) == [(5, 5, 5, 1.0)]
 
 
+def test_longer_answers_retrain_once(site, monkeypatch):
+    recommender = Recommender(site.items, site.users, site.visits)
+    recommender.train("hybrid", top_n=3)
+    assert recommender.recommend_one([1], top_n=6) == [2, 5, 3, 4, 99]
+    monkeypatch.delattr(HybridModel, "train")
+    assert recommender.recommend_one([1], top_n=5) == [2, 5, 3, 4]
+    assert recommender.recommend_one([1]) == [2, 5]
+
+
+def test_raw_visits_train_without_times_and_sessions(site):
+    recommender = Recommender(site.items, site.users, site.visits.select("user_id", "item_id"))
+    recommender.train("weighted_hybrid", top_n=3, clean=False)
+    # Cleaning would drop the lone visit of user 1 to item 4, and put item 5 in its place.
+    assert recommender.recommend_one([1]) == [2, 4]
+
+
+def test_a_model_saved_by_the_command_line_is_served_without_the_log(spark, tmp_path, folder, capsys):
+    files = [f"--{name}={path}" for name, path in zip(("items", "users", "events"), write_csv_files(tmp_path))]
+    stored = f"{folder}/hybrid_model"
+    cli.main(["recommend", *files, f"--out={folder}", "--model=hybrid", "--top-n=5", "3", "1"])
+    cli.main(["serve", f"--stored={stored}", "3", "1"])
+    assert capsys.readouterr().out.split() == ["5,99,2,4"] * 2
+
+    requests_table(spark, [[1]]).write.parquet(f"{folder}/requests")
+    cli.main(["serve", f"--stored={stored}", "--top-n=3", f"--requests={folder}/requests", f"--out={folder}/answers"])
+    assert ranked(spark.read.parquet(f"{folder}/answers")) == {0: [2, 5]}
+    with pytest.raises(InputError, match="top_n=6"):
+        ModelServer.load(spark, stored).recommend_one([1], top_n=6)
+
+
+def test_only_a_better_and_completely_stored_version_goes_live(spark, site, folder, monkeypatch):
+    def stop_while_saving(_, path):
+        half_written(f"{path}/neighbor_lists")
+        raise InterruptedError
+
+    # Item 1 is followed by item 2 in the first hundred seconds, and by item 3 from then on.
+    steps = [(0, 2), (100, 3), (110, 3), (200, 3), (300, 3)]
+    visits = [visit for user, (time, item) in enumerate(steps) for visit in ((user, 1, time), (user, item, time + 1))]
+    visits = visits_table(spark, visits).withColumn("received_at", F.timestamp_seconds("unix_ts"))
+    releases = ModelReleases(spark, folder, top_n=2, trial_seconds=100)
+    with pytest.raises(InputError, match="no model"):
+        releases.live_model()
+    releases.consider(1, visits, site.catalog, 100)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HybridModel, "save", stop_while_saving)
+        releases.consider(2, visits, site.catalog, 200)
+    assert ranked(releases.live_model().recommend(requests_table(spark, [[1]]), 2)) == {0: [2]}
+
+    for version in (1, 2, 3):
+        releases.consider(version, visits.where(F.lit(version > 1)), site.catalog, 100 * version)
+    decisions = [(1, 2, 0, None, True, 1), (2, 1, 1, 0, True, 2), (3, 1, 1, 1, False, 2)]
+    assert rows(releases.decisions().drop("cut_date")) == decisions
+    assert ranked(releases.live_model().recommend(requests_table(spark, [[1]]), 2)) == {0: [3]}
+
+
 def test_the_command_line_evaluates_and_reports_skipped_sessions(spark, tmp_path, folder):
     items, users, events = write_csv_files(tmp_path)
     sessions = tmp_path / "sessions.csv"

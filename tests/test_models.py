@@ -2,8 +2,11 @@ import random
 
 import pytest
 
+from clicktrail import InputError
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.hybrid import HybridMatrices, HybridModel
+from clicktrail.models.neighborhood import by_next_item
+from clicktrail.models.popularity import fill_with_popular, popular_answers
 from clicktrail.models.similar_sessions import by_similar_sessions
 from clicktrail.operators.evaluation import hit_rate, holdout_cases, parse_sessions, score_cases
 from clicktrail.operators.labels import session_label_counts, with_probabilities
@@ -59,6 +62,21 @@ def test_label_search_finds_what_scoring_every_item_finds(spark, width, n_labels
     assert ranked(model.recommend(requests_table(spark, seed_lists), 7)) == dict(enumerate(map(by_hand, seed_lists)))
 
 
+def test_a_request_that_holds_the_head_of_every_list_is_served_from_deeper_ones(spark):
+    catalog = spark.range(1500).selectExpr("id AS item_id", "'dj' AS category")
+    visits = catalog.selectExpr("1L AS user_id", "item_id")
+    users = literal_table(spark, [(1, "Peru")], "user_id long, country string")
+    steps = catalog.selectExpr("0L AS item_id", "item_id AS next_id", "1 AS n")
+    requests = requests_table(spark, [[0], list(range(1200)), [0] * 2000]).selectExpr("*", "1L AS user_id")
+    by_attributes = AttributeModel.train(visits, catalog).recommend(requests, 2)
+
+    expected = {0: [1, 2], 1: [1200, 1201], 2: [1, 2]}
+    assert ranked(by_attributes) == expected
+    assert dict(rows(popular_answers(requests, visits, 2))) == expected
+    assert ranked(by_next_item(requests, steps, catalog, 2)) == expected
+    assert ranked(fill_with_popular(requests, by_attributes.limit(0), visits, catalog, users, 2)) == expected
+
+
 def test_the_attribute_model_takes_matrices_that_are_not_diagonal(spark, site):
     model = AttributeModel(with_probabilities(session_label_counts(site.clean, site.catalog)), site.catalog)
     requests = requests_table(spark, [[1]])
@@ -92,13 +110,16 @@ def test_neighbors_include_the_item_itself_and_unrelated_items(site):
 def test_a_stored_hybrid_model_answers(spark, site, folder):
     HybridModel.train(site.clean, site.catalog, 5).save(folder)
     assert ranked(HybridModel.load(spark, folder).recommend(requests_table(spark, SEEDS), 5)) == HYBRID_ANSWERS
+    with pytest.raises(InputError, match="lists of 5 items"):
+        HybridModel.load(spark, folder).recommend(requests_table(spark, SEEDS), 6)
 
 
 def test_stored_matrices_give_the_same_model(spark, site, folder):
-    HybridMatrices.train(site.clean, site.catalog).save(folder)
+    HybridMatrices.train(site.clean, site.catalog, folder)
     matrices = HybridMatrices.load(spark, folder)
     shapes = [("combined_labels", 8, 8, 8), ("item_similarity", 6, 6, 26), ("user_item", 4, 6, 11)]
     assert rows(matrices.summary()) == shapes
+    assert matrices.half.count() == (26 + 6) / 2
     assert ranked(matrices.model(5).recommend(requests_table(spark, SEEDS), 5)) == HYBRID_ANSWERS
 
 

@@ -6,7 +6,9 @@ import importlib.util
 import pytest
 
 from clicktrail.cli import named_queries
-from tests.support import assert_matches_sql, physical_plan
+from clicktrail.sources.scratch import materialize
+from tests import awkward
+from tests.support import assert_matches_sql, physical_plan, slow_steps
 
 
 def _statement(query):
@@ -23,9 +25,20 @@ def far_from_utc(spark):
 
 @pytest.mark.filterwarnings("ignore:.*have no .* column")
 @pytest.mark.parametrize("name", [name for name, query in named_queries().items() if _statement(query)])
-def test_query_matches_its_sql(far_from_utc, awkward_dir, name):
+def test_query_matches_its_sql(far_from_utc, awkward_dir, written_plans, name):
     query = named_queries()[name]
     result = query(far_from_utc, awkward_dir)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in physical_plan(result)
+    assert slow_steps([*written_plans, physical_plan(result)]) == []
     assert_matches_sql(result, _statement(query), awkward_dir)
+
+
+def test_a_slow_step_is_seen_behind_a_stored_table(spark, written_plans):
+    stored = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert slow_steps(written_plans) and not slow_steps([physical_plan(stored)])
+
+
+@pytest.mark.parametrize("name", ["item_neighbors", "recommend_hybrid_weighted"])
+def test_crawlers_of_thousands_of_items_change_no_rule(spark, awkward_dir, tmp_path, name):
+    awkward.write_with_crawlers(awkward_dir, tmp_path, sizes=(2200, 1100, 1050))
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, str(tmp_path)), _statement(query), tmp_path)

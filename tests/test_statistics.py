@@ -7,29 +7,31 @@ from clicktrail.operators import statistics, traffic
 from clicktrail.operators.audit import audit_inputs
 from clicktrail.operators.dimensions import item_catalog
 from clicktrail.operators.ranking import rank_within, top_k
-from clicktrail.operators.sessions import clean_visits
+from clicktrail.operators.sessions import clean_visits, summarize_sessions
 from tests.small_site import ITEMS, REPORT
 from tests.support import items_table, physical_plan, rows, sessions_table
 
 
 def test_headline_report(site):
-    assert rows(statistics.headline_report(site.clean, site.catalog, site.directory)) == [REPORT]
+    sessions = summarize_sessions(site.clean)
+    assert rows(statistics.headline_report(sessions, site.catalog, site.directory)) == [REPORT]
 
 
 def test_rankings(site):
-    assert rows(statistics.exit_category_counts(site.clean, site.catalog)) == [("dj", 3, 1), ("flirt", 1, 2)]
-    countries = statistics.country_avg_visits(site.clean, site.directory)
+    sessions, counts = summarize_sessions(site.clean), statistics.item_visit_counts(site.clean)
+    assert rows(statistics.exit_category_counts(sessions, site.catalog)) == [("dj", 3, 1), ("flirt", 1, 2)]
+    countries = statistics.country_avg_visits(sessions, site.directory)
     assert rows(countries) == [("Japan", 1, 3, 3.0, 2), ("USA", 2, 7, 3.5, 1)]
-    leaders = statistics.top_item_per_category(site.clean, site.catalog)
+    leaders = statistics.top_item_per_category(counts, site.catalog)
     assert rows(leaders) == [("dance", 1, 3), ("dj", 2, 3), ("flirt", 4, 2)]
-    ascending = rows(statistics.items_by_visits(site.clean, site.catalog), "category", "pos", "item_id")
+    ascending = rows(statistics.items_by_visits(counts, site.catalog), "category", "pos", "item_id")
     assert [item for _, _, item in ascending] == [5, 1, 3, 2, 4]
 
 
 @pytest.mark.parametrize("lengths, bins", [([], 10), ([2, 2], 10), ([3], 3), ([2, 3, 7, 12, 12], 10), ([2, 5, 9], 4)])
 def test_histogram_agrees_with_numpy(spark, lengths, bins):
     clean = clean_visits(sessions_table(spark, [range(length) for length in lengths]))
-    _, lower, upper, counts = zip(*rows(statistics.session_length_histogram(clean, bins)))
+    _, lower, upper, counts = zip(*rows(statistics.session_length_histogram(summarize_sessions(clean), bins)))
     expected_counts, edges = np.histogram(lengths, bins)
     assert list(counts) == list(expected_counts)
     assert [*lower, upper[-1]] == pytest.approx(edges)
@@ -37,7 +39,8 @@ def test_histogram_agrees_with_numpy(spark, lengths, bins):
 
 def test_reports_on_an_empty_log_keep_their_rows(site):
     visits, clean = site.visits.limit(0), site.clean.limit(0)
-    assert rows(statistics.headline_report(clean, site.catalog, site.directory)) == [(0, 0, *[None] * 5)]
+    report = statistics.headline_report(summarize_sessions(clean), site.catalog, site.directory)
+    assert rows(report) == [(0, 0, *[None] * 5)]
     assert rows(traffic.country_category_totals(clean, site.catalog, site.directory)) == [("all", None, None, 0, 0, 0)]
     assert rows(traffic.session_gap_sweep(visits, [60, 90])) == [(60, 0, 0, None, None), (90, 0, 0, None, None)]
     assert rows(audit_inputs(visits, site.items, site.users), "n") == [(0,)] * 11
