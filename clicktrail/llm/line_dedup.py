@@ -5,9 +5,11 @@ it into buckets. Lines that share a bucket are verified by exact Jaccard similar
 ones, and the first line of each component stays.
 
 A bucket is not expanded into its pairs. Its lines are first compared with its most frequent line, which joins a group
-of variants in linear work. After that, only pairs whose lines are still in different components need a look.
+of variants in linear work. After that, only lines that are still in different components need a look, and they become a
+pair only if exact bounds from their sizes and bitmaps leave room for a link.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,8 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 _CHAR_BYTES = 4
 # So many shingles share a row on their way into the signature, which spares most of the aggregation's look-ups.
 _SHINGLES_PER_ROW = 8
-_STRAYS_PER_TASK = 64
+_STRAYS_PER_TASK = 1024
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,23 @@ class LineSimilarity:
         similar = (F.col("both") - F.col("united")) / F.col("united") >= self.threshold
         return sets.select("a", "b", F.inline(F.array(sizes))).where(similar).select("a", "b")
 
+    def outlines(self, lines: DataFrame) -> DataFrame:
+        """For every ``line_id``, the ``size`` of its shingle set and a ``bitmap`` in which each shingle flips one bit.
+
+        Similar lines differ by at most one in their ``size_class``.
+        """
+        shingles = spread(lines, "line_id").select("line_id", F.explode_outer(self._shingle_set("line")).alias("hash"))
+        shingles = shingles.selectExpr("line_id", f"(hash >>> 6) % {_BITMAP_WORDS} AS word", "1L << int(hash & 63) AS bit")
+        bitmap = F.array(*(F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(_BITMAP_WORDS)))
+        outlines = shingles.groupBy("line_id").agg(F.count("*").alias("size"), bitmap.alias("bitmap"))
+        return outlines.withColumn("size_class", F.floor(F.log("size") / (1e-6 - math.log(self.threshold))))
+
+    def may_link(self, one: Column, other: Column) -> Column:
+        """False only for outlines of lines that are not similar: each differing bit is a shingle of just one line."""
+        differing = sum(F.bit_count(one["bitmap"][word].bitwiseXOR(other["bitmap"][word])) for word in range(_BITMAP_WORDS))
+        both = one["size"] + other["size"]
+        return (both - differing) / (both + differing) >= self.threshold
+
     def _last_start(self, chars: Column) -> Column:
         return F.greatest(F.length(chars) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
@@ -132,35 +152,41 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _unsettled_members(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lines of buckets with several components. Those outside a bucket's largest component are its strays."""
+    """The lines of buckets with several components. Those outside a bucket's largest component are its strays.
+
+    A bucket of two lines is settled in any case, as one of them was its leader.
+    """
     members = _with_roots(members, roots)
     unsettled = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("main"), (F.sum("count") - F.max("count")).alias("strays"))
-        .where("strays > 0")
+        .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("total"))
+        .where("total > main.count AND total > 2")
     )
     return members.join(as_lookup(unsettled), "bucket").select(
         "bucket",
         "line_id",
         "root",
-        (F.col("root") != F.col("main")).alias("is_stray"),
-        F.ceil(F.col("strays") / _STRAYS_PER_TASK).alias("parts"),
+        (F.col("root") != F.col("main.root")).alias("is_stray"),
+        F.ceil((F.col("total") - F.col("main.count")) / _STRAYS_PER_TASK).alias("parts"),
     )
 
 
-def _pairs_across_components(unsettled: DataFrame) -> DataFrame:
-    """Every stray with the lines of other components in its bucket. A bucket with many strays is split over tasks."""
-    strays = unsettled.where("is_stray").select(
+def _pairs_across_components(unsettled: DataFrame, outlines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The strays with the lines of other components that they may link to. A bucket with many is split over tasks."""
+    outlined = unsettled.join(outlines, "line_id")
+    strays = outlined.where("is_stray").select(
         "bucket",
         F.pmod("line_id", "parts").alias("part"),
-        F.col("line_id").alias("stray"),
-        F.col("root").alias("stray_root"),
+        F.struct("line_id", "root", "size", "bitmap").alias("stray"),
+        F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1)).alias("size_class"),
     )
-    others = unsettled.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = strays.join(others, ["bucket", "part"]).where("NOT is_stray OR root < stray_root")
-    return _pairs(met, "line_id", "stray")
+    others = outlined.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    in_other_component = ~F.col("is_stray") | (F.col("root") < F.col("stray.root"))
+    met = strays.join(others, ["bucket", "part", "size_class"])
+    met = met.where(in_other_component & similarity.may_link(F.col("stray"), F.struct("size", "bitmap")))
+    return _pairs(met, "line_id", "stray.line_id")
 
 
 def _line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -168,14 +194,14 @@ def _line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     members = _shared_buckets(lines, similarity)
     involved = members.select("line_id").distinct().hint("shuffle_hash")
     involved = materialize(lines.join(involved, "line_id").drop("first"))
-
-    first_pairs = materialize(_pairs_with_leaders(members, involved))
-    roots = component_roots(similarity.verify(first_pairs, involved))
-
-    unsettled = materialize(_unsettled_members(members, roots))
-    other_pairs = _pairs_across_components(unsettled).join(first_pairs, ["a", "b"], "left_anti")
-    roots = component_roots(similarity.verify(other_pairs, involved).union(roots))
-    release(members, involved, first_pairs, unsettled)
+    roots = component_roots(similarity.verify(_pairs_with_leaders(members, involved), involved))
+
+    unsettled = supersede(_unsettled_members(members, roots), members)
+    involved = supersede(involved.join(unsettled, "line_id", "left_semi"), involved)
+    outlines = materialize(similarity.outlines(involved))
+    links = similarity.verify(_pairs_across_components(unsettled, outlines, similarity), involved)
+    roots = component_roots(links.union(roots))
+    release(unsettled, involved, outlines)
     return roots
 
 
