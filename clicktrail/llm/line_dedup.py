@@ -11,6 +11,8 @@ pair only if exact bounds from their sizes and bitmaps leave room for a link.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +26,11 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 # Lines are shingled in UTF-32, where the place of a character can be computed.
 _CHAR_BYTES = 4
 # So many shingles share a row on their way into the signature, which spares most of the aggregation's look-ups.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
+# A minimum starts from the value below which so many of a line's hashes are expected. Few then replace it.
+_EXPECTED_BELOW_START = 10
 _STRAYS_PER_TASK = 1024
-_BITMAP_WORDS = 16
+_BITMAP = [f"bits{word}" for word in range(16)]
 
 
 @dataclass(frozen=True)
@@ -46,69 +50,83 @@ class LineSimilarity:
 
         Each shingle is hashed once. The signature takes the minimum of that hash under evenly spaced XOR masks.
         """
-        encoded = lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
-        encoded = encoded.withColumn("last", self._last_start(F.col("chars")))
-        starts = F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
-        places = [F.least(F.col("start") + _CHAR_BYTES * step, "last") for step in range(_SHINGLES_PER_ROW)]
-        hashes = encoded.select("*", F.explode(starts).alias("start")).select(
-            "line_id", *(self._shingle(F.col("chars"), place).alias(f"h{step}") for step, place in enumerate(places))
+        stride, share = _CHAR_BYTES * _SHINGLES_PER_ROW, f"least(1D, {_EXPECTED_BELOW_START * _CHAR_BYTES}D / last)"
+        rows = (
+            lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
+            .withColumn("last", self._last_place(F.col("chars")))
+            .withColumn("start", F.expr(f"bigint(({share} - 0.5) * {2**64 - 2**12}D)"))
+            .withColumn("head", F.explode_outer(F.sequence(F.lit(0), "last", F.lit(stride))))
         )
+        # An OR adds to a multiple of the stride, and needs no check for overflow.
+        places = [F.least(F.col("head").bitwiseOR(offset), "last") for offset in range(1, stride, _CHAR_BYTES)]
+        hashes = {f"h{step}": self._shingle(F.col("chars"), place) for step, place in enumerate(places)}
+
         size = self.bands * self.rows_per_band
         masks = [(index << 64) // size - (1 << 63) + 1 for index in range(size)]
-        masked = [", ".join(f"h{step} ^ {mask}L" for step in range(_SHINGLES_PER_ROW)) for mask in masks]
-        signature = [F.expr(f"min(least({values}))") for values in masked]
+        masked = [", ".join(f"{name} ^ {mask}L" for name in hashes) for mask in masks]
+        signature = [F.expr(f"min(least(start, {values}))") for values in masked]
         keys = [F.xxhash64(F.lit(band), *signature[band :: self.bands]) for band in range(self.bands)]
-        return hashes.groupBy("line_id").agg(F.array(*keys).alias("buckets"))
+        return rows.withColumns(hashes).groupBy("line_id").agg(F.array(*keys).alias("buckets"))
 
     def verify(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """Those of the pairs of line ids ``a``, ``b`` that are similar."""
         texts = lines.select("line_id", "line")
         pairs = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        sets = spread(pairs, "a", "b").select(
-            "a", "b", self._shingle_set("line_a").alias("of_a"), self._shingle_set("line_b").alias("of_b")
-        )
-        # A filter would be pushed below these sizes and compute the sets again for each use; a generator stops it.
-        sizes = F.struct(
-            (F.array_size("of_a") + F.array_size("of_b")).alias("both"),
-            F.array_size(F.array_union("of_a", "of_b")).alias("united"),
+        shingled = spread(pairs, "a", "b").select(
+            "a", "b", self._shingles("line_a").alias("of_a"), self._shingles("line_b").alias("of_b")
         )
-        similar = (F.col("both") - F.col("united")) / F.col("united") >= self.threshold
-        return sets.select("a", "b", F.inline(F.array(sizes))).where(similar).select("a", "b")
+        # The place of a marker between the two lines tells how many of the united shingles the first one has.
+        united = shingled.withColumn("united", F.array_distinct(F.concat("of_a", F.array(F.lit(0)), "of_b")))
+        n_united = F.array_size("united") - 1
+        n_common = F.array_position("united", 0) - 1 + F.array_size(F.array_distinct("of_b")) - n_united
+        # A filter would be pushed below the arrays and compute them again for each use; a generator stops it.
+        measured = united.select("a", "b", F.explode(F.array(n_common / n_united)).alias("similarity"))
+        return measured.where(F.col("similarity") >= self.threshold).select("a", "b")
 
     def outlines(self, lines: DataFrame) -> DataFrame:
-        """For every ``line_id``, the ``size`` of its shingle set and a ``bitmap`` in which each shingle flips one bit.
+        """For every ``line_id``, the ``size`` of its shingle set and a bitmap in which each shingle flips one bit.
 
         Similar lines differ by at most one in their ``size_class``.
         """
-        shingles = spread(lines, "line_id").select("line_id", F.explode_outer(self._shingle_set("line")).alias("hash"))
-        shingles = shingles.selectExpr("line_id", f"(hash >>> 6) % {_BITMAP_WORDS} AS word", "1L << int(hash & 63) AS bit")
-        bitmap = F.array(*(F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(_BITMAP_WORDS)))
-        outlines = shingles.groupBy("line_id").agg(F.count("*").alias("size"), bitmap.alias("bitmap"))
-        return outlines.withColumn("size_class", F.floor(F.log("size") / (1e-6 - math.log(self.threshold))))
-
-    def may_link(self, one: Column, other: Column) -> Column:
-        """False only for outlines of lines that are not similar: each differing bit is a shingle of just one line."""
-        differing = sum(F.bit_count(one["bitmap"][word].bitwiseXOR(other["bitmap"][word])) for word in range(_BITMAP_WORDS))
-        both = one["size"] + other["size"]
+        bitmap = (F.expr(f"bit_xor(if(word = {word}, bit, 0)) AS {name}") for word, name in enumerate(_BITMAP))
+        return (
+            spread(lines, "line_id")
+            .select("line_id", F.array_distinct(self._shingles("line")).alias("shingles"))
+            .select("line_id", F.explode_outer("shingles").alias("hash"))
+            .selectExpr("line_id", f"(hash >>> 6) % {len(_BITMAP)} AS word", "1L << int(hash & 63) AS bit")
+            .groupBy("line_id")
+            .agg(F.count("*").alias("size"), *bitmap)
+            .withColumn("size_class", F.floor(F.log("size") / (1e-6 - math.log(self.threshold))))
+        )
+
+    def may_link(self, prefix: str) -> Column:
+        """Whether an outline and the one whose columns have ``prefix`` leave room for a link.
+
+        Every bit in which they differ stands for a shingle that only one of the lines has.
+        """
+        differing = sum(F.expr(f"double(bit_count({name} ^ {prefix}{name}))") for name in _BITMAP)
+        both = F.col("size") + F.col(f"{prefix}size")
         return (both - differing) / (both + differing) >= self.threshold
 
-    def _last_start(self, chars: Column) -> Column:
+    def _last_place(self, chars: Column) -> Column:
         return F.greatest(F.length(chars) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
-    def _shingle(self, chars: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * self.shingle_chars))
+    def _shingle(self, chars: Column, place: Column) -> Column:
+        return F.xxhash64(F.substring(chars, place, _CHAR_BYTES * self.shingle_chars))
 
-    def _shingle_set(self, line: str) -> Column:
-        def shingles(chars: Column) -> Column:
-            starts = F.sequence(F.lit(1), self._last_start(chars), F.lit(_CHAR_BYTES))
-            return F.transform(starts, lambda start: self._shingle(chars, start))
+    def _shingles(self, line: str) -> Column:
+        def hashes(chars: Column) -> Column:
+            places = F.sequence(F.lit(1), self._last_place(chars), F.lit(_CHAR_BYTES))
+            return F.transform(places, lambda place: self._shingle(chars, place))
 
         # As a lambda variable the encoded line is made once; as a column it would be copied for every shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), shingles)[0])
+        return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE))
+    """A line without the white space around it. Trimming walks the whole line, so it is done only where needed."""
+    padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -179,14 +197,13 @@ def _pairs_across_components(unsettled: DataFrame, outlines: DataFrame, similari
     strays = outlined.where("is_stray").select(
         "bucket",
         F.pmod("line_id", "parts").alias("part"),
-        F.struct("line_id", "root", "size", "bitmap").alias("stray"),
+        *(F.col(name).alias(f"stray_{name}") for name in ("line_id", "root", "size", *_BITMAP)),
         F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1)).alias("size_class"),
     )
     others = outlined.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    in_other_component = ~F.col("is_stray") | (F.col("root") < F.col("stray.root"))
+    in_other_component = ~F.col("is_stray") | (F.col("root") < F.col("stray_root"))
     met = strays.join(others, ["bucket", "part", "size_class"])
-    met = met.where(in_other_component & similarity.may_link(F.col("stray"), F.struct("size", "bitmap")))
-    return _pairs(met, "line_id", "stray.line_id")
+    return _pairs(met.where(in_other_component & similarity.may_link("stray_")), "line_id", "stray_line_id")
 
 
 def _line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -208,20 +225,26 @@ def _line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _kept_line_numbers(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``doc_id``, the numbers of the lines that are the first of their component."""
     lines = materialize(_distinct_lines(docs), bucket_by="line_id")
-    rooted = _with_roots(lines.select("line_id", "first"), _line_roots(lines, similarity))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    return supersede(firsts.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")), lines)
-
-
-def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), drop_emptied: bool = False) -> DataFrame:
+    places, roots = lines.select("line_id", "first"), _line_roots(lines, similarity)
+    linked = roots.select(F.explode(F.array("node", "root")).alias("line_id"), "root").distinct()
+    linked = materialize(places.join(linked.hint("shuffle_hash"), "line_id"))
+    earliest = as_lookup(linked.groupBy("root").agg(F.min("first").alias("earliest")))
+    repeats = linked.join(earliest, "root").where("first > earliest").select("line_id")
+    firsts = places.join(repeats.hint("shuffle_hash"), "line_id", "left_anti").select("first.*")
+    return supersede(firsts.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")), lines, linked)
+
+
+def dedup_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), drop_emptied: bool = False
+) -> DataFrame:
     """``docs`` with only the first of each group of similar lines left in ``text``, by ``doc_id`` and line number.
 
     Lines end at line feeds and are compared without the white space around them. Lines and shingles are identified by
     64-bit hashes, and a line shorter than a shingle is one shingle. Blank lines always stay. With ``drop_emptied``, a
     document that has lost all of its other lines goes.
 
-    Null and empty texts, and rows without an id, pass unchanged. Rows that share an id keep the line numbers that any of
-    them keeps. All other columns pass through, and no rows give no rows.
+    Null and empty texts, and rows without an id, pass unchanged. Rows that share an id keep the line numbers that any
+    of them keeps. All other columns pass through, and no rows give no rows.
     """
     kept = _kept_line_numbers(docs, similarity).hint("shuffle_hash")
     joined = with_decisions(docs, kept, "left").withColumn("lines", F.split("row.text", "\n"))

@@ -41,9 +41,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the text that is left when only the first of each group of similar lines stays."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
-    removed = F.coalesce(F.col("chars_before") - F.length("text"), F.lit(0)).cast("long")
-    return dedup_lines(docs).select("doc_id", "text", removed.alias("chars_removed"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", record_size().alias("size_before"))
+    return dedup_lines(docs).select("doc_id", "text", (F.col("size_before") - record_size()).alias("bytes_removed"))
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
