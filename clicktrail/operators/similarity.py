@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import usable_weight
 from clicktrail.operators.baskets import Baskets, cosine, split_baskets
-from clicktrail.operators.overlaps import both_ways, most_similar, nearest, overlaps
+from clicktrail.operators.overlaps import most_similar, nearest, overlaps
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.sessions import VISIT_ORDER
 from clicktrail.session import side_by_side
