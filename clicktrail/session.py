@@ -13,8 +13,6 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # Joins on a hot user or item rely on adaptive execution to split their large partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Every step is stored, so its shuffle files are of no use once it has ended.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 SETTINGS = {

@@ -13,11 +13,14 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.partitioning import shuffle_partitions
-from clicktrail.session import apply_defaults, side_by_side
+from clicktrail.session import apply_defaults, configured, side_by_side
 from clicktrail.sources.filesystem import make_temporary_folder, remove_temporary
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored, the shuffle files that led to it are of no use.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[tuple[str, str], str] = {}
 _table_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _lock = threading.Lock()
@@ -52,15 +55,16 @@ def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """
     spark = apply_defaults(rows.sparkSession)
     path = scratch_path(spark)
-    if bucket_by is None:
-        rows.write.parquet(path)
-        table = spark.read.schema(rows.schema).parquet(path)
-    else:
-        name = f"clicktrail_{uuid.uuid4().hex}"
-        rows.write.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name, format="parquet", path=path)
-        # The resolved DataFrame knows the buckets, so the catalog need not keep the name.
-        table = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
+    with configured(spark, _FREE_SHUFFLES):
+        if bucket_by is None:
+            rows.write.parquet(path)
+            table = spark.read.schema(rows.schema).parquet(path)
+        else:
+            name = f"clicktrail_{uuid.uuid4().hex}"
+            rows.write.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name, format="parquet", path=path)
+            # The resolved DataFrame knows the buckets, so the catalog need not keep the name.
+            table = spark.table(name)
+            spark.sql(f"DROP TABLE {name}")
     _table_paths[table] = path
     return table
 
