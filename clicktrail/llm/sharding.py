@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.rows import whole_text
-from clicktrail.partitioning import spread
+from clicktrail.partitioning import shuffle_partitions
 from clicktrail.sources.scratch import materialize, supersede
 
 # A permutation is held as one binary value with entries of this many bytes, on which a swap is a short copy.
 _ENTRY_BYTES = 3
 _BUCKETS_PER_RANGE = 4096
+_BUCKETS_PER_TASK = 4
 
 
 def record_size() -> Column:
@@ -78,7 +79,8 @@ def shuffle_into_shards(
         F.collect_list(F.struct("key", "row")),
         lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0),
     )
-    buckets = spread(scattered, "bucket").groupBy("bucket").agg(by_key["row"].alias("rows"))
+    n_tasks = max(shuffle_partitions(docs.sparkSession), n_buckets // _BUCKETS_PER_TASK)
+    buckets = scattered.repartition(n_tasks, "bucket").groupBy("bucket").agg(by_key["row"].alias("rows"))
     order = fisher_yates(F.array_size("rows"), F.lit(seed), F.col("bucket"))
     shuffled = buckets.join(_bucket_starts(scattered).hint("shuffle_hash"), "bucket").select(
         "start", F.posexplode(F.transform(order, lambda index: F.get("rows", index))).alias("place", "row")
