@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clicktrail.llm.rows import with_decisions
 from clicktrail.operators.graph import component_roots
 from clicktrail.partitioning import as_lookup, spread
+from clicktrail.session import configured
 from clicktrail.sources.scratch import materialize, release, supersede
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
@@ -29,8 +30,12 @@ _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 16
 # A minimum starts from the value below which so many of a line's hashes are expected. Few then replace it.
 _EXPECTED_BELOW_START = 10
+_CROWDED_BUCKETS = 10_000
+_CROWD_SAMPLE = 0.01
 _STRAYS_PER_TASK = 1024
 _BITMAP = [f"bits{word}" for word in range(16)]
+# The tables on the way hold hashes and distinct lines, for which Parquet would build dictionaries in vain.
+_PLAIN_TABLES = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -145,11 +150,25 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``line_id`` and ``bucket`` of every line in a bucket that holds several."""
+    """The ``line_id`` and ``bucket`` of every line in a bucket that holds several.
+
+    The most crowded buckets show already in a sample, and their lines are taken without meeting in a task. All other
+    lines look for company in one shuffle. The sample thus decides which way a line takes, but not the result.
+    """
+
+    def entries(lines: DataFrame) -> DataFrame:
+        return lines.select("line_id", F.explode("buckets").alias("bucket"))
+
     keys = materialize(similarity.band_keys(lines))
-    entries = keys.select("line_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return supersede(entries.join(as_lookup(shared).hint("shuffle_hash"), "bucket"), keys)
+    crowded = entries(keys.sample(_CROWD_SAMPLE, seed=0)).groupBy("bucket").count().where("count > 1")
+    crowded = materialize(crowded.orderBy(F.desc("count")).limit(_CROWDED_BUCKETS))
+    in_crowds, rest = (
+        entries(keys).join(F.broadcast(crowded), "bucket", how).select("line_id", "bucket")
+        for how in ("left_semi", "left_anti")
+    )
+    same_bucket = F.expr("own.bucket = other.bucket AND own.line_id != other.line_id")
+    in_company = rest.alias("own").join(rest.alias("other").hint("shuffle_hash"), same_bucket, "left_semi")
+    return supersede(in_crowds.union(in_company), keys, crowded)
 
 
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -246,7 +265,8 @@ def dedup_lines(
     Null and empty texts, and rows without an id, pass unchanged. Rows that share an id keep the line numbers that any
     of them keeps. All other columns pass through, and no rows give no rows.
     """
-    kept = _kept_line_numbers(docs, similarity).hint("shuffle_hash")
+    with configured(docs.sparkSession, _PLAIN_TABLES):
+        kept = _kept_line_numbers(docs, similarity).hint("shuffle_hash")
     joined = with_decisions(docs, kept, "left").withColumn("lines", F.split("row.text", "\n"))
     blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_content(line) == "", number)))
     untouched = F.col("doc_id").isNull() | F.col("row.text").isNull()
