@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.isolation_forest import IsolationForest
+from clicktrail.llm.rows import bounded_sample
 from clicktrail.llm.text_statistics import RATIOS, text_counts
 from clicktrail.llm.texts import as_structs, over_texts
 from clicktrail.sources.scratch import materialize, supersede
@@ -48,7 +49,9 @@ def _rule_counts(texts: pa.Array) -> pa.StructArray:
 
 def _smoothed_ratios(passed: DataFrame, prior_words: int) -> Column:
     """The rule ratios as an array, drawn towards the medians of all documents that pass the base rules."""
-    medians = passed.agg(*(F.percentile_approx(F.try_divide(name, "n_words"), 0.5) for name in _COUNTS)).first()
+    # Rounded to two digits, the counts per word have few distinct values, and their medians little state.
+    per_word = (F.floor(F.try_divide(100 * F.col(name), "n_words") + 0.5) for name in _COUNTS)
+    medians = passed.agg(*(F.median(hundredths) / 100 for hundredths in per_word)).first()
     smoothed = {name: F.col(name) + prior_words * (median or 0.0) for name, median in zip(_COUNTS, medians)}
     ratios = (F.try_divide(smoothed[top], smoothed[bottom]) for top, bottom in map(RATIOS.get, RULE_RATIOS))
     return F.array(*(F.coalesce(ratio, F.lit(0.0)) for ratio in ratios))
@@ -57,7 +60,7 @@ def _smoothed_ratios(passed: DataFrame, prior_words: int) -> Column:
 def _anomaly_score(counted: DataFrame, rules: Rules) -> Column:
     passed = counted.where(~F.col("base_failed"))
     ratios = _smoothed_ratios(passed, rules.prior_words)
-    drawn = passed.orderBy(F.xxhash64(F.lit(rules.seed), *passed.columns)).limit(rules.n_trees * rules.tree_rows)
+    drawn = bounded_sample(passed, F.xxhash64(F.lit(rules.seed), *passed.columns), rules.n_trees * rules.tree_rows)
     pool = np.reshape([row[0] for row in drawn.select(ratios).collect()], (-1, len(RULE_RATIOS)))
     forest = IsolationForest.fit(pool, rules.n_trees, rules.tree_rows, rules.seed)
 

@@ -1,4 +1,4 @@
-"""Joining decisions to documents, whatever other columns the documents have."""
+"""Steps on whole rows that several operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def whole_text() -> Column:
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join by ``doc_id``. A document's own columns travel in the struct ``row``, where no name can clash."""
     return docs.select("doc_id", F.struct("*").alias("row")).join(decisions, "doc_id", how)
+
+
+def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest 64-bit hash ``draw``, in that order. ``rows`` is read twice.
+
+    Rows whose hash is far too high are left out at once, so the tasks together hand in about twice the limit.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw).limit(limit)
