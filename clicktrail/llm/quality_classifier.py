@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.additive_model import AdditiveModel, Boosting
+from clicktrail.llm.rows import bounded_sample
 from clicktrail.llm.text_statistics import RATIOS, text_counts, text_ratios
 from clicktrail.llm.texts import as_lists, over_texts
+from clicktrail.sources.scratch import materialize, release
 
 FEATURES = (*RATIOS, "n_words")
 
@@ -39,8 +41,8 @@ class QualityClassifier:
         id with several labels takes their mean. Without any labelled document, every score is 0.5.
         """
         usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-        usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
+        usable = materialize(usable.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        chosen = bounded_sample(usable, F.xxhash64("doc_id"), max_training_rows)
         features = over_texts(docs.sparkSession, _feature_lists, "array<double>")
         sample = (
             docs.select("doc_id", "text")
@@ -50,6 +52,7 @@ class QualityClassifier:
             .limit(max_training_rows)
             .toArrow()
         )
+        release(usable)
         rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         return cls(AdditiveModel.fit(rows, sample["quality"].to_numpy(), boosting))
 
