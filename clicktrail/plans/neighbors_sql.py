@@ -16,6 +16,16 @@ from clicktrail.plans.inputs_sql import (
 
 ITEM_NEIGHBORS = f"WITH {CLEAN}, {cosines()}, {padded()} SELECT * FROM padded"
 
+ERASE_DEPARTED_USERS = f"""
+WITH {CLEAN}, {cleaned("remaining", where="user_id IN (SELECT user_id FROM viewers)")},
+{cosines(visits="remaining")}, {padded()},
+lists AS (SELECT item_id, string_agg(neighbor_id, ',' ORDER BY neighbor_rank) AS ids FROM padded GROUP BY item_id),
+marked AS (SELECT *, user_id IN (SELECT user_id FROM viewers) AS stays FROM clean)
+SELECT item_id, count(*) FILTER (NOT stays) AS visits_erased,
+    count(DISTINCT user_id) FILTER (NOT stays) AS users_erased, count(DISTINCT user_id) FILTER (stays) AS users_left,
+    coalesce(any_value(ids), '') AS neighbors
+FROM marked LEFT JOIN lists USING (item_id) GROUP BY item_id"""
+
 RECENT_HISTORY_NEIGHBORS = f"""
 WITH {CLEAN},
 recent AS (

@@ -9,6 +9,8 @@ import tempfile
 import threading
 import uuid
 import weakref
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 _own_folders: dict[tuple[str, str], str] = {}
 _table_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_working_paths: ContextVar[list[str]] = ContextVar("working_paths")
 _lock = threading.Lock()
 
 
@@ -44,7 +47,9 @@ def scratch_path(spark: SparkSession, name: str = "table") -> str:
             folder = f"{shared}/clicktrail-{uuid.uuid4().hex}"
             make_temporary_folder(spark, folder)
             _own_folders[application, shared] = folder
-    return f"{_own_folders[application, shared]}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{_own_folders[application, shared]}/{name}-{uuid.uuid4().hex[:12]}"
+    _working_paths.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
@@ -77,8 +82,9 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:
-        if path := _table_paths.pop(table, None):
+        if path := _table_paths.get(table):
             remove_temporary(table.sparkSession, path)
+            _table_paths.pop(table, None)
 
 
 def supersede(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
@@ -86,3 +92,16 @@ def supersede(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
     table = materialize(rows)
     release(*inputs)
     return table
+
+
+def keeping_only(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> Sequence[DataFrame]:
+    """The scratch tables that ``compute`` returns. All others that it made are freed, and all of them if it fails."""
+    made, kept = [], []
+    token = _working_paths.set(made)
+    try:
+        kept = compute()
+        return kept
+    finally:
+        _working_paths.reset(token)
+        for path in set(made) - {_table_paths[table] for table in kept}:
+            remove_temporary(spark, path)
