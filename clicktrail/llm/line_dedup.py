@@ -33,7 +33,7 @@ _EXPECTED_BELOW_START = 10
 _CROWDED_BUCKETS = 10_000
 _CROWD_SAMPLE = 0.01
 _STRAYS_PER_TASK = 1024
-_BITMAP = [f"bits{word}" for word in range(16)]
+BITMAP = [f"bits{word}" for word in range(16)]
 # The tables on the way hold hashes and distinct lines, for which Parquet would build dictionaries in vain.
 _PLAIN_TABLES = {"parquet.enable.dictionary": "false"}
 
@@ -73,19 +73,18 @@ class LineSimilarity:
         keys = [F.xxhash64(F.lit(band), *signature[band :: self.bands]) for band in range(self.bands)]
         return rows.withColumns(hashes).groupBy("line_id").agg(F.array(*keys).alias("buckets"))
 
+    def in_company(self, entries: DataFrame) -> DataFrame:
+        """Those of the ``entries`` of ``line_id`` and ``bucket`` whose bucket holds another line."""
+        same_bucket = F.expr("own.bucket = other.bucket AND own.line_id != other.line_id")
+        return entries.alias("own").join(entries.alias("other").hint("shuffle_hash"), same_bucket, "left_semi")
+
     def verify(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """Those of the pairs of line ids ``a``, ``b`` that are similar."""
         texts = lines.select("line_id", "line")
         pairs = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        shingled = spread(pairs, "a", "b").select(
-            "a", "b", self._shingles("line_a").alias("of_a"), self._shingles("line_b").alias("of_b")
-        )
-        # The place of a marker between the two lines tells how many of the united shingles the first one has.
-        united = shingled.withColumn("united", F.array_distinct(F.concat("of_a", F.array(F.lit(0)), "of_b")))
-        n_united = F.array_size("united") - 1
-        n_common = F.array_position("united", 0) - 1 + F.array_size(F.array_distinct("of_b")) - n_united
-        # A filter would be pushed below the arrays and compute them again for each use; a generator stops it.
-        measured = united.select("a", "b", F.explode(F.array(n_common / n_united)).alias("similarity"))
+        measured = self._measured(spread(pairs, "a", "b"))
+        # A filter would be pushed below the shuffle, and take the shingling with it; a generator stops it.
+        measured = measured.select("a", "b", F.explode(F.array("similarity")).alias("similarity"))
         return measured.where(F.col("similarity") >= self.threshold).select("a", "b")
 
     def outlines(self, lines: DataFrame) -> DataFrame:
@@ -93,26 +92,36 @@ class LineSimilarity:
 
         Similar lines differ by at most one in their ``size_class``.
         """
-        bitmap = (F.expr(f"bit_xor(if(word = {word}, bit, 0)) AS {name}") for word, name in enumerate(_BITMAP))
-        return (
-            spread(lines, "line_id")
-            .select("line_id", F.array_distinct(self._shingles("line")).alias("shingles"))
-            .select("line_id", F.explode_outer("shingles").alias("hash"))
-            .selectExpr("line_id", f"(hash >>> 6) % {len(_BITMAP)} AS word", "1L << int(hash & 63) AS bit")
-            .groupBy("line_id")
-            .agg(F.count("*").alias("size"), *bitmap)
-            .withColumn("size_class", F.floor(F.log("size") / (1e-6 - math.log(self.threshold))))
-        )
+        size_class = F.floor(F.log("size") / (1e-6 - math.log(self.threshold)))
+        return self._bitmaps(spread(lines, "line_id")).withColumn("size_class", size_class)
 
     def may_link(self, prefix: str) -> Column:
         """Whether an outline and the one whose columns have ``prefix`` leave room for a link.
 
         Every bit in which they differ stands for a shingle that only one of the lines has.
         """
-        differing = sum(F.expr(f"double(bit_count({name} ^ {prefix}{name}))") for name in _BITMAP)
+        differing = sum(F.expr(f"double(bit_count({name} ^ {prefix}{name}))") for name in BITMAP)
         both = F.col("size") + F.col(f"{prefix}size")
         return (both - differing) / (both + differing) >= self.threshold
 
+    def _measured(self, pairs: DataFrame) -> DataFrame:
+        shingled = pairs.withColumns({"of_a": self._shingles("line_a"), "of_b": self._shingles("line_b")})
+        # The place of a marker between the two lines tells how many of the united shingles the first one has.
+        united = shingled.withColumn("united", F.array_distinct(F.concat("of_a", F.array(F.lit(0)), "of_b")))
+        n_united = F.array_size("united") - 1
+        n_common = F.array_position("united", 0) - 1 + F.array_size(F.array_distinct("of_b")) - n_united
+        return united.withColumn("similarity", n_common / n_united)
+
+    def _bitmaps(self, lines: DataFrame) -> DataFrame:
+        bitmap = (F.expr(f"bit_xor(if(word = {word}, bit, 0)) AS {name}") for word, name in enumerate(BITMAP))
+        return (
+            lines.select("line_id", F.array_distinct(self._shingles("line")).alias("shingles"))
+            .select("line_id", F.explode_outer("shingles").alias("hash"))
+            .selectExpr("line_id", f"(hash >>> 6) % {len(BITMAP)} AS word", "1L << int(hash & 63) AS bit")
+            .groupBy("line_id")
+            .agg(F.count("*").alias("size"), *bitmap)
+        )
+
     def _last_place(self, chars: Column) -> Column:
         return F.greatest(F.length(chars) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
@@ -166,9 +175,7 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         entries(keys).join(F.broadcast(crowded), "bucket", how).select("line_id", "bucket")
         for how in ("left_semi", "left_anti")
     )
-    same_bucket = F.expr("own.bucket = other.bucket AND own.line_id != other.line_id")
-    in_company = rest.alias("own").join(rest.alias("other").hint("shuffle_hash"), same_bucket, "left_semi")
-    return supersede(in_crowds.union(in_company), keys, crowded)
+    return supersede(in_crowds.union(similarity.in_company(rest)), keys, crowded)
 
 
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -216,7 +223,7 @@ def _pairs_across_components(unsettled: DataFrame, outlines: DataFrame, similari
     strays = outlined.where("is_stray").select(
         "bucket",
         F.pmod("line_id", "parts").alias("part"),
-        *(F.col(name).alias(f"stray_{name}") for name in ("line_id", "root", "size", *_BITMAP)),
+        *(F.col(name).alias(f"stray_{name}") for name in ("line_id", "root", "size", *BITMAP)),
         F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1)).alias("size_class"),
     )
     others = outlined.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.decontamination import find_contamination
 from clicktrail.llm.jaccard_join import near_duplicate_classes
+from clicktrail.llm.line_arrays import ArrowLineSimilarity
 from clicktrail.llm.line_dedup import dedup_lines
 from clicktrail.llm.packing import pack_documents
 from clicktrail.llm.quality_classifier import QualityClassifier
@@ -42,7 +43,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the text that is left when only the first of each group of similar lines stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", record_size().alias("size_before"))
-    return dedup_lines(docs).select("doc_id", "text", (F.col("size_before") - record_size()).alias("bytes_removed"))
+    cleaned = dedup_lines(docs, ArrowLineSimilarity())
+    return cleaned.select("doc_id", "text", (F.col("size_before") - record_size()).alias("bytes_removed"))
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

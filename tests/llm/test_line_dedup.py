@@ -1,5 +1,8 @@
 import itertools
 
+import pytest
+
+from clicktrail.llm.line_arrays import ArrowLineSimilarity
 from clicktrail.llm.line_dedup import LineSimilarity, dedup_lines
 from clicktrail.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, docs_table, jaccard, lowest_connected, prose, reworded, with_clashing_columns
@@ -9,12 +12,17 @@ RULE = LineSimilarity()
 WHITE_SPACE = " \t\r\x0b\x0c"
 
 
+@pytest.fixture(params=[RULE, ArrowLineSimilarity()], ids=["built_in", "arrow"])
+def similarity(request):
+    return request.param
+
+
 def shingles(line):
     return {line[start : start + RULE.shingle_chars] for start in range(max(1, len(line) - RULE.shingle_chars + 1))}
 
 
-def buckets_of(spark, lines):
-    keys = rows(RULE.band_keys(literal_table(spark, enumerate(lines), "line_id long, line string")))
+def buckets_of(spark, similarity, lines):
+    keys = rows(similarity.band_keys(literal_table(spark, enumerate(lines), "line_id long, line string")))
     return [set(buckets) for _, buckets in keys]
 
 
@@ -38,7 +46,7 @@ def by_brute_force(texts, are_candidates=lambda a, b: True):
     return [(doc_id, text and "\n".join(filter(stays, text.split("\n")))) for doc_id, text in enumerate(texts)]
 
 
-def test_only_the_first_line_of_each_component_stays(spark):
+def test_only_the_first_line_of_each_component_stays(spark, similarity):
     chain = list(itertools.accumulate(range(12), lambda line, step: reworded(line, 1, step), initial=prose(40, 0)))
     banner = "Made-up banner that every page of the test repeats, word for word, below its own text."
     texts = [
@@ -52,24 +60,24 @@ def test_only_the_first_line_of_each_component_stays(spark):
     ]
     assert jaccard(shingles(chain[0]), shingles(chain[-1])) < RULE.threshold
     docs = with_clashing_columns(docs_table(spark, texts), "kept", "lines", "line")
-    cleaned = dedup_lines(docs)
+    cleaned = dedup_lines(docs, similarity)
     assert cleaned.columns == docs.columns
     assert rows(cleaned, "doc_id", "text", "kept") == [(*row, "mine") for row in by_brute_force(texts)]
 
 
-def test_no_link_within_a_crowded_bucket_is_lost(spark):
+def test_no_link_within_a_crowded_bucket_is_lost(spark, similarity):
     texts = [reworded(prose(20, 0), 1 + number % 3, number) for number in range(900)]
-    buckets = buckets_of(spark, distinct_lines(texts))
+    buckets = buckets_of(spark, similarity, distinct_lines(texts))
     expected = by_brute_force(texts, lambda a, b: buckets[a] & buckets[b])
     assert 100 < sum(bool(text) for _, text in expected) < 800
-    assert rows(dedup_lines(docs_table(spark, texts))) == expected
+    assert rows(dedup_lines(docs_table(spark, texts), similarity)) == expected
 
 
-def test_the_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
+def test_the_bands_find_nearly_all_pairs_just_above_the_threshold(spark, similarity):
     sizes = [(18, 1), (40, 2), (100, 5)] * 700
     pairs = [(prose(size, seed), reworded(prose(size, seed), edits, seed)) for seed, (size, edits) in enumerate(sizes)]
     pairs = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles, pair)) < 0.83]
-    buckets = buckets_of(spark, list(itertools.chain(*pairs)))
+    buckets = buckets_of(spark, similarity, list(itertools.chain(*pairs)))
     found = sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2]))
     assert len(pairs) > 500 and found / len(pairs) >= 0.985
 
@@ -80,5 +88,5 @@ def test_emptied_documents_can_go_and_rows_without_an_id_are_left_alone(spark):
     assert rows(kept) == [(None, "same"), (1, "same"), (1, "same"), (3, "\n"), (4, None)]
 
 
-def test_no_documents_give_no_rows(spark):
-    assert dedup_lines(docs_table(spark, [])).count() == 0
+def test_no_documents_give_no_rows(spark, similarity):
+    assert dedup_lines(docs_table(spark, []), similarity).count() == 0
