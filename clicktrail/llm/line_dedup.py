@@ -28,8 +28,6 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 _CHAR_BYTES = 4
 # So many shingles share a row on their way into the signature, which spares most of the aggregation's look-ups.
 _SHINGLES_PER_ROW = 16
-# A minimum starts from the value below which so many of a line's hashes are expected. Few then replace it.
-_EXPECTED_BELOW_START = 10
 _CROWDED_BUCKETS = 10_000
 _CROWD_SAMPLE = 0.01
 _STRAYS_PER_TASK = 1024
@@ -55,11 +53,10 @@ class LineSimilarity:
 
         Each shingle is hashed once. The signature takes the minimum of that hash under evenly spaced XOR masks.
         """
-        stride, share = _CHAR_BYTES * _SHINGLES_PER_ROW, f"least(1D, {_EXPECTED_BELOW_START * _CHAR_BYTES}D / last)"
+        stride = _CHAR_BYTES * _SHINGLES_PER_ROW
         rows = (
             lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
             .withColumn("last", self._last_place(F.col("chars")))
-            .withColumn("start", F.expr(f"bigint(({share} - 0.5) * {2**64 - 2**12}D)"))
             .withColumn("head", F.explode_outer(F.sequence(F.lit(0), "last", F.lit(stride))))
         )
         # An OR adds to a multiple of the stride, and needs no check for overflow.
@@ -69,7 +66,7 @@ class LineSimilarity:
         size = self.bands * self.rows_per_band
         masks = [(index << 64) // size - (1 << 63) + 1 for index in range(size)]
         masked = [", ".join(f"{name} ^ {mask}L" for name in hashes) for mask in masks]
-        signature = [F.expr(f"min(least(start, {values}))") for values in masked]
+        signature = [F.expr(f"min(least({values}))") for values in masked]
         keys = [F.xxhash64(F.lit(band), *signature[band :: self.bands]) for band in range(self.bands)]
         return rows.withColumns(hashes).groupBy("line_id").agg(F.array(*keys).alias("buckets"))
 

@@ -82,6 +82,12 @@ def test_the_bands_find_nearly_all_pairs_just_above_the_threshold(spark, similar
     assert len(pairs) > 500 and found / len(pairs) >= 0.985
 
 
+def test_equal_shingle_sets_have_equal_buckets_however_long_the_lines(spark, similarity):
+    lines = [" ".join([prose(4, seed)] * times) for seed in range(50) for times in (3, 300)]
+    buckets = buckets_of(spark, similarity, lines)
+    assert buckets[::2] == buckets[1::2]
+
+
 def test_emptied_documents_can_go_and_rows_without_an_id_are_left_alone(spark):
     docs = docs_table(spark, [(1, "same"), (1, "same"), (2, "same\n"), (3, "\n"), (4, None), (None, "same")])
     kept = dedup_lines(docs, drop_emptied=True)
