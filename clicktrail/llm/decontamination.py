@@ -1,40 +1,57 @@
 """Find and remove the documents that contain passages of a benchmark, exactly or with a few edits.
 
-The benchmark is cut into passages, and these into blocks of bounded size. Each block is indexed, broadcast and searched
-in one pass over the whole corpus, which is not shuffled.
+The items of the benchmark are gathered into blocks of bounded size. Each block is indexed, broadcast and searched in
+one pass over the whole corpus, which is not shuffled.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.qgram_search import MatchRule, PassageIndex
+from clicktrail.llm.qgram_search import MatchRule, PassageIndex, normal_form
 from clicktrail.llm.rows import with_decisions
-from clicktrail.llm.texts import over_texts
+from clicktrail.llm.texts import as_structs, over_texts
 from clicktrail.operators.ranking import rank_within
 from clicktrail.sources.scratch import materialize, release, supersede
 from clicktrail.sources.tables import literal_table
 
-# With passages of 100 characters, the index of a full block has about 45 MB.
+# A block ends with the item that brings it to so many times ``passage_chars``. At 100, its index has about 45 MB.
 BLOCK_PASSAGES = 20_000
 
-_MATCH_FIELDS = "passage long, edits long, end long"
+_MATCH_FIELDS = "item long, passage long, n_found long, edits long, end long"
+
 
+def _normal_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """Every distinct ``text`` of every ``item_id`` in normal form, with its ``n_passages``, if it has any."""
 
-def _item_passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """Every distinct passage ``text`` of every ``item_id``."""
+    def normalize(items: pa.Array) -> pa.Array:
+        texts = [normal_form(item) for item in items.to_pylist()]
+        counts = [len(rule.shortest_passages(text)) for text in texts]
+        return as_structs(text=pa.array(texts, pa.string()), n_passages=pa.array(counts, pa.int64()))
 
-    def cut(items: pa.Array) -> pa.Array:
-        return pa.array([rule.passages(item) for item in items.to_pylist()], pa.list_(pa.string()))
+    normal = over_texts(benchmark.sparkSession, normalize, "struct<text string, n_passages long>")
+    return benchmark.select("item_id", F.inline(F.array(normal))).where("n_passages > 0").distinct()
 
-    passages = F.explode(over_texts(benchmark.sparkSession, cut, "array<string>"))
-    return benchmark.select("item_id", passages.alias("text")).distinct()
 
+def _blocks(texts: DataFrame, block_chars: int) -> Iterator[tuple[int, list[str]]]:
+    """The numbered ``texts`` block by block, each with the number of its first ``item``."""
+    block, size = [], 0
+    for number, text in texts.select("item", "text").orderBy("item").toLocalIterator():
+        block.append(text)
+        size += len(text)
+        if size >= block_chars:
+            yield number + 1 - len(block), block
+            block, size = [], 0
+    if block:
+        yield number + 1 - len(block), block
 
-def _search_block(docs: DataFrame, passages: list[str], first_number: int, rule: MatchRule) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(passages, rule))
+
+def _search_block(docs: DataFrame, items: list[str], first_number: int, rule: MatchRule) -> DataFrame:
+    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(items, rule))
     found = over_texts(docs.sparkSession, lambda texts: index.value.search(texts), f"array<struct<{_MATCH_FIELDS}>>")
-    matches = materialize(docs.select("doc_id", F.inline(found)).withColumn("passage", F.col("passage") + first_number))
+    matches = materialize(docs.select("doc_id", F.inline(found)).withColumn("item", F.col("item") + first_number))
     index.unpersist()
     return matches
 
@@ -45,27 +62,32 @@ def find_contamination(
     """One row for each ``doc_id`` and each ``item_id`` of ``benchmark`` of which the document holds a passage.
 
     Case, punctuation and white space do not count. ``coverage`` is the share of the item's passages that were found,
-    ``edits`` the distance of the closest, and ``match_end`` the number of characters of the text up to the end of the
-    last. ``block_passages`` affects only the number of passes.
+    one for each start, ``edits`` the distance of the closest, and ``match_end`` the number of characters of the text up
+    to the end of the last. ``block_passages`` affects only the number of passes.
 
     Null and empty texts match nothing, on either side. Rows that share an id count as one document or item, and
     documents without an id are left out. Other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    items = materialize(_item_passages(benchmark, rule))
-    passages = materialize(rank_within(items.select("text").distinct(), [], ["text"], "passage"))
+    items = materialize(_normal_items(benchmark, rule))
+    texts = materialize(rank_within(items.select("text").distinct(), [], ["text"], "item"))
 
     matches, blocks = literal_table(docs.sparkSession, [], f"doc_id long, {_MATCH_FIELDS}"), []
-    for first in range(1, passages.count() + 1, block_passages):
-        block = passages.where(F.col("passage").between(first, first + block_passages - 1)).select("passage", "text")
-        blocks.append(_search_block(docs, [text for _, text in sorted(block.collect())], first, rule))
+    for first, block in _blocks(texts, block_passages * rule.passage_chars):
+        blocks.append(_search_block(docs, block, first, rule))
         matches = matches.union(blocks[-1])
-
-    sizes = items.groupBy(F.col("item_id").alias("sized_id")).agg(F.count("*").alias("n_passages"))
-    sources = materialize(items.join(passages, "text").join(sizes, F.col("item_id").eqNullSafe(F.col("sized_id"))))
-    release(items, passages)
-    found = matches.join(sources, "passage").groupBy("doc_id", "item_id")
-    coverage = F.count_distinct("passage") / F.first("n_passages")
+    passages = F.flatten(F.collect_set(F.sequence("passage", F.col("passage") + F.col("n_found") - 1)))
+    matches = matches.groupBy("doc_id", "item").agg(
+        F.array_size(F.array_distinct(passages)).alias("n_found"),
+        F.min("edits").alias("edits"),
+        F.max("end").alias("end"),
+    )
+
+    sizes = items.groupBy(F.col("item_id").alias("sized_id")).agg(F.sum("n_passages").alias("n_in_item"))
+    sources = materialize(items.join(texts, "text").join(sizes, F.col("item_id").eqNullSafe(F.col("sized_id"))))
+    release(items, texts)
+    found = matches.join(sources, "item").groupBy("doc_id", "item_id")
+    coverage = F.sum("n_found") / F.first("n_in_item")
     found = found.agg(coverage.alias("coverage"), F.min("edits").alias("edits"), F.max("end").alias("match_end"))
     return supersede(found, sources, *blocks)
 

@@ -2,9 +2,11 @@
 
 A passage of ``m`` characters that occurs with at most ``k`` edits leaves ``m + 1 - q * (k + 1)`` of its q-grams intact,
 on at most ``k + 1`` neighbouring diagonals (the q-gram lemma). As in Rasmussen, Stoye and Myers (2006), shared q-grams
-are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned. No match is lost.
+are counted against whole items in overlapping bands of diagonals, and a passage is aligned only in the bands where it
+reaches the bound. Passages start at every character of an item, and no match is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,9 @@ _FILLER = "\0"
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 4096
+_OFFSET_BITS = 0xFFFFFFFF
+# Room for the rounding in a sum of many fractions of a hit.
+_ROUNDING = 0.01
 
 
 def _folded(character: str) -> int:
@@ -49,67 +54,99 @@ def normal_form(text: str) -> str:
 class MatchRule:
     """A passage matches within ``error_rate`` edits per character, and as far as q-grams can still witness it.
 
-    Items are searched as passages of ``passage_chars`` that overlap by half, so that a part of an item is found too. An
-    item with fewer than ``min_chars`` is no evidence of anything and has no passage.
+    A passage is any part of an item that holds ``passage_words`` whole words or ``passage_chars`` characters, or all of
+    a shorter item. Fewer than ``min_chars`` are no evidence of anything and make no passage.
     """
 
     passage_chars: int = 100
     min_chars: int = 24
     error_rate: float = 0.1
     q: int = 7
+    passage_words: int = 13
 
     def __post_init__(self):
         if not 0 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("q, min_chars and passage_chars must be positive and in this order")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be positive")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits that a passage of this length may have."""
         return np.minimum(np.floor(self.error_rate * length + 1e-9).astype(np.int64), length // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """The passages of an item, in normal form."""
-        text = normal_form(item)
-        last = max(0, len(text) - self.passage_chars)
-        starts = [*range(0, last, max(1, self.passage_chars // 2)), last] if len(text) >= self.min_chars else []
-        return [text[start : start + self.passage_chars] for start in starts]
+    def shortest_passages(self, item: str) -> np.ndarray:
+        """The length of the shortest passage from each character of an item in normal form, as far as one fits."""
+        spaces = np.flatnonzero(code_points(item) == ord(" "))
+        word_starts, word_ends = np.append(0, spaces + 1), np.append(spaces, [len(item), len(item) + 1])
+        starts = np.arange(len(item))
+        ends = word_ends.take(np.searchsorted(word_starts, starts) + self.passage_words - 1, mode="clip")
+        ends[:1] = np.minimum(ends[:1], len(item))
+        lengths = np.clip(ends - starts, self.min_chars, self.passage_chars)
+        return lengths[starts + lengths <= len(item)]
 
 
 class PassageIndex:
-    """The q-grams of some passages in a hash table. Its collisions can only add candidates."""
-
-    def __init__(self, passages: list[str], rule: MatchRule):
-        self.q = rule.q
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = rule.budget(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
-        # A band is two strips of diagonals, and shares each with a neighbour.
+    """The q-grams of some items in normal form, in a hash table. Its collisions can only add candidates.
+
+    Passages are numbered by their start, through all items, and the shortest that matches stands for its start. One of
+    twice ``passage_chars`` needs no look, as one of its halves has no more edits per character.
+    """
+
+    def __init__(self, items: list[str], rule: MatchRule):
+        self.q, self.intact_share = rule.q, max(0.0, 1 - rule.q * rule.error_rate)
+        sizes, shortest = np.array([len(item) for item in items]), [rule.shortest_passages(item) for item in items]
+        self.chars, self.item_starts = code_points("".join(items)), offsets_of(sizes)
+        self.first_passages = offsets_of(np.array([len(lengths) for lengths in shortest]))
+        # Zero where no passage starts.
+        self.shortest = np.zeros(len(self.chars), np.int32)
+        self.shortest[ranges(self.item_starts[:-1], np.diff(self.first_passages))] = np.concatenate(shortest)
+
+        self.longest = min(2 * rule.passage_chars - 1, int(sizes.max()))
+        lengths = np.arange(self.longest + 1)
+        self.budgets = rule.budget(lengths)
+        # By length, the fewest hits that a match of this or any greater length leaves.
+        self.needed = np.minimum.accumulate((lengths + 1 - self.q * (self.budgets + 1))[::-1])[::-1]
+        self.fewest = int(self.needed[self.shortest[self.shortest > 0].min()])
+        # A band is two strips of diagonals, and shares each with a neighbour, so every match lies wholly in one.
         self.strip = int(self.budgets.max()) + 1
-        self.reach = int(self.lengths.max()) + 3 * self.strip
-
-        self.chars, self.starts = code_points("".join(passages)), offsets_of(self.lengths)[:-1]
-        n_grams = self.lengths - self.q + 1
-        self.table_bits = min(22, int(n_grams.sum()).bit_length() + 4)
-        places, owners = ranges(self.starts, n_grams), np.repeat(np.arange(len(passages)), n_grams)
-        slots = self._slots(self.chars)[places]
-        order = np.argsort(slots)
-        self.gram_passages = owners[order].astype(np.int32)
-        self.gram_offsets = (places - self.starts[owners])[order].astype(np.int32)
+        self.reach = self.longest + 2 * self.strip
+
+        offsets = ranges(self.item_starts[:-1], sizes - self.q + 1)
+        self.table_bits = min(22, len(offsets).bit_length() + 4)
+        slots = self._slots(self.chars)[offsets]
+        self.gram_offsets = offsets[np.argsort(slots)].astype(np.int32)
         self.slot_starts = offsets_of(np.bincount(slots, minlength=1 << self.table_bits)).astype(np.int32)
         self.slot_used = np.diff(self.slot_starts) > 0
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, the best match of each ``passage`` in it: its ``edits`` and the character at which it ends."""
-        strings, gap = texts.to_pylist(), _FILLER * self.reach
+        """Per text, each run of ``n_found`` passages of an ``item`` that it holds, from the number ``passage`` on.
+
+        A run has the ``edits`` of its closest passage, and the character at which its matches ``end``.
+        """
+        strings, gap = texts.to_pylist(), _FILLER * (self.strip + self.q)
         chars, kept = _normalize(gap.join(["", *strings, ""]))
-        passages, edits, ends = self._matches(chars)
+        starts, edits, ends = self._matches(chars)
 
-        text_starts = offsets_of(np.array([len(text) + self.reach for text in strings])) + self.reach
+        text_starts = offsets_of(np.array([len(text) + len(gap) for text in strings])) + len(gap)
         ends = np.flatnonzero(kept)[ends - 1] + 1 if len(ends) else ends
         owners = np.searchsorted(text_starts, ends) - 1
-        order = np.lexsort((ends, edits, passages, owners))
-        best = order[run_starts(((owners << 32) | passages)[order])]
-        matches = as_structs(passage=passages[best], edits=edits[best], end=(ends - text_starts[owners])[best])
-        return as_lists(matches, np.bincount(owners[best], minlength=len(texts)))
+        keys = (owners << 32) | starts
+        order = np.lexsort((ends, edits, keys))
+        best = order[run_starts(keys[order])]
+        runs = run_starts(keys[best] - np.arange(len(best)))
+        firsts = starts[best[runs]]
+        items = self._items(firsts)
+        matches = as_structs(
+            item=items,
+            passage=self.first_passages[items] + firsts - self.item_starts[items],
+            n_found=np.diff(runs, append=len(best)),
+            edits=np.minimum.reduceat(edits[best], runs),
+            end=np.maximum.reduceat((ends - text_starts[owners])[best], runs),
+        )
+        return as_lists(matches, np.bincount(owners[best[runs]], minlength=len(texts)))
+
+    def _items(self, offsets: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.item_starts, offsets, "right") - 1
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(chars) - self.q + 1, np.uint32)
@@ -125,35 +162,75 @@ class PassageIndex:
         n_hits = self.slot_starts[slots[places] + 1] - firsts
         matches = [np.empty((3, 0), np.int64)]
         for part in slices(n_hits, _HITS_AT_ONCE):
-            # Stretches overlap, so that every band lies wholly in one of them.
+            # Stretches overlap, so that every match lies wholly in one of them.
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.reach))
-            bands = self._dense_bands(np.repeat(places[part], n_hits[part]), ranges(firsts[part], n_hits[part]))
-            for start in range(0, len(bands), _BANDS_AT_ONCE):
-                matches.append(self._align(chars, bands[start : start + _BANDS_AT_ONCE]))
+            offsets = self.gram_offsets[ranges(firsts[part], n_hits[part])]
+            candidates = self._candidates(self._dense_hits(np.repeat(places[part], n_hits[part]), offsets))
+            for start in range(0, len(candidates), _BANDS_AT_ONCE):
+                matches += self._align(chars, candidates[start : start + _BANDS_AT_ONCE])
         return np.concatenate(matches, axis=1)
 
-    def _dense_bands(self, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The bands with enough hits, each as its passage and its first strip in one number."""
-        keys = (self.gram_passages[grams].astype(np.int64) << 32) | (places - self.gram_offsets[grams]) // self.strip
-        keys.sort()
-        last_needed = np.arange(-1, len(keys) - 1) + self.needed[keys >> 32]
-        dense = keys[(last_needed < len(keys)) & (keys.take(last_needed, mode="clip") - keys <= 1)]
-        return dense[run_starts(dense)]
-
-    def _align(self, chars: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """The passage, edit distance and end of the best alignment in each band, where that is within the budget.
-
-        All bands advance together, one character of their passages at a time. An alignment may leave the strips that
-        hold its q-grams, so the strip before them takes part too.
+    def _dense_hits(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The hits with enough others near them in a band, each as its band and its offset in one number, sorted."""
+        strips, dense = (places - offsets + len(self.chars)) // self.strip, []
+        # A band has the number of its second strip, so a hit is in one odd and one even band.
+        for bands in (strips | 1, (strips + 1) & ~1):
+            hits = (bands << 32) | offsets
+            hits.sort()
+            lasts = hits[self.fewest - 1 :]
+            firsts = np.flatnonzero(lasts - hits[: len(lasts)] < self.longest)
+            dense.append(hits[ranges(firsts, np.minimum(np.diff(firsts, append=len(hits)), self.fewest))])
+        hits = np.sort(np.concatenate(dense))
+        return hits[run_starts(hits)]
+
+    def _candidates(self, hits: np.ndarray) -> np.ndarray:
+        """The passages that have enough ``hits`` in a band, each as the band and its start in one number.
+
+        A match of ``m`` characters has at least ``intact_share * m + 1 - q`` hits. Summed along a band, the surplus of
+        hits over that share tells for all lengths at once whether one of them can match.
+        """
+        gaps = np.diff(hits, prepend=-1)
+        # No match bridges a gap as long as the longest passage, so this costs more than all hits can make up.
+        surplus = np.cumsum(1 - np.where(gaps < self.longest, self.intact_share * gaps, 0))
+        surplus -= np.cumsum(gaps >= self.longest) * (len(hits) + self.q)
+        best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+
+        def may_match(firsts: np.ndarray, leads: np.ndarray | int, needed: np.ndarray | int) -> np.ndarray:
+            lasts = firsts + needed - 1
+            gained = best_ahead.take(lasts, mode="clip") - surplus[firsts]
+            near = (lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits[firsts] + leads < self.longest)
+            return near & (gained + self.q + _ROUNDING >= self.intact_share * (leads + self.q))
+
+        # Every start belongs to the first hit at or behind it, which it leads by some characters.
+        firsts = np.flatnonzero(may_match(np.arange(len(hits)), 0, self.fewest))
+        n_starts = np.minimum(gaps[firsts], np.minimum((hits[firsts] & _OFFSET_BITS) + 1, self.longest))
+        firsts, leads = np.repeat(firsts, n_starts), ranges(np.zeros_like(n_starts), n_starts)
+        candidates = hits[firsts] - leads
+        shortest = self.shortest[candidates & _OFFSET_BITS]
+        return candidates[(shortest > 0) & may_match(firsts, leads, self.needed[shortest])]
+
+    def _align(self, chars: np.ndarray, candidates: np.ndarray) -> Iterator[np.ndarray]:
+        """The start, edit distance and end in the text of the shortest passage of each candidate that is within budget.
+
+        All candidates advance together, one character at a time, and leave when they match or no length can any more.
         """
-        passages, lowest = bands >> 32, ((bands & 0xFFFFFFFF) - 1) * self.strip
-        lengths, width = self.lengths[passages], 3 * self.strip
-        regions = chars.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
-        shifts = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(bands)), np.int32)
-        for row in range(lengths.max()):
-            ahead = costs + (regions[row : row + width] != self.chars.take(self.starts[passages] + row, mode="clip"))
+        starts = candidates & _OFFSET_BITS
+        lowest = ((candidates >> 32) - 1) * self.strip - len(self.chars) + starts
+        longest = np.minimum(self.item_starts[self._items(starts) + 1] - starts, self.longest)
+        shifts = np.arange(2 * self.strip)[:, None]
+        costs = np.zeros((len(shifts), len(starts)), np.min_scalar_type(self.longest + self.strip))
+        for length in range(1, self.longest + 1):
+            ahead = costs + (chars.take(lowest + (length - 1) + shifts, mode="clip") != self.chars[starts + length - 1])
             np.minimum(ahead[:-1], costs[1:] + 1, out=ahead[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(ahead - shifts) + shifts, costs)
-        found = np.stack([passages, costs.min(axis=0), lowest + costs.argmin(axis=0) + lengths])
-        return found[:, found[1] <= self.budgets[passages]]
+            # Runs of insertions, in doubling steps.
+            for step in (1 << bit for bit in range((self.strip - 1).bit_length())):
+                np.minimum(ahead[step:], ahead[:-step] + step, out=ahead[step:])
+            costs, edits = ahead, ahead.min(axis=0)
+            found = (length >= self.shortest[starts]) & (edits <= self.budgets[length])
+            if found.any():
+                yield np.stack([starts[found], edits[found], lowest[found] + costs[:, found].argmin(axis=0) + length])
+            stays = ~found & (length < longest) & (edits <= self.budgets[longest])
+            if not stays.any():
+                return
+            if not stays.all():
+                starts, lowest, longest, costs = starts[stays], lowest[stays], longest[stays], costs.compress(stays, 1)

@@ -61,6 +61,54 @@ def test_the_filter_loses_no_match_of_the_full_alignment(rule, alphabet, monkeyp
         assert all(0 < match["end"] <= len(text) for match in matches)
 
 
+def matching_starts(item, text, rule):
+    """By full alignment from every start to every end: the starts of matching passages, and their fewest edits."""
+    chars, columns, found = np.array(list(text), "U1"), np.arange(len(text) + 1), {}
+    for start in range(len(item)):
+        costs = np.zeros(len(text) + 1, int)
+        for length, char in enumerate(item[start : start + 2 * rule.passage_chars - 1], start=1):
+            costs = np.concatenate([costs[:1] + 1, np.minimum(costs[:-1] + (chars != char), costs[1:] + 1)])
+            costs = np.minimum.accumulate(costs - columns) + columns
+            if costs.min() > rule.error_rate * len(item):
+                break
+            n_words = f" {item} "[start : start + length + 2].count(" ") - 1
+            is_passage = n_words >= rule.passage_words or length >= min(rule.passage_chars, len(item))
+            if is_passage and length >= rule.min_chars and costs.min() <= rule.budget(length):
+                found[start] = costs.min()
+                break
+    return found
+
+
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, min_chars=6, error_rate=0.25, q=3, passage_words=5)])
+def test_altered_excerpts_match_at_the_same_starts_as_in_a_full_alignment(rule, monkeypatch):
+    monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", 500)
+    draw, item, texts = random.Random(0), prose(40, 0), []
+    for seed in range(30):
+        start = draw.randrange(len(item) - 70)
+        excerpt = edited(item[start : start + draw.randint(60, 200)], draw.randrange(18), draw)
+        texts.append(normal_form(f"{prose(seed % 3, seed + 1)} {excerpt}"))
+
+    found = PassageIndex([item, prose(40, "other")], rule).search(pa.array(texts)).to_pylist()
+    assert any(found)
+    for text, runs in zip(texts, found):
+        expected = matching_starts(item, text, rule)
+        starts = [range(run["passage"], run["passage"] + run["n_found"]) for run in runs]
+        assert [start for run in starts for start in run] == list(expected)
+        assert [run["edits"] for run in runs] == [min(map(expected.get, run)) for run in starts]
+        assert all(0 < run["end"] <= len(text) for run in runs)
+
+
+def test_excerpts_are_found_at_every_offset(spark):
+    item = prose(60, 0)
+    words, windows = item.split(), [item[start : start + 100] for start in range(len(item) - 99)]
+    excerpts = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    # With ten edits in the middle, only the full hundred characters are within the edit rate.
+    excerpts += [*windows, *(window[:45] + "x" * 10 + window[55:] for window in windows)]
+    docs = docs_table(spark, [f"{prose(9, 1)} {excerpt} {prose(9, 2)}" for excerpt in excerpts])
+    found = find_contamination(docs, benchmark_table(spark, [(1, item), (2, prose(60, 3))]))
+    assert rows(found, "doc_id", "item_id") == [(doc_id, 1) for doc_id in range(len(excerpts))]
+
+
 @pytest.mark.parametrize("block_passages", [9, 20_000])
 def test_whole_altered_and_partial_items_are_found(spark, block_passages):
     item, other, short = prose(60, 0), prose(60, 1), prose(7, 2)
