@@ -51,7 +51,7 @@ class LineSimilarity:
     def band_keys(self, lines: DataFrame) -> DataFrame:
         """The ``buckets`` of every ``line_id``, one per band.
 
-        Each shingle is hashed once. The signature takes the minimum of that hash under evenly spaced XOR masks.
+        Every value of the signature hashes the shingles anew with a seed of its own, so that the bands are independent.
         """
         stride = _CHAR_BYTES * _SHINGLES_PER_ROW
         rows = (
@@ -63,10 +63,9 @@ class LineSimilarity:
         places = [F.least(F.col("head").bitwiseOR(offset), "last") for offset in range(1, stride, _CHAR_BYTES)]
         hashes = {f"h{step}": self._shingle(F.col("chars"), place) for step, place in enumerate(places)}
 
-        size = self.bands * self.rows_per_band
-        masks = [(index << 64) // size - (1 << 63) + 1 for index in range(size)]
-        masked = [", ".join(f"{name} ^ {mask}L" for name in hashes) for mask in masks]
-        signature = [F.expr(f"min(least({values}))") for values in masked]
+        seeds = range(self.bands * self.rows_per_band)
+        seeded = [", ".join(f"xxhash64({seed}, {name})" for name in hashes) for seed in seeds]
+        signature = [F.expr(f"min(least({values}))") for values in seeded]
         keys = [F.xxhash64(F.lit(band), *signature[band :: self.bands]) for band in range(self.bands)]
         return rows.withColumns(hashes).groupBy("line_id").agg(F.array(*keys).alias("buckets"))
 

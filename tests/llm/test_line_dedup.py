@@ -82,6 +82,16 @@ def test_the_bands_find_nearly_all_pairs_just_above_the_threshold(spark, similar
     assert len(pairs) > 500 and found / len(pairs) >= 0.985
 
 
+@pytest.mark.parametrize("length", [12, 16, 21, 26, 36, 40])
+def test_the_bands_find_nearly_all_pairs_of_short_lines(spark, similarity, length):
+    cut = (length - RULE.shingle_chars + 1) // 5
+    lines = [prose(20, seed)[:length] for seed in range(3_000)]
+    pairs = [(line, line[:-cut]) for line in lines if jaccard(shingles(line), shingles(line[:-cut])) >= RULE.threshold]
+    buckets = buckets_of(spark, similarity, list(itertools.chain(*pairs)))
+    found = sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2]))
+    assert len(pairs) > 2_500 and found / len(pairs) >= 0.985
+
+
 def test_equal_shingle_sets_have_equal_buckets_however_long_the_lines(spark, similarity):
     lines = [" ".join([prose(4, seed)] * times) for seed in range(50) for times in (3, 300)]
     buckets = buckets_of(spark, similarity, lines)
