@@ -4,7 +4,7 @@ Passages are compared with templates by the cosine of sparse TF-IDF vectors, com
 weighed by how few templates use them, so the words that tell licences apart decide.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.partitioning import as_lookup
@@ -12,31 +12,31 @@ from clicktrail.sources.scratch import materialize, supersede
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
 
-# A passage without any of these words is no statement about a licence.
-LEGAL_WORDS = (
-    r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|(?:released|distributed) under"
-)
-
 _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 _SENTENCE_BREAK = r"\n|[.!?] "
 
 
-def _passages(files: DataFrame, legal_words: str) -> DataFrame:
-    """The header blocks, sentences and whole licence files that use legal words, wherever in a file they stand."""
+def _terms() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
+
+
+def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
+    """The header blocks, sentences and whole licence files that use a key term, wherever in a file they stand."""
+    has_key_term = F.exists(_terms(), lambda term: term.isin(key_terms))
     whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array())
     parts = F.concat(whole, F.split("text", _PARAGRAPH_BREAK), F.split("text", _SENTENCE_BREAK))
     return (
-        files.where(F.col("text").rlike(legal_words))
+        files.where(has_key_term)
         .select("file_key", F.explode(parts).alias("text"))
-        .where(F.col("text").rlike(legal_words))
+        .where(has_key_term)
         .withColumn("text_key", F.xxhash64("text"))
     )
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` in each distinct text."""
-    terms = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)).alias("term")
+    terms = F.explode(_terms()).alias("term")
     counted = texts.dropDuplicates(["text_key"]).select("text_key", terms).groupBy("text_key", "term").count()
     return counted.select("text_key", "term", (1 + F.log("count")).alias("tf"))
 
@@ -57,9 +57,20 @@ def _template_vectors(templates: DataFrame) -> tuple[DataFrame, Column]:
     return vectors.select("template", "license", "size", "term", "idf", "weight"), idf(F.lit(0))
 
 
-def _nearest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
+def _key_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage needs one to reach ``min_similarity`` with any template.
+
+    The cosine is at most the share of a template's size that lies in the terms it has in common with the passage. So
+    each template gives terms until the rest falls short. Any order is exact; long and rare terms let least prose pass.
+    """
+    order = Window.partitionBy("template").orderBy(F.length("term") * F.col("idf"), "term")
+    bound = F.sqrt(F.sum(F.col("weight") ** 2).over(order)) / F.col("size")
+    needed = vectors.withColumn("bound", bound).where(F.col("bound") >= min_similarity - 1e-6)
+    return sorted(term for (term,) in needed.select("term").distinct().collect())
+
+
+def _nearest_templates(passages: DataFrame, vectors: DataFrame, unknown_idf: Column) -> DataFrame:
     """For each distinct passage, the ``license``, ``similarity`` and ``size`` of the most similar template."""
-    vectors, unknown_idf = _template_vectors(templates)
     users = F.collect_list(F.struct("template", "license", "size", "weight"))
     postings = materialize(vectors.groupBy("term").agg(F.first("idf").alias("idf"), users.alias("users")))
 
@@ -77,14 +88,16 @@ def _nearest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     return supersede(nearest.select("text_key", "best.*"), postings)
 
 
-def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: float, legal_words: str) -> DataFrame:
+def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The licence that each file states itself. Of several, the match with the most evidence wins."""
-    passages = materialize(_passages(files, legal_words))
-    nearest = _nearest_templates(passages, templates)
+    vectors, unknown_idf = _template_vectors(templates)
+    vectors = materialize(vectors)
+    passages = materialize(_passages(files, _key_terms(vectors, min_similarity)))
+    nearest = _nearest_templates(passages, vectors, unknown_idf)
     matched = passages.join(nearest.where(F.col("similarity") >= min_similarity), "text_key")
     best = F.max(F.struct(F.col("similarity") * F.col("size"), "license", "similarity")).alias("best")
     stated = matched.groupBy("file_key").agg(best).select("file_key", "best.license", "best.similarity")
-    return supersede(stated, passages, nearest)
+    return supersede(stated, vectors, passages, nearest)
 
 
 def _directory(path: Column) -> Column:
@@ -106,9 +119,7 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
     return offered.groupBy("directory").agg(F.max_by("above", "depth").alias("above"))
 
 
-def scan_licenses(
-    files: DataFrame, templates: DataFrame, min_similarity: float = 0.7, legal_words: str = LEGAL_WORDS
-) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """One row per row of ``files`` (``doc_id``, ``path``, ``text``), judged by ``templates`` (``license``, ``text``).
 
     The columns are ``doc_id``, ``path``, ``license``, ``origin`` (``license_file``, ``header`` or ``inherited``), the
@@ -120,7 +131,7 @@ def scan_licenses(
     no rows.
     """
     files = files.select("doc_id", "path", "text", F.xxhash64("doc_id", "path").alias("file_key"))
-    stated = _stated_licenses(files, templates, min_similarity, legal_words)
+    stated = _stated_licenses(files, templates, min_similarity)
     placed = files.drop("text").join(stated, "file_key", "left").withColumn("directory", _directory(F.col("path")))
     placed = supersede(placed, stated)
 

@@ -1,12 +1,14 @@
 """All files and copyright holders here are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
 
+from clicktrail.llm import licenses
 from clicktrail.llm.license_templates import NOTICES, common_templates
 from clicktrail.llm.licenses import scan_licenses
 from clicktrail.sources.tables import literal_table
@@ -74,6 +76,28 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert rows(scanned, "license", "similarity") == [("A", pytest.approx(cosine))] * 2
 
 
+def test_the_bare_name_of_a_licence_is_recognised_and_handed_down(spark):
+    files = [("LICENSE", NOTICES["MIT"]), ("a/COPYING", "CC BY-NC 4.0"), ("a/b.c", ""), ("c.c", "# CC BY-NC 4.0\nf()")]
+    table = files_table(spark, [(doc_id, *file) for doc_id, file in enumerate(files)])
+    assert rows(scan_licenses(table, common_templates(spark)), "doc_id", "license", "origin") == [
+        (0, "MIT", "license_file"),
+        (1, "CC-BY-NC-4.0", "license_file"),
+        (2, "CC-BY-NC-4.0", "inherited"),
+        (3, "CC-BY-NC-4.0", "header"),
+    ]
+
+
+@pytest.mark.parametrize("min_similarity", [0.4, 0.7])
+def test_the_key_terms_lose_no_passage_that_is_similar_enough(spark, monkeypatch, min_similarity):
+    draw, templates = random.Random(0), common_templates(spark)
+    samples = [text.split() for (text,) in rows(templates, "text")] * 5
+    texts = [" ".join(draw.sample(words, draw.randint(1, len(words)))) for words in samples]
+    table = files_table(spark, [(doc_id, None, text) for doc_id, text in enumerate(texts)])
+    filtered = rows(scan_licenses(table, templates, min_similarity), "doc_id", "license")
+    monkeypatch.setattr(licenses, "_key_terms", lambda vectors, _: list({term for (term,) in rows(vectors, "term")}))
+    assert filtered == rows(scan_licenses(table, templates, min_similarity), "doc_id", "license")
+
+
 def test_empty_tables(spark):
     no_templates = literal_table(spark, [], "license string, text string")
     assert scan_licenses(files_table(spark, []), no_templates).count() == 0
