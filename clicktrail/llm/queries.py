@@ -7,17 +7,21 @@ from clicktrail.llm.decontamination import find_contamination
 from clicktrail.llm.jaccard_join import near_duplicate_classes
 from clicktrail.llm.line_arrays import ArrowLineSimilarity
 from clicktrail.llm.line_dedup import dedup_lines
+from clicktrail.llm.near_dedup import near_copy_components
 from clicktrail.llm.packing import pack_documents
 from clicktrail.llm.quality_classifier import QualityClassifier
 from clicktrail.llm.quality_rules import judge_documents
+from clicktrail.llm.resampling import HashedNgrams, importance_ranks
 from clicktrail.llm.rows import whole_text
 from clicktrail.llm.sharding import record_size, write_shards
+from clicktrail.llm.signature_index import NearCopyRule
 from clicktrail.llm.tokenizing import tokenizer_file
 from clicktrail.sources.scratch import scratch_path
 from clicktrail.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 N_SHARDS = 8
+SAMPLING_SEED = 2024
 
 
 def held_out() -> Column:
@@ -76,3 +80,14 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """List every document that holds a passage of a benchmark item, with that item."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth by these weights."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return importance_ranks(docs, target, HashedNgrams(max_words=1), seed=SAMPLING_SEED)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its component of near copies by 4-word shingles, and keep the first of each."""
+    return near_copy_components(read_table(spark, folder, "documents"), NearCopyRule(shingle_words=4))
