@@ -4,10 +4,14 @@ A user's visits are ordered by ``unix_ts``, then ``event_seq``, and a pause of `
 starts a new session. One shared account can own much of the log, so no window here runs over a user's
 raw visits. Time is cut into *slots* as long as the gap. All visits of a user in one slot belong to one
 session, so sessions are numbered on one summary row per user and slot, and the visits join that summary.
+A session that never ends is treated alike: its visits are ordered hour by hour, and summaries link the hours.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clicktrail.errors import require_columns
 from clicktrail.functions.times import HOUR, floor_to
@@ -37,6 +41,17 @@ def complete_visits(visits: DataFrame) -> DataFrame:
     return visits.where(is_complete_visit())
 
 
+def visit_order(visits: DataFrame) -> Column:
+    """One value that orders like ``unix_ts``, then ``event_seq``.
+
+    Whole numbers are packed into a decimal. That has a fixed width, so Spark finds the first or last visit of each
+    group in a hash table, whereas a struct makes it sort all rows. Any other ``event_seq`` needs the struct.
+    """
+    if all(isinstance(visits.schema[name].dataType, IntegralType) for name in VISIT_ORDER):
+        return F.expr(f"unix_ts * {2**64}BD + event_seq")
+    return F.struct(*VISIT_ORDER)
+
+
 def time_spans(visits: DataFrame, slot: Column | str, *measures: Column) -> DataFrame:
     """One row per user and ``slot``, with ``first_ts``, ``last_ts`` and any further ``measures``."""
     return visits.groupBy("user_id", slot).agg(
@@ -77,10 +92,11 @@ def clean_visits(visits: DataFrame, gap: int = SESSION_GAP, min_items: int = 2)
         varied = F.min("lowest").over(session) < F.max("highest").over(session)
         slots = slots.withColumn("varied", varied).where("varied")
 
-    order = F.struct(*VISIT_ORDER)
+    order = visit_order(slotted)
     carried = [name for name in slotted.columns if name not in (*VISIT, "_slot")]
+    # The slots grow with the log and are never broadcast. The log is shuffled while they are being numbered.
     clean = (
-        slotted.join(slots.select(*SESSION, "_slot"), ["user_id", "_slot"])
+        slotted.join(slots.select(*SESSION, "_slot").hint("merge"), ["user_id", "_slot"])
         .groupBy(*SESSION, "item_id")
         .agg(F.min("unix_ts").alias("unix_ts"), *(F.min_by(f"`{name}`", order).alias(name) for name in carried))
     )
@@ -120,14 +136,41 @@ def with_event_time(visits: DataFrame) -> DataFrame:
     return visits.withColumn("ts", F.timestamp_seconds("unix_ts"))
 
 
+def _by_hour(
+    visits: DataFrame, keys: Sequence[str], summary: Column, across: Callable[[Column, WindowSpec], Column]
+) -> tuple[DataFrame, WindowSpec]:
+    """Prepare a window over ``keys`` in visit order that no task has to hold whole, as it restarts every hour.
+
+    Each hour of a group has a ``summary``. Its visits get in ``_across`` what ``across`` makes of the summaries in
+    their order. That should be null for a group within one hour, which keeps the joined table small.
+    """
+    visits, hour = visits.withColumn("_hour", floor_to("unix_ts", HOUR)), [*keys, "_hour"]
+    link = across(F.col("summary"), Window.partitionBy(*keys).orderBy("_hour"))
+    links = visits.groupBy(*hour).agg(summary.alias("summary")).select(*hour, link.alias("_across"))
+    return visits.join(links.dropna(subset="_across"), hour, "left"), Window.partitionBy(*hour).orderBy(*VISIT_ORDER)
+
+
 def with_positions(clean: DataFrame) -> DataFrame:
-    """Add ``pos``, the place from 1 in the clean session, which holds no item twice."""
-    return clean.withColumn("pos", F.row_number().over(Window.partitionBy(*SESSION).orderBy(*VISIT_ORDER)))
+    """Add ``pos``, the place from 1 in the clean session: the rank within the hour plus the visits of earlier hours."""
+
+    def prefix_sum(n_visits: Column, hours: WindowSpec) -> Column:
+        return F.sum(n_visits).over(hours.rowsBetween(Window.unboundedPreceding, -1))
+
+    clean, in_hour = _by_hour(clean, SESSION, F.count("*"), prefix_sum)
+    pos = F.row_number().over(in_hour) + F.coalesce("_across", F.lit(0))
+    return clean.withColumn("pos", pos.cast("int")).drop("_hour", "_across")
+
+
+def with_following(visits: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add as ``name`` the non-null ``column`` of the next visit with the same ``keys``; null for the last one."""
+    first = F.min_by(column, visit_order(visits))
+    visits, in_hour = _by_hour(visits, keys, first, lambda first, hours: F.lead(first).over(hours))
+    return visits.withColumn(name, F.coalesce(F.lead(column).over(in_hour), "_across")).drop("_hour", "_across")
 
 
 def summarize_sessions(clean: DataFrame) -> DataFrame:
     """One row per session: ``n_visits``, ``start_ts``, ``end_ts``, ``entry_item`` and ``exit_item``."""
-    order = F.struct(*VISIT_ORDER)
+    order = visit_order(clean)
     return clean.groupBy(*SESSION).agg(
         F.count("*").alias("n_visits"),
         F.min("unix_ts").alias("start_ts"),
@@ -148,8 +191,7 @@ def session_sequences(clean: DataFrame) -> DataFrame:
 
 def transition_counts(clean: DataFrame) -> DataFrame:
     """How often (``n``) ``next_id`` directly follows ``item_id`` within a session."""
-    following = F.lead("item_id").over(Window.partitionBy(*SESSION).orderBy(*VISIT_ORDER))
-    steps = clean.select("item_id", following.alias("next_id")).dropna()
+    steps = with_following(clean, SESSION, "item_id", "next_id").dropna(subset="next_id")
     return steps.groupBy("item_id", "next_id").agg(F.count("*").alias("n"))
 
 

@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -12,8 +13,12 @@ from clicktrail.operators.sessions import (
     condense,
     session_sequences,
     sessionize,
+    summarize_sessions,
     transition_counts,
+    with_following,
+    with_positions,
 )
+from clicktrail.sources.tables import literal_table
 from tests.support import physical_plan, rows, visits_table
 
 GAP = 10
@@ -99,3 +104,38 @@ def test_counting_reads_only_the_columns_it_needs(spark, data_dir):
     plan = physical_plan(clean_visits(visits).groupBy("item_id").count())
     assert "IsNotNull(user_id)" in plan
     assert not any(unneeded in plan for unneeded in ("event_seq", "interaction", "received_at", "SortAggregate"))
+
+
+def test_first_visits_and_exits_are_found_without_sorting_the_log(spark, data_dir):
+    clean = clean_visits(spark.read.parquet(f"{data_dir}/sf0.001/visits.parquet"))
+    assert "SortAggregate" not in physical_plan(clean) + physical_plan(summarize_sessions(clean))
+
+
+@pytest.mark.parametrize("time", [-62_135_596_800, -1, 253_402_300_798, 2**61])
+@pytest.mark.parametrize("event_seq", ["event_seq", "struct('file', event_seq)"])
+def test_ties_follow_event_seq_over_its_whole_range(spark, time, event_seq):
+    lowest, highest = -(2**63), 2**63 - 1
+    in_order = [(time, -1), (time, 0), (time, highest - 1), (time, highest), (time + 1, lowest), (time + 1, lowest + 1)]
+    log = [
+        (user, item, *visit, place)
+        for user, (earlier, later) in enumerate(itertools.pairwise(in_order))
+        for item, visit, place in [(9, later, 2), (9, earlier, 1), (8, later, 2)]
+    ]
+    visits = literal_table(spark, log, "user_id long, item_id long, unix_ts long, event_seq long, place int")
+    clean = clean_visits(visits.withColumn("event_seq", F.expr(event_seq)))
+    assert rows(clean, "item_id", "place") == [(8, 2)] * 5 + [(9, 1)] * 5
+    assert rows(summarize_sessions(clean), "entry_item", "exit_item") == [(9, 8)] * 5
+
+
+def test_positions_and_successors_run_on_across_hours(spark):
+    """Times fall on both sides of the full hours, often tie, leave hours out and begin before 1970."""
+    draw = random.Random(0)
+    times = [3600 * hour + second for hour in (-3, -2, 0, 1, 5, 20, 21) for second in (-1, 0, 1)]
+    clean = clean_visits(visits_table(spark, [(item % 4, item, draw.choice(times)) for item in range(200)]))
+    expected = [
+        (item, place, following)
+        for *_, items in rows(session_sequences(clean))
+        for place, (item, following) in enumerate(itertools.pairwise([*items, None]), start=1)
+    ]
+    placed = with_following(with_positions(clean), SESSION, "item_id", "next_id")
+    assert rows(placed, "item_id", "pos", "next_id") == sorted(expected)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators.dimensions import enrich, item_catalog, user_directory
-from clicktrail.operators.sessions import clean_visits, sessionize
+from clicktrail.operators.sessions import SESSION, clean_visits, sessionize, with_following, with_positions
 from clicktrail.partitioning import drop_nearby_copies
 from clicktrail.session import DEFAULTS, configured
 from clicktrail.sources.deliveries import session_rows
@@ -52,6 +52,14 @@ def test_a_hot_user_is_sessionized_by_many_tasks(visits):
     assert largest_share(sessionize(visits)) < 0.1
 
 
+def test_one_endless_session_is_numbered_and_stepped_through_by_many_tasks(numbers):
+    clean = numbers.selectExpr("7L user_id", "0L session_id", "id item_id", "id * 20 unix_ts", "id event_seq")
+    numbered, followed = with_positions(clean), with_following(clean, SESSION, "item_id", "next_id")
+    assert largest_share(numbered) < 0.15 and largest_share(followed) < 0.15
+    assert numbered.where("pos = item_id + 1").count() == ROWS
+    assert rows(followed.where("next_id IS DISTINCT FROM item_id + 1"), "item_id", "next_id") == [(ROWS - 1, None)]
+
+
 def test_cleaning_splits_a_hot_user(visits):
     clean = clean_visits(visits)
     clean.collect()
