@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from clicktrail.jobs.analysis import analyze
 from clicktrail.operators import sketches, statistics, traffic
 from clicktrail.operators.audit import audit_inputs
+from clicktrail.operators.paths import frequent_paths
 from clicktrail.operators.sessions import clean_visits, summarize_sessions
+from clicktrail.operators.watching import watch_time
 from clicktrail.plans.inputs import Inputs
 from clicktrail.sources.other_logs import json_log_visits
 from clicktrail.sources.scratch import materialize, scratch_path
@@ -101,6 +103,16 @@ def trending_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return traffic.trending_items(data.clean, data.catalog)
 
 
+def frequent_click_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The routes of any length that ten or more sessions take, and how many go on or end at each step."""
+    return frequent_paths(Inputs(spark, sf_dir).clean)
+
+
+def performer_watch_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each item's total watch time and its largest audience at one moment."""
+    return watch_time(Inputs(spark, sf_dir).visits)
+
+
 def approx_audience_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct users per category by day, week and all time, from stored daily sketches."""
     data = Inputs(spark, sf_dir)

@@ -1,6 +1,6 @@
 """The report queries in DuckDB SQL."""
 
-from clicktrail.plans.inputs_sql import CLEAN, ITEM_COUNTS, cleaned, sessions, utc_date
+from clicktrail.plans.inputs_sql import CLEAN, COMPLETE, ITEM_COUNTS, cleaned, sessions, utc_date
 
 _EXITS = """
 exits AS (
@@ -147,3 +147,35 @@ cohorts AS (SELECT cohort_week, count(*) AS cohort_users FROM members GROUP BY c
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no, cohort_users, count(*) AS active_users,
     active_users / cohort_users AS retention
 FROM weeks JOIN members USING (user_id) JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""
+
+FREQUENT_CLICK_PATHS = f"""
+WITH RECURSIVE {CLEAN},
+held AS (
+    SELECT user_id, session_id, pos, length, 1 AS n_items, item_id::TEXT AS item_path, 0::BIGINT AS n_before,
+        count(*) OVER (PARTITION BY item_id) AS n_sessions
+    FROM clean
+    UNION ALL
+    SELECT held.user_id, held.session_id, step.pos, held.length, n_items + 1, item_path || ',' || item_id, n_sessions,
+        count(*) OVER (PARTITION BY item_path, item_id)
+    FROM held JOIN clean step
+        ON step.user_id = held.user_id AND step.session_id = held.session_id AND step.pos = held.pos + 1
+    WHERE n_sessions >= 10)
+SELECT item_path, n_items, n_sessions, count(DISTINCT user_id) AS n_users, count(*) FILTER (pos = length) AS n_exits,
+    n_sessions / n_before AS step_rate
+FROM held WHERE n_items >= 2 AND n_sessions >= 10 GROUP BY item_path, n_items, n_sessions, n_before"""
+
+PERFORMER_WATCH_TIME = f"""
+WITH kept AS (SELECT user_id, item_id, unix_ts, min(event_seq) AS event_seq FROM visits WHERE {COMPLETE} GROUP BY ALL),
+periods AS (
+    SELECT item_id, unix_ts, lead(unix_ts) OVER (PARTITION BY user_id ORDER BY unix_ts, event_seq) - unix_ts AS pause,
+        if(pause < 28800, pause, NULL) AS seconds
+    FROM kept),
+audiences AS (
+    SELECT item_id, moment, (sum(change) OVER (PARTITION BY item_id ORDER BY moment))::BIGINT AS viewers
+    FROM (
+        SELECT item_id, unnest([unix_ts, unix_ts + seconds]) AS moment, unnest([1, -1]) AS change
+        FROM periods WHERE seconds > 0)),
+peaks AS (SELECT * FROM audiences QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY viewers DESC, moment) = 1)
+SELECT item_id, count(*) AS n_visits, count(seconds) AS n_timed, coalesce(sum(seconds), 0)::BIGINT AS watch_seconds,
+    coalesce(viewers, 0) AS peak_viewers, moment AS peak_ts
+FROM periods LEFT JOIN peaks USING (item_id) GROUP BY item_id, viewers, moment"""
