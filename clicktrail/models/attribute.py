@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktrail.errors import require_columns
 from clicktrail.operators.dimensions import attributes_of, item_labels
-from clicktrail.operators.label_search import best_matches, count_matches, match_score
+from clicktrail.operators.label_search import LabelIndex, best_matches, count_matches, match_score
 from clicktrail.operators.labels import combine_matrices, label_counts, with_probabilities
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import as_answers, seeds_of
 from clicktrail.partitioning import as_lookup, spread
-from clicktrail.sources.scratch import materialize, materialize_all
+from clicktrail.session import side_by_side
+from clicktrail.sources.scratch import materialize, materialize_all, scratch_path
 from clicktrail.sources.tables import read_stored, write_tables
 
 ATTRIBUTE_TOP_N = 5
@@ -26,10 +29,13 @@ class AttributeModel:
     Every attribute of a seed adds its matrix row to the request's profile. Labels share one namespace, so
     brown hair in a seed also favours brown eyes. The matrices need not be diagonal: those of
     ``session_label_counts`` work as well.
+
+    A saved model has its ``stored_index``, and answers without writing anything. Any other builds the index once.
     """
 
     matrices: DataFrame
     catalog: DataFrame
+    stored_index: LabelIndex | None = None
 
     @classmethod
     def train(cls, visits: DataFrame, catalog: DataFrame) -> AttributeModel:
@@ -39,11 +45,18 @@ class AttributeModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> AttributeModel:
         """Read a saved model."""
-        return cls(read_stored(spark, f"{folder}/label_matrices"), read_stored(spark, f"{folder}/catalog"))
+        matrices, catalog = (read_stored(spark, f"{folder}/{name}") for name in ("label_matrices", "catalog"))
+        return cls(matrices, catalog, LabelIndex.load(spark, folder))
 
     def save(self, folder: str) -> None:
-        """Store everything that recommending needs, and the combined matrix."""
-        write_tables(folder, label_matrices=self.matrices, combined_labels=self.combined, catalog=self.catalog)
+        """Store everything that recommending needs, the label index included, and the combined matrix."""
+        tables = {"label_matrices": self.matrices, "combined_labels": self.combined, "catalog": self.catalog}
+        side_by_side(self.catalog.sparkSession, lambda: write_tables(folder, **tables), lambda: self._index_in(folder))
+
+    @cached_property
+    def index(self) -> LabelIndex:
+        """The candidates, filed by their trained labels."""
+        return self.stored_index or self._index_in(scratch_path(self.catalog.sparkSession, "label_index"))
 
     @property
     def combined(self) -> DataFrame:
@@ -59,7 +72,7 @@ class AttributeModel:
 
         Any other item with a trained label is a candidate, even if it scores 0.
         """
-        return best_matches(requests, self._profile_arrays, self._candidates(), self._width, top_n)
+        return best_matches(requests, self._profile_arrays(requests), self.index, self._width, top_n)
 
     def answer(self, requests: DataFrame, top_n: int = ATTRIBUTE_TOP_N) -> DataFrame:
         """The recommendations as one ``recommended`` array per request."""
@@ -70,7 +83,8 @@ class AttributeModel:
 
         Pairs whose request has no listed seed, or whose item has no trained label, are left out.
         """
-        described = pairs.join(self._candidates(), "item_id").join(self._profile_arrays(requests), "query_id")
+        described = pairs.join(as_lookup(self._candidates()), "item_id")
+        described = described.join(self._profile_arrays(requests), "query_id")
         return described.select(*pairs.columns, match_score("item_labels").alias("score"))
 
     def target_ranks(self, cases: DataFrame) -> DataFrame:
@@ -78,7 +92,7 @@ class AttributeModel:
 
         The last three place the target among all candidates, and are null if it is not one.
         """
-        candidates = self._candidates()
+        candidates = materialize(self._candidates())
         targets = (
             cases.where(~F.array_contains("item_ids", F.col("target")))
             .select("query_id", F.col("target").alias("item_id"))
@@ -97,7 +111,7 @@ class AttributeModel:
             .select("query_id", F.lit(-1), -(lead > 0).cast("long"), -(lead == 0).cast("long"))
         )
         counts = (
-            count_matches(profiles, candidates, self._width)
+            count_matches(profiles, self.index, self._width)
             .union(seed_corrections)
             .groupBy("query_id")
             .agg(*(F.sum(name).alias(name) for name in ("n_all", "n_higher", "n_equal")))
@@ -131,9 +145,12 @@ class AttributeModel:
     def _width(self) -> int:
         return len(attributes_of(self.catalog))
 
+    def _index_in(self, folder: str) -> LabelIndex:
+        return LabelIndex.write(self._candidates(), self._width, folder)
+
     def _candidates(self) -> DataFrame:
         trained = self.matrices.select(F.col("col_label").alias("label"))
-        return materialize(
+        return (
             item_labels(self.catalog)
             .join(trained, "label", "left_semi")
             .groupBy("item_id")
@@ -142,6 +159,7 @@ class AttributeModel:
 
     def _label_weights(self, requests: DataFrame) -> DataFrame:
         """Weights by request and label. A listed seed without trained labels leaves a null label."""
+        require_columns(requests, ["query_id", "item_ids"], "the request table")
         rows = item_labels(self.catalog).join(
             self.matrices.withColumnRenamed("row_label", "label"), ["attribute", "label"]
         )

@@ -9,16 +9,21 @@ subsets of its own labels under which something is filed. Its cost therefore dep
 seeds are, and not on the size of the catalog.
 """
 
+from __future__ import annotations
+
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.ranking import top_k
-from clicktrail.operators.requests import first_unseen, from_shortlists, shortlists
-from clicktrail.partitioning import as_lookup
-from clicktrail.sources.scratch import materialize
+from clicktrail.operators.ranking import rank_within, top_k
+from clicktrail.operators.requests import first_unseen
+from clicktrail.session import side_by_side
+from clicktrail.sources.tables import read_stored, write_table
+
+PAGE_ITEMS = 256
 
 
 def subsets(members: Sequence) -> Iterator[tuple]:
@@ -33,8 +38,45 @@ def _filed(candidates: DataFrame, width: int) -> DataFrame:
     return candidates.withColumn("label_set", F.explode(F.array_distinct(F.array(*label_sets))))
 
 
-def _matching_sets(profiles: DataFrame, index: DataFrame, width: int) -> DataFrame:
-    """One row for each profile and each row of ``index`` whose ``label_set`` lies within the profile.
+class LabelIndex(NamedTuple):
+    """All candidates under every ``label_set``, ranked as ties are broken: by smallest label, then by id.
+
+    ``label_sets`` has the ``n_items`` of each set. ``label_pages`` holds its whole ranking, with at most ``PAGE_ITEMS``
+    in the ``shortlist`` and the ``first_labels`` of one ``page``, so it serves requests and answers of any length.
+    """
+
+    label_sets: DataFrame
+    label_pages: DataFrame
+
+    @classmethod
+    def write(cls, candidates: DataFrame, width: int, folder: str) -> LabelIndex:
+        """Build the index in ``folder``, each table in the subfolder of its name."""
+        filed = _filed(candidates, width).select("label_set", F.get("item_labels", 0).alias("first_label"), "item_id")
+
+        def write_sets() -> DataFrame:
+            return write_table(filed.groupBy("label_set").agg(F.count("*").alias("n_items")), f"{folder}/label_sets")
+
+        def write_pages() -> DataFrame:
+            ranked = rank_within(filed, ["label_set"], ["first_label", "item_id"])
+            entries = F.sort_array(F.collect_list(F.struct("rank", "item_id", "first_label")))
+            pages = ranked.groupBy("label_set", _page_of(F.col("rank")).alias("page"))
+            pages = pages.agg(entries["item_id"].alias("shortlist"), entries["first_label"].alias("first_labels"))
+            return write_table(pages, f"{folder}/label_pages")
+
+        return cls(*side_by_side(candidates.sparkSession, write_sets, write_pages))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LabelIndex:
+        """Read a written index."""
+        return cls(*(read_stored(spark, f"{folder}/{name}") for name in cls._fields))
+
+
+def _page_of(rank: Column) -> Column:
+    return F.floor((rank - 1) / PAGE_ITEMS)
+
+
+def _matching_sets(profiles: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """One row for each profile and each row of ``sets`` whose ``label_set`` lies within the profile.
 
     Sets grow by one label at a time, and those that no item has are dropped at once. The weights of a set's
     labels are in ``weight_0``, ``weight_1`` and so on, which are null beyond its size.
@@ -47,7 +89,7 @@ def _matching_sets(profiles: DataFrame, index: DataFrame, width: int) -> DataFra
             grown.withColumn("pick", F.explode(F.sequence(F.least(F.col("pick") + 1, end), end)))
             .withColumn("label_set", F.concat("label_set", F.slice("labels", F.col("pick") + 1, 1)))
             .withColumn(f"weight_{step}", F.get("weights", "pick"))
-            .join(index, "label_set", "inner" if step == width - 1 else "left_semi")
+            .join(sets, "label_set", "inner" if step == width - 1 else "left_semi")
         )
     return grown.drop("labels", "weights", "pick")
 
@@ -56,49 +98,31 @@ def _set_weights(width: int) -> list[Column]:
     return [F.col(f"weight_{step}") for step in range(width)]
 
 
-def _tie_break() -> list[Column | str]:
-    return [F.get("item_labels", 0), "item_id"]
-
-
-def best_matches(
-    requests: DataFrame, profiles_of: Callable[[DataFrame], DataFrame], candidates: DataFrame, width: int, top_n: int
-) -> DataFrame:
+def best_matches(requests: DataFrame, profiles: DataFrame, index: LabelIndex, width: int, top_n: int) -> DataFrame:
     """The best ``top_n`` candidates outside each request: by ``score``, then smallest label, then id.
 
     All items filed under a set score at least its weight. So only the head of each set's list can win, and
-    once one list alone fills the answer, the lighter sets are not opened.
+    once one list alone fills the answer, the lighter sets are not opened. This is one plan that writes nothing.
     """
-    return from_shortlists(
-        requests,
-        top_n,
-        lambda depth: shortlists(_filed(candidates, width), ["label_set"], _tie_break(), depth),
-        lambda served, index: _search_index(served, profiles_of(served), index, candidates, width, top_n),
-    )
-
-
-def _search_index(
-    requests: DataFrame, profiles: DataFrame, index: DataFrame, candidates: DataFrame, width: int, top_n: int
-) -> DataFrame:
     score = sum((F.coalesce(weight, F.lit(0.0)) for weight in _set_weights(width)), F.lit(0.0))
-    fills_answer = F.col("n_listed") >= F.col("n_seeds") + top_n
-    sure_score = F.max(F.when(F.col("fills"), F.col("score")).otherwise(0.0)).over(Window.partitionBy("query_id"))
+    depth = F.col("n_seeds") + top_n
+    sure_score = F.max(F.when(F.col("n_items") >= depth, F.col("score")).otherwise(0.0))
     opened = (
-        _matching_sets(profiles, index.select("label_set", F.size("shortlist").alias("n_listed")), width)
-        .select("query_id", "label_set", score.alias("score"), fills_answer.alias("fills"))
-        .withColumn("sure_score", sure_score)
+        _matching_sets(profiles, index.label_sets, width)
+        .select("query_id", "label_set", "n_seeds", "n_items", score.alias("score"))
+        .withColumn("sure_score", sure_score.over(Window.partitionBy("query_id")))
         .where(F.col("score") >= F.col("sure_score"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(F.least(depth, "n_items")))))
     )
+    first_label = F.element_at("first_labels", F.array_position("shortlist", F.col("item_id")).cast("int"))
     scored = (
         opened.join(requests.select("query_id", "item_ids"), "query_id")
-        .join(index, "label_set")
-        .select("query_id", "score", F.explode(first_unseen("shortlist", top_n)).alias("item_id"))
-        .groupBy("query_id", "item_id")
+        .join(index.label_pages, ["label_set", "page"])
+        .withColumn("item_id", F.explode(first_unseen("shortlist", top_n)))
+        .groupBy("query_id", "item_id", first_label.alias("first_label"))
         .agg(F.max("score").alias("score"))
     )
-    shortlisted = index.select(F.explode("shortlist").alias("item_id"))
-    contenders = as_lookup(candidates.join(shortlisted, "item_id", "left_semi"))
-    order = [F.desc("score"), *_tie_break()]
-    ranked = top_k(scored.join(contenders, "item_id"), ["query_id"], order, top_n, "rec_rank")
+    ranked = top_k(scored, ["query_id"], [F.desc("score"), "first_label", "item_id"], top_n, "rec_rank")
     return ranked.select("query_id", "rec_rank", "item_id", "score")
 
 
@@ -110,13 +134,12 @@ def match_score(item_labels: Column | str) -> Column:
     )
 
 
-def count_matches(profiles: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+def count_matches(profiles: DataFrame, index: LabelIndex, width: int) -> DataFrame:
     """Per profile: ``n_all`` candidates, ``n_higher`` scoring above its ``target_score``, ``n_equal`` on it.
 
     A set's size counts the items with at least its labels. Inclusion and exclusion over its subsets turns
     these sizes into counts of the items that share exactly those labels with the profile.
     """
-    sizes = _filed(candidates, width).groupBy("label_set").agg(F.count("*").alias("n_items"))
     signed_size = F.col("n_items") * (1 - 2 * (F.size("label_set") % 2))
 
     def count_where(compare) -> Column:
@@ -127,7 +150,7 @@ def count_matches(profiles: DataFrame, candidates: DataFrame, width: int) -> Dat
         return F.sum(signed_size * sum(terms))
 
     return (
-        _matching_sets(profiles, materialize(sizes), width)
+        _matching_sets(profiles, index.label_sets, width)
         .groupBy("query_id")
         .agg(
             F.max("n_items").alias("n_all"),
