@@ -22,7 +22,7 @@ from clicktrail.operators.sessions import (
 from clicktrail.operators.similarity import CELL, visited_items
 from clicktrail.operators.wide_baskets import looked_up_products
 from clicktrail.partitioning import as_lookup, spread
-from clicktrail.sources.batches import HASH_PARTS, PART, BatchLog, KeyedTable, hash_part
+from clicktrail.sources.batches import PART, BatchLog, KeyedTable
 from clicktrail.sources.scratch import materialize, release
 
 _PAIR = ["item_a", "item_b"]
@@ -109,13 +109,12 @@ class SimilarityStore:
 
     Each batch stores the user-item cells that are new in it, and what these add to the pair counts. A user
     with more than ``max_narrow`` items leaves the counts, and is added from the cells when pairs are read.
-    Cells are filed by user in ``n_parts`` parts, and a batch reads only those of its own users.
+    Cells are sorted by user, and a batch reads only the pages that hold its own users.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_narrow: int = MAX_NARROW, n_parts: int = HASH_PARTS):
+    def __init__(self, spark: SparkSession, folder: str, max_narrow: int = MAX_NARROW):
         self._max_narrow = max_narrow
-        by_user = hash_part("user_id", n_parts)
-        self._cells = BatchLog(spark, f"{folder}/cells", "user_id long, item_id long", part=by_user)
+        self._cells = BatchLog(spark, f"{folder}/cells", "user_id long, item_id long", sorted_by=tuple(CELL))
         self._counts = BatchLog(spark, f"{folder}/pair_counts", "item_a long, item_b long, dot long")
 
     def apply(self, batch: int, visits: DataFrame) -> None:
@@ -123,10 +122,11 @@ class SimilarityStore:
         applied = self._counts.batches()
         if batch <= max(applied, default=-1):
             return
-        arrived = visited_items(complete_visits(visits))
-        parts = self._cells.parts_of(arrived)
-        self._cells.replace(batch, arrived.join(self._cells.read(applied, parts), CELL, "left_anti"))
-        self._counts.append(batch, self._count_changes(self._cells.read([*applied, batch], parts), batch))
+        arrived = materialize(visited_items(complete_visits(visits)))
+        earlier = self._cells.lookup(arrived, applied)
+        self._cells.replace(batch, arrived.join(earlier, CELL, "left_anti"))
+        self._counts.append(batch, self._count_changes(earlier.unionByName(self._cells.read([batch])), batch))
+        release(arrived)
 
     def pairs(self, earlier_batch: int, min_shared: int = 2) -> DataFrame:
         """Pairs with their ``shared_users`` and cosine now, and ``shared_before`` as of ``earlier_batch``."""
@@ -136,7 +136,7 @@ class SimilarityStore:
         pairs = materialize(overlaps(baskets, min_dot=min_shared, narrow_dots=counts))
         before = counts.where(is_earlier).join(pairs, _PAIR, "left_semi").select(*_PAIR, "dot")
         if baskets.wide is not None:
-            earlier_cells = baskets.wide.where(is_earlier)
+            earlier_cells = baskets.wide.members.where(is_earlier)
             already_wide = earlier_cells.groupBy("basket").count().where(F.col("count") > self._max_narrow)
             uncounted = earlier_cells.join(already_wide, "basket", "left_semi")
             before = before.union(looked_up_products(pairs, uncounted).select(*_PAIR, "dot"))

@@ -10,10 +10,14 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A list of up to so many values reaches Parquet value by value. Of a longer one, only the extremes skip pages.
+PUSHED_DOWN_VALUES = 128
+
 # Settings that change no result, and that the jobs also give to a session which they did not start.
 DEFAULTS = {
     # Joins on a hot user or item rely on adaptive execution to split their large partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_DOWN_VALUES),
 }
 
 SETTINGS = {

@@ -14,34 +14,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktrail.sources.filesystem import children, is_complete, size_in_bytes
+from clicktrail.sources.sorted_tables import key_filter, write_sorted
 from clicktrail.sources.tables import literal_table, write_table
 
 PART = "_part"
-HASH_PARTS = 16
 
 _FOLDER_NAME = re.compile(r"(batch|snapshot|merged|changes)=([0-9]+)")
 
 
-def hash_part(key: str, n_parts: int) -> Column:
-    """A ``part`` for tables that are looked up by an id. A stored table must keep its number of parts."""
-    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(n_parts))
-
-
 @dataclass(frozen=True, eq=False)
 class _BatchFolders:
-    """With ``part``, a whole number computed from a row, each batch is stored in one subfolder per value."""
+    """Batches can be laid out in one of two ways, so that a reader need not scan them.
+
+    With ``part``, a whole number computed from a row, each batch is stored in one subfolder per value. With
+    ``sorted_by``, its files are in the order of these columns, and rows can be looked up by the first of them.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     _: KW_ONLY
     part: Column | None = None
+    sorted_by: tuple[str, ...] = ()
 
-    def parts_of(self, rows: DataFrame) -> Column | None:
-        """A condition for ``read`` that leaves out the parts into which none of ``rows`` falls."""
-        if self.part is None or not self._folder_names():
-            return None
-        return F.col(PART).isin([part for (part,) in rows.select(self.part).distinct().collect()])
+    def _near(self, rows: DataFrame) -> Column | None:
+        """A condition for ``read`` that spares it the pages on which no key of ``rows`` can be."""
+        return key_filter(rows, self.sorted_by[0]) if self.sorted_by and self._folder_names() else None
 
     def _folder_names(self) -> list[tuple[int, str]]:
         """The number and name of every batch folder, whole or not, the newest first."""
@@ -50,15 +48,17 @@ class _BatchFolders:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        if self.part is None:
+        if self.sorted_by:
+            write_sorted(rows, folder, self.sorted_by)
+        elif self.part is None:
             write_table(rows, folder)
         else:
             write_table(rows.withColumn(PART, self.part).hint("rebalance", PART), folder, partition_by=PART)
 
-    def _scan(self, schema: str, base: str, folders: list[str], parts: Column | None) -> DataFrame:
+    def _scan(self, schema: str, base: str, folders: list[str], where: Column | None) -> DataFrame:
         reader = self.spark.read.schema(schema if self.part is None else f"{schema}, {PART} long")
         rows = reader.option("basePath", base).parquet(*folders)
-        return (rows if parts is None else rows.where(parts)).select(*StructType.fromDDL(schema).names)
+        return (rows if where is None else rows.where(where)).select(*StructType.fromDDL(schema).names)
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,11 +86,15 @@ class BatchLog(_BatchFolders):
         """Store ``rows`` as the given batch in any case, for a log whose batches another table confirms."""
         self._write(rows, self._folder(batch))
 
-    def read(self, batches: Iterable[int] | None = None, parts: Column | None = None) -> DataFrame:
+    def read(self, batches: Iterable[int] | None = None, where: Column | None = None) -> DataFrame:
         """The rows of the given batches, or of all whole ones, with their ``batch``."""
         folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
         schema = f"{self.schema}, batch long"
-        return self._scan(schema, self.path, folders, parts) if folders else literal_table(self.spark, [], schema)
+        return self._scan(schema, self.path, folders, where) if folders else literal_table(self.spark, [], schema)
+
+    def lookup(self, rows: DataFrame, batches: Iterable[int] | None = None) -> DataFrame:
+        """What ``read`` gives of a sorted log for the values of its first sort column that occur in ``rows``."""
+        return self.read(batches, self._near(rows)).join(rows, self.sorted_by[0], "left_semi")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -112,13 +116,13 @@ class KeyedTable(_BatchFolders):
         """The number of the newest whole batch, or -1."""
         return max(self._live_folders(), default=-1)
 
-    def read(self, parts: Column | None = None) -> DataFrame:
-        """The table as it is now, or the ``parts`` that meet a condition. Later batches do not change the result."""
-        return self._combine(self._layers(self._live_folders().values(), parts))
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or the keys or parts that meet a condition. Later batches do not change that."""
+        return self._combine(self._layers(self._live_folders().values(), where))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys that occur in ``rows``."""
-        return self.read(self.parts_of(rows)).join(rows, list(self.keys), "left_semi")
+        return self.read(self._near(rows)).join(rows, list(self.keys), "left_semi")
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge ``rows`` as the given batch, unless that or a later one is stored already."""
@@ -136,8 +140,8 @@ class KeyedTable(_BatchFolders):
         sizes = [size_in_bytes(self.spark, folder) for folder in live]
         return ("merged", live[:-1]) if sum(sizes[:-1]) < sum(sizes[-1:]) else ("snapshot", live)
 
-    def _layers(self, folders: Iterable[str], parts: Column | None = None) -> list[DataFrame]:
-        return [self._scan(self.schema, folder, [folder], parts) for folder in folders]
+    def _layers(self, folders: Iterable[str], where: Column | None = None) -> list[DataFrame]:
+        return [self._scan(self.schema, folder, [folder], where) for folder in folders]
 
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) > 1:

@@ -39,10 +39,10 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("path", path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
     """Store ``rows`` in place of the table at ``path``, and return the stored table."""
     spark = apply_defaults(rows.sparkSession)
-    replacing(rows, path).save(format="parquet", partitionBy=partition_by)
+    replacing(rows, path).save(format="parquet", partitionBy=partition_by, **options)
     mark_complete(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

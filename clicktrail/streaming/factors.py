@@ -1,25 +1,75 @@
 """Keeping a factor model fresh between full trainings."""
 
+from functools import partial, reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicktrail.models.factors import OTHER_SIDE, FactorModel, fold_in
+from clicktrail.models.factors import FactorModel, fold_in
+from clicktrail.operators.least_squares import OTHER_SIDE, gram_matrix
 from clicktrail.operators.sessions import complete_visits
 from clicktrail.operators.similarity import CELL, visited_items
-from clicktrail.partitioning import as_lookup
-from clicktrail.sources.batches import HASH_PARTS, BatchLog, KeyedTable, hash_part
-from clicktrail.sources.scratch import materialize, materialize_all, release, supersede
+from clicktrail.session import side_by_side
+from clicktrail.sources.batches import BatchLog, KeyedTable
+from clicktrail.sources.scratch import materialize, release, supersede
 from clicktrail.sources.tables import literal_table
 from clicktrail.streaming.job import StreamJob
 
 _CELL_SCHEMA = "user_id long, item_id long"
 
-Sides = dict[str, DataFrame]
 
+class _FactorTable:
+    """The stored ``factors`` and ``origin`` of one side, in the order of its ``key``, and their Gram matrix.
+
+    A fit needs the vectors of its own cells and that matrix, which is kept current by differences. So nothing here
+    scans the table. What is fitted stays pending until the batch is committed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, rank: int):
+        self._key, self._rank = key, rank
+        schema = f"{key} long, factors array<float>, origin string"
+        self.stored = KeyedTable(spark, f"{folder}/factors", schema, (key,), sorted_by=(key,))
+        self._grams = BatchLog(spark, f"{folder}/grams", "gram array<array<double>>")
+        self._pending: list[DataFrame] = []
+        self.gram = np.zeros((rank, rank))
+
+    def begin(self, trained: DataFrame) -> None:
+        """Go back to the last committed batch. The ``trained`` factors are batch 0."""
+        if self.stored.last_batch() < 0:
+            self.gram = gram_matrix(trained, self._rank)
+            self._pending = [trained.withColumn("origin", F.lit("trained"))]
+            self.commit(0)
+        else:
+            self.gram, self._pending = np.array(self._grams.read([self.stored.last_batch()]).first()["gram"]), []
+
+    def lookup(self, ids: DataFrame) -> DataFrame:
+        """The current rows of the ids that occur in a stored table."""
+        found = self.stored.lookup(ids)
+        for newer in self._pending:
+            found = newer.join(ids, self._key, "left_semi").unionByName(found.join(newer, self._key, "left_anti"))
+        return found
+
+    def put(self, fitted: DataFrame) -> None:
+        """Take over a scratch table with the new factors of ids that have none pending."""
+        before = self.stored.lookup(fitted).toDF(self._key, "old_factors", "old_origin")
+        origin = F.when(F.col("old_origin").isin("trained", "refreshed"), "refreshed").otherwise("new")
+        changes = fitted.join(before, self._key, "left").select(self._key, "factors", origin.alias("origin"))
+        signed = fitted.selectExpr("factors", "1 AS sign").union(before.selectExpr("old_factors", "-1"))
+        changes, difference = side_by_side(
+            fitted.sparkSession, partial(materialize, changes), partial(gram_matrix, signed, self._rank)
+        )
+        self.gram, self._pending = self.gram + difference, [*self._pending, changes]
+        release(fitted)
 
-def _overlaid(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
-    return newer.unionByName(older.join(newer, key, "left_anti"))
+    def commit(self, batch: int) -> None:
+        """Store what is pending as a batch, unless that is stored already. The factors confirm the Gram matrix."""
+        if self._pending and batch > self.stored.last_batch():
+            self._grams.replace(batch, literal_table(self.stored.spark, [(self.gram.tolist(),)], self._grams.schema))
+            self.stored.upsert(batch, reduce(DataFrame.unionByName, self._pending))
+        release(*self._pending)
+        self._pending = []
 
 
 class LiveFactors(StreamJob):
@@ -31,19 +81,21 @@ class LiveFactors(StreamJob):
 
     A new id whose partners are all new too is fitted as soon as one of them is, in this batch or a later one. Until
     then it has the mean of the trained factors, so every user and item of the log has a place in the model.
+
+    The first batch copies the model and the matrix into sorted tables. From then on, a batch looks up only the
+    histories of its own users and new items, and the factors of their partners.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: FactorModel, matrix: DataFrame, n_parts: int = HASH_PARTS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, model: FactorModel, matrix: DataFrame):
         super().__init__(spark, folder)
         self._settings = model.settings
         self._trained = {"user_id": model.users, "item_id": model.items}
-        self._matrix = matrix.select(*CELL)
-        self._cells = BatchLog(spark, f"{folder}/cells", _CELL_SCHEMA, part=hash_part("user_id", n_parts))
+        self._matrix = matrix
+        self._histories = BatchLog(spark, f"{folder}/histories", _CELL_SCHEMA, sorted_by=("user_id", "item_id"))
+        self._audiences = BatchLog(spark, f"{folder}/new_audiences", _CELL_SCHEMA, sorted_by=("item_id", "user_id"))
         self._waiting = BatchLog(spark, f"{folder}/waiting", _CELL_SCHEMA)
-        self._live = {
-            key: KeyedTable(spark, f"{folder}/{name}", f"{key} long, factors array<float>", (key,))
+        self._sides = {
+            key: _FactorTable(spark, f"{folder}/{name}", key, model.settings.rank)
             for key, name in zip(CELL, ("users", "items"))
         }
 
@@ -66,55 +118,56 @@ class LiveFactors(StreamJob):
         trained = self._trained[key]
         means = (F.coalesce(F.avg(F.col("factors")[index]), F.lit(0)) for index in range(self._settings.rank))
         mean = F.lit(list(trained.agg(*means).first())).cast("array<float>")
-        if_trained = F.when(F.isnull("live"), "trained").otherwise("refreshed")
-        origin = F.when(F.isnotnull("factors"), if_trained).when(F.isnull("live"), "cold").otherwise("new")
-        return (
-            trained.join(self._live[key].read().withColumnRenamed("factors", "live"), key, "full")
-            .join(self._waiting_cells().select(key).distinct(), key, "full")
-            .select(key, F.coalesce("live", "factors", mean).alias("factors"), origin.alias("origin"))
-        )
+        stored = self._sides[key].stored
+        known = stored.read() if stored.last_batch() >= 0 else trained.withColumn("origin", F.lit("trained"))
+        with_cold = known.join(self._waiting_cells().select(key).distinct(), key, "full").fillna("cold")
+        return with_cold.withColumn("factors", F.coalesce("factors", mean))
 
     def _waiting_cells(self) -> DataFrame:
         """The cells of which neither id could be fitted yet."""
         return self._waiting.read(self._waiting.batches()[-1:]).select(*CELL)
 
-    def _update(self, visits: DataFrame, batch: int) -> None:
+    def _update(self, visits: DataFrame, micro_batch: int) -> None:
+        batch = micro_batch + 1
         arrived = self._staged(visited_items(visits), "arrived")
-        parts = self._cells.parts_of(arrived)
-        earlier = self._cells.read([number for number in self._cells.batches() if number < batch], parts)
-        earlier = self._matrix.unionByName(earlier.drop("batch"))
-        self._cells.append(batch, arrived.join(earlier, CELL, "left_anti"))
-        added = self._cells.read([batch]).select(*CELL)
-
-        users = as_lookup(added.select("user_id").distinct())
-        items = as_lookup(added.select("item_id").subtract(self._trained["item_id"].select("item_id")))
-        due = materialize_all(earlier.union(added).join(users, "user_id"), self._cells.read().join(items, "item_id"))
-        fitted = {key: literal_table(self.spark, [], table.schema) for key, table in self._live.items()}
-        self._fit(dict(zip(CELL, due)), fitted)
-
-        waiting = materialize(self._unfitted(self._waiting_cells().union(added).distinct(), fitted))
+        beginnings = (partial(side.begin, self._trained[key]) for key, side in self._sides.items())
+        side_by_side(self.spark, partial(self._histories.append, 0, self._matrix), *beginnings)
+
+        earlier = self._histories.lookup(arrived, [number for number in self._histories.batches() if number < batch])
+        self._histories.append(batch, arrived.join(earlier, CELL, "left_anti"))
+        added = self._histories.read([batch])
+        due = side_by_side(
+            self.spark,
+            lambda: materialize(earlier.unionByName(added).join(added, "user_id", "left_semi")),
+            lambda: materialize(self._audiences_of_new_items(added, batch)),
+        )
+        self._fit(dict(zip(CELL, due)))
+
+        waiting = materialize(self._unfitted(self._waiting_cells().union(added.select(*CELL)).distinct()))
         while not waiting.where("has_user_id OR has_item_id").isEmpty():
-            self._fit({key: waiting.where(f"NOT has_{key}") for key in CELL}, fitted)
-            waiting = supersede(self._unfitted(waiting.select(*CELL), fitted), waiting)
+            self._fit({key: waiting.where(f"NOT has_{key}") for key in CELL})
+            waiting = supersede(self._unfitted(waiting.select(*CELL)), waiting)
 
-        for key, table in self._live.items():
-            table.upsert(batch, fitted[key])
+        side_by_side(self.spark, *(partial(side.commit, batch) for side in self._sides.values()))
         self._waiting.append(batch, waiting)
-        release(*due, *fitted.values(), waiting)
+        release(*due, waiting)
 
-    def _current(self, key: str, fitted: Sides) -> DataFrame:
-        return _overlaid(_overlaid(self._trained[key], self._live[key].read(), key), fitted[key], key)
+    def _audiences_of_new_items(self, added: DataFrame, batch: int) -> DataFrame:
+        """All cells so far of the items that occur in ``added`` and that the training did not know."""
+        trained = self._sides["item_id"].lookup(added).where(F.col("origin") == "trained")
+        self._audiences.append(batch, added.join(trained, "item_id", "left_anti"))
+        return self._audiences.lookup(self._audiences.read([batch]))
 
-    def _fit(self, cells: Sides, fitted: Sides) -> None:
-        """Fit the users of their ``cells``, then the items of theirs, and add them to those ``fitted`` so far."""
+    def _fit(self, cells: dict[str, DataFrame]) -> None:
+        """Fit the users of their ``cells``, then the items of theirs."""
         for key, other in OTHER_SIDE.items():
             if not cells[key].isEmpty():
-                fixed = materialize(self._current(other, fitted))
-                found = fold_in(cells[key].select(*CELL), key, fixed, self._settings)
-                fitted[key] = supersede(fitted[key].unionByName(found), fitted[key], fixed)
+                fixed = self._sides[other]
+                self._sides[key].put(fold_in(cells[key], key, fixed.lookup(cells[key]), self._settings, fixed.gram))
 
-    def _unfitted(self, cells: DataFrame, fitted: Sides) -> DataFrame:
+    def _unfitted(self, cells: DataFrame) -> DataFrame:
         """The cells that lack the factors of an id. ``has_user_id`` and ``has_item_id`` tell which they have."""
-        for key in CELL:
-            cells = cells.join(self._current(key, fitted).select(key, F.lit(True).alias(f"has_{key}")), key, "left")
+        known = side_by_side(self.spark, *(partial(self._sides[key].lookup, cells) for key in CELL))
+        for key, found in zip(CELL, known):
+            cells = cells.join(found.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
         return cells.fillna(False).where("NOT (has_user_id AND has_item_id)")

@@ -8,7 +8,7 @@ from clicktrail.functions.times import floor_to
 from clicktrail.models.hybrid import HYBRID_TOP_N, HybridModel
 from clicktrail.operators.requests import with_answers
 from clicktrail.operators.sessions import SESSION, SESSION_GAP, VISIT, session_number, time_spans
-from clicktrail.sources.batches import HASH_PARTS, BatchLog, KeyedTable, hash_part
+from clicktrail.sources.batches import BatchLog, KeyedTable
 from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
 from clicktrail.streaming.job import StreamJob
 from clicktrail.streaming.journal import VisitJournal
@@ -38,17 +38,11 @@ class LiveSessionRecommendations(StreamJob):
     """Keeps one row per user: the ``start_ts`` and ``item_ids`` of the latest session, and what is ``recommended``.
 
     The row also remembers the time spans of the few sessions that a late visit could still join to the latest.
-    Users are filed in ``n_parts`` parts, and a batch reads only the spans in the parts of its own users.
+    Rows are sorted by user, and a batch reads only the spans on the pages that hold its own users.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model: HybridModel,
-        top_n: int = HYBRID_TOP_N,
-        gap: int = SESSION_GAP,
-        n_parts: int = HASH_PARTS,
+        self, spark: SparkSession, folder: str, model: HybridModel, top_n: int = HYBRID_TOP_N, gap: int = SESSION_GAP
     ):
         super().__init__(spark, folder)
         self._model = model
@@ -58,7 +52,7 @@ class LiveSessionRecommendations(StreamJob):
             "user_id long, start_ts long, item_ids array<long>, recommended array<long>, "
             "spans array<struct<first_ts: long, last_ts: long>>"
         )
-        self._users = KeyedTable(spark, f"{folder}/users", schema, ("user_id",), part=hash_part("user_id", n_parts))
+        self._users = KeyedTable(spark, f"{folder}/users", schema, ("user_id",), sorted_by=("user_id",))
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
         users = self._for_each_batch(accepted_visits(visits).select(*VISIT, "event_seq"), self._refresh)

@@ -5,6 +5,7 @@ import pytest
 from clicktrail import build_session
 from clicktrail.operators.dimensions import item_catalog, user_directory
 from clicktrail.operators.sessions import clean_visits
+from clicktrail.sources import batches
 from clicktrail.sources.scratch import materialize_all
 from tests import awkward, small_site
 from tests.support import physical_plan
@@ -53,6 +54,19 @@ def folder(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def batch_scans(monkeypatch):
+    """Every scan of stored batches that is planned during a test, with its conditions."""
+    scans, scan = [], batches._BatchFolders._scan
+
+    def recording(*arguments):
+        scans.append(planned := scan(*arguments))
+        return planned
+
+    monkeypatch.setattr(batches._BatchFolders, "_scan", recording)
+    return scans
+
+
 @pytest.fixture
 def written_plans(spark, monkeypatch):
     """The physical plan of every table that is written during a test, intermediate ones included."""

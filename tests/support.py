@@ -85,6 +85,21 @@ def slow_steps(plans):
     return re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
+def rows_scanned(table):
+    """How many rows Spark decodes from files to compute a table, before any filter of its own."""
+    table.collect()
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+        return sum(below(plan.children().apply(number)) for number in range(plan.children().size()))
+
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 def half_written(path):
     """Leave what a stopped write leaves: a folder with a broken file and no marker."""
     path = pathlib.Path(path)

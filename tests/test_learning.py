@@ -99,6 +99,17 @@ def test_fold_in_solves_the_least_squares_problem_of_a_hot_item_too(spark):
         assert found[item] == pytest.approx(np.linalg.solve(left, vectors.T @ (weights * visited)), abs=1e-6)
 
 
+def test_the_size_of_the_blocks_changes_no_factor(spark):
+    """With small blocks, the hot item, the crawler and many others are split."""
+    draw = random.Random(0)
+    histories = [[0, *draw.sample(range(1, 60), draw.randint(1, 9))] for _ in range(150)]
+    matrix = visited_items(sessions_table(spark, [*histories, range(60)]))
+    settings = FactorSettings(rank=4, iterations=2)
+    [whole], [split] = (FactorModel.train_all(matrix, [settings], block_cells) for block_cells in (10_000, 60))
+    for expected, found in ((rows(whole.users), rows(split.users)), (rows(whole.items), rows(split.items))):
+        assert found == [(key, pytest.approx(factors, abs=1e-5)) for key, factors in expected]
+
+
 def test_factors_with_hot_and_64_bit_ids_recommend_within_each_taste(spark, folder):
     """Users of two tastes have each missed one of their five items. All visit item 0, and one user visits all."""
     tastes = [[2**40 + 10 * taste + number for number in range(5)] for taste in (0, 1)]

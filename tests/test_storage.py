@@ -4,11 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from clicktrail import InputError
-from clicktrail.sources.batches import PART, AdditiveTable, BatchLog, KeyedTable, hash_part
+from clicktrail.sources.batches import AdditiveTable, BatchLog, KeyedTable
 from clicktrail.sources.filesystem import remove_temporary
 from clicktrail.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, supersede
 from clicktrail.sources.tables import literal_table, read_stored, write_table
-from tests.support import damage, half_written, rows
+from tests.support import damage, half_written, rows, rows_scanned
 
 SCHEMA = "key long, value string"
 
@@ -67,15 +67,16 @@ def test_a_keyed_table_is_rewritten_only_when_the_changes_outweigh_it(spark, fol
     assert {name.partition("=")[0] for name in folder_names(folder)[1:]} == {"changes", *kinds}
 
 
-def test_a_small_batch_reads_only_its_own_part_of_a_keyed_table(spark, folder):
-    table = KeyedTable(spark, folder, SCHEMA, ("key",), part=hash_part("key", 16))
-    table.upsert(0, spark.range(5000).selectExpr("id AS key", "'old' AS value"))
+def test_a_small_batch_reads_only_its_own_pages_of_a_keyed_table(spark, folder):
+    table = KeyedTable(spark, folder, SCHEMA, ("key",), sorted_by=("key",))
+    table.upsert(0, spark.range(200_000).selectExpr("id AS key", "if(id = 7, 'old', md5(string(id))) AS value"))
     batch = literal_table(spark, [(7, "new")], SCHEMA)
-    own = f"{PART}={batch.select(table.part).first()[0]}"
-    damage(path for path in pathlib.Path(folder).rglob("part-*") if path.parent.name != own)
     assert rows(table.lookup(batch)) == [(7, "old")]
+    repair = damage(pathlib.Path(folder).rglob("part-*"))
     table.upsert(1, batch)
+    repair()
     assert rows(table.lookup(batch)) == [(7, "new")]
+    assert 0 < rows_scanned(table.lookup(batch)) < 1000
 
 
 def test_a_batch_adds_to_a_large_table_without_reading_it(spark, folder):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktrail.functions.times import DAY, HOUR
-from clicktrail.models.factors import FactorModel, FactorSettings
+from clicktrail.models.factors import FactorModel, FactorSettings, fold_in
 from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators.similarity import visited_items
 from clicktrail.plans import live, live_sql
@@ -20,7 +20,7 @@ from clicktrail.streaming.feeds import visit_feed
 from clicktrail.streaming.ingest import LiveUserItemMatrix, VisitIngest
 from clicktrail.streaming.serving import LiveSessionRecommendations
 from clicktrail.streaming.sessions import LiveExitCounts, LiveSessions
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, rows_scanned
 
 NOON = 1000 * DAY + 12 * HOUR
 ALL_TIME = 100_000 * DAY
@@ -144,3 +144,34 @@ def test_unconnected_ids_start_cold_and_are_fitted_once_they_connect(spark, trai
 
     job.catch_up(inbox.receive(NOON, (1, 80, NOON)))
     assert origins(job) == [("item", 80, "new"), ("item", 81, "new"), ("user", 1, "refreshed"), ("user", 60, "new")]
+
+
+def test_a_fit_from_looked_up_factors_equals_one_from_all_even_after_a_stop(spark, trained, inbox, folder, monkeypatch):
+    """The stop comes when the users of the second batch are stored and its items are not."""
+    LiveFactors(spark, folder, *trained).catch_up(inbox.receive(NOON, (50, 1, NOON), (3, 70, NOON)))
+    upsert, stream = KeyedTable.upsert, inbox.receive(NOON, (1, 70, NOON), (2, 71, NOON))
+
+    def upsert_users_only(table, *arguments):
+        if table.keys == ("item_id",):
+            raise InterruptedError
+        upsert(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", upsert_users_only)
+        LiveFactors(spark, folder, *trained).catch_up(stream)
+
+    job = LiveFactors(spark, folder, *trained)
+    job.catch_up(inbox.receive(NOON, (51, 2, NOON), (51, 4, NOON)))
+    model, cells = job.model(), literal_table(spark, [(51, 2), (51, 4)], "user_id long, item_id long")
+    assert {70, 71} < dict(rows(model.items)).keys()
+    [(_, from_all)] = rows(fold_in(cells, "user_id", model.items, model.settings))
+    assert dict(rows(model.users))[51] == pytest.approx(from_all, abs=1e-6)
+
+
+def test_a_small_batch_reads_few_pages_of_a_large_factor_model(spark, inbox, folder, batch_scans):
+    ids = spark.range(100_000).selectExpr("id AS user_id", "id AS item_id", "array(float(id % 7), 1F) AS factors")
+    model = FactorModel(ids.drop("item_id"), ids.drop("user_id"), FactorSettings(rank=2))
+    job = LiveFactors(spark, folder, model, ids.drop("factors"))
+    job.catch_up(inbox.receive(NOON, (5, 70_000, NOON), (5, -1, NOON)))
+    assert 0 < max(map(rows_scanned, batch_scans)) < 2000
+    assert origins(job) == [("item", -1, "new"), ("user", 5, "refreshed")]
