@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from clicktrail.errors import InputError
 from clicktrail.models.attribute import AttributeModel
-from clicktrail.operators.overlaps import most_similar
+from clicktrail.operators.baskets import MAX_NARROW
 from clicktrail.operators.ranking import ordered_list
 from clicktrail.operators.requests import as_rows, or_no_items, seeds_of
 from clicktrail.operators.similarity import (
     CELL,
     WEIGHTED_DECIMALS,
-    mirrored,
     pad_neighbors,
     padded_neighbors,
-    similarity_half,
+    user_baskets,
     user_item_weights,
     visited_items,
 )
+from clicktrail.operators.similarity_matrix import SimilarityMatrix
 from clicktrail.partitioning import as_lookup, spread
 from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
+from clicktrail.sources.sorted_tables import rows_with_keys, write_sorted
 from clicktrail.sources.tables import literal_table, read_stored, write_table
 
 HYBRID_TOP_N = 10
@@ -124,20 +125,21 @@ def collaborative_candidates(requests: DataFrame, neighbors: DataFrame) -> DataF
 class HybridMatrices:
     """The whole matrices behind the hybrid model, from which lists of any length can be cut later.
 
-    The similarity matrix is symmetric, so only one ``half`` of it is stored.
+    The ``weights`` are stored in the order of their users. The ``similarity`` is kept in factors, so a crawler adds to
+    the stored model in proportion to its visits.
     """
 
     weights: DataFrame
-    half: DataFrame
+    similarity: SimilarityMatrix
     labels: AttributeModel
 
     @classmethod
-    def train(cls, visits: DataFrame, catalog: DataFrame, folder: str) -> HybridMatrices:
+    def train(cls, visits: DataFrame, catalog: DataFrame, folder: str, max_narrow: int = MAX_NARROW) -> HybridMatrices:
         """Learn interaction weights, all item cosines above 0 and the label matrices, and store them in ``folder``."""
 
         def store_cosines() -> None:
-            weights = write_table(user_item_weights(visits), f"{folder}/user_item")
-            write_table(similarity_half(weights), f"{folder}/item_similarity")
+            weights = write_sorted(user_item_weights(visits), f"{folder}/user_item", CELL)
+            SimilarityMatrix.of(user_baskets(weights, max_narrow)).save(f"{folder}/item_similarity")
 
         side_by_side(visits.sparkSession, store_cosines, lambda: AttributeModel.train(visits, catalog).save(folder))
         return cls.load(visits.sparkSession, folder)
@@ -145,20 +147,47 @@ class HybridMatrices:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> HybridMatrices:
         """Read stored matrices."""
-        weights, half = (read_stored(spark, f"{folder}/{name}") for name in ("user_item", "item_similarity"))
-        return cls(weights, half, AttributeModel.load(spark, folder))
+        similarity = SimilarityMatrix.load(spark, f"{folder}/item_similarity")
+        return cls(read_stored(spark, f"{folder}/user_item"), similarity, AttributeModel.load(spark, folder))
 
     def model(self, top_n: int = HYBRID_TOP_N) -> HybridModel:
         """The model with lists of ``top_n`` items."""
-        heads = most_similar(mirrored(self.half), top_n, WEIGHTED_DECIMALS)
+        heads = self.similarity.heads(top_n, WEIGHTED_DECIMALS)
         return HybridModel.from_neighbors(pad_neighbors(heads, self.weights, top_n), self.labels.catalog, top_n)
 
+    def weights_of(self, users: DataFrame) -> DataFrame:
+        """The rows of the user-item matrix for each ``user_id`` of ``users``. A small batch reads only their pages."""
+        return rows_with_keys(self.weights, users, "user_id")
+
+    def familiarity(self, requests: DataFrame) -> DataFrame:
+        """For each request: its user's ``n_history`` items with a weight, and the ``n_familiar`` seeds among them.
+
+        ``familiar_weight`` is the sum of the weights of these seeds. A repeated seed counts once.
+        """
+        histories = materialize(self.weights_of(requests))
+        lengths = as_lookup(histories.groupBy("user_id").agg(F.count("*").alias("n_history")))
+        familiar = (
+            requests.select("query_id", "user_id", F.explode(F.array_distinct("item_ids")).alias("item_id"))
+            .join(histories, CELL)
+            .groupBy("query_id")
+            .agg(F.count("*").alias("n_familiar"), F.sum("weight").alias("familiar_weight"))
+        )
+        asking = requests.select("query_id", "user_id").join(lengths, "user_id", "left").drop("user_id")
+        return asking.join(familiar, "query_id", "left").fillna(0)
+
+    def target_similarity(self, cases: DataFrame) -> DataFrame:
+        """Every test case with the cosine of its target to its last seed, and the highest one to any of its seeds."""
+        asked = self.similarity.lookup(seeds_of(cases, F.col("target").alias("neighbor_id")))
+        last, best = F.max_by("similarity", "seed_pos"), F.max("similarity")
+        measured = asked.groupBy("query_id").agg(last.alias("last_similarity"), best.alias("best_similarity"))
+        return cases.join(measured, "query_id")
+
     def summary(self) -> DataFrame:
         """``n_rows``, ``n_cols`` and ``n_nonzero`` of each matrix, as if it were dense."""
-        (users, items, weights), (cosines,), (labels, counts) = side_by_side(
+        (users, items, weights), cosines, (labels, counts) = side_by_side(
             self.weights.sparkSession,
             self.weights.selectExpr("count(DISTINCT user_id)", "count(DISTINCT item_id)", "count_if(weight > 0)").first,
-            self.half.selectExpr("count(*) + count_if(item_a < item_b)").first,
+            self.similarity.n_nonzero,
             self.labels.combined.selectExpr("count(DISTINCT row_label)", "count(*)").first,
         )
         shapes = [

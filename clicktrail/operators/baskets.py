@@ -5,69 +5,72 @@ sum of its squared weights, and a pair's ``dot`` the sum of its weight products.
 of baskets that hold the item, and that hold both.
 
 Only *narrow* baskets are paired directly, so a row never has more than ``MAX_NARROW`` partners. The *wide* ones are
-left to the exact searches in ``wide_baskets`` and ``wide_neighbors``.
+kept as a ``Membership``, and left to the exact searches in ``wide_baskets`` and ``wide_neighbors``.
 """
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.ranking import rank_within
+from clicktrail.functions.numbers import rank_key
+from clicktrail.operators.membership import WORD_BITS, Membership, squares
+from clicktrail.operators.ranking import rank_within, top_k
 from clicktrail.partitioning import spread
 from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
+from clicktrail.sources.tables import literal_table
 
 MAX_NARROW = 1024
 
 PAIR = ["item_a", "item_b", "mass_a", "mass_b"]
 
+# Up to so many wide baskets are numbered by the job that looks for them, and more by a distributed ranking.
+_FEW_BASKETS = 256
+
 
 @dataclass(frozen=True)
 class Baskets:
-    """Basket members with their items' masses, split by basket size. ``wide_members`` is ``None`` if none is wide."""
+    """Basket members with their items' ``masses``, split by basket size. ``wide`` is ``None`` if none is wide."""
 
     masses: DataFrame
-    narrow: DataFrame
-    wide_members: DataFrame | None
-    weighted: bool
-
-    @cached_property
-    def wide(self) -> DataFrame | None:
-        """The members of wide baskets, ordered for a search.
-
-        An item's wide baskets are put in order of ``size``; ``rest`` is the part of its mass in one of them and in the
-        larger ones. ``position`` numbers the members of a wide basket by falling ``rest / mass``.
-        """
-        if self.wide_members is None:
-            return None
-        widest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "basket")
-        members = self.wide_members.withColumn("rest", _squares().over(widest_first))
-        return rank_within(members, ["basket"], [(F.col("rest") / F.col("mass")).desc(), "item_id"], "position")
-
+    narrow_members: DataFrame
+    wide: Membership | None
 
-def _squares() -> Column:
-    return F.sum(F.col("weight") * F.col("weight"))
+    def narrow(self, *of_items: DataFrame) -> DataFrame:
+        """The members of narrow baskets, ready to be paired, with what the tables ``of_items`` say of each."""
+        members = self.narrow_members
+        for table in of_items:
+            members = members.join(table, "item_id", "left")
+        return spread(members, "basket")
 
 
-def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
-    """Prepare ``members``, which is read several times and so should be a stored table."""
-    weighted = "weight" in members.columns
+def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW, max_chunk: int = WORD_BITS) -> Baskets:
+    """Prepare ``members``, which is read several times and so should be a stored table. The limits change no result."""
+    spark, weighted = members.sparkSession, "weight" in members.columns
     if not weighted:
         members = members.withColumn("weight", F.lit(1))
-    masses = members.groupBy("item_id").agg(_squares().alias("mass"))
-    wide_sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > max_narrow)
+    masses = members.groupBy("item_id").agg(squares().alias("mass"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > max_narrow)
+    widest_first = [F.desc("size"), "basket"]
     # Masses become grouping keys, so sums of doubles must not come out differently when computed again.
-    masses, all_narrow = side_by_side(members.sparkSession, partial(materialize, masses), wide_sizes.isEmpty)
+    masses, widest = side_by_side(
+        spark, partial(materialize, masses), partial(sizes.orderBy(*widest_first).take, _FEW_BASKETS + 1)
+    )
 
-    members = members.join(masses, "item_id")
-    if all_narrow:
-        narrow, wide = members, None
-    else:
-        wide_sizes = materialize(wide_sizes)
-        narrow, wide = members.join(wide_sizes, "basket", "left_anti"), members.join(wide_sizes, "basket")
-    return Baskets(masses, spread(narrow.select("basket", "item_id", "mass", "weight"), "basket"), wide, weighted)
+    members, wide = members.join(masses, "item_id"), None
+    if widest:
+        if len(widest) <= _FEW_BASKETS:
+            numbered = [(*basket, number) for number, basket in enumerate(widest)]
+            sizes, n_wide = literal_table(spark, numbered, f"{sizes.schema.toDDL()}, number long"), len(widest)
+        else:
+            sizes = rank_within(sizes, [], widest_first, "number").withColumn("number", F.col("number") - 1)
+            sizes = materialize(sizes)
+            n_wide = sizes.count()
+        wide = Membership.of(members.join(sizes, "basket"), n_wide, widest[0]["size"], weighted, max_chunk)
+        members = members.join(sizes, "basket", "left_anti")
+    return Baskets(masses, members.select("basket", "item_id", "mass", "weight"), wide)
 
 
 def paired(narrow: DataFrame) -> DataFrame:
@@ -96,6 +99,13 @@ def root_of_ratio(top_a: Column, top_b: Column, bottom_a: Column, bottom_b: Colu
     return F.when(bottom.between(1e-200, 1e200), F.sqrt(top_a.cast("double") * top_b / bottom)).otherwise(divided_first)
 
 
-def cosine() -> Column:
-    """The similarity of a pair with the columns ``dot``, ``mass_a`` and ``mass_b``."""
-    return root_of_ratio(F.col("dot"), F.col("dot"), F.col("mass_a"), F.col("mass_b"))
+def cosine(dot: Column | str = "dot") -> Column:
+    """The similarity of a pair with this overlap and the columns ``mass_a`` and ``mass_b``."""
+    dot = F.col(dot) if isinstance(dot, str) else dot
+    return root_of_ratio(dot, dot, F.col("mass_a"), F.col("mass_b"))
+
+
+def most_similar(neighbors: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
+    """Each item's first ``k`` rows by similarity, rounded to ``decimals`` if given; ties go to the lowest id."""
+    order = [rank_key("similarity", decimals).desc(), "neighbor_id"]
+    return top_k(neighbors, ["item_id"], order, k, "neighbor_rank")

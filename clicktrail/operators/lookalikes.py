@@ -6,8 +6,8 @@ Both searches put each user's items in order of rarity, since a rare item says m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.baskets import cosine
-from clicktrail.operators.overlaps import both_ways, most_similar
+from clicktrail.operators.baskets import cosine, most_similar
+from clicktrail.operators.overlaps import both_ways
 from clicktrail.operators.ranking import rank_within, top_k
 from clicktrail.partitioning import as_lookup, spread
 from clicktrail.sources.scratch import materialize

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import rank_key
-from clicktrail.operators.baskets import PAIR, Baskets, cosine, paired
-from clicktrail.operators.ranking import top_k
+from clicktrail.operators.baskets import PAIR, Baskets, cosine, most_similar, paired
+from clicktrail.operators.membership import Membership
+from clicktrail.operators.tiles import PARTNERS_PER_TILE
 from clicktrail.operators.wide_baskets import leading_products, looked_up_products, with_depth
-from clicktrail.operators.wide_neighbors import PARTNERS_PER_TILE, best_in_blocks, wide_vectors, with_wide_dot
-from clicktrail.session import side_by_side
+from clicktrail.operators.wide_neighbors import WideSearch
 from clicktrail.sources.scratch import materialize
 
 
@@ -37,9 +37,9 @@ def overlaps(
     Without a minimum the result itself holds all pairs of a wide basket; blocks then spread them over tasks.
     ``narrow_dots`` are stored parts of the ``dot`` over the narrow baskets, which then are not paired again.
     """
-    wide = baskets.wide
+    wide = baskets.wide and baskets.wide.ordered
     if narrow_dots is None:
-        narrow = paired(baskets.narrow)
+        narrow = paired(baskets.narrow())
     else:
         dots = narrow_dots.groupBy("item_a", "item_b").agg(F.sum("dot").alias("dot"))
         narrow = _with_masses(dots.where(F.col("dot") >= (min_dot if wide is None else 0)), baskets.masses)
@@ -59,8 +59,8 @@ def overlaps(
 
 def pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """Which ``basket`` holds which of ``pairs``, a result of ``overlaps``."""
-    found = paired(baskets.narrow).join(pairs, ["item_a", "item_b"], "left_semi").select("basket", *PAIR)
-    return found if baskets.wide is None else found.union(looked_up_products(pairs, baskets.wide).drop("dot"))
+    found = paired(baskets.narrow()).join(pairs, ["item_a", "item_b"], "left_semi").select("basket", *PAIR)
+    return found if baskets.wide is None else found.union(looked_up_products(pairs, baskets.wide.members).drop("dot"))
 
 
 def both_ways(pairs: DataFrame, for_a: Column | bool = True, for_b: Column | bool = True) -> DataFrame:
@@ -79,14 +79,46 @@ def both_ways(pairs: DataFrame, for_a: Column | bool = True, for_b: Column | boo
     )
 
 
-def most_similar(neighbors: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
-    """Each item's first ``k`` rows by similarity, rounded to ``decimals`` if given; ties go to the lowest id."""
-    order = [rank_key("similarity", decimals).desc(), "neighbor_id"]
-    return top_k(neighbors, ["item_id"], order, k, "neighbor_rank")
+def _narrow_pairs(members: DataFrame, wide: Membership | None, *measures: Column) -> DataFrame:
+    """The pairs that share a narrow basket, of ``members`` that carry the outlines of ``wide``.
+
+    ``dot`` covers the narrow baskets and the first wide chunk, and ``shares_wide`` tells whether that added to it.
+    ``slack`` is the most that the far chunks can add, and is null if they add nothing.
+    """
+    pairs = paired(members).groupBy(*PAIR)
+    if wide is None:
+        nothing_wide = {"shares_wide": F.lit(False), "slack": F.lit(None)}
+        return pairs.agg(F.sum("dot").alias("dot"), *measures).withColumns(nothing_wide)
+    of_first_chunk = F.max(wide.chunk_dot())
+    return pairs.agg(
+        (F.sum("dot") + F.coalesce(of_first_chunk, F.lit(0))).alias("dot"),
+        of_first_chunk.isNotNull().alias("shares_wide"),
+        (F.max(wide.far_bound()) if wide.has_far_chunks else F.lit(None)).alias("slack"),
+        *measures,
+    )
+
+
+def _with_far_chunks(pairs: DataFrame, wide: Membership) -> DataFrame:
+    looked_up = wide.with_wide_dot(pairs.select(*PAIR, "dot", "shares_wide"), first_chunk=1)
+    return looked_up.select(
+        *PAIR,
+        (F.col("dot") + F.coalesce("wide_dot", F.lit(0))).alias("dot"),
+        (F.col("shares_wide") | F.col("wide_dot").isNotNull()).alias("shares_wide"),
+    )
+
+
+def narrow_overlaps(baskets: Baskets) -> DataFrame:
+    """Every pair that shares a narrow basket, with its ``dot`` over all baskets and whether it ``shares_wide`` ones."""
+    wide = baskets.wide
+    pairs = _narrow_pairs(baskets.narrow(*(wide.outlines() if wide else ())), wide)
+    settled = pairs.where(F.col("slack").isNull()).drop("slack")
+    if wide and wide.has_far_chunks:
+        return settled.unionByName(_with_far_chunks(pairs.where(F.col("slack").isNotNull()), wide))
+    return settled
 
 
 def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFrame:
-    """The rows of ``both_ways`` that share a narrow basket and can be among an item's best ``k``, with full overlaps.
+    """The rows of ``both_ways`` that share a narrow basket and can be among an item's best ``k`` without far chunks.
 
     Most pairs share one basket only. Such a partner loses to the ``k + 1`` strongest members of that basket,
     unless it is one of them or close enough to tie.
@@ -96,65 +128,36 @@ def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFr
     strongest_first = Window.partitionBy("basket").orderBy(strength.desc()).rowsBetween(Window.unboundedPreceding, 0)
     shortfall = F.coalesce(F.nth_value(strength, k + 1).over(strongest_first) - strength, F.lit(0.0))
     contends = shortfall * F.min(strength).over(Window.partitionBy("basket")) <= tie
-    pairs = (
-        paired(baskets.narrow.withColumn("contends", contends))
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("dot").alias("dot"),
-            ((F.count("*") > 1) | F.bool_or("contends_a")).alias("a_contends"),
-            ((F.count("*") > 1) | F.bool_or("contends_b")).alias("b_contends"),
-        )
-    )
-    if baskets.wide_members is None:
-        return both_ways(pairs, for_a=F.col("b_contends"), for_b=F.col("a_contends"))
-    pairs = with_wide_dot(pairs, wide_vectors(baskets.wide_members), baskets.weighted)
-    pairs, shares_more = pairs.withColumn("dot", F.col("dot") + F.col("wide_dot")), F.col("wide_dot") > 0
-    return both_ways(pairs, for_a=F.col("b_contends") | shares_more, for_b=F.col("a_contends") | shares_more)
-
-
-def _best_values(*neighbors: DataFrame) -> DataFrame:
-    """One row per pair. A pair that was also valued without its narrow baskets keeps its full value."""
-    return (
-        reduce(DataFrame.union, (rows.select("item_id", "neighbor_id", "dot", "similarity") for rows in neighbors))
-        .groupBy("item_id", "neighbor_id")
-        .agg(F.max("dot").alias("dot"), F.max("similarity").alias("similarity"))
+    wide = baskets.wide
+    pairs = _narrow_pairs(
+        baskets.narrow(*(wide.outlines() if wide else ())).withColumn("contends", contends),
+        wide,
+        *(((F.count("*") > 1) | F.bool_or(f"contends_{side}")).alias(f"{side}_contends") for side in "ab"),
     )
+    return both_ways(pairs, for_a=F.expr("b_contends OR shares_wide"), for_b=F.expr("a_contends OR shares_wide"))
 
 
-def _with_wide_contenders(baskets: Baskets, k: int, decimals: int | None, block_size: int) -> DataFrame:
-    """The rows of ``both_ways`` that can be among an item's best ``k``, if some baskets are wide.
+def _far_contenders(baskets: Baskets, last_keys: DataFrame, decimals: int | None) -> DataFrame:
+    """The rows of ``both_ways`` that the far chunks may lift to the ``last_key`` of a list, with full overlaps.
 
-    A partner that shares no narrow basket must be among the best by the wide baskets alone. The first block of a wide
-    basket gives each member a full list. The rest is searched only as far as a partner could beat the last entry.
+    Each item takes that bar into the pairing, so the bound drops a pair before it is joined with anything.
     """
-    wide, (widest,) = side_by_side(
-        baskets.masses.sparkSession, lambda: baskets.wide, baskets.wide_members.agg(F.max("size")).first
-    )
-    vectors = wide_vectors(baskets.wide_members)
-    in_first_block = best_in_blocks(wide.withColumn("blocks", F.lit([1])), wide, vectors, k, decimals, block_size)
-    contenders = _best_values(most_similar(_narrow_contenders(baskets, k, decimals), k, decimals), in_first_block)
-    if widest <= block_size:
-        return contenders
-
-    provisional = materialize(most_similar(contenders, k, decimals))
-    last_entries = provisional.where(F.col("neighbor_rank") == k).select(
-        "item_id", rank_key("similarity", decimals).alias("last_key"), F.col("neighbor_id").alias("last_id")
-    )
-
-    def beats_last_entry(bound: Column, partner_id: Column) -> Column:
-        key = rank_key(bound, decimals)
-        return (key > F.col("last_key")) | ((key == F.col("last_key")) & (partner_id < F.col("last_id")))
-
-    seekers = with_depth(wide.join(last_entries, "item_id"), wide, beats_last_entry, block_size)
-    blocks = F.sequence(F.lit(2), F.ceil(F.col("depth") / block_size))
-    seekers = seekers.where(F.col("depth") > block_size).withColumn("blocks", blocks)
-    return _best_values(provisional, best_in_blocks(seekers, wide, vectors, k, decimals, block_size))
+    wide = baskets.wide
+    bar = F.min(F.least(*(F.coalesce(f"last_key_{side}", F.lit(0)) for side in "ab"))).alias("bar")
+    pairs = _narrow_pairs(baskets.narrow(*wide.outlines(), last_keys), wide, bar)
+    within_reach = rank_key(cosine(F.col("dot") + F.col("slack")), decimals) >= F.col("bar")
+    return both_ways(_with_far_chunks(pairs.where(within_reach), wide))
 
 
 def nearest(baskets: Baskets, k: int, decimals: int | None = None, block_size: int = PARTNERS_PER_TILE) -> DataFrame:
     """The ``k`` most similar other items that share a basket with each item, as ``most_similar`` ranks them."""
-    if baskets.wide_members is None:
-        contenders = _narrow_contenders(baskets, k, decimals)
-    else:
-        contenders = _with_wide_contenders(baskets, k, decimals, max(block_size, k + 1))
-    return most_similar(contenders, k, decimals)
+    lists = most_similar(_narrow_contenders(baskets, k, decimals), k, decimals)
+    if baskets.wide is None:
+        return lists
+    search = WideSearch(baskets.wide, k, decimals, max(block_size, k + 1))
+    lists = search.with_leading_partners(lists)
+    if baskets.wide.has_far_chunks:
+        lists = materialize(lists)
+        lifted = _far_contenders(baskets, search.last_entries(lists).drop("last_id"), decimals)
+        lists = search.merged(lists, most_similar(lifted, k, decimals))
+    return search.with_deep_partners(lists)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numbers import usable_weight
-from clicktrail.operators.baskets import Baskets, cosine, split_baskets
-from clicktrail.operators.overlaps import most_similar, nearest, overlaps
+from clicktrail.operators.baskets import MAX_NARROW, Baskets, most_similar, split_baskets
+from clicktrail.operators.overlaps import nearest
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.sessions import VISIT_ORDER
+from clicktrail.operators.similarity_matrix import SimilarityMatrix, with_self_pairs
 from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 
@@ -37,39 +38,20 @@ def recent_items(visits: DataFrame, history: int) -> DataFrame:
     return top_k(last_visits, ["user_id"], [F.desc("last_visit")], history).select(*CELL)
 
 
-def user_baskets(matrix: DataFrame) -> Baskets:
+def user_baskets(matrix: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
     """The positive cells of a stored matrix, with each user as a basket."""
     if "weight" in matrix.columns:
         matrix = matrix.where("weight > 0")
-    return split_baskets(matrix.withColumnRenamed("user_id", "basket"))
+    return split_baskets(matrix.withColumnRenamed("user_id", "basket"), max_narrow)
 
 
 def _decimals(matrix: DataFrame) -> int | None:
     return WEIGHTED_DECIMALS if "weight" in matrix.columns else None
 
 
-def _with_self_pairs(neighbors: DataFrame, baskets: Baskets) -> DataFrame:
-    itself = baskets.masses.select("item_id", F.col("item_id").alias("neighbor_id"), F.lit(1.0).alias("similarity"))
-    return neighbors.select(*itself.columns).unionByName(itself)
-
-
-def similarity_half(matrix: DataFrame) -> DataFrame:
-    """The cosines above 0 of a stored matrix, each once: ``item_a <= item_b`` and ``similarity``."""
-    baskets = user_baskets(matrix)
-    pairs = overlaps(baskets).select("item_a", "item_b", cosine().alias("similarity"))
-    return pairs.union(baskets.masses.select("item_id", "item_id", F.lit(1.0)))
-
-
-def mirrored(half: DataFrame) -> DataFrame:
-    """A result of ``similarity_half`` in both directions: ``item_id``, ``neighbor_id`` and ``similarity``."""
-    ends = half.withColumn("item_id", F.explode(F.array("item_a", F.nullif("item_b", "item_a"))))
-    neighbor = F.when(F.col("item_id") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    return ends.dropna(subset="item_id").select("item_id", neighbor.alias("neighbor_id"), "similarity")
-
-
 def item_similarity(matrix: DataFrame) -> DataFrame:
     """All cosines above 0, in both directions and with self pairs: ``item_id``, ``neighbor_id``, ``similarity``."""
-    return mirrored(similarity_half(materialize(matrix)))
+    return SimilarityMatrix.of(user_baskets(materialize(matrix))).cells()
 
 
 def nearest_items(matrix: DataFrame, top_n: int = 10) -> DataFrame:
@@ -103,7 +85,7 @@ def padded_neighbors(matrix: DataFrame, top_n: int = 10) -> DataFrame:
     """Each item's ``top_n`` most similar items, itself and unrelated items included."""
     matrix = materialize(matrix)
     baskets = user_baskets(matrix)
-    return pad_neighbors(_with_self_pairs(nearest(baskets, top_n, _decimals(matrix)), baskets), matrix, top_n)
+    return pad_neighbors(with_self_pairs(nearest(baskets, top_n, _decimals(matrix)), baskets.masses), matrix, top_n)
 
 
 def neighbor_drift(old_matrix: DataFrame, new_matrix: DataFrame, top_n: int = 10) -> DataFrame:

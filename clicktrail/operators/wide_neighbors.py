@@ -1,103 +1,123 @@
-"""Each item's best partners by what the wide baskets alone add to their overlap.
+"""Completing neighbour lists with the partners that share only wide baskets with an item.
 
-An item's wide baskets are stored once, as a *vector*. The members of a basket are scored against one another in dense
-tiles of these vectors, and a tile reports only each member's best partners, so no pair becomes a row. Beyond the first
-block of a basket, tiles are opened only as far as the bound of ``wide_baskets`` allows.
+Such a partner is valued in full in the tiles of the smallest basket that the two share, and any other value that a
+tile gives is too low. So it is enough that each tile reports the best ``k`` partners of each seeker, and that the
+highest value of a pair counts.
+
+A basket that fits one block is searched whole. In a larger one all members first meet its *head*, the strongest few,
+which fills their lists. The rest is opened only as far as the bound of ``wide_baskets`` can beat a list's last entry.
 """
 
+import functools
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.baskets import cosine
-from clicktrail.partitioning import spread
-from clicktrail.session import share_package
-
-PARTNERS_PER_TILE = 2048
-
-_SEEKERS_PER_TILE = 512
-_BASKETS_AT_ONCE = 1024
-
-
-def wide_vectors(members: DataFrame) -> DataFrame:
-    """The ``baskets`` and ``weights`` of every item that is in a wide basket."""
-    entries = F.collect_list(F.struct("basket", "weight"))
-    return members.groupBy("item_id").agg(entries["basket"].alias("baskets"), entries["weight"].alias("weights"))
-
-
-def with_wide_dot(pairs: DataFrame, vectors: DataFrame, weighted: bool) -> DataFrame:
-    """Add ``wide_dot``, what the wide baskets add to the overlap of ``item_a`` and ``item_b``."""
-
-    def weight(side: str, basket: Column) -> Column:
-        return F.element_at(f"weights_{side}", F.array_position(f"baskets_{side}", basket).cast("int"))
-
-    for side in "ab":
-        pairs = pairs.join(vectors.toDF(f"item_{side}", f"baskets_{side}", f"weights_{side}"), f"item_{side}", "left")
-    shared = F.array_intersect("baskets_a", "baskets_b")
-    products = F.aggregate(shared, F.lit(0.0), lambda total, basket: total + weight("a", basket) * weight("b", basket))
-    return pairs.withColumn("wide_dot", F.coalesce(products if weighted else F.array_size(shared), F.lit(0)))
-
+from clicktrail.functions.numbers import rank_key
+from clicktrail.operators.baskets import cosine, most_similar, root_of_ratio
+from clicktrail.operators.membership import Membership
+from clicktrail.operators.ranking import top_k
+from clicktrail.operators.tiles import groups_for, over_tiles
+from clicktrail.operators.wide_baskets import with_depth
+from clicktrail.partitioning import as_lookup
+from clicktrail.sources.scratch import materialize
 
-def _tile_dots(tile: pa.Table, n_partners: int) -> np.ndarray:
-    """The inner products of a tile's later rows, the seekers, with its first ``n_partners`` rows."""
-    baskets = tile["baskets"].combine_chunks()
-    rows, codes = pc.list_parent_indices(baskets).to_numpy(), baskets.flatten().dictionary_encode().indices.to_numpy()
-    weights = tile["weights"].combine_chunks().flatten().to_numpy()
-    dots = np.zeros((len(tile) - n_partners, n_partners))
-    n_baskets = codes[rows < n_partners].max() + 1
-    for first in range(0, n_baskets, _BASKETS_AT_ONCE):
-        dense = np.zeros((len(tile), min(_BASKETS_AT_ONCE, n_baskets - first)))
-        inside = (codes >= first) & (codes < first + dense.shape[1])
-        dense[rows[inside], codes[inside] - first] = weights[inside]
-        dots += dense[n_partners:] @ dense[:n_partners].T
-    return dots
+_HEAD = 256
 
 
-def _best_of_tile(tile: pa.Table, k: int, decimals: int | None) -> pa.Table:
-    tile = tile.sort_by([("seeks", "ascending"), ("item_id", "ascending")])
-    ids, masses = tile["item_id"].to_numpy(), tile["mass"].to_numpy().astype(np.float64)
-    n_partners = len(tile) - pc.sum(tile["seeks"]).as_py()
-    dots, own_masses, partner_masses = _tile_dots(tile, n_partners), masses[n_partners:, None], masses[:n_partners]
+def _best_of_tile(
+    k: int, decimals: int | None, seekers: pa.Table, partners: pa.Table, dots: np.ndarray
+) -> pa.RecordBatch:
+    own_ids, partner_ids = seekers["item_id"].to_numpy(), partners["item_id"].to_numpy()
+    own_masses, partner_masses = (side["mass"].to_numpy().astype(np.float64) for side in (seekers, partners))
 
     # These keys order like ``rank_key`` of the cosine.
     if decimals is None:
-        keys = np.sqrt(dots * dots / (own_masses * partner_masses))
+        keys = np.sqrt(dots * dots / np.outer(own_masses, partner_masses))
     else:
-        keys = np.floor(dots / np.sqrt(own_masses) / np.sqrt(partner_masses) * 10.0**decimals + 0.5)
-    keys[ids[n_partners:, None] == ids[:n_partners]] = -1
-    last = np.partition(keys, -min(k, n_partners), axis=1)[:, -min(k, n_partners), None]
+        keys = np.floor(dots / np.sqrt(own_masses)[:, None] / np.sqrt(partner_masses) * 10.0**decimals + 0.5)
+    keys[own_ids[:, None] == partner_ids] = -1
+    last = np.partition(keys, -min(k, len(partners)), axis=1)[:, -min(k, len(partners)), None]
     above, tied = keys > last, (keys == last) & (last >= 0)
-    seekers, partners = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))))
-    return pa.table(
-        {
-            "item_id": ids[n_partners + seekers],
-            "neighbor_id": ids[partners],
-            "mass_a": masses[n_partners + seekers],
-            "mass_b": masses[partners],
-            "dot": dots[seekers, partners],
-        }
-    )
-
-
-def best_in_blocks(
-    seekers: DataFrame, wide: DataFrame, vectors: DataFrame, k: int, decimals: int | None, block_size: int
-) -> DataFrame:
-    """For each seeker, its ``k`` best partners in each of the listed ``blocks`` of its basket, which count from 1.
-
-    The rows are ``item_id``, ``neighbor_id``, and the ``dot`` and ``similarity`` over all wide baskets.
-    """
-    share_package(wide.sparkSession)
-    tile, member = ["basket", "block", "chunk"], ["item_id", "mass"]
-    chunk = F.ceil(F.col("position") / _SEEKERS_PER_TILE)
-    seekers = seekers.select("basket", F.explode("blocks").alias("block"), chunk.alias("chunk"), *member)
-    partners = wide.select("basket", F.ceil(F.col("position") / block_size).alias("block"), *member)
-    partners = partners.join(seekers.select(*tile).distinct(), ["basket", "block"])
-    both = seekers.withColumn("seeks", F.lit(True)).unionByName(partners.withColumn("seeks", F.lit(False)))
-
-    id_type, mass_type = (wide.schema[name].dataType.simpleString() for name in member)
-    schema = f"item_id {id_type}, neighbor_id {id_type}, mass_a double, mass_b double, dot double"
-    tiles = spread(both.join(vectors, "item_id"), *tile).groupBy(*tile)
-    best = tiles.applyInArrow(lambda rows: _best_of_tile(rows, k, decimals), schema)
-    return best.select("item_id", "neighbor_id", F.col("dot").cast(mass_type), cosine().alias("similarity"))
+    rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))))
+    best = [own_ids[rows], partner_ids[columns], own_masses[rows], partner_masses[columns], dots[rows, columns]]
+    return pa.record_batch(best, names=["item_id", "neighbor_id", "mass_a", "mass_b", "dot"])
+
+
+@dataclass(frozen=True)
+class WideSearch:
+    """Improves lists as ``most_similar`` gives them. A block has ``block_size`` partners, which is more than ``k``."""
+
+    wide: Membership
+    k: int
+    decimals: int | None
+    block_size: int
+
+    def merged(self, lists: DataFrame, more: DataFrame) -> DataFrame:
+        """The lists with the best of ``more`` rows. A pair that has been valued twice keeps its higher value."""
+        values = [name for name in ("dot", "similarity") if name in lists.columns]
+        both = lists.drop("neighbor_rank").unionByName(more.select("item_id", "neighbor_id", *values))
+        pairs = both.repartition("item_id").groupBy("item_id", "neighbor_id")
+        return most_similar(pairs.agg(*(F.max(name).alias(name) for name in values)), self.k, self.decimals)
+
+    def last_entries(self, lists: DataFrame) -> DataFrame:
+        """The ``last_key`` and ``last_id`` of every ``item_id`` whose list is full."""
+        last = lists.where(F.col("neighbor_rank") == self.k)
+        last = last.select("item_id", rank_key("similarity", self.decimals), "neighbor_id")
+        return last.toDF("item_id", "last_key", "last_id")
+
+    def with_leading_partners(self, lists: DataFrame) -> DataFrame:
+        """The lists after a search of the baskets that fit a block, and of the heads of the others."""
+        members = partners = self.wide.members.select("*", F.lit(0).alias("block"), groups_for(F.col("size")))
+        if self.wide.widest > self.block_size:
+            partners = members.where(F.col("size") <= self.block_size).union(self._heads(members).drop("position"))
+        return self.merged(lists, self._best_in_blocks(members, partners))
+
+    def with_deep_partners(self, lists: DataFrame) -> DataFrame:
+        """The final lists, from those that have their leading partners."""
+        if self.wide.widest <= self.block_size:
+            return lists
+        lists = materialize(lists)
+        unsettled = self._unsettled(lists)
+        if unsettled.isEmpty():
+            return lists
+
+        def block_of(position: str) -> Column:
+            return F.floor((F.col(position) - self._head - 1) / self.block_size)
+
+        seekers = with_depth(unsettled, self.wide.ordered, self._beats_last_entry, self._head)
+        seekers = materialize(seekers.where(F.col("depth") > self._head).select("number", "item_id", "mass", "depth"))
+        seekers = seekers.withColumn("block", F.explode(F.sequence(F.lit(0), block_of("depth"))))
+        partners = self.wide.ordered.withColumn("block", block_of("position"))
+        opened = as_lookup(seekers.groupBy("number", "block").agg(groups_for(F.count("*"))))
+        sides = (side.join(opened, ["number", "block"]) for side in (seekers, partners))
+        return self.merged(lists, self._best_in_blocks(*sides))
+
+    @property
+    def _head(self) -> int:
+        return max(min(_HEAD, self.block_size), self.k + 1)
+
+    def _heads(self, members: DataFrame) -> DataFrame:
+        of_large = members.where(F.col("size") > self.block_size)
+        return top_k(of_large, ["number"], self.wide.strongest_first, self._head, "position")
+
+    def _beats_last_entry(self, bound: Column, partner_id: Column) -> Column:
+        key = rank_key(bound, self.decimals)
+        return (key > F.col("last_key")) | ((key == F.col("last_key")) & (partner_id < F.col("last_id")))
+
+    def _unsettled(self, lists: DataFrame) -> DataFrame:
+        """The members for which the bound at the end of their basket's head still beats their last entry."""
+        ends = self._heads(self.wide.members).where(F.col("position") == self._head)
+        ends = as_lookup(ends.select("number", F.struct("item_id", "rest", "mass").alias("end")))
+        bound = root_of_ratio(F.col("rest"), F.col("end.rest"), F.col("mass"), F.col("end.mass"))
+        members = self.wide.members.join(ends, "number").join(self.last_entries(lists), "item_id")
+        return members.where(self._beats_last_entry(bound, F.col("end.item_id")))
+
+    def _best_in_blocks(self, seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        id_type, mass_type = (seekers.schema[name].dataType.simpleString() for name in ("item_id", "mass"))
+        schema = f"item_id {id_type}, neighbor_id {id_type}, mass_a double, mass_b double, dot double"
+        best = over_tiles(self.wide, seekers, partners, functools.partial(_best_of_tile, self.k, self.decimals), schema)
+        return best.select("item_id", "neighbor_id", F.col("dot").cast(mass_type), cosine().alias("similarity"))

@@ -9,6 +9,7 @@ from clicktrail.models.neighborhood import by_next_item
 from clicktrail.models.popularity import fill_with_popular, popular_answers
 from clicktrail.models.similar_sessions import by_similar_sessions
 from clicktrail.operators.evaluation import hit_rate, holdout_cases, parse_sessions, score_cases
+from clicktrail.operators.label_search import PAGE_ITEMS
 from clicktrail.operators.labels import session_label_counts, with_probabilities
 from clicktrail.operators.sessions import clean_visits, session_sequences
 from clicktrail.operators.similarity import item_similarity, padded_neighbors, user_item_weights, visited_items
@@ -43,6 +44,25 @@ def test_a_stored_attribute_model_answers(spark, attribute_model, folder):
     }
 
 
+def test_a_stored_attribute_model_serves_any_length_without_writing(spark, folder, written_plans):
+    catalog = spark.range(1500).selectExpr("id AS item_id", "if(id < 700, 'dj', 'dance') AS category")
+    AttributeModel.train(catalog.selectExpr("1L AS user_id", "item_id"), catalog).save(folder)
+    written_plans.clear()
+    model, requests = AttributeModel.load(spark, folder), requests_table(spark, [[0], list(range(650)), [0, 1499]])
+    assert ranked(model.recommend(requests, 2)) == {0: [1, 2], 1: [650, 651], 2: [700, 701]}
+    long_answers = {0: range(1, 901), 1: range(650, 1500), 2: [*range(700, 1499), *range(1, 102)]}
+    assert ranked(model.recommend(requests, 900)) == {query: list(items) for query, items in long_answers.items()}
+    assert written_plans == []
+    assert rows(model.index.label_pages.selectExpr("max(size(shortlist))")) == [(PAGE_ITEMS,)]
+
+
+def test_a_model_that_is_not_stored_builds_its_index_once(spark, site, written_plans):
+    model, requests = AttributeModel.train(site.clean, site.catalog), requests_table(spark, SEEDS)
+    first_answers = rows(model.recommend(requests))
+    written_plans.clear()
+    assert rows(model.recommend(requests)) == first_answers and written_plans == []
+
+
 @pytest.mark.parametrize("width, n_labels", [(1, 3), (2, 40), (4, 6)])
 def test_label_search_finds_what_scoring_every_item_finds(spark, width, n_labels):
     draw = random.Random(width)
@@ -119,7 +139,7 @@ def test_stored_matrices_give_the_same_model(spark, site, folder):
     matrices = HybridMatrices.load(spark, folder)
     shapes = [("combined_labels", 8, 8, 8), ("item_similarity", 6, 6, 26), ("user_item", 4, 6, 11)]
     assert rows(matrices.summary()) == shapes
-    assert matrices.half.count() == (26 + 6) / 2
+    assert matrices.similarity.pairs.count() == (26 - 6) / 2
     assert ranked(matrices.model(5).recommend(requests_table(spark, SEEDS), 5)) == HYBRID_ANSWERS
 
 

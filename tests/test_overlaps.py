@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators.baskets import split_baskets
+from clicktrail.operators.membership import WEIGHTED_CHUNK, WORD_BITS, Membership
 from clicktrail.operators.overlaps import nearest, overlaps
 from clicktrail.operators.rules import covisit_rules
 from clicktrail.operators.sessions import clean_visits
+from clicktrail.session import configured
+from clicktrail.sources.scratch import materialize
 from clicktrail.sources.tables import literal_table
 from tests.support import ranked, rows, sessions_table
 
@@ -39,18 +42,65 @@ def all_pairs(baskets):
     return {(a, b): (dot, math.sqrt(dot * dot / (dots[a, a] * dots[b, b]))) for (a, b), dot in dots.items() if a != b}
 
 
-@pytest.mark.parametrize("weighted", [False, True])
-@pytest.mark.parametrize("max_narrow, k, block_size", [(1000, 3, 500), (10, 3, 500), (10, 3, 16), (2, 12, 40)])
-def test_nearest_items_are_exact(spark, weighted, max_narrow, k, block_size):
-    baskets = random_baskets(max_narrow, weighted)
+def best_partners(pairs, k):
     candidates = {}
-    for (item, other), (_, cosine) in all_pairs(baskets).items():
+    for (item, other), (_, cosine) in pairs.items():
         candidates.setdefault(item, []).append((-round(cosine, 12), other))
-    expected = {item: [other for _, other in sorted(others)[:k]] for item, others in candidates.items()}
+    return {item: [other for _, other in sorted(others)[:k]] for item, others in candidates.items()}
+
+
+def assert_are_nearest(found, baskets, k):
+    found, pairs = materialize(found), all_pairs(baskets)
+    assert ranked(found, "neighbor_id", "item_id", "neighbor_rank") == best_partners(pairs, k)
+    for item, other, *values in rows(found, "item_id", "neighbor_id", "dot", "similarity"):
+        assert values == pytest.approx(pairs[item, other])
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+@pytest.mark.parametrize(
+    "max_narrow, k, block_size, max_chunk",
+    [(1000, 3, 500, 64), (10, 3, 500, 64), (10, 3, 16, 64), (2, 12, 40, 64), (6, 3, 145, 3)],
+)
+def test_nearest_items_are_exact(spark, weighted, max_narrow, k, block_size, max_chunk):
+    baskets = random_baskets(max_narrow, weighted)
+    split = split_baskets(members_table(spark, baskets, weighted), max_narrow, max_chunk)
+    assert_are_nearest(nearest(split, k, 12 if weighted else None, block_size), baskets, k)
+
 
-    split = split_baskets(members_table(spark, baskets, weighted), max_narrow)
-    found = nearest(split, k, 12 if weighted else None, block_size)
-    assert ranked(found, "neighbor_id", "item_id", "neighbor_rank") == expected
+def many_crawlers(weighted):
+    """Three hundred wide baskets that all hold item 0, and narrow ones of items that belong together."""
+    draw = random.Random(0)
+    wide = [[0, *draw.sample(range(1, 900), draw.randint(11, 14))] for _ in range(300)]
+    narrow = [[*draw.sample(range(first, first + 6), 4), draw.randrange(900)] for first in range(0, 900, 6)] * 6
+    narrow += [draw.sample(range(900), 8) for _ in range(300)]
+    return [{item: draw.choice((0.5, 1.0, 1.5) if weighted else (1,)) for item in items} for items in wide + narrow]
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_hundreds_of_crawlers_widen_no_row_and_few_pairs_are_joined_with_them(spark, monkeypatch, weighted):
+    baskets, n_joined, with_wide_dot = many_crawlers(weighted), [], Membership.with_wide_dot
+
+    def counting(wide, pairs, **options):
+        n_joined.append(pairs.count())
+        return with_wide_dot(wide, pairs, **options)
+
+    monkeypatch.setattr(Membership, "with_wide_dot", counting)
+    split = split_baskets(members_table(spark, baskets, weighted), max_narrow=10)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        assert_are_nearest(nearest(split, 3, 12 if weighted else None), baskets, 3)
+
+    of_hot_item = split.wide.bit_sets.where("item_id = 0")
+    assert of_hot_item.count() == math.ceil(300 / (WEIGHTED_CHUNK if weighted else WORD_BITS))
+    assert not weighted or rows(split.wide.bit_sets.select(F.array_size("weights")).distinct()) == [(WEIGHTED_CHUNK,)]
+    assert 0 < sum(n_joined) < 0.2 * len(all_pairs(baskets[300:])) / 2
+
+
+def test_one_crawler_needs_no_join_of_pairs_and_no_search_beyond_its_head(spark, monkeypatch):
+    baskets = [*random_baskets(0, weighted=True)[:60], {item: 1 + item % 7 for item in range(300)}]
+    monkeypatch.delattr(Membership, "with_wide_dot")
+    monkeypatch.delattr(Membership, "ordered")
+    split = split_baskets(members_table(spark, baskets, weighted=True), max_narrow=10)
+    assert_are_nearest(nearest(split, 5, 12, block_size=20), baskets, 5)
 
 
 @pytest.mark.parametrize("min_dot, min_cosine", [(0, 0.0), (3, 0.0), (2, 0.5), (0, 0.9)])
