@@ -12,11 +12,12 @@ from clicktrail.models.neighborhood import by_summed_similarity
 from clicktrail.operators.dimensions import item_catalog
 from clicktrail.operators.requests import with_answers
 from clicktrail.operators.sessions import clean_visits
-from clicktrail.operators.similarity import CELL, nearest_items, visited_items
+from clicktrail.operators.similarity import CELL, nearest_items, user_baskets, user_item_weights, visited_items
+from clicktrail.operators.similarity_matrix import SimilarityMatrix
 from clicktrail.session import side_by_side
 from clicktrail.sources.filesystem import children
-from clicktrail.sources.scratch import materialize, materialize_all
-from clicktrail.sources.tables import write_table
+from clicktrail.sources.scratch import materialize, materialize_all, scratch_path
+from clicktrail.sources.tables import literal_table, write_table
 
 Model = AttributeModel | HybridModel
 
@@ -103,6 +104,26 @@ def store_hybrid_matrices(visits: DataFrame, items: DataFrame, folder: str) -> H
     return HybridMatrices.train(*materialize_all(_model_columns(clean_visits(visits)), item_catalog(items)), folder)
 
 
+def similarity_footprints(visits: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """What the stored similarity matrix holds if users with more than ``max_narrow`` items are not paired.
+
+    For each of the ``limits``: these ``n_wide_users``, their ``n_wide_cells``, the ``n_listed_pairs`` of all others,
+    and the ``n_nonzero`` cosines that they stand for together, which is the same number for any limit.
+    """
+    spark, weights = visits.sparkSession, materialize(user_item_weights(clean_visits(visits)))
+
+    def footprint(limit: int) -> tuple:
+        folder = scratch_path(spark, "item_similarity")
+        SimilarityMatrix.of(user_baskets(weights, limit)).save(folder)
+        stored = SimilarityMatrix.load(spark, folder)
+        wide = (stored.wide.n_baskets, stored.wide.members.count()) if stored.wide else (0, 0)
+        return limit, *wide, stored.pairs.count(), stored.n_nonzero()
+
+    footprints = side_by_side(spark, *(functools.partial(footprint, limit) for limit in limits))
+    schema = "max_narrow int, n_wide_users long, n_wide_cells long, n_listed_pairs long, n_nonzero long"
+    return literal_table(spark, footprints, schema)
+
+
 def recommend_by_attributes(
     visits: DataFrame, items: DataFrame, requests: DataFrame, top_n: int = ATTRIBUTE_TOP_N
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.times import WEEK
+from clicktrail.operators.baskets import MAX_NARROW
 from clicktrail.operators.dimensions import item_catalog, user_directory
 from clicktrail.operators.sessions import clean_visits, summarize_sessions
 from clicktrail.sources.tables import read_table
@@ -19,6 +20,9 @@ LAST_BATCH_START = int(datetime(2025, 4, 21, tzinfo=timezone.utc).timestamp())
 # The model is retrained at these instants, a week apart.
 RELEASE_CUTS = range(LAST_BATCH_START - 3 * WEEK, LAST_BATCH_START + 1, WEEK)
 
+# The size of the stored similarity matrix is reported for these limits on the items of a user who is paired.
+PAIRING_LIMITS = (50, 200, MAX_NARROW)
+
 
 class Inputs:
     """The tables of a source folder, each opened when it is first needed."""

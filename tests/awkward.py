@@ -118,7 +118,7 @@ def write_tables(source, target):
 
 def write_with_crawlers(source, target, sizes):
     """Copy the tables of the hybrid model, with users added who each visit so many items in one session."""
-    for name in ("performers", "viewers", "rec_requests"):
+    for name in ("performers", "viewers", "rec_requests", "eval_sessions"):
         shutil.copy(f"{source}/{name}.parquet", target)
     draw, visits = random.Random(2), pq.read_table(f"{source}/visits.parquet")
     cells = [(950 + number, item) for number, size in enumerate(sizes) for item in draw.sample(range(max(sizes)), size)]

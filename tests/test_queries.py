@@ -37,7 +37,10 @@ def test_a_slow_step_is_seen_behind_a_stored_table(spark, written_plans):
     assert slow_steps(written_plans) and not slow_steps([physical_plan(stored)])
 
 
-@pytest.mark.parametrize("name", ["item_neighbors", "recommend_hybrid_weighted"])
+@pytest.mark.parametrize(
+    "name",
+    ["item_neighbors", "recommend_hybrid_weighted", "train_hybrid_model", "target_similarity"],
+)
 def test_crawlers_of_thousands_of_items_change_no_rule(spark, awkward_dir, tmp_path, name):
     awkward.write_with_crawlers(awkward_dir, tmp_path, sizes=(2200, 1100, 1050))
     query = named_queries()[name]
