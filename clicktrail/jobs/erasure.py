@@ -1,14 +1,22 @@
 """Erasing departed users from stored sessions and from the neighbour model, without going back to the visit log."""
 
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.errors import InputError
 from clicktrail.operators.sessions import clean_visits, with_event_time, with_positions
 from clicktrail.operators.similarity import CELL, padded_neighbors
-from clicktrail.sources.scratch import keeping_only, materialize, materialize_all, release
-from clicktrail.sources.tables import literal_table, write_tables
+from clicktrail.sources.filesystem import children, is_complete, make_own_folder, mark_complete, remove_if_own
+from clicktrail.sources.scratch import keeping_only
+from clicktrail.sources.tables import literal_table, read_stored, write_table, write_tables
+
+_VERSION = re.compile("version=([0-9]+)")
 
 
 class Audiences(NamedTuple):
@@ -21,52 +29,91 @@ class Audiences(NamedTuple):
 
 
 class ErasableModel:
-    """Clean sessions and neighbour lists, stored in the application's scratch folder, from which users can be erased.
+    """Clean sessions and neighbour lists, stored in ``folder``, from which users can be erased.
 
-    An erasure writes a whole new state beside the old one, switches to it, and only then deletes the old files.
-    Wherever it stops, the state is whole and the next call finishes the work. Copies made with ``save`` belong to the
-    caller, who has to expire the earlier ones.
+    Each state is a numbered version that counts once it is marked complete. An erasure writes a whole new version
+    beside the old one, and only then removes the old. Wherever it stops, even with its process, the newest complete
+    version is whole, and any later process finishes the work from the folder alone.
     """
 
-    def __init__(self, visits: DataFrame, top_n: int = 10):
-        self._top_n = top_n
-        self._superseded: list[DataFrame] = []
-        self.state = keeping_only(visits.sparkSession, lambda: self._built_from(visits))
-
-    def erase_departed(self, users: DataFrame) -> None:
-        """Erase everyone who has no row in ``users``. If there is no such user, no table is rewritten."""
-        listed = users.select("user_id")
-        if not self.state.cells.join(listed, "user_id", "left_anti").isEmpty():
-            state = keeping_only(users.sparkSession, lambda: self._restricted_to(listed))
-            self.state, self._superseded = state, [*self._superseded, *self.state]
-        release(*self._superseded)
-        self._superseded = []
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    @classmethod
+    def build(cls, visits: DataFrame, folder: str, top_n: int = 10) -> ErasableModel:
+        """Store the state of a visit log, with lists of ``top_n`` neighbours."""
+
+        def write_audiences(path: str) -> DataFrame:
+            clean = write_table(with_event_time(with_positions(clean_visits(visits))), f"{path}/visits")
+            cells = clean.groupBy(*CELL).agg(F.count("*").alias("n_visits"))
+            nothing = literal_table(visits.sparkSession, [], "item_id long, visits_erased long, users_erased long")
+            return write_tables(path, cells=cells, erased=nothing)["cells"]
+
+        model = cls(visits.sparkSession, folder)
+        model._commit(write_audiences, top_n)
+        return model
+
+    @property
+    def state(self) -> Audiences:
+        """The tables of the newest complete version."""
+        current = self._current()
+        return Audiences(*(read_stored(self._spark, f"{current}/{name}") for name in Audiences._fields))
+
+    def erase_departed(self, users: DataFrame) -> list[str]:
+        """Erase everyone who has no row in ``users``. If there is no such user, no table is rewritten.
+
+        Outdated versions that this process wrote are removed. The library deletes nothing else, so it returns the
+        folders of those that other processes left. They are no longer read, and the caller has to expire them.
+        """
+        state, listed = self.state, users.select("user_id")
+        if not state.cells.join(listed, "user_id", "left_anti").isEmpty():
+            top_n = state.neighbors.schema["neighbor_rank"].metadata["top_n"]
+            self._commit(lambda path: write_tables(path, **_restricted_to(state, listed))["cells"], top_n)
+        outdated = sorted(set(self._versions().values()) - {self._current()})
+        return [path for path in outdated if not remove_if_own(self._spark, path)]
 
     def effect(self) -> DataFrame:
         """For each item that ever had a clean visit: what was erased, ``users_left``, and its ``neighbors`` as text."""
-        left = self.state.cells.groupBy("item_id").agg(F.count("*").alias("users_left"))
+        _, cells, neighbors, erased = self.state
+        left = cells.groupBy("item_id").agg(F.count("*").alias("users_left"))
         in_order = F.sort_array(F.collect_list(F.struct("neighbor_rank", "neighbor_id")))["neighbor_id"]
-        as_text = F.array_join(in_order.cast("array<string>"), ",")
-        lists = self.state.neighbors.groupBy("item_id").agg(as_text.alias("neighbors"))
-        return self.state.erased.join(left.join(lists, "item_id"), "item_id", "full").fillna(0).fillna("")
+        lists = neighbors.groupBy("item_id").agg(F.array_join(in_order.cast("array<string>"), ",").alias("neighbors"))
+        return erased.join(left.join(lists, "item_id"), "item_id", "full").fillna(0).fillna("")
 
     def save(self, folder: str) -> Audiences:
-        """Store a lasting copy of the state, each table in the subfolder of its name."""
+        """Store a copy of the state, each table in the subfolder of its name. Later erasures do not reach it."""
         return Audiences(**write_tables(folder, **self.state._asdict()))
 
-    def _built_from(self, visits: DataFrame) -> Audiences:
-        clean = materialize(with_event_time(with_positions(clean_visits(visits))))
-        cells = clean.groupBy(*CELL).agg(F.count("*").alias("n_visits"))
-        nothing = literal_table(visits.sparkSession, [], "item_id long, visits_erased long, users_erased long")
-        return self._with_neighbors(clean, *materialize_all(cells, nothing))
-
-    def _restricted_to(self, listed: DataFrame) -> Audiences:
-        """Sessions depend on their own user alone and are filtered. Any list may change, so all are searched anew."""
-        visits, cells, _, erased = self.state
-        kept = (rows.join(listed, "user_id", "left_semi").select(*rows.columns) for rows in (visits, cells))
-        departed = cells.join(listed, "user_id", "left_anti").select("item_id", "n_visits", F.lit(1))
-        totals = (F.sum(name).alias(name) for name in ("visits_erased", "users_erased"))
-        return self._with_neighbors(*materialize_all(*kept, erased.union(departed).groupBy("item_id").agg(*totals)))
-
-    def _with_neighbors(self, visits: DataFrame, cells: DataFrame, erased: DataFrame) -> Audiences:
-        return Audiences(visits, cells, materialize(padded_neighbors(cells.select(*CELL), self._top_n)), erased)
+    def _versions(self) -> dict[int, str]:
+        """The folder of every version, complete or not, the newest first."""
+        matches = filter(None, map(_VERSION.fullmatch, children(self._spark, self._folder)))
+        return dict(sorted(((int(match[1]), f"{self._folder}/{match[0]}") for match in matches), reverse=True))
+
+    def _current(self) -> str:
+        for path in self._versions().values():
+            if is_complete(self._spark, path):
+                return path
+        raise InputError(f"there is no completely written model in {self._folder}")
+
+    def _commit(self, write_audiences: Callable[[str], DataFrame], top_n: int) -> None:
+        """Write the next version. Any list may change, so all are searched anew, and no working table outlasts that."""
+        path = f"{self._folder}/version={max(self._versions(), default=0) + 1}"
+        make_own_folder(self._spark, path)
+        cells = write_audiences(path)
+
+        def write_neighbors() -> list[DataFrame]:
+            neighbors = padded_neighbors(cells.select(*CELL), top_n)
+            write_table(neighbors.withMetadata("neighbor_rank", {"top_n": top_n}), f"{path}/neighbors")
+            return []
+
+        keeping_only(self._spark, write_neighbors)
+        mark_complete(self._spark, path)
+
+
+def _restricted_to(state: Audiences, listed: DataFrame) -> dict[str, DataFrame]:
+    """All tables but the neighbours. Sessions depend on their own user alone, and so are only filtered."""
+    visits, cells = (rows.join(listed, "user_id", "left_semi").select(*rows.columns) for rows in state[:2])
+    departed = state.cells.join(listed, "user_id", "left_anti").select("item_id", "n_visits", F.lit(1))
+    totals = (F.sum(name).alias(name) for name in ("visits_erased", "users_erased"))
+    return {"visits": visits, "cells": cells, "erased": state.erased.union(departed).groupBy("item_id").agg(*totals)}

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_own_folders: set[str] = set()
 _temporary_folders: set[str] = set()
 
 
@@ -52,12 +53,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that lasts until the application ends. An existing one is refused."""
+def make_own_folder(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that this run may remove again. An existing one is refused."""
     store, location = _resolve(spark, folder)
     if store.exists(location):
         raise FileExistsError(folder)
     store.mkdirs(location)
+    _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if ``make_own_folder`` made it in this run, and tell whether it is gone. Any other stays."""
+    if folder not in _own_folders:
+        return False
+    store, location = _resolve(spark, folder)
+    _own_folders.remove(folder)
+    return store.delete(location, True)
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that lasts until the application ends. An existing one is refused."""
+    make_own_folder(spark, folder)
+    store, location = _resolve(spark, folder)
     store.deleteOnExit(location)
     _temporary_folders.add(folder)
 

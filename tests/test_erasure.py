@@ -3,10 +3,11 @@ import pathlib
 import pyarrow.parquet as pq
 import pytest
 
+from clicktrail import InputError
 from clicktrail.jobs import erasure
 from clicktrail.jobs.erasure import ErasableModel
 from clicktrail.session import side_by_side
-from clicktrail.sources import scratch
+from clicktrail.sources import filesystem, scratch
 from tests.support import rows
 
 DEPARTED = 9
@@ -29,15 +30,17 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_a_stopped_erasure_is_completed_and_leaves_no_file_with_a_departed_user(site, new_files, monkeypatch, folder):
-    model = ErasableModel(site.visits, top_n=3)
-    for step in ("padded_neighbors", "release"):
+def test_a_stopped_erasure_is_completed_and_leaves_no_file_with_a_departed_user(
+    spark, site, new_files, monkeypatch, folder
+):
+    model = ErasableModel.build(site.visits, scratch.scratch_path(spark), top_n=3)
+    for step in ("padded_neighbors", "remove_if_own"):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(erasure, step, stop)
             model.erase_departed(site.users)
         assert DEPARTED in users_in(new_files())
 
-    model.erase_departed(site.users)
+    assert model.erase_departed(site.users) == []
     files = new_files()
     assert users_in(files) == {1, 2, 3}
     model.erase_departed(site.users)
@@ -49,10 +52,29 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_file_with_a_departed_user(
     assert users_in(new_files()) == set()
     assert rows(model.effect().where("item_id = 2")) == [(2, 3, 2, 0, "")]
 
-    never_there = ErasableModel(site.visits.where(f"user_id != {DEPARTED}"), top_n=3)
+    never_there = ErasableModel.build(site.visits.where(f"user_id != {DEPARTED}"), f"{folder}/other", top_n=3)
     assert list(map(rows, saved[:3])) == list(map(rows, never_there.state[:3]))
 
 
+def test_another_process_finishes_a_stopped_erasure_from_the_folder_alone(spark, site, monkeypatch, folder):
+    with pytest.raises(InputError, match="no completely written model"):
+        ErasableModel(spark, folder).erase_departed(site.users)
+    stopped = ErasableModel.build(site.visits, folder, top_n=3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(erasure, "mark_complete", stop)
+        stopped.erase_departed(site.users)
+
+    # All that a process remembers is which folders it has made.
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    model = ErasableModel(spark, folder)
+    left_by_others = model.erase_departed(site.users)
+    assert left_by_others == [f"{folder}/version=1", f"{folder}/version=2"]
+    assert all(pathlib.Path(path).exists() for path in left_by_others)
+    assert users_in(pathlib.Path(folder, "version=3").rglob("*.parquet")) == {1, 2, 3}
+    assert rows(model.effect().where("visits_erased > 0").drop("neighbors")) == [(1, 1, 1, 2), (4, 1, 1, 1)]
+    assert rows(model.state.neighbors.selectExpr("max(neighbor_rank)")) == [(3,)]
+
+
 def test_working_tables_of_other_threads_are_freed_too(spark, new_files):
     def compute():
         (users,) = side_by_side(spark, lambda: scratch.materialize(spark.range(3).toDF("user_id")))
