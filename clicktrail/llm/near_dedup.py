@@ -78,7 +78,7 @@ def _prefix_postings(sets: DataFrame, rule: NearCopyRule) -> DataFrame:
     shared = materialize(postings.groupBy("token").count().where("count > 1"))
     prefix = F.slice("tokens", 1, F.array_size("tokens") - rule.min_matches + _prefix_matches(rule))
     prefixes = (
-        postings.join(shared, "token")
+        postings.join(shared.hint("shuffle_hash"), "token")
         .groupBy("set_id")
         .agg(ordered_list("token", "count").alias("tokens"))
         .where(F.array_size("tokens") >= rule.min_matches)
@@ -102,7 +102,8 @@ def _full_sets(docs: DataFrame, crowds: DataFrame, rule: NearCopyRule) -> DataFr
         return as_structs(signature=_ragged([rule.tokens(shingles) for shingles in sets]), shingles=_ragged(sets))
 
     described = over_texts(docs.sparkSession, describe, "struct<signature array<long>, shingles array<long>>")
-    texts = docs.join(crowds.select("doc_id", "text_hash", "set_id"), ["doc_id", "text_hash"]).select("set_id", "text")
+    firsts = crowds.select("doc_id", "text_hash", "set_id").hint("shuffle_hash")
+    texts = docs.join(firsts, ["doc_id", "text_hash"]).select("set_id", "text")
     return texts.dropDuplicates(["set_id"]).withColumn("set", described).select("set_id", "set.*")
 
 
@@ -119,7 +120,7 @@ def _cell(deal: int) -> Column:
 
 def _join_tiles(visits: DataFrame, full_sets: DataFrame, rule: NearCopyRule) -> DataFrame:
     """The edges that are found when each ``set_id``, from its ``cell`` and with its ``root``, visits a ``tile``."""
-    tiles = spread(visits.join(full_sets, "set_id"), "tile").groupBy("tile")
+    tiles = spread(visits.hint("shuffle_hash").join(full_sets, "set_id"), "tile").groupBy("tile")
     return tiles.applyInArrow(lambda tile: connect_tile(rule, tile), "node long, root long")
 
 
