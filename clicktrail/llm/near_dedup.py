@@ -6,10 +6,11 @@ tokens in order of rarity, two sets that reach the match threshold collide among
 
 The others are dealt into *cells* of bounded size, and tasks join one or two cells at a time (see ``signature_index``):
 
-1. Every cell is joined with itself. A crowd that fills several cells is dealt twice, so that its cells overlap. This
-   connects a group of near copies of any size in linear work.
-2. Posting lists that still span several components name the cells that must be joined with each other. No link is
-   lost, and only sets that look alike without being connected cost quadratic work, which is spread over tasks.
+1. Every cell is joined with itself and with the smallest set of its crowd. A crowd that fills several cells is dealt
+   twice, so that its cells overlap. This connects near copies, and texts around a common passage, in linear work.
+2. The sets of posting lists that still span several components are dealt again, and their cells are joined with each
+   other, so that no link is lost. Most of them are variants that collide without being linked. An exact bound on their
+   rarest shingles tells which cells a set has to meet, and so keeps a cloud of variants from meeting itself.
 """
 
 import functools
@@ -17,7 +18,7 @@ import functools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.signature_index import NearCopyRule, connect_tile
@@ -31,9 +32,6 @@ from clicktrail.sources.scratch import materialize, materialize_all, release, su
 CELL_SETS = 256
 CELL_SHINGLES = 1 << 20
 
-# Prefixes are long enough for a matching pair to collide in them so often, which chance encounters rarely do.
-_PREFIX_MATCHES = 3
-
 
 def _ragged(rows: list[np.ndarray]) -> pa.ListArray:
     return as_lists(np.concatenate(rows).view(np.int64), np.array([len(row) for row in rows]))
@@ -68,15 +66,11 @@ def _distinct_sets(docs: DataFrame, rule: NearCopyRule) -> list[DataFrame]:
     return tables
 
 
-def _prefix_matches(rule: NearCopyRule) -> int:
-    return min(_PREFIX_MATCHES, rule.min_matches)
-
-
 def _prefix_postings(sets: DataFrame, rule: NearCopyRule) -> DataFrame:
     """The ``token`` and ``set_id`` of all prefixes. A set's own tokens come first in it, and are left out."""
     postings = sets.select("set_id", F.explode("signature").alias("token"))
     shared = materialize(postings.groupBy("token").count().where("count > 1"))
-    prefix = F.slice("tokens", 1, F.array_size("tokens") - rule.min_matches + _prefix_matches(rule))
+    prefix = F.slice("tokens", 1, F.array_size("tokens") - rule.min_matches + 1)
     prefixes = (
         postings.join(shared.hint("shuffle_hash"), "token")
         .groupBy("set_id")
@@ -88,10 +82,12 @@ def _prefix_postings(sets: DataFrame, rule: NearCopyRule) -> DataFrame:
 
 
 def _crowds(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Gather the posted sets in crowds, each under the lowest set in any of its lists."""
-    lowest = as_lookup(postings.groupBy("token").agg(F.min("set_id").alias("crowd")))
-    crowds = postings.join(lowest, "token").groupBy("set_id").agg(F.min("crowd").alias("crowd"))
-    return crowds.join(sets.select("set_id", "doc_id", "text_hash", "n_shingles"), "set_id")
+    """Gather the posted sets in crowds, each under the smallest set in any of its lists."""
+    sizes = sets.select("set_id", "n_shingles", "doc_id", "text_hash")
+    entries = postings.join(sizes, "set_id").select("token", F.struct("n_shingles", "set_id").alias("smallest"))
+    smallest = as_lookup(entries.groupBy("token").agg(F.min("smallest").alias("smallest")))
+    crowds = postings.join(smallest, "token").groupBy("set_id").agg(F.min("smallest")["set_id"].alias("crowd"))
+    return crowds.join(sizes, "set_id")
 
 
 def _full_sets(docs: DataFrame, crowds: DataFrame, rule: NearCopyRule) -> DataFrame:
@@ -125,8 +121,9 @@ def _join_tiles(visits: DataFrame, full_sets: DataFrame, rule: NearCopyRule) ->
 
 
 def _visits_within_cells(crowds: DataFrame) -> DataFrame:
-    dealt = crowds.select("set_id", F.explode(F.array_distinct(F.array(_cell(0), _cell(1)))).alias("cell"))
-    return dealt.withColumns({"tile": F.col("cell"), "root": F.col("set_id")})
+    dealt = crowds.withColumn("cell", F.explode(F.array(_cell(0), _cell(1))))
+    visits = dealt.select(F.explode(F.array("set_id", "crowd")).alias("set_id"), "cell").distinct()
+    return visits.withColumns({"tile": F.col("cell"), "root": F.col("set_id")})
 
 
 def _open_postings(postings: DataFrame, placed: DataFrame) -> DataFrame:
@@ -143,8 +140,31 @@ def _open_postings(postings: DataFrame, placed: DataFrame) -> DataFrame:
     return entries.join(as_lookup(open_lists), "token").select("token", "set_id", is_stray)
 
 
-def _visits_across_cells(postings: DataFrame, placed: DataFrame, rule: NearCopyRule, cell_sets: int) -> DataFrame:
-    """Send each set of the open ``postings`` to meet the cells with which its prefix collides often enough.
+def _decisive_shingles(postings: DataFrame, placed: DataFrame, full_sets: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Post the sets of ``postings`` anew, under each shingle that can be the rarest one of a link between components.
+
+    The intersection then has at most that shingle and the commoner ones of the set. This must be enough even for the
+    smallest partner in the shingle's list (the positional filter of Xiao et al., 2008).
+    """
+    members = placed.join(postings, "set_id", "left_semi").select("set_id", "root", "n_shingles").hint("shuffle_hash")
+    members = materialize(full_sets.drop("signature").join(members, "set_id"))
+    shingles = members.select("set_id", "root", "n_shingles", F.explode("shingles").alias("token"))
+    crossing = shingles.groupBy("token").agg(F.expr("count(*) AS n"), F.expr("min(root) < max(root) AS crosses"))
+    most_shared = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("n"), "token")).cast("long")
+    entries = shingles.join(as_lookup(crossing.where("crosses")).hint("shuffle_hash"), "token")
+    entries = entries.select("token", "set_id", "n_shingles", most_shared.alias("most_shared"))
+
+    def can_reach(union: Column) -> Column:
+        return 100 * F.col("most_shared") >= rule.percent * union
+
+    entries = supersede(entries.where(can_reach(F.col("n_shingles"))), members, postings)
+    smallest = as_lookup(entries.groupBy("token").agg(F.min("n_shingles").alias("smallest")))
+    decisive = entries.join(smallest, "token").where(can_reach(F.expr("n_shingles + smallest - most_shared")))
+    return supersede(decisive.select("token", "set_id"), entries)
+
+
+def _visits_across_cells(postings: DataFrame, placed: DataFrame, cell_sets: int) -> DataFrame:
+    """Send each set of the open ``postings`` to meet the cells in its lists.
 
     A stray meets every cell in its list, and any other set only the cells with strays. Cells are dealt anew with the
     strays apart, so that a few of them do not make a large group meet itself.
@@ -156,10 +176,9 @@ def _visits_across_cells(postings: DataFrame, placed: DataFrame, rule: NearCopyR
     entries = postings.join(cells, "set_id")
     met_by = F.explode(F.array(F.lit(True), ~F.col("is_stray"))).alias("is_stray")
     hosts = entries.select("token", F.col("cell").alias("host"), met_by).distinct()
-    collisions = entries.join(hosts, ["token", "is_stray"]).groupBy("set_id", "root", "cell", "host").count()
     tile = F.xxhash64(F.least("cell", "host"), F.greatest("cell", "host"))
-    visits = collisions.where(F.col("count") >= _prefix_matches(rule)).select(*cells.columns, tile.alias("tile"))
-    return supersede(visits, cells)
+    visits = entries.join(hosts, ["token", "is_stray"]).select(*cells.columns, tile.alias("tile"))
+    return supersede(visits.distinct(), cells)
 
 
 def _set_roots(docs: DataFrame, sets: DataFrame, rule: NearCopyRule, cell_sets: int) -> DataFrame:
@@ -173,7 +192,10 @@ def _set_roots(docs: DataFrame, sets: DataFrame, rule: NearCopyRule, cell_sets:
     placed = placed.withColumns({"root": F.coalesce("root", "set_id"), "home": _cell(0)})
     postings = supersede(_open_postings(postings, placed), postings, crowds)
     if not postings.isEmpty():
-        visits = _visits_across_cells(postings, placed, rule, cell_sets)
+        postings = _decisive_shingles(postings, placed, full_sets, rule)
+        postings = supersede(_open_postings(postings, placed), postings)
+    if not postings.isEmpty():
+        visits = _visits_across_cells(postings, placed, cell_sets)
         roots = component_roots(_join_tiles(visits, full_sets, rule).union(roots))
         release(visits)
     release(postings, dealt, full_sets)

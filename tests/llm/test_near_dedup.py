@@ -82,8 +82,8 @@ def test_no_rows_give_no_rows(spark):
     assert near_copy_components(docs_table(spark, [])).count() == 0
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    """Were its 60 cells all joined with each other, every set would visit 60 tiles."""
+def test_large_groups_of_near_copies_and_a_common_passage_take_linear_work(spark, monkeypatch):
+    """The two groups look alike without being linked, and so do most of the texts around the passage."""
     n_visits, join_tiles = [], near_dedup._join_tiles
 
     def counting(visits, *more):
@@ -91,11 +91,13 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
         return join_tiles(visits, *more)
 
     monkeypatch.setattr(near_dedup, "_join_tiles", counting)
-    text = prose(150, 0)
-    texts = [reworded(text, 9, "outsider"), *(reworded(text, 1, n) for n in range(3000))]
+    texts = [reworded(numbered(first, first + 150), 1, f"{first} {n}") for first in (0, 25) for n in range(1000)]
+    own_words = [9, *[16] * 499, *[17] * 500]
+    texts += [f"{numbered(-103, 0)} {numbered(100 * n, 100 * n + own)}" for n, own in enumerate(own_words, start=10)]
     found = near_copy_components(docs_table(spark, texts), RULE, cell_sets=50)
-    assert rows(found.groupBy("component_id").agg(F.count("*"))) == [(0, 1), (1, 3000)]
-    assert sum(n_visits) < 3.1 * len(texts)
+    sizes = rows(found.groupBy("component_id").agg(F.count("*")))
+    assert sizes == [(0, 1000), (1000, 1000), (2000, 500), *((doc, 1) for doc in range(2500, 3000))]
+    assert sum(n_visits) < 2.2 * len(texts)
 
 
 @pytest.mark.parametrize("min_matches", [1, 20, 27, 48])
