@@ -4,15 +4,17 @@ The items of the benchmark are gathered into blocks of bounded size. Each block
 one pass over the whole corpus, which is not shuffled.
 """
 
+import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.qgram_search import MatchRule, PassageIndex, normal_form
 from clicktrail.llm.rows import with_decisions
-from clicktrail.llm.texts import as_structs, over_texts
+from clicktrail.llm.texts import as_lists, as_structs, over_texts
 from clicktrail.operators.ranking import rank_within
 from clicktrail.sources.scratch import materialize, release, supersede
 from clicktrail.sources.tables import literal_table
@@ -49,10 +51,21 @@ def _blocks(texts: DataFrame, block_chars: int) -> Iterator[tuple[int, list[str]
 
 
 def _search_block(docs: DataFrame, items: list[str], first_number: int, rule: MatchRule) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(items, rule))
-    found = over_texts(docs.sparkSession, lambda texts: index.value.search(texts), f"array<struct<{_MATCH_FIELDS}>>")
-    matches = materialize(docs.select("doc_id", F.inline(found)).withColumn("item", F.col("item") + first_number))
-    index.unpersist()
+    """The matches of ``items``, which come in order of length. Short ones get indexes of their own in the same pass."""
+    kinds = [(list(alike), own) for own, alike in itertools.groupby(items, lambda item: rule.for_length(len(item)))]
+    indexes = docs.sparkSession.sparkContext.broadcast([PassageIndex(*kind) for kind in kinds])
+    firsts = list(itertools.accumulate((len(alike) for alike, _ in kinds), initial=first_number))
+
+    def search(texts: pa.Array) -> pa.ListArray:
+        by_index = pa.concat_arrays([index.search(texts) for index in indexes.value])
+        by_text = np.arange(len(by_index)).reshape(-1, len(texts)).T
+        return as_lists(by_index.take(by_text.ravel()), np.full(len(texts), by_text.shape[1]))
+
+    found = over_texts(docs.sparkSession, search, f"array<array<struct<{_MATCH_FIELDS}>>>")
+    matches = docs.select("doc_id", F.posexplode(found).alias("kind", "of_kind")).select("*", F.inline("of_kind"))
+    matches = matches.withColumn("item", F.col("item") + F.get(F.lit(firsts), "kind"))
+    matches = materialize(matches.drop("kind", "of_kind"))
+    indexes.unpersist()
     return matches
 
 
@@ -65,12 +78,14 @@ def find_contamination(
     one for each start, ``edits`` the distance of the closest, and ``match_end`` the number of characters of the text up
     to the end of the last. ``block_passages`` affects only the number of passes.
 
-    Null and empty texts match nothing, on either side. Rows that share an id count as one document or item, and
-    documents without an id are left out. Other columns are ignored, and an empty table gives no rows.
+    Null texts and those without a letter or digit match nothing, on either side. Every other item is searched for, in
+    texts of any length, so take items that prove nothing, such as "yes", out of ``benchmark`` first. Rows that share an
+    id count as one document or item, and documents without an id are left out. Other columns are ignored, and an empty
+    table gives no rows.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     items = materialize(_normal_items(benchmark, rule))
-    texts = materialize(rank_within(items.select("text").distinct(), [], ["text"], "item"))
+    texts = materialize(rank_within(items.select("text").distinct(), [], [F.length("text"), "text"], "item"))
 
     matches, blocks = literal_table(docs.sparkSession, [], f"doc_id long, {_MATCH_FIELDS}"), []
     for first, block in _blocks(texts, block_passages * rule.passage_chars):

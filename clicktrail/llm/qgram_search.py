@@ -6,8 +6,10 @@ are counted against whole items in overlapping bands of diagonals, and a passage
 reaches the bound. Passages start at every character of an item, and no match is lost.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +56,8 @@ def normal_form(text: str) -> str:
 class MatchRule:
     """A passage matches within ``error_rate`` edits per character, and as far as q-grams can still witness it.
 
-    A passage is any part of an item that holds ``passage_words`` whole words or ``passage_chars`` characters, or all of
-    a shorter item. Fewer than ``min_chars`` are no evidence of anything and make no passage.
+    A passage is a whole item, however short, or any part of it that holds ``passage_chars`` characters, or
+    ``passage_words`` whole words and ``min_chars`` characters.
     """
 
     passage_chars: int = 100
@@ -74,8 +76,18 @@ class MatchRule:
         """The edits that a passage of this length may have."""
         return np.minimum(np.floor(self.error_rate * length + 1e-9).astype(np.int64), length // self.q - 1)
 
+    def for_length(self, length: int) -> MatchRule:
+        """The rule under which an item of this length is indexed. It finds the same passages within the same budget.
+
+        Short items need few hits, and would weaken the filter for all others. An item shorter than q is its own q-gram.
+        """
+        q = min(self.q, length)
+        return self if length >= self.min_chars else replace(self, q=q, min_chars=q)
+
     def shortest_passages(self, item: str) -> np.ndarray:
         """The length of the shortest passage from each character of an item in normal form, as far as one fits."""
+        if 0 < len(item) < self.min_chars:
+            return np.array([len(item)])
         spaces = np.flatnonzero(code_points(item) == ord(" "))
         word_starts, word_ends = np.append(0, spaces + 1), np.append(spaces, [len(item), len(item) + 1])
         starts = np.arange(len(item))

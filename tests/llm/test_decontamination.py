@@ -127,12 +127,29 @@ def test_whole_altered_and_partial_items_are_found(spark, block_passages):
     docs = with_clashing_columns(docs, "passage", "item_id", "edits")
     found = find_contamination(docs, benchmark_table(spark, items), block_passages=block_passages)
 
-    assert rows(found, "doc_id", "item_id") == [(0, 1), (1, 1), (2, 2), (3, 2), (4, None), (4, 3)]
+    assert rows(found, "doc_id", "item_id") == [(0, 1), (1, 1), (2, 2), (3, 2), (4, None), (4, 3), (4, 4), (5, 4)]
     details = {doc_id: rest for doc_id, *rest in rows(found, "doc_id", "coverage", "edits", "match_end")}
     assert details[0] == [1.0, 0, len(texts[0])] and details[1][:2] == [1.0, 0]
     assert details[2][1] > 0 and 0 < details[3][0] < 1
 
 
+def test_short_items_are_found_whole_as_by_a_full_alignment(spark):
+    draw, rule = random.Random(0), MatchRule()
+    items = ["Who wrote Moonharbor?", "哪一条河流经这座虚构的城市并且流入了大海", "z", prose(14, "long")[:50]]
+    items += [prose(12, length)[:length].strip() for length in range(2, 26)]
+    texts = [f"{prose(n, 1)} {edited(item, min(n, len(item) - 1), draw)}" for item in items for n in range(4)]
+    expected = [
+        (doc_id, item_id, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(map(normal_form, items))
+        if (edits := distance_to_best_substring(item, normal_form(f"0 {text} 0"))) <= max(rule.budget(len(item)), 0)
+    ]
+    docs = docs_table(spark, [f"0 {text} 0" for text in texts])
+    found = find_contamination(docs, benchmark_table(spark, enumerate(items)))
+    assert rows(found, "doc_id", "item_id", "edits") == expected
+    assert {item_id for _, item_id, _ in expected} == set(range(len(items)))
+
+
 def test_dropping_keeps_all_other_rows_and_columns(spark):
     item = prose(40, 0)
     docs = with_clashing_columns(docs_table(spark, [item, "clean", None, (1, "clean"), (None, "no id")]), "coverage")
