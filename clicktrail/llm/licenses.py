@@ -1,12 +1,15 @@
 """Give every file a licence, from its own text or the nearest licence file above it, with built-in functions alone.
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors, computed as a join on terms. Terms are
-weighed by how few templates use them, so the words that tell licences apart decide.
+weighed by how few templates use them, so the words that tell licences apart decide. Two exact bounds on the cosine are
+applied while the files are scanned, so ordinary prose is neither stored nor shuffled.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.llm.license_templates import NO_ASSERTION, RIGHTS_RESERVED
 from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize, supersede
 
@@ -16,29 +19,35 @@ _TERM = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 _SENTENCE_BREAK = r"\n|[.!?] "
 
+# A licence file of more characters grants something, so a reservation of rights in it does not name its licence.
+MAX_RESERVATION_CHARS = 500
+
+_ROUNDING = 1e-6
+
 
 def _terms() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
 
 
-def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
-    """The header blocks, sentences and whole licence files that use a key term, wherever in a file they stand."""
-    has_key_term = F.exists(_terms(), lambda term: term.isin(key_terms))
-    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array())
+def _passages(files: DataFrame, has_key_term: Column, may_match: Column) -> DataFrame:
+    """The header blocks, sentences and whole licence files that pass both bounds, wherever in a file they stand."""
+    in_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    whole = F.when(F.col("in_license_file"), F.array("text")).otherwise(F.array())
     parts = F.concat(whole, F.split("text", _PARAGRAPH_BREAK), F.split("text", _SENTENCE_BREAK))
     return (
         files.where(has_key_term)
-        .select("file_key", F.explode(parts).alias("text"))
-        .where(has_key_term)
-        .withColumn("text_key", F.xxhash64("text"))
+        .withColumn("in_license_file", in_license_file)
+        .withColumn("in_grant", F.col("in_license_file") & (F.length("text") > MAX_RESERVATION_CHARS))
+        .select("file_key", "in_license_file", "in_grant", F.explode(parts).alias("text"))
+        .where(has_key_term & may_match)
+        .withColumn("text_key", F.xxhash64("text", "in_license_file"))
     )
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
+def _term_frequencies(texts: DataFrame, *carried: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` in each distinct text."""
-    terms = F.explode(_terms()).alias("term")
-    counted = texts.dropDuplicates(["text_key"]).select("text_key", terms).groupBy("text_key", "term").count()
-    return counted.select("text_key", "term", (1 + F.log("count")).alias("tf"))
+    terms = texts.dropDuplicates(["text_key"]).select("text_key", *carried, F.explode(_terms()).alias("term"))
+    return terms.groupBy(terms.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(templates: DataFrame) -> tuple[DataFrame, Column]:
@@ -57,34 +66,71 @@ def _template_vectors(templates: DataFrame) -> tuple[DataFrame, Column]:
     return vectors.select("template", "license", "size", "term", "idf", "weight"), idf(F.lit(0))
 
 
-def _key_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
-    """Terms of which a passage needs one to reach ``min_similarity`` with any template.
+def _has_key_term(vectors: DataFrame, min_similarity: float) -> Column:
+    """Whether a text has one of the terms that any part of it needs to reach ``min_similarity`` with any template.
 
     The cosine is at most the share of a template's size that lies in the terms it has in common with the passage. So
     each template gives terms until the rest falls short. Any order is exact; long and rare terms let least prose pass.
     """
-    order = Window.partitionBy("template").orderBy(F.length("term") * F.col("idf"), "term")
+    order = Window.partitionBy("template").orderBy(F.length("term") ** 2 * F.col("idf"), "term")
     bound = F.sqrt(F.sum(F.col("weight") ** 2).over(order)) / F.col("size")
-    needed = vectors.withColumn("bound", bound).where(F.col("bound") >= min_similarity - 1e-6)
-    return sorted(term for (term,) in needed.select("term").distinct().collect())
+    needed = vectors.withColumn("bound", bound).where(F.col("bound") >= min_similarity - _ROUNDING)
+    key_terms = sorted(term for (term,) in needed.select("term").distinct().collect())
+    return F.exists(_terms(), lambda term: term.isin(key_terms))
+
+
+def _may_match(vectors: DataFrame, unknown_idf: Column, min_similarity: float) -> Column:
+    """Whether a passage would reach ``min_similarity`` if one template gave each of its terms the highest weight.
+
+    A term that no template uses adds nothing to the product, and at least its idf to the passage's own norm.
+    """
+    known = vectors.groupBy("term", "idf").agg(F.max(F.col("weight") / F.col("size"))).orderBy("idf").collect()
+    if not known:
+        return F.lit(False)
+    vocabulary = [row[0] for row in known]
+    listed, idfs, highest = (F.lit(np.array(column)) for column in zip(*known))
+
+    def may_reach(terms: Column) -> Column:
+        def weighed(term: Column) -> Column:
+            place = F.array_position(listed, term).cast("int")
+            tf = 1 + F.log(F.array_size(terms) - F.array_size(F.array_remove(terms, term)))
+            if_known = F.array(tf * F.element_at(idfs, place), F.element_at(highest, place))
+            return F.when(term.isin(vocabulary), if_known).otherwise(F.array(unknown_idf, F.lit(0.0)))
+
+        return F.aggregate(
+            F.transform(F.array_distinct(terms), weighed),
+            F.expr("struct(0D AS dot, 0D AS squares)"),
+            lambda sums, weights: F.struct(
+                (sums["dot"] + weights[0] * weights[1]).alias("dot"),
+                (sums["squares"] + weights[0] * weights[0]).alias("squares"),
+            ),
+            lambda sums: sums["dot"] >= (min_similarity - _ROUNDING) * F.sqrt(sums["squares"]),
+        )
+
+    # As a lambda variable the terms are extracted once, and not again for each of them.
+    return F.exists(F.array(_terms()), may_reach)
 
 
 def _nearest_templates(passages: DataFrame, vectors: DataFrame, unknown_idf: Column) -> DataFrame:
-    """For each distinct passage, the ``license``, ``similarity`` and ``size`` of the most similar template."""
+    """For each distinct passage, the ``license``, ``similarity`` and ``size`` of the most similar template.
+
+    A lone word can be a licence's name by chance, so outside licence files a template must share two terms.
+    """
     users = F.collect_list(F.struct("template", "license", "size", "weight"))
     postings = materialize(vectors.groupBy("term").agg(F.first("idf").alias("idf"), users.alias("users")))
 
-    terms = _term_frequencies(passages).join(postings, "term", "left")
-    terms = terms.select("text_key", "users", (F.col("tf") * F.coalesce("idf", unknown_idf)).alias("own_weight"))
-    norms = terms.groupBy("text_key").agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"))
+    terms = _term_frequencies(passages, "in_license_file").join(postings, "term", "left")
     dots = (
-        terms.select("text_key", "own_weight", F.inline("users"))
-        .groupBy("text_key", "template", "license", "size")
-        .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("dot"))
+        terms.withColumn("own_weight", F.col("tf") * F.coalesce("idf", unknown_idf))
+        .withColumn("norm", F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy("text_key"))))
+        .select("text_key", "in_license_file", "own_weight", "norm", F.inline("users"))
+        .groupBy("text_key", "in_license_file", "template", "license", "size")
+        .agg(F.sum(F.col("own_weight") / F.col("norm") * F.col("weight")).alias("dot"), F.count("*").alias("n_shared"))
+        .where("in_license_file OR n_shared > 1")
     )
-    similarity = F.round(F.col("dot") / F.col("norm") / F.col("size"), 9).alias("similarity")
-    nearest = dots.join(norms, "text_key").groupBy("text_key")
-    nearest = nearest.agg(F.max(F.struct(similarity, "license", F.round("size", 9).alias("size"))).alias("best"))
+    similarity = F.round(F.col("dot") / F.col("size"), 9).alias("similarity")
+    best = F.max(F.struct(similarity, "license", F.round("size", 9).alias("size")))
+    nearest = dots.groupBy("text_key").agg(best.alias("best"))
     return supersede(nearest.select("text_key", "best.*"), postings)
 
 
@@ -92,9 +138,12 @@ def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: flo
     """The licence that each file states itself. Of several, the match with the most evidence wins."""
     vectors, unknown_idf = _template_vectors(templates)
     vectors = materialize(vectors)
-    passages = materialize(_passages(files, _key_terms(vectors, min_similarity)))
+    bounds = _has_key_term(vectors, min_similarity), _may_match(vectors, unknown_idf, min_similarity)
+    passages = materialize(_passages(files, *bounds))
     nearest = _nearest_templates(passages, vectors, unknown_idf)
     matched = passages.join(nearest.where(F.col("similarity") >= min_similarity), "text_key")
+    matched = matched.where(F.col("license") != NO_ASSERTION)
+    matched = matched.where(~(F.col("in_grant") & (F.col("license") == RIGHTS_RESERVED)))
     best = F.max(F.struct(F.col("similarity") * F.col("size"), "license", "similarity")).alias("best")
     stated = matched.groupBy("file_key").agg(best).select("file_key", "best.license", "best.similarity")
     return supersede(stated, vectors, passages, nearest)
@@ -126,9 +175,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     ``similarity`` of the match and the ``license_path`` at which it was made. The last four are null if no licence
     applies. A file's own statement goes before an inherited one, and ties go to the last licence name.
 
-    A null or empty text states nothing but can inherit. A file without a path neither inherits nor hands down.
-    Rows with the same id and path are one file, and each gets its result. Other columns are ignored, and no rows give
-    no rows.
+    A null or empty text states nothing but can inherit, and a long one is searched to its end. A file without a path
+    neither inherits nor hands down. Rows with the same id and path are one file, and each gets its result. Other
+    columns are ignored, and no rows give no rows.
     """
     files = files.select("doc_id", "path", "text", F.xxhash64("doc_id", "path").alias("file_key"))
     stated = _stated_licenses(files, templates, min_similarity)

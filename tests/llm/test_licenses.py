@@ -1,6 +1,7 @@
 """All files and copyright holders here are made up for the tests."""
 
 import math
+import pathlib
 import random
 import re
 import textwrap
@@ -9,14 +10,23 @@ from collections import Counter
 import pytest
 
 from clicktrail.llm import licenses
-from clicktrail.llm.license_templates import NOTICES, common_templates
+from clicktrail.llm.license_templates import NO_ASSERTION, NOTICES, RIGHTS_RESERVED, common_templates
 from clicktrail.llm.licenses import scan_licenses
-from clicktrail.sources.tables import literal_table
+from clicktrail.sources.tables import literal_table, read_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows
 
 HOLDER = "Copyright 2020 Nobody Inc. All rights reserved."
 
+# Where Debian keeps the full texts of common licences, and the licence in each file.
+SYSTEM_LICENSES = pathlib.Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+}
+
 
 def files_table(spark, files):
     return literal_table(spark, files, "doc_id long, path string, text string")
@@ -87,15 +97,81 @@ def test_the_bare_name_of_a_licence_is_recognised_and_handed_down(spark):
     ]
 
 
+def by_scanning_every_passage(files, templates, min_similarity):
+    """Each file's licence and its origin, with no bound applied."""
+
+    def terms_of(text):
+        return Counter(re.findall(r"[^\W_]+(?:\.\d+)*", text.lower()))
+
+    users = Counter(term for _, text in templates for term in terms_of(text))
+
+    def vector(text):
+        idfs = {term: 1 + math.log((1 + len(templates)) / (1 + users[term])) for term in terms_of(text)}
+        weights = {term: (1 + math.log(n)) * idfs[term] for term, n in terms_of(text).items()}
+        return weights, math.hypot(*weights.values())
+
+    vectors, stated = [(name, *vector(text)) for name, text in templates], {}
+    for _, path, text in files:
+        is_license, matches = path.endswith("/LICENSE"), []
+        for passage in {*[text] * is_license, *re.split(r"\n[ \t\r]*\n", text), *re.split(r"\n|[.!?] ", text)}:
+            (own, norm), scores = vector(passage), [(0, None, 0)]
+            for name, weights, size in vectors:
+                if len(shared := own.keys() & weights) > (0 if is_license else 1):
+                    dot = sum(own[term] * weights[term] for term in shared)
+                    scores.append((round(dot / norm / size, 9), name, round(size, 9)))
+            similarity, name, size = max(scores)
+            says_nothing = name == NO_ASSERTION or (name == RIGHTS_RESERVED and is_license and len(text) > 500)
+            if similarity >= min_similarity and not says_nothing:
+                matches.append((similarity * size, name))
+        if matches:
+            stated[path] = max(matches)[1], "license_file" if is_license else "header"
+    for doc_id, path, _ in files:
+        above = (stated.get(f"{folder}/LICENSE") for folder in pathlib.PurePosixPath(path).parents)
+        yield doc_id, *stated.get(path, next(((found[0], "inherited") for found in above if found), (None, None)))
+
+
 @pytest.mark.parametrize("min_similarity", [0.4, 0.7])
-def test_the_key_terms_lose_no_passage_that_is_similar_enough(spark, monkeypatch, min_similarity):
-    draw, templates = random.Random(0), common_templates(spark)
-    samples = [text.split() for (text,) in rows(templates, "text")] * 5
-    texts = [" ".join(draw.sample(words, draw.randint(1, len(words)))) for words in samples]
-    table = files_table(spark, [(doc_id, None, text) for doc_id, text in enumerate(texts)])
-    filtered = rows(scan_licenses(table, templates, min_similarity), "doc_id", "license")
-    monkeypatch.setattr(licenses, "_key_terms", lambda vectors, _: list({term for (term,) in rows(vectors, "term")}))
-    assert filtered == rows(scan_licenses(table, templates, min_similarity), "doc_id", "license")
+def test_the_bounds_lose_nothing_that_a_scan_of_every_passage_finds(spark, min_similarity):
+    """Files hold scraps of the templates, with repeated and foreign words, in a random tree."""
+    draw, templates, files = random.Random(0), rows(common_templates(spark)), {}
+    for number, words in enumerate([text.split() for _, text in templates] * 5):
+        scrap = draw.sample(words, draw.randint(1, len(words))) + words[:1] * (number % 4 == 0) * 3
+        text = " ".join([*scrap, prose(number % 3, number)]) + draw.choice(["", f"\n\n{prose(90, number)}"])
+        folder = "/".join(["top", *draw.choices("abcdefghijkl", k=draw.randint(1, 4))])
+        files[f"{folder}/{'LICENSE' if number % 9 == 0 else number}"] = text
+    files = [(doc_id, *file) for doc_id, file in enumerate(files.items())]
+    found = scan_licenses(files_table(spark, files), common_templates(spark), min_similarity)
+    expected = list(by_scanning_every_passage(files, templates, min_similarity))
+    assert {origin for *_, origin in expected} == {"header", "license_file", "inherited", None}
+    assert rows(found, "doc_id", "license", "origin") == expected
+
+
+def test_prose_is_dropped_before_anything_is_stored(spark, data_dir, monkeypatch):
+    kept, passages = [], licenses._passages
+    monkeypatch.setattr(licenses, "_passages", lambda *arguments: kept.append(passages(*arguments)) or kept[0])
+    docs = read_table(spark, f"{data_dir}/sf0.01", "documents").selectExpr("*", "'a.txt' AS path")
+    scan_licenses(docs, common_templates(spark))
+    [(stored,)], [(scanned,)] = (rows(table.selectExpr("sum(length(text))")) for table in (kept[0], docs))
+    assert stored < 0.005 * scanned
+
+
+def test_a_lone_word_and_a_reservation_in_a_grant_name_no_licence(spark):
+    files = [
+        ("a/story.txt", "Er kam. MIT! Mit. mit mit"),
+        ("b/LICENSE", "MIT"),
+        ("c/LICENSE", HOLDER),
+        ("d/LICENSE", f"{HOLDER}\n\nYou may feed our dragon on these terms: {prose(200, 0)}"),
+    ]
+    found = scan_licenses(files_table(spark, [(0, *file) for file in files]), common_templates(spark))
+    assert [name for _, name in rows(found, "path", "license")] == [None, "MIT", RIGHTS_RESERVED, None]
+
+
+def test_full_licence_texts_get_their_own_licence(spark):
+    texts = [(name, path.read_text()) for file, name in FULL_TEXTS.items() if (path := SYSTEM_LICENSES / file).exists()]
+    if not texts:
+        pytest.skip(f"this machine has no {SYSTEM_LICENSES}")
+    files = files_table(spark, [(doc_id, f"{name}/LICENSE", text) for doc_id, (name, text) in enumerate(texts)])
+    assert rows(scan_licenses(files, common_templates(spark)), "doc_id", "license") == list(enumerate(dict(texts)))
 
 
 def test_empty_tables(spark):
