@@ -116,6 +116,9 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text, line feed of all ``n_turns`` turns. ``loss_sha256`` and
     ``loss_chars`` cover the masked texts in order, and ``formatted_chars`` is the length of all examples.
+
+    A conversation without a reply has the digest of the empty text, and texts of any length are read in full. A
+    repeated example counts again in all but the turns. Other columns are ignored, and no rows give no rows.
     """
     turns = F.when(F.col("is_last"), parse_turns(F.col("text")))
     parsed = examples.select(

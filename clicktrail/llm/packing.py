@@ -143,7 +143,10 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Turn pieces with ``ids`` into one row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` in it."""
+    """Turn pieces with ``ids`` into one row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` in it.
+
+    A piece without an id leaves a null in ``doc_ids``. Other columns are ignored, and no rows give no rows.
+    """
     return pieces.groupBy("sequence_id").agg(
         F.flatten(ordered_list("ids", "offset")).alias("ids"),
         ordered_list("doc_id", "offset").alias("doc_ids"),

@@ -49,6 +49,38 @@ def test_the_forest_isolates_outliers():
     assert forest.anomaly_scores(np.array([[5.0, -5.0, 0.0]]))[0] > np.quantile(forest.anomaly_scores(crowd), 0.99)
 
 
+def test_anomaly_scores_equal_those_of_splitting_the_rows_by_hand():
+    """Every tree is grown on all rows, so its cuts can be replayed on them. Equal rows are never set apart."""
+    pool = np.random.default_rng(0).integers(4, size=(16, 2)).astype(float)
+    forest = IsolationForest.fit(pool, n_trees=20, tree_rows=16, seed=0)
+
+    def usual_length(n_rows):
+        return 2 * sum(1 / k for k in range(1, n_rows)) - 2 * (n_rows - 1) / n_rows
+
+    def path_length(row, features, cuts):
+        company, node, depth = pool, 1, 0
+        while depth < 4 and len(np.unique(company, axis=0)) > 1:
+            above = row[features[node]] > cuts[node]
+            company = company[(company[:, features[node]] > cuts[node]) == above]
+            node, depth = 2 * node + above, depth + 1
+        return depth + usual_length(len(company))
+
+    probes = np.vstack([pool, [[9.0, -9.0]]])
+    lengths = [np.mean([path_length(row, *tree) for tree in zip(forest.features, forest.cuts)]) for row in probes]
+    assert forest.anomaly_scores(probes) == pytest.approx(2 ** (-np.array(lengths) / usual_length(16)))
+
+
+def test_the_base_rules_fail_just_beyond_their_limits(spark):
+    def distinct(count):
+        return " ".join(f"w{number}" for number in range(count))
+
+    texts = [distinct(9), distinct(10), f"a b c d e {distinct(39)} a b c d e", f"a b c d e {distinct(40)} a b c d e"]
+    verdicts = judge_documents(docs_table(spark, texts), labels_table(spark, []))
+    judged = rows(verdicts, "doc_id", "base_failed", "kept", "anomaly_score", "threshold")
+    assert [failed for _, failed, *_ in judged] == [True, False, True, False]
+    assert all(kept == (not failed and score < threshold) for _, failed, kept, score, threshold in judged)
+
+
 def test_only_the_pair_tables_can_learn_an_interaction():
     points = np.random.default_rng(0).uniform(-1, 1, size=(4000, 4))
     labels = ((points[:, 1] > 0.3) != (points[:, 3] > -0.2)).astype(float)
@@ -61,6 +93,16 @@ def test_only_the_pair_tables_can_learn_an_interaction():
     assert accuracy(AdditiveModel.fit(points[:3000], labels[:3000], Boosting(n_pairs=0))) < 0.9
 
 
+def test_probabilities_equal_adding_up_the_tables_by_hand():
+    points = np.random.default_rng(1).normal(size=(500, 3))
+    model = AdditiveModel.fit(points, (points[:, 0] * points[:, 1] > points[:, 2]).astype(float), Boosting(n_pairs=2))
+    probes = np.vstack([points[:50], [[-99, 0, 99]]])
+    for point, probability in zip(probes, model.probabilities(probes)):
+        bins = [sum(edge < value for edge in edges) for value, edges in zip(point, model.edges)]
+        terms = [table[tuple(bins[feature] for feature in features)] for features, table in model.tables.items()]
+        assert probability == pytest.approx(1 / (1 + np.exp(-model.intercept - sum(terms))))
+
+
 def test_the_threshold_follows_the_labels(spark):
     scored = literal_table(spark, enumerate([0.4, 0.5205, 0.5505, 0.7005, 0.8]), "doc_id long, anomaly_score double")
     for qualities, threshold in (([1, 1, 0, 0, 0], 0.55), ([1, 1, 1, 1, 0], 0.701), ([1, None, 7], 0.6), ([], 0.6)):

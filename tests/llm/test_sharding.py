@@ -1,4 +1,5 @@
 import pathlib
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,22 @@ def test_the_permutation_is_that_of_the_textbook_shuffle(spark):
     assert spark.range(1).select(fisher_yates(F.lit(300), F.lit(9))).first()[0] == expected
 
 
+def test_the_whole_order_is_that_of_scattering_and_shuffling_by_hand(spark):
+    docs, n_buckets, seed = docs_table(spark, map(str, range(100))), 4, 5
+    keyed = rows(docs.select(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id"))
+    steps = spark.range(100 * n_buckets).selectExpr("id div 100 AS bucket", "int(id % 100) AS step")
+    draws = {row[:2]: row[2] for row in rows(steps.select("*", F.xxhash64(F.lit(seed), "bucket", "step")))}
+    expected = []
+    for bucket in range(n_buckets):
+        members = [doc_id for key, doc_id in keyed if key % n_buckets == bucket]
+        for step in range(len(members)):
+            place = draws[bucket, step] % (step + 1)
+            members[step], members[place] = members[place], members[step]
+        expected += members
+    sharded = shuffle_into_shards(docs, 3, seed, bucket_rows=100 // n_buckets)
+    assert [doc_id for *_, doc_id in rows(sharded, "shard", "slot", "doc_id")] == expected
+
+
 def test_all_orders_are_equally_likely(spark):
     counts = [n for _, n in spark.range(24_000).groupBy(fisher_yates(F.lit(4), F.col("id"))).count().collect()]
     assert len(counts) == 24 and 880 < min(counts) and max(counts) < 1120
@@ -64,4 +81,5 @@ def test_the_manifest_lists_every_sample_document(spark, data_dir):
     manifest = shard_manifest(spark, f"{data_dir}/sf0.001")
     texts = rows(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), "doc_id", "text")
     assert_even_and_gapless(manifest, 8)
-    assert rows(manifest, "doc_id", "size") == [(doc_id, len(text.encode()) + 1) for doc_id, text in texts]
+    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts]
+    assert rows(manifest, "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
