@@ -132,7 +132,7 @@ class SimilarityStore:
         """Pairs with their ``shared_users`` and cosine now, and ``shared_before`` as of ``earlier_batch``."""
         cells = self._cells.read(self._counts.batches())
         counts, is_earlier = self._counts.read(), F.col("batch") <= earlier_batch
-        baskets = split_baskets(cells.withColumnRenamed("user_id", "basket"), self._max_narrow)
+        baskets = split_baskets(cells.withColumnRenamed("user_id", "basket"), self._max_narrow, strict=True)
         pairs = materialize(overlaps(baskets, min_dot=min_shared, narrow_dots=counts))
         before = counts.where(is_earlier).join(pairs, _PAIR, "left_semi").select(*_PAIR, "dot")
         if baskets.wide is not None:

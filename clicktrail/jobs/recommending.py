@@ -114,7 +114,7 @@ def similarity_footprints(visits: DataFrame, limits: Sequence[int]) -> DataFrame
 
     def footprint(limit: int) -> tuple:
         folder = scratch_path(spark, "item_similarity")
-        SimilarityMatrix.of(user_baskets(weights, limit)).save(folder)
+        SimilarityMatrix.of(user_baskets(weights, limit, strict=True)).save(folder)
         stored = SimilarityMatrix.load(spark, folder)
         wide = (stored.wide.n_baskets, stored.wide.members.count()) if stored.wide else (0, 0)
         return limit, *wide, stored.pairs.count(), stored.n_nonzero()

@@ -4,7 +4,7 @@ The input has one row per ``basket`` and ``item_id``, with an optional positive
 sum of its squared weights, and a pair's ``dot`` the sum of its weight products. Without weights these are the numbers
 of baskets that hold the item, and that hold both.
 
-Only *narrow* baskets are paired directly, so a row never has more than ``MAX_NARROW`` partners. The *wide* ones are
+Only *narrow* baskets, as a rule those of up to ``MAX_NARROW`` items, are paired directly. The *wide* ones are
 kept as a ``Membership``, and left to the exact searches in ``wide_baskets`` and ``wide_neighbors``.
 """
 
@@ -46,8 +46,14 @@ class Baskets:
         return spread(members, "basket")
 
 
-def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW, max_chunk: int = WORD_BITS) -> Baskets:
-    """Prepare ``members``, which is read several times and so should be a stored table. The limits change no result."""
+def split_baskets(
+    members: DataFrame, max_narrow: int = MAX_NARROW, max_chunk: int = WORD_BITS, strict: bool = False
+) -> Baskets:
+    """Prepare ``members``, which is read several times and so should be a stored table. The limits change no result.
+
+    A basket is searched with the bit sets of all wider ones. Where these have more words than the basket has members,
+    pairing is cheaper, and the basket counts as narrow unless the limit is ``strict``.
+    """
     spark, weighted = members.sparkSession, "weight" in members.columns
     if not weighted:
         members = members.withColumn("weight", F.lit(1))
@@ -66,7 +72,7 @@ def split_baskets(members: DataFrame, max_narrow: int = MAX_NARROW, max_chunk: i
             sizes, n_wide = literal_table(spark, numbered, f"{sizes.schema.toDDL()}, number long"), len(widest)
         else:
             sizes = rank_within(sizes, [], widest_first, "number").withColumn("number", F.col("number") - 1)
-            sizes = materialize(sizes)
+            sizes = materialize(sizes if strict else sizes.where(F.col("number") < WORD_BITS * F.col("size")))
             n_wide = sizes.count()
         wide = Membership.of(members.join(sizes, "basket"), n_wide, widest[0]["size"], weighted, max_chunk)
         members = members.join(sizes, "basket", "left_anti")

@@ -38,11 +38,11 @@ def recent_items(visits: DataFrame, history: int) -> DataFrame:
     return top_k(last_visits, ["user_id"], [F.desc("last_visit")], history).select(*CELL)
 
 
-def user_baskets(matrix: DataFrame, max_narrow: int = MAX_NARROW) -> Baskets:
-    """The positive cells of a stored matrix, with each user as a basket."""
+def user_baskets(matrix: DataFrame, max_narrow: int = MAX_NARROW, strict: bool = False) -> Baskets:
+    """The positive cells of a stored matrix, with each user as a basket of ``split_baskets``."""
     if "weight" in matrix.columns:
         matrix = matrix.where("weight > 0")
-    return split_baskets(matrix.withColumnRenamed("user_id", "basket"), max_narrow)
+    return split_baskets(matrix.withColumnRenamed("user_id", "basket"), max_narrow, strict=strict)
 
 
 def _decimals(matrix: DataFrame) -> int | None:

@@ -95,6 +95,13 @@ def test_hundreds_of_crawlers_widen_no_row_and_few_pairs_are_joined_with_them(sp
     assert 0 < sum(n_joined) < 0.2 * len(all_pairs(baskets[300:])) / 2
 
 
+def test_baskets_are_paired_after_all_where_their_search_would_cost_more(spark):
+    members = spark.range(1600).selectExpr("id div 4 AS basket", "id % 7 AS item_id")
+    split = split_baskets(members, max_narrow=3)
+    assert (split.wide.n_baskets, split.narrow().count()) == (4 * WORD_BITS, 1600 - 4 * 4 * WORD_BITS)
+    assert split_baskets(members, max_narrow=3, strict=True).wide.n_baskets == 400
+
+
 def test_one_crawler_needs_no_join_of_pairs_and_no_search_beyond_its_head(spark, monkeypatch):
     baskets = [*random_baskets(0, weighted=True)[:60], {item: 1 + item % 7 for item in range(300)}]
     monkeypatch.delattr(Membership, "with_wide_dot")
