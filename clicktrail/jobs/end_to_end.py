@@ -10,11 +10,12 @@ from clicktrail.jobs.recommending import MAIN_MODELS, by_model, train_model
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.hybrid import HybridModel
 from clicktrail.operators.dimensions import item_catalog, user_directory
+from clicktrail.operators.evaluation import holdout_cases
 from clicktrail.operators.sessions import session_sequences
-from clicktrail.session import side_by_side
+from clicktrail.session import once, side_by_side
 from clicktrail.sources.exports import read_session_sequences, write_session_csv
 from clicktrail.sources.filesystem import is_complete, mark_complete
-from clicktrail.sources.tables import read_stored, write_tables
+from clicktrail.sources.tables import read_stored, read_stored_tables, write_tables
 
 
 def run_all_stages(visits: DataFrame, items: DataFrame, users: DataFrame, folder: str) -> DataFrame:
@@ -33,21 +34,30 @@ def run_all_stages(visits: DataFrame, items: DataFrame, users: DataFrame, folder
         return path
 
     def clean_inputs(path: str) -> None:
-        write_tables(path, catalog=item_catalog(items), users=user_directory(users))
-        store_clean_visits(visits, f"{path}/visits")
+        side_by_side(
+            spark,
+            lambda: write_tables(path, catalog=item_catalog(items), users=user_directory(users)),
+            lambda: store_clean_visits(visits, f"{path}/visits"),
+        )
+
+    clean, catalog, directory = read_stored_tables(spark, stage("clean", clean_inputs), "visits", "catalog", "users")
+
+    @once
+    def test_sessions() -> DataFrame:
+        export = stage("export", lambda path: write_session_csv(session_sequences(clean), path))
+        return read_session_sequences(spark, export)
 
-    cleaned = stage("clean", clean_inputs)
-    clean, catalog, directory = (read_stored(spark, f"{cleaned}/{name}") for name in ("visits", "catalog", "users"))
-    export = stage("export", lambda path: write_session_csv(session_sequences(clean), path))
+    cases = once(lambda: holdout_cases(test_sessions()))
 
     def train_and_evaluate(name: str, load: Callable) -> DataFrame:
-        top_n = MAIN_MODELS[name]
-        model = stage(f"{name}_model", lambda path: train_model(name, clean, catalog, top_n).save(path))
-        evaluation = stage(
-            f"{name}_evaluation",
-            lambda path: write_evaluation(load(spark, model), read_session_sequences(spark, export), path, top_n),
+        top_n, evaluation = MAIN_MODELS[name], f"{name}_evaluation"
+        model, _ = side_by_side(
+            spark,
+            lambda: stage(f"{name}_model", lambda path: train_model(name, clean, catalog, top_n).save(path)),
+            test_sessions if is_complete(spark, f"{folder}/{evaluation}") else cases,
         )
-        return read_stored(spark, f"{evaluation}/summary")
+        stage(evaluation, lambda path: write_evaluation(load(spark, model), test_sessions(), path, top_n, cases()))
+        return read_stored(spark, f"{folder}/{evaluation}/summary")
 
     attribute, hybrid, _ = side_by_side(
         spark,

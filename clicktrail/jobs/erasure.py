@@ -14,7 +14,7 @@ from clicktrail.operators.sessions import clean_visits, with_event_time, with_po
 from clicktrail.operators.similarity import CELL, padded_neighbors
 from clicktrail.sources.filesystem import children, is_complete, make_own_folder, mark_complete, remove_if_own
 from clicktrail.sources.scratch import keeping_only
-from clicktrail.sources.tables import literal_table, read_stored, write_table, write_tables
+from clicktrail.sources.tables import literal_table, read_stored_tables, write_table, write_tables
 
 _VERSION = re.compile("version=([0-9]+)")
 
@@ -57,8 +57,7 @@ class ErasableModel:
     @property
     def state(self) -> Audiences:
         """The tables of the newest complete version."""
-        current = self._current()
-        return Audiences(*(read_stored(self._spark, f"{current}/{name}") for name in Audiences._fields))
+        return Audiences(*read_stored_tables(self._spark, self._current(), *Audiences._fields))
 
     def erase_departed(self, users: DataFrame) -> list[str]:
         """Erase everyone who has no row in ``users``. If there is no such user, no table is rewritten.

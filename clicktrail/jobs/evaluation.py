@@ -44,9 +44,14 @@ def _summary(scored: DataFrame, top_n: int) -> DataFrame:
     return hit_rate(scored).select(F.lit(top_n).alias("top_n"), "*")
 
 
-def write_evaluation(model: Model, sequences: DataFrame, folder: str, top_n: int) -> Evaluation:
-    """Store a trained model's hit rate, each session's outcome, and the sessions too short to use."""
-    cases = holdout_cases(sequences)
+def write_evaluation(
+    model: Model, sequences: DataFrame, folder: str, top_n: int, cases: DataFrame | None = None
+) -> Evaluation:
+    """Store a trained model's hit rate, each session's outcome, and the sessions too short to use.
+
+    ``cases`` are the ``holdout_cases`` of the sequences, if these were prepared while the model was being trained.
+    """
+    cases = holdout_cases(sequences) if cases is None else cases
     scored = score_cases(cases, model.answer(cases, top_n)).drop("query_id").withColumnRenamed("item_ids", "seeds")
     stored = write_tables(folder, sessions=scored, skipped=skipped_sessions(sequences))
     return Evaluation(write_table(_summary(stored["sessions"], top_n), f"{folder}/summary"), **stored)
@@ -57,8 +62,13 @@ def evaluate(
 ) -> Evaluation:
     """Clean, train the named model, recommend and score."""
     top_n = default_top_n(name) if top_n is None else top_n
-    model = train_model(name, clean_visits(visits), item_catalog(items), top_n)
-    return write_evaluation(model, parse_sessions(test_sessions), folder, top_n)
+    sequences = parse_sessions(test_sessions)
+    model, cases = side_by_side(
+        visits.sparkSession,
+        lambda: train_model(name, clean_visits(visits), item_catalog(items), top_n),
+        lambda: holdout_cases(sequences),
+    )
+    return write_evaluation(model, sequences, folder, top_n, cases)
 
 
 def score_both_models(visits: DataFrame, items: DataFrame, test_sessions: DataFrame) -> DataFrame:

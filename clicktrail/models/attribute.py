@@ -17,7 +17,7 @@ from clicktrail.operators.requests import as_answers, seeds_of
 from clicktrail.partitioning import as_lookup, spread
 from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize, materialize_all, scratch_path
-from clicktrail.sources.tables import read_stored, write_tables
+from clicktrail.sources.tables import read_stored_tables, write_tables
 
 ATTRIBUTE_TOP_N = 5
 
@@ -45,8 +45,8 @@ class AttributeModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> AttributeModel:
         """Read a saved model."""
-        matrices, catalog = (read_stored(spark, f"{folder}/{name}") for name in ("label_matrices", "catalog"))
-        return cls(matrices, catalog, LabelIndex.load(spark, folder))
+        matrices, catalog, *index = read_stored_tables(spark, folder, "label_matrices", "catalog", *LabelIndex._fields)
+        return cls(matrices, catalog, LabelIndex(*index))
 
     def save(self, folder: str) -> None:
         """Store everything that recommending needs, the label index included, and the combined matrix."""

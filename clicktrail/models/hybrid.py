@@ -147,8 +147,13 @@ class HybridMatrices:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> HybridMatrices:
         """Read stored matrices."""
-        similarity = SimilarityMatrix.load(spark, f"{folder}/item_similarity")
-        return cls(read_stored(spark, f"{folder}/user_item"), similarity, AttributeModel.load(spark, folder))
+        parts = side_by_side(
+            spark,
+            lambda: read_stored(spark, f"{folder}/user_item"),
+            lambda: SimilarityMatrix.load(spark, f"{folder}/item_similarity"),
+            lambda: AttributeModel.load(spark, folder),
+        )
+        return cls(*parts)
 
     def model(self, top_n: int = HYBRID_TOP_N) -> HybridModel:
         """The model with lists of ``top_n`` items."""

@@ -6,22 +6,24 @@ weights of the labels that it shares with the profile.
 
 Every candidate is filed under each subset of its labels, the empty one included, and a request visits the
 subsets of its own labels under which something is filed. Its cost therefore depends on how varied its
-seeds are, and not on the size of the catalog.
+seeds are, and not on the size of the catalog. A ``label_set`` goes by a 64-bit hash of its labels, so that the many
+rows of this search hold no text.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.ranking import rank_within, top_k
 from clicktrail.operators.requests import first_unseen
 from clicktrail.session import side_by_side
-from clicktrail.sources.tables import read_stored, write_table
+from clicktrail.sources.tables import write_table
 
 PAGE_ITEMS = 256
 
@@ -32,10 +34,23 @@ def subsets(members: Sequence) -> Iterator[tuple]:
         yield from itertools.combinations(members, size)
 
 
+def _no_labels() -> Column:
+    return F.lit(0).cast("long")
+
+
+def _with_label(label_set: Column, label: Column) -> Column:
+    """A set with a label that sorts after its others. A null label leaves it as it is."""
+    return F.when(label.isNull(), label_set).otherwise(F.xxhash64(label_set, label))
+
+
 def _filed(candidates: DataFrame, width: int) -> DataFrame:
-    labels = [F.get("item_labels", index) for index in range(width)]
-    label_sets = [F.array_compact(F.array(*chosen).cast("array<string>")) for chosen in subsets(labels)]
-    return candidates.withColumn("label_set", F.explode(F.array_distinct(F.array(*label_sets))))
+    """One row per candidate and subset of its labels: each label in turn is left out or taken."""
+
+    def doubled(filed: DataFrame, place: int) -> DataFrame:
+        both = F.array("label_set", _with_label(F.col("label_set"), F.get("item_labels", place)))
+        return filed.withColumn("label_set", F.explode(F.array_distinct(both)))
+
+    return reduce(doubled, range(width), candidates.withColumn("label_set", _no_labels()))
 
 
 class LabelIndex(NamedTuple):
@@ -65,11 +80,6 @@ class LabelIndex(NamedTuple):
 
         return cls(*side_by_side(candidates.sparkSession, write_sets, write_pages))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LabelIndex:
-        """Read a written index."""
-        return cls(*(read_stored(spark, f"{folder}/{name}") for name in cls._fields))
-
 
 def _page_of(rank: Column) -> Column:
     return F.floor((rank - 1) / PAGE_ITEMS)
@@ -82,12 +92,12 @@ def _matching_sets(profiles: DataFrame, sets: DataFrame, width: int) -> DataFram
     labels are in ``weight_0``, ``weight_1`` and so on, which are null beyond its size.
     """
     end = F.size("labels")
-    grown = profiles.withColumns({"label_set": F.array().cast("array<string>"), "pick": F.lit(-1)})
+    grown = profiles.withColumns({"label_set": _no_labels(), "pick": F.lit(-1)})
     for step in range(width):
         # Picking the place after the last label leaves the set as it is.
         grown = (
             grown.withColumn("pick", F.explode(F.sequence(F.least(F.col("pick") + 1, end), end)))
-            .withColumn("label_set", F.concat("label_set", F.slice("labels", F.col("pick") + 1, 1)))
+            .withColumn("label_set", _with_label(F.col("label_set"), F.get("labels", "pick")))
             .withColumn(f"weight_{step}", F.get("weights", "pick"))
             .join(sets, "label_set", "inner" if step == width - 1 else "left_semi")
         )
@@ -140,7 +150,8 @@ def count_matches(profiles: DataFrame, index: LabelIndex, width: int) -> DataFra
     A set's size counts the items with at least its labels. Inclusion and exclusion over its subsets turns
     these sizes into counts of the items that share exactly those labels with the profile.
     """
-    signed_size = F.col("n_items") * (1 - 2 * (F.size("label_set") % 2))
+    n_labels = sum((weight.isNotNull().cast("int") for weight in _set_weights(width)), F.lit(0))
+    signed_size = F.col("n_items") * (1 - 2 * (n_labels % 2))
 
     def count_where(compare) -> Column:
         terms = [

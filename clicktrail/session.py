@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+import functools
 import os
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -73,3 +75,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def once(step: Callable[[], object]) -> Callable[[], object]:
+    """A step that several others may call side by side. The first runs it, and the rest wait for its result."""
+    lock, remembered = threading.Lock(), functools.cache(step)
+
+    def shared() -> object:
+        with lock:
+            return remembered()
+
+    return shared

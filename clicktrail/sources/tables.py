@@ -61,6 +61,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_stored_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Tables that ``write_tables`` stored. Spark runs a job to learn each schema, so they are opened side by side."""
+    return side_by_side(spark, *(functools.partial(read_stored, spark, f"{folder}/{name}") for name in names))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or coefficients as a DataFrame whose size Spark knows."""
     fields = StructType.fromDDL(schema)
