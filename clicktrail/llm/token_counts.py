@@ -26,7 +26,8 @@ _TOTAL_SCHEMA = "source string, lang string, tokenizer string, n_docs long, n_to
 def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
     """Changes that insert or revise ``docs``, counted with the ``tokenizer`` file under the name ``version``.
 
-    A null or empty text has no tokens. Columns other than ``doc_id``, ``text``, ``source`` and ``lang`` are ignored.
+    A null or empty text has no tokens, and a long one counts in full. Columns other than ``doc_id``, ``text``,
+    ``source`` and ``lang`` are ignored.
     """
     n_tokens = over_tokens(docs.sparkSession, tokenizer, lambda ids: pc.list_value_length(ids).cast(pa.int64()), "long")
     return docs.select("doc_id", F.lit(version).alias("tokenizer"), n_tokens.alias("n_tokens"), "source", "lang")
@@ -44,7 +45,7 @@ class TokenRollup:
 
     def __init__(self, spark: SparkSession, path: str):
         self.deltas = BatchLog(spark, f"{path}/deltas", f"{_COUNT_SCHEMA}, sign int")
-        self._counts = KeyedTable(spark, f"{path}/counts", _COUNT_SCHEMA, _KEY)
+        self._counts = KeyedTable(spark, f"{path}/counts", _COUNT_SCHEMA, _KEY, sorted_by=_KEY)
         self._totals = BatchLog(spark, f"{path}/totals", _TOTAL_SCHEMA)
 
     def commit(self, batch: int, changes: DataFrame) -> bool:
