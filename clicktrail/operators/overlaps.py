@@ -121,20 +121,32 @@ def _narrow_contenders(baskets: Baskets, k: int, decimals: int | None) -> DataFr
     """The rows of ``both_ways`` that share a narrow basket and can be among an item's best ``k`` without far chunks.
 
     Most pairs share one basket only. Such a partner loses to the ``k + 1`` strongest members of that basket,
-    unless it is one of them or close enough to tie.
+    unless it is one of them or close enough to tie. If the pair also shares wide baskets, the same holds among those
+    members that have the partner's weights in all these baskets.
     """
     tie = 2 * 10.0 ** -(15 if decimals is None else decimals)
     strength = F.col("weight") / F.sqrt("mass")
-    strongest_first = Window.partitionBy("basket").orderBy(strength.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    shortfall = F.coalesce(F.nth_value(strength, k + 1).over(strongest_first) - strength, F.lit(0.0))
-    contends = shortfall * F.min(strength).over(Window.partitionBy("basket")) <= tie
+
+    def leads(*rivals: str) -> Column:
+        so_far = Window.partitionBy(*rivals).orderBy(strength.desc()).rowsBetween(Window.unboundedPreceding, 0)
+        shortfall = F.coalesce(F.nth_value(strength, k + 1).over(so_far) - strength, F.lit(0.0))
+        return shortfall * F.min(strength).over(Window.partitionBy("basket")) <= tie
+
     wide = baskets.wide
-    pairs = _narrow_pairs(
-        baskets.narrow(*(wide.outlines() if wide else ())).withColumn("contends", contends),
-        wide,
-        *(((F.count("*") > 1) | F.bool_or(f"contends_{side}")).alias(f"{side}_contends") for side in "ab"),
-    )
-    return both_ways(pairs, for_a=F.expr("b_contends OR shares_wide"), for_b=F.expr("a_contends OR shares_wide"))
+    outlines = wide.outlines() if wide else ()
+    members = baskets.narrow(*outlines).withColumn("leads", leads("basket"))
+    if wide:
+        first_chunk = (name for name in outlines[0].columns if name != "item_id")
+        members = members.withColumn("leads_kin", leads("basket", "weight", *first_chunk))
+
+    def contends(side: str) -> Column:
+        in_front = F.col(f"leads_{side}")
+        if wide:
+            in_front = F.when(F.expr("(bits_a & bits_b) != 0"), F.col(f"leads_kin_{side}")).otherwise(in_front)
+        return ((F.count("*") > 1) | F.bool_or(in_front)).alias(f"{side}_contends")
+
+    pairs = _narrow_pairs(members, wide, contends("a"), contends("b"))
+    return both_ways(pairs, for_a=F.col("b_contends"), for_b=F.col("a_contends"))
 
 
 def _far_contenders(baskets: Baskets, last_keys: DataFrame, decimals: int | None) -> DataFrame:

@@ -77,8 +77,8 @@ class WideSearch:
         return self.merged(lists, self._best_in_blocks(members, partners))
 
     def with_deep_partners(self, lists: DataFrame) -> DataFrame:
-        """The final lists, from those that have their leading partners."""
-        if self.wide.widest <= self.block_size:
+        """The final lists, from those that have their leading partners. The head of a lone basket has all its best."""
+        if self.wide.widest <= self.block_size or self.wide.n_baskets == 1:
             return lists
         lists = materialize(lists)
         unsettled = self._unsettled(lists)
