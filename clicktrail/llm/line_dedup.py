@@ -26,8 +26,6 @@ from clicktrail.sources.scratch import materialize, release, supersede
 _WHITE_SPACE = " \t\r\x0b\x0c"
 # Lines are shingled in UTF-32, where the place of a character can be computed.
 _CHAR_BYTES = 4
-# So many shingles share a row on their way into the signature, which spares most of the aggregation's look-ups.
-_SHINGLES_PER_ROW = 16
 _CROWDED_BUCKETS = 10_000
 _CROWD_SAMPLE = 0.01
 _STRAYS_PER_TASK = 1024
@@ -51,23 +49,31 @@ class LineSimilarity:
     def band_keys(self, lines: DataFrame) -> DataFrame:
         """The ``buckets`` of every ``line_id``, one per band.
 
-        Every value of the signature hashes the shingles anew with a seed of its own, so that the bands are independent.
+        Shingles are dealt by hash into as many bins as there are bands, and each MinHash value puts one bin first in
+        its order (as in Dahlgaard, Knudsen and Thorup, 2017). A shingle is thus hashed once per row of a band, not once
+        per value. Only if that bin is empty does the value come from the leaders of the other bins.
         """
-        stride = _CHAR_BYTES * _SHINGLES_PER_ROW
-        rows = (
+        rows = range(self.rows_per_band)
+        places = F.sequence(F.lit(1), self._last_place(F.col("chars")), F.lit(_CHAR_BYTES))
+        leaders = (
             lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
-            .withColumn("last", self._last_place(F.col("chars")))
-            .withColumn("head", F.explode_outer(F.sequence(F.lit(0), "last", F.lit(stride))))
+            .withColumn("place", F.explode_outer(places))
+            .select("line_id", self._shingle(F.col("chars"), F.col("place")).alias("hash"))
+            .groupBy("line_id", F.expr(f"(hash >>> 1) % {self.bands}").alias("bin"))
+            .agg(*(F.expr(f"min(xxhash64(hash ^ {row})) AS row{row}") for row in rows))
         )
-        # An OR adds to a multiple of the stride, and needs no check for overflow.
-        places = [F.least(F.col("head").bitwiseOR(offset), "last") for offset in range(1, stride, _CHAR_BYTES)]
-        hashes = {f"h{step}": self._shingle(F.col("chars"), place) for step, place in enumerate(places)}
-
-        seeds = range(self.bands * self.rows_per_band)
-        seeded = [", ".join(f"xxhash64({seed}, {name})" for name in hashes) for seed in seeds]
-        signature = [F.expr(f"min(least({values}))") for values in seeded]
-        keys = [F.xxhash64(F.lit(band), *signature[band :: self.bands]) for band in range(self.bands)]
-        return rows.withColumns(hashes).groupBy("line_id").agg(F.array(*keys).alias("buckets"))
+        by_bin = (", ".join(f"min(if(bin = {bin}, row{row}, NULL))" for bin in range(self.bands)) for row in rows)
+        leaders = leaders.groupBy("line_id").agg(*(F.expr(f"array({row}) AS row{n}") for n, row in enumerate(by_bin)))
+
+        def value(band: Column, row: int) -> Column:
+            # A band draws on two bins. With more, one differing shingle of a short line would spoil too many bands.
+            own = F.get(f"row{row}", (band + row % 2) % self.bands)
+            others = F.transform(F.array_compact(f"row{row}"), lambda leader: F.xxhash64(band, leader))
+            return F.coalesce(own, F.array_min(others))
+
+        bands = F.sequence(F.lit(0), F.lit(self.bands - 1))
+        keys = F.transform(bands, lambda band: F.xxhash64(band, *(value(band, row) for row in rows)))
+        return leaders.select("line_id", keys.alias("buckets"))
 
     def in_company(self, entries: DataFrame) -> DataFrame:
         """Those of the ``entries`` of ``line_id`` and ``bucket`` whose bucket holds another line."""

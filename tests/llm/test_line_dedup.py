@@ -4,6 +4,7 @@ import pytest
 
 from clicktrail.llm.line_arrays import ArrowLineSimilarity
 from clicktrail.llm.line_dedup import LineSimilarity, dedup_lines
+from clicktrail.llm.queries import documents_without_repeated_lines
 from clicktrail.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, docs_table, jaccard, lowest_connected, prose, reworded, with_clashing_columns
 from tests.support import rows
@@ -104,5 +105,19 @@ def test_emptied_documents_can_go_and_rows_without_an_id_are_left_alone(spark):
     assert rows(kept) == [(None, "same"), (1, "same"), (1, "same"), (3, "\n"), (4, None)]
 
 
+def test_rows_that_share_an_id_keep_the_line_numbers_that_any_of_them_keeps(spark):
+    docs = docs_table(spark, [(1, "old"), (2, "new\nold"), (2, "old\nold")])
+    assert rows(dedup_lines(docs)) == [(1, "old"), (2, "new"), (2, "old")]
+
+
+def test_the_query_counts_the_removed_bytes(spark, folder):
+    texts = [f"{prose(9, 0)}\n{prose(30, 1)}", f"{reworded(prose(30, 1), 1, 0)}\né\n{prose(9, 0)}", "é", None]
+    docs_table(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    cleaned = documents_without_repeated_lines(spark, folder)
+    sizes = [len((text or "").encode()) for text in texts]
+    expected = [(doc_id, text, sizes[doc_id] - len((text or "").encode())) for doc_id, text in by_brute_force(texts)]
+    assert rows(cleaned) == expected
+
+
 def test_no_documents_give_no_rows(spark, similarity):
     assert dedup_lines(docs_table(spark, []), similarity).count() == 0
