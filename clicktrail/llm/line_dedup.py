@@ -285,3 +285,14 @@ def dedup_lines(
     text = F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")
     row = F.col("row").withField("text", F.when(untouched, F.col("row.text")).otherwise(text))
     return joined.select(row.alias("row")).select("row.*")
+
+
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every row of ``docs`` with the ``text`` that it had before lines were removed from it.
+
+    That is the text of the same id in ``originals``, if it holds all the row's lines. Any other row keeps its own text.
+    An id that ``originals`` repeats is repeated in the result.
+    """
+    both = docs.select("doc_id", "text").join(originals.selectExpr("doc_id", "text AS original"), "doc_id", "left")
+    is_cut = F.array_size(F.array_except(F.split("text", "\n"), F.split("original", "\n"))) == 0
+    return both.select("doc_id", F.when(is_cut, F.col("original")).otherwise(F.col("text")).alias("text"))

@@ -4,38 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.decontamination import drop_contaminated
-from clicktrail.llm.jaccard_join import drop_near_duplicates
-from clicktrail.llm.line_dedup import dedup_lines
+from clicktrail.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from clicktrail.llm.line_dedup import dedup_lines, uncut_texts
 from clicktrail.llm.packing import pack_documents
 from clicktrail.llm.queries import TOKENIZER, trained_classifier
+from clicktrail.llm.rows import with_decisions
 from clicktrail.llm.tokenizing import tokenizer_file
-from clicktrail.sources.scratch import supersede
+from clicktrail.sources.scratch import materialize, supersede
 from clicktrail.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labels, and drop the documents that it rejects."""
+    """Train the quality classifier on the labels, and drop the documents that it rejects.
+
+    Every row is scored by its whole text, with null as empty, so repeated rows share their fate. A score of exactly one
+    half keeps a row. All columns pass through, and no rows give no rows.
+    """
     return trained_classifier(spark, docs, sf_dir).keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines. A document that loses all its lines goes."""
+    """Keep the first of each group of similar lines, by id and line number. A document that loses all its lines goes.
+
+    Lines of any length count. Null and blank texts and rows without an id pass unchanged, and repeated rows keep the
+    same lines. ``n_chars`` is brought up to date, all other columns pass through, and no rows give no rows.
+    """
     return dedup_lines(docs, drop_emptied=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Removing repeated lines leaves only scraps of a near copy, which no longer resemble the original. So documents are
+    compared twice, in full: with the lines that they had in the folder's ``documents``, and as they are now.
+
+    Texts without words and rows without an id all stay. Of rows that share an id, one stays. All columns pass through,
+    and no rows give no rows.
+    """
+    uncut = materialize(uncut_texts(docs, read_table(spark, sf_dir, "documents")))
+    scraps = supersede(near_duplicate_classes(uncut).where("doc_id != class_id").select("doc_id"), uncut)
+    return drop_near_duplicates(supersede(with_decisions(docs, scraps, "left_anti").select("row.*"), scraps))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark anywhere in their text.
+
+    Null and empty texts and rows without an id stay, and rows that share an id share their fate. All columns pass
+    through. No rows give no rows, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of the remaining documents in a sequence of at most 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file(TOKENIZER))
+    """Place every piece of the remaining documents, with its token ``ids``, in a sequence of at most 2,048 tokens.
+
+    ``assemble_sequences`` turns the result into one row per sequence. A null or empty text is the end id alone, and a
+    long one is cut into pieces. Every row is packed, and pieces of equal length go in order of their ids. Other columns
+    are dropped, and no rows give no rows.
+    """
+    return pack_documents(docs, tokenizer_file(TOKENIZER), with_ids=True)
 
 
 STAGES = [

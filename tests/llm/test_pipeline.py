@@ -1,6 +1,11 @@
+from collections import defaultdict
+
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clicktrail.llm.queries import TOKENIZER
+from clicktrail.llm.tokenizing import tokenizer_file
 from clicktrail.sources.scratch import materialize
 from clicktrail.sources.tables import literal_table, read_table
 from tests.llm.corpus import ODD_TEXTS, docs_table, labels_table, mixed_quality, prose, reworded, with_clashing_columns
@@ -17,13 +22,16 @@ def write_inputs(spark, folder, docs, labels, items):
 def test_every_stage_removes_its_own_cases_and_keeps_clean_documents(spark, folder):
     texts, truth = mixed_quality(400)
     item, footer = prose(45, "item"), prose(15, "footer")
-    # All planted cases are made up. The near copy breaks its lines anew, so that no line gives it away.
+    lines = [prose(30, f"line {number}") for number in range(8)]
+    # All planted cases are made up. One near copy breaks its lines anew, and one keeps all but its last line.
     planted = [
         (1000, texts[151]),
         (1001, f"{prose(80, 'a')}\n{footer}"),
         (1002, f"{prose(80, 'b')}\n{footer}"),
         (1003, "\n".join(" ".join(reworded(texts[171], 1, 0).split()[start : start + 70]) for start in (0, 70, 140))),
         (1004, f"{prose(60, 'c')} {item} {prose(30, 'd')}"),
+        (1005, "\n".join([*lines, prose(12, "one ending")])),
+        (1006, "\n".join([*lines, prose(12, "another ending")])),
     ]
     odd = [*enumerate(ODD_TEXTS, start=2000), (2100, prose(30_000, "long")), (1, texts[1]), (None, prose(90, "e"))]
     write_inputs(spark, folder, [*texts, *planted, *odd], enumerate(truth), [(1, item)])
@@ -34,12 +42,22 @@ def test_every_stage_removes_its_own_cases_and_keeps_clean_documents(spark, fold
         assert kept.dtypes == docs.dtypes
         removed.append(rows(docs.where("doc_id < 2000").join(kept, "doc_id", "left_anti"), "doc_id"))
         docs = kept
-    assert removed == [[(doc_id,) for doc_id in range(0, 400, 10)], [(1000,)], [(1003,)], [(1004,)]]
+    assert removed == [[(doc_id,) for doc_id in range(0, 400, 10)], [(1000,)], [(1003,), (1006,)], [(1004,)]]
     assert rows(docs.where("doc_id = 1002"), "text", "n_chars") == [(prose(80, "b"), len(prose(80, "b")))]
     assert rows(docs.where("doc_id < 400"), "doc_id", "text") == [row for row in enumerate(texts) if truth[row[0]]]
 
-    first_pieces = corpus_pipeline.run(spark, folder).where(F.col("piece") == 0)
-    assert rows(first_pieces, "doc_id") == rows(docs, "doc_id")
+    pieces, rebuilt = corpus_pipeline.run(spark, folder), defaultdict(list)
+    assert rows(pieces.where(F.col("piece") == 0), "doc_id") == rows(docs, "doc_id")
+    for doc_id, _, ids in rows(pieces, "doc_id", "piece", "ids"):
+        rebuilt[doc_id] += ids
+    encode, kept_texts = Tokenizer.from_file(tokenizer_file(TOKENIZER)).encode, rows(docs, "doc_id", "text")
+    assert rebuilt == {doc_id: [*encode(text or "", add_special_tokens=False).ids, 0] for doc_id, text in kept_texts}
+
+
+def test_documents_that_the_folder_does_not_hold_are_compared_by_their_own_texts(spark, folder):
+    write_inputs(spark, folder, [prose(50, "same")] * 2 + [prose(50, 2), prose(50, 3)], [], [])
+    docs = docs_table(spark, [prose(60, 0), prose(60, 1), prose(60, "twin"), prose(60, "twin"), prose(60, 4)])
+    assert rows(corpus_pipeline.remove_near_duplicates(spark, docs, folder), "doc_id") == [(0,), (1,), (2,), (4,)]
 
 
 def test_empty_tables_give_no_pieces(spark, folder):
