@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.minhash import Resemblance, exact_jaccard
+from clicktrail.llm.rows import split_by_ids, tie_breaker
 from clicktrail.llm.texts import as_lists, as_structs, over_texts
 from clicktrail.operators.graph import component_roots
 from clicktrail.partitioning import as_lookup, spread
@@ -129,9 +130,9 @@ def _routes(sets: DataFrame, cell_docs: int) -> DataFrame:
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and, as the struct ``row``, the row of that id whose text has the lowest hash."""
+    """The ``doc_id`` and, as the struct ``row``, the row of that id with the lowest hash, of its text first."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash", tie_breaker(F.col("row"))))
     return rows.withColumn("rank", rank).where("rank = 1").select("doc_id", "row")
 
 
@@ -145,7 +146,8 @@ def _over_tiles(
     release(sets)
 
     evidence = over_texts(docs.sparkSession, functools.partial(_evidence, rule), _EVIDENCE)
-    routed = _one_row_per_id(docs).select("row.*").join(routes.hint("shuffle_hash"), "doc_id")
+    needed, _ = split_by_ids(docs, routes)
+    routed = _one_row_per_id(needed).select("row.*").join(routes.hint("shuffle_hash"), "doc_id")
     visits = (
         routed.select("doc_id", "copies", "cell", "meets", evidence.alias("evidence"))
         .select("doc_id", "copies", "cell", "evidence.*", F.explode("meets").alias("met"))
@@ -185,7 +187,14 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance(), c
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for the lowest id of each class. Rows without an id all stay."""
-    firsts = near_duplicate_classes(docs, rule).where("doc_id = class_id").select("doc_id")
-    kept = _one_row_per_id(docs).join(firsts.hint("shuffle_hash"), "doc_id").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    """One row of ``docs``, with all its columns, for the lowest id of each class.
+
+    Rows without an id all stay. Of rows that share an id, the same one stays on every run, even if their texts tie.
+    Documents that have neither a near duplicate before them nor a repeated id pass without a shuffle.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    later = materialize(near_duplicate_classes(docs, rule).where("doc_id != class_id").select("doc_id"))
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    doubtful, untouched = split_by_ids(named, later.union(repeated))
+    kept = _one_row_per_id(doubtful).join(later.hint("shuffle_hash"), "doc_id", "left_anti").select("row.*")
+    return untouched.union(kept).union(docs.where(F.col("doc_id").isNull()))

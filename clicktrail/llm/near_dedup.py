@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.llm.rows import split_by_ids
 from clicktrail.llm.signature_index import NearCopyRule, connect_tile
 from clicktrail.llm.texts import as_lists, as_structs, over_texts
 from clicktrail.operators.graph import component_roots
@@ -99,7 +100,8 @@ def _full_sets(docs: DataFrame, crowds: DataFrame, rule: NearCopyRule) -> DataFr
 
     described = over_texts(docs.sparkSession, describe, "struct<signature array<long>, shingles array<long>>")
     firsts = crowds.select("doc_id", "text_hash", "set_id").hint("shuffle_hash")
-    texts = docs.join(firsts, ["doc_id", "text_hash"]).select("set_id", "text")
+    needed, _ = split_by_ids(docs, crowds)
+    texts = needed.join(firsts, ["doc_id", "text_hash"]).select("set_id", "text")
     return texts.dropDuplicates(["set_id"]).withColumn("set", described).select("set_id", "set.*")
 
 
@@ -230,5 +232,7 @@ def near_copy_components(docs: DataFrame, rule: NearCopyRule = NearCopyRule(), c
 def drop_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``near_copy_components`` keeps."""
     copies = _components(docs, rule, CELL_SETS).where(~F.col("kept")).select("doc_id", "text_hash")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return rows.join(materialize(copies.distinct()), ["doc_id", "text_hash"], "left_anti").select("row.*")
+    copies = materialize(copies.distinct())
+    doubtful, untouched = split_by_ids(docs, copies)
+    rows = doubtful.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return untouched.union(rows.join(copies, ["doc_id", "text_hash"], "left_anti").select("row.*"))

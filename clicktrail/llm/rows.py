@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.sources.scratch import materialize
+
+# The most rows that a sieve can have, each with 64 bits.
+SIEVE_WORDS = 1 << 20
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -14,6 +19,31 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return docs.select("doc_id", F.struct("*").alias("row")).join(decisions, "doc_id", how)
 
 
+def tie_breaker(row: Column) -> Column:
+    """A hash of the struct ``row`` apart from its ``text``, whatever the types of its fields."""
+    others = row.withField("text", F.lit(""))
+    # Maps cannot be hashed as they are. JSON keeps the fields apart, and the cast keeps the microseconds of times.
+    return F.xxhash64(F.to_json(others), others.cast("string"))
+
+
+def _sieve_place(n_words: int) -> list[Column]:
+    hashed = "xxhash64(bigint(doc_id))"
+    return [F.expr(f"({hashed} >>> 6) % {n_words} AS word"), F.expr(f"1L << int({hashed} & 63) AS bit")]
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame, n_words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` may be among ``ids``, and those whose id surely is not, without a shuffle.
+
+    The ids are hashed into a *sieve*, a bitmap of at most ``n_words`` rows, which is broadcast. More ids let more other
+    rows into the first part, so an exact join has to follow, but only that part's texts travel to it.
+    """
+    sieve = materialize(ids.select(*_sieve_place(n_words)).groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    placed = docs.select(*_sieve_place(n_words), F.struct("*").alias("row"))
+    sieve, is_marked = F.broadcast(sieve.toDF("marked", "bits")), F.expr("word = marked AND (bit & bits) != 0")
+    maybe, surely_not = (placed.join(sieve, is_marked, how).select("row.*") for how in ("left_semi", "left_anti"))
+    return maybe, surely_not
+
+
 def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
     """The ``limit`` rows with the lowest 64-bit hash ``draw``, in that order. ``rows`` is read twice.
 

@@ -8,6 +8,7 @@ import pytest
 from clicktrail.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from clicktrail.llm.minhash import Resemblance
 from clicktrail.llm.queries import near_duplicates
+from clicktrail.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, docs_table, jaccard, lowest_connected, prose, reworded, with_clashing_columns
 from tests.support import rows
 
@@ -79,6 +80,17 @@ def test_one_row_of_each_class_stays(spark):
     assert rows(kept, "doc_id", "rank") == [(None, "mine"), (2, "mine"), (7, "mine"), (8, "mine")]
 
 
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    tied = [(doc_id, prose(20, doc_id), f"source {number}") for doc_id in range(3) for number in range(9)]
+
+    def kept(records):
+        docs = literal_table(spark, records, "doc_id long, text string, source string").coalesce(1)
+        return rows(drop_near_duplicates(docs.selectExpr("*", "map('a', 1) AS tags")), "doc_id", "source")
+
+    forwards = kept(tied)
+    assert [doc_id for doc_id, _ in forwards] == [0, 1, 2] and kept(tied[::-1]) == forwards
+
+
 def test_no_documents_give_no_classes(spark):
     assert drop_near_duplicates(docs_table(spark, [])).count() == 0
 
