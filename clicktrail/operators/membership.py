@@ -10,6 +10,7 @@ an outline travels, which bounds what they can add, so that few pairs have to be
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,8 +23,8 @@ from clicktrail.partitioning import as_lookup
 from clicktrail.sources.scratch import materialize_all
 
 WORD_BITS = 64
-# The inner product of a chunk is written out term by term, and has to stay short enough to be compiled.
-WEIGHTED_CHUNK = 16
+# An inner product is written out in parts of so many terms, each an aggregate that is short enough to be compiled.
+_TERMS_PER_PART = 16
 
 # Keeps a bound that holds with equality from failing by a rounding error.
 _ROUNDING_ROOM = 1 + 1e-9
@@ -57,7 +58,7 @@ class Membership:
     @classmethod
     def of(cls, members: DataFrame, n_baskets: int, widest: int, weighted: bool, max_chunk: int) -> Membership:
         """Store numbered ``members`` in both forms. Their other columns stay with them."""
-        chunk_size = min(n_baskets, max_chunk, WEIGHTED_CHUNK if weighted else WORD_BITS)
+        chunk_size = min(n_baskets, max_chunk, WORD_BITS)
         members = members.withColumn("chunk", F.expr(f"number div {chunk_size}"))
         bit = (F.col("number") % chunk_size).cast("int")
         measures = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")]
@@ -104,10 +105,20 @@ class Membership:
         far = self.bit_sets.where("chunk > 0").groupBy("item_id")
         return [first, as_lookup(far.agg(F.sum("chunk_mass").alias("far_mass"), overlaid.alias("far_bits")))]
 
-    def chunk_dot(self) -> Column:
-        """What the bit sets ``_a`` and ``_b`` of one chunk add to a pair's ``dot``; null if they share no basket."""
-        products = " + ".join(f"get(weights_a, {bit}) * get(weights_b, {bit})" for bit in range(self.chunk_size))
-        return F.when(_common("bits") != 0, F.expr(products) if self.weighted else F.bit_count(_common("bits")))
+    def chunk_dot(self, aggregate: Callable[[Column], Column]) -> Column:
+        """Aggregate: what the bit sets ``_a`` and ``_b`` add to a pair's ``dot``; null if they share no basket.
+
+        ``aggregate`` is a sum if the pair has one row per chunk, and a maximum if its rows repeat one chunk.
+        """
+        if not self.weighted:
+            return aggregate(F.when(_common("bits") != 0, F.bit_count(_common("bits"))))
+        parts = []
+        for first in range(0, self.chunk_size, _TERMS_PER_PART):
+            bits = range(first, min(first + _TERMS_PER_PART, self.chunk_size))
+            shared = F.shiftrightunsigned(_common("bits"), first).bitwiseAND((1 << len(bits)) - 1) != 0
+            products = " + ".join(f"get(weights_a, {bit}) * get(weights_b, {bit})" for bit in bits)
+            parts.append(aggregate(F.when(shared, F.expr(products))))
+        return F.when(F.coalesce(*parts).isNotNull(), sum(F.coalesce(part, F.lit(0.0)) for part in parts))
 
     def far_bound(self) -> Column:
         """The most that the far chunks add, by the outlines ``_a`` and ``_b``; null if they share no basket there.
@@ -141,5 +152,5 @@ class Membership:
             .join(side("rarer", "_a"), "rarer", "left")
             .join(side("commoner", "_b"), ["commoner", "chunk"], "left")
             .groupBy("item_a", "item_b")
-            .agg(*carried, F.sum(self.chunk_dot()).alias("wide_dot"))
+            .agg(*carried, self.chunk_dot(F.sum).alias("wide_dot"))
         )

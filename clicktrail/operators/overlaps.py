@@ -89,7 +89,7 @@ def _narrow_pairs(members: DataFrame, wide: Membership | None, *measures: Column
     if wide is None:
         nothing_wide = {"shares_wide": F.lit(False), "slack": F.lit(None)}
         return pairs.agg(F.sum("dot").alias("dot"), *measures).withColumns(nothing_wide)
-    of_first_chunk = F.max(wide.chunk_dot())
+    of_first_chunk = wide.chunk_dot(F.max)
     return pairs.agg(
         (F.sum("dot") + F.coalesce(of_first_chunk, F.lit(0))).alias("dot"),
         of_first_chunk.isNotNull().alias("shares_wide"),

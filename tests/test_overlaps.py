@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators.baskets import split_baskets
-from clicktrail.operators.membership import WEIGHTED_CHUNK, WORD_BITS, Membership
+from clicktrail.operators.membership import WORD_BITS, Membership
 from clicktrail.operators.overlaps import nearest, overlaps
 from clicktrail.operators.rules import covisit_rules
 from clicktrail.operators.sessions import clean_visits
@@ -90,11 +90,19 @@ def test_hundreds_of_crawlers_widen_no_row_and_few_pairs_are_joined_with_them(sp
         assert_are_nearest(nearest(split, 3, 12 if weighted else None), baskets, 3)
 
     of_hot_item = split.wide.bit_sets.where("item_id = 0")
-    assert of_hot_item.count() == math.ceil(300 / (WEIGHTED_CHUNK if weighted else WORD_BITS))
-    assert not weighted or rows(split.wide.bit_sets.select(F.array_size("weights")).distinct()) == [(WEIGHTED_CHUNK,)]
+    assert of_hot_item.count() == math.ceil(300 / WORD_BITS)
+    assert not weighted or rows(split.wide.bit_sets.select(F.array_size("weights")).distinct()) == [(WORD_BITS,)]
     assert 0 < sum(n_joined) < 0.2 * len(all_pairs(baskets[300:])) / 2
 
 
+def test_a_full_chunk_of_weighted_crawlers_needs_no_join_of_pairs(spark, monkeypatch):
+    baskets = many_crawlers(weighted=True)[300 - WORD_BITS :]
+    monkeypatch.delattr(Membership, "with_wide_dot")
+    split = split_baskets(members_table(spark, baskets, weighted=True), max_narrow=10)
+    assert split.wide.n_baskets == WORD_BITS
+    assert_are_nearest(nearest(split, 3, 12), baskets, 3)
+
+
 def test_baskets_are_paired_after_all_where_their_search_would_cost_more(spark):
     members = spark.range(1600).selectExpr("id div 4 AS basket", "id % 7 AS item_id")
     split = split_baskets(members, max_narrow=3)
