@@ -4,6 +4,9 @@ A passage of ``m`` characters that occurs with at most ``k`` edits leaves ``m +
 on at most ``k + 1`` neighbouring diagonals (the q-gram lemma). As in Rasmussen, Stoye and Myers (2006), shared q-grams
 are counted against whole items in overlapping bands of diagonals, and a passage is aligned only in the bands where it
 reaches the bound. Passages start at every character of an item, and no match is lost.
+
+The q-grams of most items are counted only near their anchors (see ``qgram_anchors``), so that a common q-gram of a text
+is not held against every item that has it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
+from clicktrail.llm.qgram_anchors import Anchors, GramTable, HashedGrams, always_anchored
 from clicktrail.llm.texts import (
     as_lists,
     as_structs,
@@ -98,7 +102,7 @@ class MatchRule:
 
 
 class PassageIndex:
-    """The q-grams of some items in normal form, in a hash table. Its collisions can only add candidates.
+    """The q-grams of some items in normal form, in hash tables. Their collisions can only add candidates.
 
     Passages are numbered by their start, through all items, and the shortest that matches stands for its start. One of
     twice ``passage_chars`` needs no look, as one of its halves has no more edits per character.
@@ -110,7 +114,7 @@ class PassageIndex:
         self.chars, self.item_starts = code_points("".join(items)), offsets_of(sizes)
         self.first_passages = offsets_of(np.array([len(lengths) for lengths in shortest]))
         # Zero where no passage starts.
-        self.shortest = np.zeros(len(self.chars), np.int32)
+        self.shortest = np.zeros(len(self.chars), np.min_scalar_type(2 * rule.passage_chars))
         self.shortest[ranges(self.item_starts[:-1], np.diff(self.first_passages))] = np.concatenate(shortest)
 
         self.longest = min(2 * rule.passage_chars - 1, int(sizes.max()))
@@ -123,12 +127,12 @@ class PassageIndex:
         self.strip = int(self.budgets.max()) + 1
         self.reach = self.longest + 2 * self.strip
 
-        offsets = ranges(self.item_starts[:-1], sizes - self.q + 1)
-        self.table_bits = min(22, len(offsets).bit_length() + 4)
-        slots = self._slots(self.chars)[offsets]
-        self.gram_offsets = offsets[np.argsort(slots)].astype(np.int32)
-        self.slot_starts = offsets_of(np.bincount(slots, minlength=1 << self.table_bits)).astype(np.int32)
-        self.slot_used = np.diff(self.slot_starts) > 0
+        hashes, starts, n_grams = self._hashes(self.chars), self.item_starts[:-1], sizes - self.q + 1
+        anchored = always_anchored(self.budgets, self.q)[[lengths.min() for lengths in shortest]]
+        self.anchors = Anchors(self.chars, hashes, starts[anchored], sizes[anchored], self.q)
+        offsets = ranges(starts[anchored], n_grams[anchored])
+        self.near_anchors = GramTable(offsets, self._own_slots(self._items(offsets), hashes[offsets]), len(self.chars))
+        self.everywhere = HashedGrams(ranges(starts[~anchored], n_grams[~anchored]), hashes)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """Per text, each run of ``n_found`` passages of an ``item`` that it holds, from the number ``passage`` on.
@@ -160,28 +164,59 @@ class PassageIndex:
     def _items(self, offsets: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.item_starts, offsets, "right") - 1
 
-    def _slots(self, chars: np.ndarray) -> np.ndarray:
+    def _hashes(self, chars: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(chars) - self.q + 1, np.uint32)
         for step in range(self.q):
             hashes += chars[step : step + len(hashes)]
             hashes *= _HASH_MULTIPLIER
-        return hashes >> (32 - self.table_bits)
+        return hashes
+
+    def _own_slots(self, items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The slots of q-grams in a table in which each item has one slot of its own per character."""
+        starts = self.item_starts.take(items)
+        return starts + (hashes * (self.item_starts.take(items + 1) - starts) >> 32)
 
     def _matches(self, chars: np.ndarray) -> np.ndarray:
-        slots = self._slots(chars)
-        places = np.flatnonzero(self.slot_used.take(slots))
-        firsts = self.slot_starts[slots[places]]
-        n_hits = self.slot_starts[slots[places] + 1] - firsts
         matches = [np.empty((3, 0), np.int64)]
-        for part in slices(n_hits, _HITS_AT_ONCE):
-            # Stretches overlap, so that every match lies wholly in one of them.
-            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.reach))
-            offsets = self.gram_offsets[ranges(firsts[part], n_hits[part])]
-            candidates = self._candidates(self._dense_hits(np.repeat(places[part], n_hits[part]), offsets))
+        for places, offsets in self._hits(chars):
+            # Most collisions show in the first character.
+            real = chars.take(places) == self.chars.take(offsets)
+            candidates = self._candidates(self._dense_hits(places[real], offsets[real]))
             for start in range(0, len(candidates), _BANDS_AT_ONCE):
                 matches += self._align(chars, candidates[start : start + _BANDS_AT_ONCE])
         return np.concatenate(matches, axis=1)
 
+    def _hits(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places and offsets of shared q-grams, in batches of bounded size. Some batch has all hits of a match."""
+        hashes = self._hashes(chars)
+        yield from self._batches(self.everywhere, *self.everywhere.find(hashes))
+        for anchors in self.anchors.hits(chars, hashes, _HITS_AT_ONCE):
+            starts, sizes = self._surroundings(*anchors, len(hashes))
+            for part in slices(sizes, _HITS_AT_ONCE):
+                sought = ranges(starts[part], sizes[part])
+                slots = self._own_slots(sought >> 32, hashes.take(sought & _OFFSET_BITS))
+                found, firsts, n_hits = self.near_anchors.find(slots)
+                yield from self._batches(self.near_anchors, sought[found], firsts, n_hits)
+
+    def _surroundings(self, places: np.ndarray, offsets: np.ndarray, n_places: int) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches of text that matches around these anchors can cover: item and place in one number, and size."""
+        items = self._items(offsets)
+        before = np.minimum(offsets - self.item_starts[items], self.longest) + self.strip
+        after = np.minimum(self.item_starts[items + 1] - offsets, self.longest) + self.strip
+        starts = np.sort((items << 32) | np.maximum(places - before, 0))
+        ends = np.sort((items << 32) | np.minimum(places + after, n_places))
+        begins = starts > np.append(-1, ends)[:-1]
+        return starts[begins], ends[np.roll(begins, -1)] - starts[begins]
+
+    def _batches(
+        self, table: GramTable, places: np.ndarray, firsts: np.ndarray, n_hits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in slices(n_hits, _HITS_AT_ONCE):
+            # Batches overlap, so that every match lies wholly in one of them.
+            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.reach))
+            offsets = table.offsets[ranges(firsts[part], n_hits[part])]
+            yield np.repeat(places[part] & _OFFSET_BITS, n_hits[part]), offsets
+
     def _dense_hits(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The hits with enough others near them in a band, each as its band and its offset in one number, sorted."""
         strips, dense = (places - offsets + len(self.chars)) // self.strip, []

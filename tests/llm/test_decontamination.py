@@ -1,5 +1,6 @@
 """All benchmark items here, and their deliberately corrupted copies, are made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from clicktrail.llm import qgram_search
 from clicktrail.llm.decontamination import drop_contaminated, find_contamination
+from clicktrail.llm.qgram_anchors import WINDOW_BLOCKS, WINDOW_EDITS
 from clicktrail.llm.qgram_search import MatchRule, PassageIndex, normal_form
 from clicktrail.llm.queries import contaminated_documents
 from clicktrail.sources.tables import literal_table, read_table
@@ -98,6 +100,52 @@ def test_altered_excerpts_match_at_the_same_starts_as_in_a_full_alignment(rule,
         assert all(0 < run["end"] <= len(text) for run in runs)
 
 
+@pytest.mark.parametrize("n_blocks", range(WINDOW_BLOCKS, 11))
+def test_however_the_edits_fall_a_window_with_an_intact_block_has_few(n_blocks):
+    n_edits = min(n_blocks, n_blocks // WINDOW_BLOCKS * (WINDOW_EDITS + 1)) - 1
+    spoilt = np.array(list(itertools.combinations_with_replacement(range(n_blocks), n_edits)))
+    edits = (spoilt[:, :, None] == np.arange(n_blocks)).sum(axis=1)
+    windows = np.lib.stride_tricks.sliding_window_view(edits, WINDOW_BLOCKS, axis=1)
+    assert ((windows.min(axis=2) == 0) & (windows.sum(axis=2) <= WINDOW_EDITS)).any(axis=1).all()
+
+
+def unanchored_index(items, rule, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(qgram_search, "always_anchored", lambda budgets, q: np.zeros(len(budgets), bool))
+        return PassageIndex(items, rule)
+
+
+@pytest.mark.parametrize("rule", [MatchRule(50), MatchRule(60), MatchRule(30), MatchRule(80, error_rate=0.04, q=12)])
+def test_anchors_lose_no_match_that_uses_up_its_edits(rule, monkeypatch):
+    draw, texts = random.Random(0), []
+    items = ["".join(draw.choices("abcdefghijklmnoé漢", k=rule.passage_chars + extra)) for extra in range(14)]
+    for item in items * 40:
+        start = draw.randint(0, len(item) - rule.passage_chars)
+        excerpt, step = list(item[start : start + rule.passage_chars]), draw.randint(1, 9)
+        changes = draw.choice([["z"], [""], ["z{}"], ["z", "", "z{}"]])
+        for place in range(draw.randrange(14), len(excerpt), step)[: int(rule.budget(len(excerpt)))]:
+            excerpt[place] = draw.choice(changes).format(excerpt[place])
+        texts.append("".join(excerpt))
+
+    found = PassageIndex(items, rule).search(pa.array(texts)).to_pylist()
+    assert all(found) and found == unanchored_index(items, rule, monkeypatch).search(pa.array(texts)).to_pylist()
+
+
+def test_a_large_benchmark_has_few_of_its_hits_counted(monkeypatch):
+    items, n_hits, dense_hits = [prose(40, seed) for seed in range(2000)], [], PassageIndex._dense_hits
+    texts = pa.array([f"{prose(50_000, 'other')} {items[7]}"])
+
+    def counting(index, places, offsets):
+        n_hits[-1] += len(places)
+        return dense_hits(index, places, offsets)
+
+    monkeypatch.setattr(PassageIndex, "_dense_hits", counting)
+    for index in (PassageIndex(items, MatchRule()), unanchored_index(items, MatchRule(), monkeypatch)):
+        n_hits.append(0)
+        assert [match["item"] for match in index.search(texts).to_pylist()[0]] == [7]
+    assert 20 * n_hits[0] < n_hits[1]
+
+
 def test_excerpts_are_found_at_every_offset(spark):
     item = prose(60, 0)
     words, windows = item.split(), [item[start : start + 100] for start in range(len(item) - 99)]
