@@ -32,10 +32,10 @@ def _sieve_place(n_words: int) -> list[Column]:
 
 
 def split_by_ids(docs: DataFrame, ids: DataFrame, n_words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` whose ``doc_id`` may be among ``ids``, and those whose id surely is not, without a shuffle.
+    """The rows of ``docs`` whose ``doc_id`` may be among ``ids``, and those whose id surely is not.
 
-    The ids are hashed into a *sieve*, a bitmap of at most ``n_words`` rows, which is broadcast. More ids let more other
-    rows into the first part, so an exact join has to follow, but only that part's texts travel to it.
+    The ids are hashed into a *sieve*, a bitmap of at most ``n_words`` rows, which is broadcast. More ids let more
+    other rows into the first part, so an exact join has to follow, but only that part's texts are shuffled for it.
     """
     sieve = materialize(ids.select(*_sieve_place(n_words)).groupBy("word").agg(F.bit_or("bit").alias("bits")))
     placed = docs.select(*_sieve_place(n_words), F.struct("*").alias("row"))

@@ -9,9 +9,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.rows import whole_text
+from clicktrail.llm.rows import tie_breaker, whole_text
+from clicktrail.operators.ranking import rank_within
 from clicktrail.partitioning import shuffle_partitions
-from clicktrail.sources.scratch import materialize, supersede
+from clicktrail.sources.scratch import materialize, release, supersede
 
 # A permutation is held as one binary value with entries of this many bytes, on which a swap is a short copy.
 _ENTRY_BYTES = 3
@@ -55,6 +56,16 @@ def _bucket_starts(scattered: DataFrame) -> DataFrame:
     return supersede(starts, sizes)
 
 
+def _with_own_keys(repeats: DataFrame) -> DataFrame:
+    """Give rows that share a ``key`` one each, by their number among those rows."""
+    # Rows that are equal in every column can take each other's numbers, so any id may spread them over the ranges.
+    order = {"tie": tie_breaker(F.col("row")), "serial": F.monotonically_increasing_id()}
+    repeats = materialize(repeats.withColumns(order))
+    numbered = rank_within(repeats, ["key"], list(order))
+    release(repeats)
+    return numbered.select(F.xxhash64("key", "rank").alias("key"), "row")
+
+
 def shuffle_into_shards(
     docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = 4 << 20, bucket_rows: int = 2048
 ) -> DataFrame:
@@ -63,17 +74,23 @@ def shuffle_into_shards(
     The result depends on the rows and the settings, not on how the input is partitioned. A bucket is expected to
     hold at most ``bucket_bytes`` of text and ``bucket_rows`` rows.
 
-    Nulls and empty texts are shuffled like any other value. Rows equal in ``doc_id`` and ``text`` each get a slot, in
-    the same bucket. Input columns named ``shard`` or ``slot`` are replaced. With fewer rows than shards, some shards
-    stay empty.
+    Nulls and empty texts are shuffled like any other value. Rows equal in ``doc_id`` and ``text`` each get a slot, and
+    are scattered like different rows however many they are. Input columns named ``shard`` or ``slot`` are replaced.
+    With fewer rows than shards, some shards stay empty.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
-    n_rows, n_bytes = docs.agg(F.count("*"), F.sum(record_size())).first()
-    n_buckets = max(1, math.ceil(n_rows / bucket_rows), math.ceil((n_bytes or 0) / bucket_bytes))
-
-    keyed = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    scattered = keyed.withColumn("bucket", F.pmod("key", F.lit(n_buckets)))
+    key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
+    counts = materialize(docs.groupBy(key).agg(F.count("*").alias("n"), F.sum(record_size()).alias("size")))
+    n_keys, n_rows, n_bytes = counts.agg(F.count("*"), F.sum("n"), F.sum("size")).fillna(0).first()
+    n_buckets = max(1, math.ceil(n_rows / bucket_rows), math.ceil(n_bytes / bucket_bytes))
+
+    keyed, keys = docs.select(key, F.struct("*").alias("row")), counts.where("n = 1").select("key")
+    if n_keys < n_rows:
+        single, repeats = (keyed.join(counts.where("n > 1"), "key", how) for how in ("left_anti", "left_semi"))
+        repeats = _with_own_keys(repeats)
+        keyed, keys = single.union(repeats), keys.union(repeats.select("key"))
+    scattered, keys = (table.withColumn("bucket", F.pmod("key", F.lit(n_buckets))) for table in (keyed, keys))
     # Records arrive in any order, and a repeated task must start its shuffle from the same one.
     by_key = F.array_sort(
         F.collect_list(F.struct("key", "row")),
@@ -82,7 +99,7 @@ def shuffle_into_shards(
     n_tasks = max(shuffle_partitions(docs.sparkSession), n_buckets // _BUCKETS_PER_TASK)
     buckets = scattered.repartition(n_tasks, "bucket").groupBy("bucket").agg(by_key["row"].alias("rows"))
     order = fisher_yates(F.array_size("rows"), F.lit(seed), F.col("bucket"))
-    shuffled = buckets.join(_bucket_starts(scattered).hint("shuffle_hash"), "bucket").select(
+    shuffled = buckets.join(_bucket_starts(keys).hint("shuffle_hash"), "bucket").select(
         "start", F.posexplode(F.transform(order, lambda index: F.get("rows", index))).alias("place", "row")
     )
 

@@ -60,6 +60,18 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark, monkeypa
     assert abs(np.corrcoef(order, range(1003))[0, 1]) < 0.1
 
 
+def test_rows_equal_in_id_and_text_are_scattered_alike_in_any_order(spark):
+    def sharded(numbers):
+        docs = numbers.selectExpr("if(id < 400, 0, id) AS doc_id", "'same text' AS text", "id % 5 AS source")
+        return shuffle_into_shards(docs, 8, bucket_rows=100)
+
+    forwards = sharded(spark.range(1200))
+    assert_even_and_gapless(forwards, 8)
+    assert rows(forwards) == rows(sharded(spark.range(1199, -1, -1, numPartitions=7)))
+    copies = Counter(rows(forwards.where("doc_id = 0"), "shard"))
+    assert len(copies) == 8 and 30 < min(copies.values()) and max(copies.values()) < 70
+
+
 def test_odd_rows_all_arrive_in_the_files(spark, folder):
     texts = [*ODD_TEXTS, prose(100_000, 0), (4, "a"), (None, None), (None, None), *map(str, range(30))]
     docs = docs_table(spark, texts).withColumn("tags", F.create_map(F.lit(1), "text"))
