@@ -1,5 +1,44 @@
 """DuckDB SQL that states the results of corpus queries."""
 
+
+def crc32(text: str) -> str:
+    """An expression for the CRC-32 of a text in UTF-8, which DuckDB lacks. It takes in one bit at a time."""
+    bits = f"list_transform(range(8 * strlen({text})), lambda i: get_bit(encode({text})::BIT, xor(i, 7)::INT)::BIGINT)"
+    step = "lambda crc, fed: xor(crc >> 1, (xor(crc, fed) & 1) * 3988292384)"
+    return f"xor(list_reduce(list_prepend(4294967295, {bits}), {step}), 4294967295)"
+
+
+LOWERED_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+BENCHMARK_LIKE_SAMPLE = rf"""
+WITH words AS MATERIALIZED (
+    SELECT doc_id, in_target, unnest(regexp_extract_all({LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, false AS in_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+),
+buckets AS MATERIALIZED (SELECT word, {crc32("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)),
+counts AS (
+    SELECT bucket, count_if(in_target)::DOUBLE AS t, count_if(NOT in_target)::DOUBLE AS s
+    FROM words JOIN buckets USING (word)
+    GROUP BY bucket
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+),
+weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        (('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT::DOUBLE + 0.5) / 4294967296 AS uniform
+    FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN buckets USING (word) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id
+),
+scored AS (
+    SELECT *, weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score, n_features >= 20 AS eligible FROM weighed
+),
+placed AS (SELECT *, row_number() OVER (ORDER BY eligible DESC, score DESC, doc_id) AS place FROM scored)
+SELECT doc_id, n_features, weight, score, CASE WHEN 10 * place <= count_if(eligible) OVER () THEN place END AS rank
+FROM placed
+"""
+
 NEAR_COPIES = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from clicktrail.llm.queries import SAMPLING_SEED, benchmark_like_sample
+from clicktrail.llm.queries_sql import BENCHMARK_LIKE_SAMPLE
 from clicktrail.llm.resampling import HashedNgrams, drawn_documents, importance_ranks
 from tests.llm.corpus import ODD_TEXTS, docs_table, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
 
 
 def words_of(text):
@@ -69,6 +70,7 @@ def test_the_query_equals_a_plain_count(spark, data_dir):
     found = benchmark_like_sample(spark, folder)
     assert found.dtypes == [(name, "bigint") for name in ("doc_id", "n_features", "weight", "score", "rank")]
     assert Counter(rows(found)) == by_counting(docs, targets, HashedNgrams(1), seed=SAMPLING_SEED)
+    assert_matches_sql(found, BENCHMARK_LIKE_SAMPLE, folder)
 
 
 def test_equal_scores_go_to_the_lowest_id_and_the_noise_samples_in_proportion(spark):
