@@ -1,56 +1,91 @@
 """A live board of the most watched item of each category."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicktrail.functions.times import DAY, HOUR, floor_to
+from clicktrail.functions.times import DAY, HOUR
 from clicktrail.operators.dimensions import with_category
-from clicktrail.operators.ranking import top_k
-from clicktrail.operators.sessions import VISIT, with_event_time
-from clicktrail.partitioning import drop_nearby_copies
-from clicktrail.sources.batches import KeyedTable
-from clicktrail.streaming.feeds import MAX_DISORDER, accepted_visits
+from clicktrail.partitioning import as_lookup
+from clicktrail.sources.batches import PART, BatchLog, KeyedTable
+from clicktrail.sources.scratch import materialize, release
+from clicktrail.streaming.feeds import accepted_visits
 from clicktrail.streaming.job import StreamJob
 
+_SPAN_BITS = 4
+_SPAN_WINDOWS = 1 << _SPAN_BITS
+_AUDIENCE = ["span", "item_id"]
+
 
 class LiveTopItems(StreamJob):
     """Keeps, for sliding windows, the item of each category with the most distinct visitors.
 
+    Visitors are kept in a table, since streaming state would hold a row in memory for each of their windows.
+    Consecutive windows form a ``span``, in which a visit has one bit per window. A batch counts only its own items in
+    its own spans again, and the folders of spans that no accepted visit can reach any more may be expired.
+
     Audiences only grow, so a window's leader is either the stored one or an item that has just changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, length: int = DAY, slide: int = 6 * HOUR):
+        if not 0 < slide <= length:
+            raise ValueError(f"windows of {length} seconds cannot start every {slide} seconds")
         super().__init__(spark, folder)
         self._catalog = catalog
-        self._window = F.window("ts", f"{length} seconds", f"{slide} seconds")
-        # All times within one pane lie in the same windows.
-        self._pane = math.gcd(length, slide)
+        self._length, self._slide = length, slide
+        schema = "span long, item_id long, user_id long, windows int"
+        self._visitors = BatchLog(spark, f"{folder}/visitors", schema, part=F.col("span"))
         schema = "window_start long, category string, item_id long, n_users long"
         self._board = KeyedTable(spark, f"{folder}/board", schema, ("window_start", "category"))
 
     def writers(self, visits: DataFrame) -> dict[str, DataStreamWriter]:
-        by_pane = accepted_visits(visits).select("user_id", "item_id", floor_to("unix_ts", self._pane).alias("unix_ts"))
-        audiences = (
-            with_event_time(drop_nearby_copies(by_pane, VISIT))
-            .withWatermark("ts", f"{MAX_DISORDER + self._pane} seconds")
-            .select(self._window, "item_id", "user_id")
-            .dropDuplicates()
-            .groupBy("window", "item_id")
-            .agg(F.count("*").alias("n_users"))
-            .select(F.unix_seconds("window.start").alias("window_start"), "item_id", "n_users")
-        )
-        board = self._for_each_batch(audiences, self._update).outputMode("update")
+        board = self._in_spans(accepted_visits(visits)).writeStream.foreachBatch(self._update)
         return {"board": board, "set_aside": self._set_aside_writer(visits)}
 
     def result(self) -> DataFrame:
         return self._board.read()
 
-    def _update(self, audiences: DataFrame, batch: int) -> None:
-        def leaders(rows: DataFrame) -> DataFrame:
-            return top_k(rows, self._board.keys, [F.desc("n_users"), "item_id"], 1).drop("rank")
+    def _in_spans(self, visits: DataFrame) -> DataFrame:
+        """Each visit in every ``span`` that it touches, with the bits of the ``windows`` that hold it."""
+
+        def latest_window(time: str) -> str:
+            return f"({time} - pmod({time}, {self._slide})) div {self._slide}"
+
+        ends = f"{latest_window(f'unix_ts - {self._length}')} + 1 AS first", f"{latest_window('unix_ts')} AS last"
+        lowest = f"int(greatest(first - span * {_SPAN_WINDOWS}, 0))"
+        highest = f"int(least(last - span * {_SPAN_WINDOWS}, {_SPAN_WINDOWS - 1}))"
+        spans = F.sequence(F.shiftright("first", _SPAN_BITS), F.shiftright("last", _SPAN_BITS))
+        return (
+            visits.selectExpr("item_id", "user_id", *ends)
+            .withColumn("span", F.explode(spans))
+            .selectExpr(*_AUDIENCE, "user_id", f"shiftleft(2, {highest}) - shiftleft(1, {lowest}) AS windows")
+        )
+
+    def _update(self, visitors: DataFrame, batch: int) -> None:
+        self._visitors.append(batch, visitors)
+        arrived = self._visitors.read([batch])
+        first, last = arrived.agg(F.min("span"), F.max("span")).first()
+        if first is None:
+            return
+        before = [number for number in self._visitors.batches() if number < batch]
+        changed = as_lookup(arrived.select(*_AUDIENCE).distinct())
+        earlier = self._visitors.read(before, F.col(PART).between(first, last)).join(changed, _AUDIENCE, "left_semi")
+        challengers = materialize(self._leaders(self._audiences(arrived.unionByName(earlier))))
+        self._board.upsert(batch, self._leaders(self._board.lookup(challengers).unionByName(challengers)))
+        release(challengers)
+
+    def _audiences(self, visitors: DataFrame) -> DataFrame:
+        """``n_users`` and ``category`` of every listed item in each window in which it has visitors."""
+        sizes = F.expr(f"array({', '.join(f'sum(getbit(windows, {bit}))' for bit in range(_SPAN_WINDOWS))})")
+        distinct = visitors.groupBy(*_AUDIENCE, "user_id").agg(F.bit_or("windows").alias("windows"))
+        return (
+            with_category(distinct.groupBy(*_AUDIENCE).agg(sizes.alias("sizes")), self._catalog)
+            .select(*_AUDIENCE, "category", F.posexplode("sizes").alias("bit", "n_users"))
+            .where("n_users > 0")
+            .withColumn("window_start", (F.col("span") * _SPAN_WINDOWS + F.col("bit")) * self._slide)
+        )
 
-        challengers = leaders(with_category(audiences, self._catalog))
-        self._board.upsert(batch, leaders(self._board.lookup(challengers).unionByName(challengers)))
+    def _leaders(self, audiences: DataFrame) -> DataFrame:
+        # As one decimal, the order lets Spark find the leaders in a hash table instead of sorting all rows.
+        leader = F.max_by("item_id", F.expr(f"n_users * {2**64}BD - item_id"))
+        return audiences.groupBy(*self._board.keys).agg(leader.alias("item_id"), F.max("n_users").alias("n_users"))

@@ -15,12 +15,13 @@ from clicktrail.operators.similarity import visited_items
 from clicktrail.plans import live, live_sql
 from clicktrail.sources.batches import KeyedTable
 from clicktrail.sources.tables import VISITS_SCHEMA, literal_table
+from clicktrail.streaming.boards import LiveTopItems
 from clicktrail.streaming.factors import LiveFactors
 from clicktrail.streaming.feeds import visit_feed
 from clicktrail.streaming.ingest import LiveUserItemMatrix, VisitIngest
 from clicktrail.streaming.serving import LiveSessionRecommendations
 from clicktrail.streaming.sessions import LiveExitCounts, LiveSessions
-from tests.support import assert_matches_sql, rows, rows_scanned
+from tests.support import assert_matches_sql, items_table, rows, rows_scanned
 
 NOON = 1000 * DAY + 12 * HOUR
 ALL_TIME = 100_000 * DAY
@@ -175,3 +176,19 @@ def test_a_small_batch_reads_few_pages_of_a_large_factor_model(spark, inbox, fol
     job.catch_up(inbox.receive(NOON, (5, 70_000, NOON), (5, -1, NOON)))
     assert 0 < max(map(rows_scanned, batch_scans)) < 2000
     assert origins(job) == [("item", -1, "new"), ("user", 5, "refreshed")]
+
+
+@pytest.mark.parametrize("length, slide", [(DAY, 6 * HOUR), (41 * HOUR, 2 * HOUR)])
+def test_the_board_counts_a_visitor_once_across_restarts_without_streaming_state(spark, inbox, folder, length, slide):
+    catalog = items_table(spark, [(item, "dj", None, None) for item in range(3)])
+    draw, audiences = np.random.default_rng(0), {}
+    for now in (NOON, NOON + DAY):
+        visits = (draw.integers((0, 0, -24), (9, 3, 25), (40, 3)) * (1, 1, HOUR) + (0, 0, now)).tolist()
+        job = LiveTopItems(spark, folder, catalog, length, slide)
+        job.catch_up(inbox.receive(now, *visits))
+        for user, item, time in visits:
+            for start in range(time - time % slide, time - length, -slide):
+                audiences.setdefault(start, {}).setdefault(item, set()).add(user)
+    leaders = {start: min((-len(users), item) for item, users in items.items()) for start, items in audiences.items()}
+    assert rows(job.result()) == sorted((start, "dj", item, -n) for start, (n, item) in leaders.items())
+    assert "state" not in os.listdir(f"{folder}/checkpoints/board")
