@@ -13,6 +13,7 @@ from clicktrail.models.factors import FactorModel, FactorSettings, fold_in
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.reranker import Reranker
 from clicktrail.models.tastes import predict_categories
+from clicktrail.operators.least_squares import CellBlocks
 from clicktrail.operators.lookalikes import candidate_users, similar_users
 from clicktrail.operators.sessions import clean_visits, transition_counts
 from clicktrail.operators.similarity import visited_items
@@ -164,3 +165,18 @@ def test_many_users_of_the_same_popular_items_yield_few_candidates(spark):
     sets = visited_items(sessions_table(spark, [draw.sample(range(60), 6) for _ in range(3000)]))
     candidates = candidate_users(sets.withColumn("size", F.lit(6)), min_jaccard=0.5, min_items=5)
     assert candidates.count() < 0.04 * 3000 * 2999 / 2
+
+
+def test_a_fit_moves_one_row_per_id_and_solves_short_and_long_histories_alike(spark):
+    vectors = np.random.default_rng(0).normal(size=(12, 6)).astype(np.float32).astype(float)
+    items = literal_table(spark, enumerate(vectors.tolist()), "item_id long, factors array<float>")
+    # Item -1 has no factors, so user 0 gets none.
+    cells = [(user, item) for user in range(13) for item in range(-1, user)]
+    matrix = literal_table(spark, cells, "user_id long, item_id long")
+    blocks = CellBlocks.of(matrix, "user_id")
+    assert (blocks.cells.count(), blocks.needs.count()) == (13, 13)
+    found = dict(rows(fold_in(matrix, "user_id", items, FactorSettings(rank=6, confidence=4.0, penalty=0.1))))
+    assert list(found) == list(range(1, 13))
+    for user, factors in found.items():
+        left = vectors.T @ vectors + 4 * vectors[:user].T @ vectors[:user] + 0.1 * user * np.eye(6)
+        assert factors == pytest.approx(np.linalg.solve(left, 5 * vectors[:user].sum(axis=0)), abs=1e-6)
