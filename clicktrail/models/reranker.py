@@ -16,7 +16,7 @@ from clicktrail.operators.requests import as_answers, seeds_of
 from clicktrail.operators.sessions import session_sequences
 from clicktrail.operators.similarity import padded_neighbors, visited_items
 from clicktrail.operators.statistics import item_visit_counts
-from clicktrail.partitioning import spread
+from clicktrail.partitioning import as_lookup, spread
 from clicktrail.session import side_by_side
 from clicktrail.sources.scratch import materialize
 from clicktrail.sources.tables import read_stored, write_table
@@ -54,7 +54,12 @@ def _links(clean: DataFrame, catalog: DataFrame, n_neighbors: int) -> DataFrame:
 def _candidates(requests: DataFrame, links: DataFrame) -> DataFrame:
     """Every candidate of every request with its ``FEATURES``; ``place`` rises with the hybrid model's order."""
     seeds = seeds_of(requests.withColumn("length", F.size("item_ids")), "length")
-    votes = spread(seeds.join(links, "item_id"), "query_id")
+    link = F.struct("neighbor_id", "neighbor_rank", "similarity", "likeness", "visit_count")
+    lists = as_lookup(links.groupBy("item_id").agg(F.collect_list(link).alias("links")))
+    # Each seed also votes for itself with the rank 0, which marks it without a join of all candidates.
+    itself = F.col("links")[0].withField("neighbor_id", F.col("item_id")).withField("neighbor_rank", F.lit(0))
+    votes = spread(seeds.join(lists, "item_id"), "query_id", n_rows=seeds.count() * HYBRID_TOP_N)
+    votes = votes.select("query_id", "length", "seed_pos", F.inline(F.concat("links", F.array(itself))))
     recent_similarity = F.col("similarity") / (F.col("length") - F.col("seed_pos"))
     return (
         votes.groupBy("query_id", F.col("neighbor_id").alias("item_id"))
@@ -67,8 +72,9 @@ def _candidates(requests: DataFrame, links: DataFrame) -> DataFrame:
             F.max(recent_similarity).alias("recent_similarity"),
             F.max("likeness").alias("likeness"),
             F.log(F.max("visit_count")).alias("popularity"),
+            F.min("neighbor_rank").alias("best_rank"),
         )
-        .join(seeds.join(links, "item_id", "left_semi"), ["query_id", "item_id"], "left_anti")
+        .where("best_rank > 0")
         .withColumn("place", F.log(F.row_number().over(Window.partitionBy("query_id").orderBy("first_seen"))))
     )
 
