@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.ranking import rank_within, top_k
 from clicktrail.operators.requests import first_unseen
+from clicktrail.partitioning import spread
 from clicktrail.session import side_by_side
 from clicktrail.sources.tables import write_table
 
@@ -124,12 +125,20 @@ def best_matches(requests: DataFrame, profiles: DataFrame, index: LabelIndex, wi
         .where(F.col("score") >= F.col("sure_score"))
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(F.least(depth, "n_items")))))
     )
-    first_label = F.element_at("first_labels", F.array_position("shortlist", F.col("item_id")).cast("int"))
-    scored = (
+
+    def first_label(item: Column) -> Column:
+        return F.element_at("first_labels", F.array_position("shortlist", item).cast("int"))
+
+    offers = (
         opened.join(requests.select("query_id", "item_ids"), "query_id")
         .join(index.label_pages, ["label_set", "page"])
-        .withColumn("item_id", F.explode(first_unseen("shortlist", top_n)))
-        .groupBy("query_id", "item_id", first_label.alias("first_label"))
+        .withColumn("item_id", first_unseen("shortlist", top_n))
+        .select("query_id", "score", "item_id", F.transform("item_id", first_label).alias("first_label"))
+    )
+    scored = (
+        spread(offers, "query_id")
+        .select("query_id", "score", F.inline(F.arrays_zip("item_id", "first_label")))
+        .groupBy("query_id", "item_id", "first_label")
         .agg(F.max("score").alias("score"))
     )
     ranked = top_k(scored, ["query_id"], [F.desc("score"), "first_label", "item_id"], top_n, "rec_rank")

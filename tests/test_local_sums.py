@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.reranker import Reranker
 from clicktrail.session import configured
 from tests.support import physical_plan, requests_table
@@ -24,3 +25,7 @@ def shuffles_by(first_key, table):
 def test_the_candidates_of_the_reranker(site, requests):
     model = Reranker.train(site.clean, site.catalog, n_neighbors=5)
     assert shuffles_by("query_id", model.answer(requests)) == {1}
+
+
+def test_the_offers_of_the_attribute_model(site, requests):
+    assert shuffles_by("query_id", AttributeModel.train(site.clean, site.catalog).recommend(requests)) == {1}
