@@ -6,6 +6,7 @@ import pytest
 
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.reranker import Reranker
+from clicktrail.operators.graph import random_walk_neighbors
 from clicktrail.session import configured
 from tests.support import physical_plan, requests_table
 
@@ -29,3 +30,12 @@ def test_the_candidates_of_the_reranker(site, requests):
 
 def test_the_offers_of_the_attribute_model(site, requests):
     assert shuffles_by("query_id", AttributeModel.train(site.clean, site.catalog).recommend(requests)) == {1}
+
+
+def ring(spark):
+    """Nine items, each with the next two as its neighbours."""
+    return spark.range(18).selectExpr("id % 9 item_id", "(id + 1 + id div 9) % 9 neighbor_id", "0.5D similarity")
+
+
+def test_the_moves_of_random_walks(spark):
+    assert shuffles_by("item_id", random_walk_neighbors(ring(spark))) == {1}
