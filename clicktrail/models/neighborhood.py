@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.requests import as_rows, best_scored, first_unseen, from_shortlists, seeds_of, shortlists
-from clicktrail.partitioning import as_lookup
-from clicktrail.sources.scratch import materialize
+from clicktrail.partitioning import as_lookup, spread
+from clicktrail.sources.scratch import materialize, materialize_all
+
+# The votes of a history of up to so many items are added up in one task, and those of a longer one in many.
+_SHORT_HISTORY = 10_000
 
 
 def by_summed_similarity(
@@ -22,13 +25,23 @@ def by_summed_similarity(
     )
     # Each item also votes for itself with no similarity, which marks it as seen without a second join.
     seen = F.array(F.struct("item_id", F.lit(None).cast("double").alias("similarity")))
-    scores = (
-        histories.join(materialize(lists), "item_id", "left")
-        .select(key, F.inline(F.coalesce(F.concat(seen, "votes"), seen)))
-        .groupBy(key, "item_id")
-        .agg(F.sum("similarity").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("seen"))
-    )
-    return best_scored(scores.where(~F.col("seen")), key, top_n)
+
+    def best(voters: DataFrame) -> DataFrame:
+        scores = (
+            voters.select(key, F.inline(F.coalesce(F.concat(seen, "votes"), seen)))
+            .groupBy(key, "item_id")
+            .agg(F.sum("similarity").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("seen"))
+        )
+        return best_scored(scores.where(~F.col("seen")), key, top_n)
+
+    lists, lengths = materialize_all(lists, histories.groupBy(F.col(key).alias("owner")).count())
+    n_cells, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_votes = n_cells * (1 + (lists.agg(F.max(F.size("votes"))).first()[0] or 0))
+    if longest <= _SHORT_HISTORY:
+        return best(spread(histories.join(lists, "item_id", "left"), key, n_rows=n_votes))
+    is_long = F.col(key).eqNullSafe(F.col("owner")) & (F.col("count") > _SHORT_HISTORY)
+    short, long = (histories.join(lengths, is_long, how).join(lists, "item_id", "left") for how in ("anti", "semi"))
+    return best(spread(short, key, n_rows=n_votes)).union(best(long))
 
 
 def by_next_item(requests: DataFrame, transitions: DataFrame, catalog: DataFrame, top_n: int = 5) -> DataFrame:

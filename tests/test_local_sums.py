@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from clicktrail.models import neighborhood
 from clicktrail.models.attribute import AttributeModel
 from clicktrail.models.reranker import Reranker
 from clicktrail.operators.graph import random_walk_neighbors
@@ -39,3 +40,14 @@ def ring(spark):
 
 def test_the_moves_of_random_walks(spark):
     assert shuffles_by("item_id", random_walk_neighbors(ring(spark))) == {1}
+
+
+def test_the_votes_of_all_but_very_long_histories(spark, monkeypatch):
+    histories = spark.range(5).selectExpr("nullif(id div 3, 0) user_id", "id item_id")
+    tables = histories, "user_id", ring(spark), spark.range(9).toDF("item_id")
+    local = neighborhood.by_summed_similarity(*tables)
+    assert shuffles_by("user_id", local) == {1}
+    monkeypatch.setattr(neighborhood, "_SHORT_HISTORY", 2)
+    expected = {(None, 1, 3, 1.0), (None, 2, 4, 0.5), (1, 1, 5, 1.0), (1, 2, 6, 0.5)}
+    for found in (local.collect(), neighborhood.by_summed_similarity(*tables).collect()):
+        assert len(found) == 4 and set(found) == expected
