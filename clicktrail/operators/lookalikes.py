@@ -3,16 +3,20 @@
 Both searches put each user's items in order of rarity, since a rare item says most about whoever visits it.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.baskets import cosine, most_similar
+from clicktrail.operators.baskets import HOT_BASKETS, PAIR, Baskets, cosine, most_similar, paired
 from clicktrail.operators.overlaps import both_ways
+from clicktrail.operators.pair_blocks import block_pairs
 from clicktrail.operators.ranking import rank_within, top_k
 from clicktrail.partitioning import as_lookup, spread
-from clicktrail.sources.scratch import materialize
+from clicktrail.sources.scratch import materialize, materialize_all
 
 _USERS_PER_BLOCK = 256
+_STRETCH_ITEMS = 64
 
 # Users with up to so many items meet on pairs of them.
 _MAX_PAIRED_SIZE = 32
@@ -27,6 +31,46 @@ def _by_rarity(matrix: DataFrame) -> DataFrame:
     return rank_within(matrix.join(masses, "item_id"), ["user_id"], ["mass", "item_id"], "position")
 
 
+def _meet(one, other, rarest: int, nearby: int):
+    """Whether two places of a stretch are compared, for columns and arrays alike. Borrowed places are negative."""
+
+    def reaches(later, earlier):
+        return (earlier > 0) & (later > earlier) & ((earlier <= rarest) | (later - earlier <= nearby))
+
+    return reaches(one, other) | reaches(one, -other) | reaches(other, one) | reaches(other, -one)
+
+
+def _candidate_items(cells: DataFrame, k: int, rarest: int, nearby: int) -> DataFrame:
+    """Each item's best ``k`` by the users within whom they meet.
+
+    A user's items are cut into stretches of bounded length, each of which borrows the earlier items that it meets.
+    """
+    cells = cells.where(F.col("user_id").isNotNull())
+    cells = cells.withColumn("stretch", F.expr(f"(position - 1) div {_STRETCH_ITEMS}"))
+    before = F.col("stretch") * _STRETCH_ITEMS
+    borrowed = F.array_union(
+        F.sequence(F.lit(1), F.least(before, F.lit(rarest))),
+        F.sequence(F.greatest(before + 1 - nearby, F.lit(1)), before),
+    )
+    openers = cells.where((F.col("stretch") > 0) & (F.col("position") == before + 1))
+    loans = openers.select("user_id", "stretch", F.explode(borrowed).alias("position"))
+    loans = loans.where(F.col("position") <= before).join(cells.drop("stretch"), ["user_id", "position"])
+    members = cells.withColumn("place", F.col("position")).unionByName(loans.withColumn("place", -F.col("position")))
+    members = materialize(members.select(F.xxhash64("user_id", "stretch").alias("basket"), "item_id", "mass", "place"))
+    masses, members = members.select("item_id", "mass").distinct(), members.withColumn("weight", F.lit(1))
+    sizes, hot = materialize_all(
+        members.groupBy("basket").agg(F.count("*").alias("size")), masses.where(F.col("mass") > HOT_BASKETS)
+    )
+    stretches = Baskets(masses, members, None, sizes, hot.drop("mass"), weighted=False)
+
+    meet = partial(_meet, rarest=rarest, nearby=nearby)
+    ends = F.col("item_a").alias("item_id"), F.col("item_b").alias("neighbor_id")
+    met = block_pairs(stretches, k, meet=meet).select(*ends, "dot", cosine().alias("similarity"))
+    hot_pairs = paired(spread(members.where(F.col("mass") > HOT_BASKETS), "basket"))
+    hot_pairs = hot_pairs.where(meet(F.col("place_a"), F.col("place_b"))).groupBy(*PAIR).agg(F.count("*").alias("dot"))
+    return most_similar(met.unionByName(both_ways(hot_pairs)), k)
+
+
 def approximate_neighbors(
     matrix: DataFrame, top_n: int = 10, rarest: int = 8, nearby: int = 4, sketch_size: int = 512
 ) -> DataFrame:
@@ -37,19 +81,6 @@ def approximate_neighbors(
     two audiences, which is exact for audiences of up to ``sketch_size`` users.
     """
     cells = _by_rarity(materialize(matrix)).select("user_id", "position", "item_id", "mass")
-    position = F.col("position")
-    partners = F.array_union(
-        F.sequence(F.lit(1), F.least(position - 1, F.lit(rarest))),
-        F.sequence(F.greatest(position - nearby, F.lit(1)), position - 1),
-    )
-    met = (
-        spread(cells.where(position > 1), "user_id", "position")
-        .select("user_id", F.explode(partners), "item_id", "mass")
-        .toDF("user_id", "position", "item_a", "mass_a")
-        .join(cells.toDF("user_id", "position", "item_b", "mass_b"), ["user_id", "position"])
-        .groupBy("item_a", "item_b", "mass_a", "mass_b")
-        .agg(F.count("*").alias("dot"))
-    )
     sketches = materialize(
         top_k(cells.withColumn("hash", F.xxhash64("user_id")), ["item_id"], ["hash"], sketch_size)
         .groupBy("item_id", "mass")
@@ -59,7 +90,7 @@ def approximate_neighbors(
     sampled_users = F.size(F.array_intersect("sketch_a", "sketch_b"))
     shared = F.least(F.greatest(sampled_users / sampled_share, "dot"), "mass_a", "mass_b")
     measured = (
-        most_similar(both_ways(met), 2 * top_n)
+        _candidate_items(cells, 2 * top_n, rarest, nearby)
         .join(sketches.toDF("item_id", "mass_a", "sketch_a"), "item_id")
         .join(sketches.toDF("neighbor_id", "mass_b", "sketch_b"), "neighbor_id")
         .withColumn("dot", shared)
