@@ -8,6 +8,7 @@ from clicktrail.llm.chat import conversation_digests, prefix_target_examples
 from clicktrail.llm.license_templates import common_templates
 from clicktrail.llm.licenses import scan_licenses
 from clicktrail.llm.line_dedup import dedup_lines
+from clicktrail.llm.queries import documents_without_repeated_lines
 from clicktrail.llm.sharding import shuffle_into_shards
 from tests.llm.corpus import docs_table
 from tests.support import physical_plan, slow_steps
@@ -25,3 +26,10 @@ def test_no_python_runs_on_the_executors_and_no_join_is_a_product(spark, written
     rows = docs_table(spark, ["a"]).selectExpr("*", "'a/b' AS path", "1 AS conv_id", "0 AS turn", "'user' AS role")
     written_plans.append(physical_plan(BUILT_IN_ONLY[name](rows)))
     assert slow_steps(written_plans) == re.findall("Python|Pandas|Arrow|ExistingRDD", "".join(written_plans)) == []
+
+
+def test_the_query_that_removes_repeated_lines_runs_no_python_either(spark, written_plans, folder):
+    docs_table(spark, ["a line", "a line\nanother"]).write.parquet(f"{folder}/documents.parquet")
+    cleaned = documents_without_repeated_lines(spark, folder)
+    assert [row[1:] for row in sorted(cleaned.collect())] == [("a line", 0), ("another", 7)]
+    assert re.findall("Python|Pandas|Arrow", "".join([*written_plans[1:], physical_plan(cleaned)])) == []
