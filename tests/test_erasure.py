@@ -6,7 +6,7 @@ import pytest
 from clicktrail import InputError
 from clicktrail.jobs import erasure
 from clicktrail.jobs.erasure import ErasableModel
-from clicktrail.session import side_by_side
+from clicktrail.session import configured, side_by_side
 from clicktrail.sources import filesystem, scratch
 from tests.support import rows
 
@@ -82,3 +82,14 @@ def test_working_tables_of_other_threads_are_freed_too(spark, new_files):
 
     assert rows(*scratch.keeping_only(spark, compute)) == [(3,)]
     assert users_in(new_files()) == set()
+
+
+def test_stored_visits_are_not_shuffled_to_meet_a_large_user_table(spark, folder, written_plans):
+    visits = spark.range(12).selectExpr("id event_seq", "id % 3 user_id", "id item_id", "id unix_ts")
+    model = ErasableModel.build(visits, folder)
+    written_plans.clear()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        model.erase_departed(spark.range(1, 100_000).toDF("user_id"))
+    [rewrite] = [plan for plan in written_plans if "unix_ts" in plan]
+    assert "hashpartitioning" not in rewrite
+    assert rows(model.state.visits.groupBy("user_id").count()) == [(1, 4), (2, 4)]
