@@ -1,10 +1,13 @@
 """Pairs are added up inside tasks, and neither the blocks nor the hot items show in the results."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicktrail.operators import baskets as basket_limits
 from clicktrail.operators import pair_blocks
 from clicktrail.operators.baskets import split_baskets
+from clicktrail.operators.blocks import fewest_blocks
 from clicktrail.operators.membership import Membership
 from clicktrail.operators.overlaps import narrow_overlaps, nearest
 from clicktrail.operators.similarity_matrix import SimilarityMatrix
@@ -37,3 +40,26 @@ def test_hundreds_of_small_wide_baskets_are_joined_with_no_pair(spark, monkeypat
     listed = sorted((a, b) for a, b in all_pairs(baskets[301:]) if a < b)
     assert rows(matrix.pairs) == [(*pair, pytest.approx(pairs[pair][1]), pair in wide) for pair in listed]
     assert matrix.n_nonzero() == len(pairs) + len(set().union(*baskets))
+
+
+def test_blocks_grow_in_number_with_what_they_must_hold():
+    assert fewest_blocks([], 100, 4) == fewest_blocks([(50, 100)], 100, 4) == 4
+    assert [fewest_blocks([(1, volume)], 100, 1) for volume in (950, 9950)] == [10, 100]
+
+
+def parcel_bytes():
+    """The bytes per pair of members that 3,000 weighted baskets of 20 among 5,000 items take to reach 40 blocks."""
+    draw = np.random.default_rng(0)
+    items = np.concatenate([draw.choice(5000, 20, replace=False) for _ in range(3000)])
+    members = {
+        "basket": np.arange(len(items)) // 20,
+        "item_id": draw.integers(1 << 62, size=5000)[items],
+        "mass": draw.random(5000)[items],
+        "weight": draw.integers(1, 50, len(items)) / 10,
+        "block": (items % 40).astype(np.int64),
+    }
+    return sum(parcel.nbytes for parcel in pair_blocks._parcels([pa.record_batch(members)])) / 20 / len(items)
+
+
+def test_an_item_is_described_once_in_a_parcel():
+    assert parcel_bytes() < 5
