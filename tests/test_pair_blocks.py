@@ -47,7 +47,7 @@ def test_blocks_grow_in_number_with_what_they_must_hold():
     assert [fewest_blocks([(1, volume)], 100, 1) for volume in (950, 9950)] == [10, 100]
 
 
-def parcel_bytes():
+def parcel_bytes(one_way):
     """The bytes per pair of members that 3,000 weighted baskets of 20 among 5,000 items take to reach 40 blocks."""
     draw = np.random.default_rng(0)
     items = np.concatenate([draw.choice(5000, 20, replace=False) for _ in range(3000)])
@@ -58,8 +58,12 @@ def parcel_bytes():
         "weight": draw.integers(1, 50, len(items)) / 10,
         "block": (items % 40).astype(np.int64),
     }
-    return sum(parcel.nbytes for parcel in pair_blocks._parcels([pa.record_batch(members)])) / 20 / len(items)
+    return sum(parcel.nbytes for parcel in pair_blocks._parcels([pa.record_batch(members)], one_way)) / 20 / len(items)
 
 
 def test_an_item_is_described_once_in_a_parcel():
-    assert parcel_bytes() < 5
+    assert parcel_bytes(one_way=False) < 5
+
+
+def test_pairs_that_are_wanted_one_way_need_only_part_of_a_basket():
+    assert parcel_bytes(one_way=True) < 0.75 * parcel_bytes(one_way=False)
