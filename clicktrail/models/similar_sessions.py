@@ -1,4 +1,8 @@
-"""Session-based nearest neighbours (Jannach and Ludewig, 2017): the sessions most like a request vote for items."""
+"""Session-based nearest neighbours (Jannach and Ludewig, 2017): the sessions most like a request vote for items.
+
+Requests are answered inside the blocks of ``session_blocks``. Those that would not fit there, because they meet very
+many sessions or a very long one, are answered by joins. Both ways give the same rows.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,11 +10,15 @@ from pyspark.sql import functions as F
 from clicktrail.operators.baskets import MAX_NARROW
 from clicktrail.operators.ranking import top_k
 from clicktrail.operators.requests import best_scored
-from clicktrail.partitioning import as_lookup, spread
+from clicktrail.operators.session_blocks import answers_in_blocks, list_volume
+from clicktrail.partitioning import spread
 from clicktrail.sources.scratch import materialize
 
 _SESSION = ["user_id", "start_ts", "length"]
 
+# The most ``list_volume`` of all seeds of a request that is answered in a block.
+_REQUEST_VOLUME = 2_000_000
+
 
 def _latest_first() -> list[Column]:
     return [F.desc("start_ts"), F.asc("user_id")]
@@ -20,16 +28,19 @@ def _cosine(shared: Column | str) -> Column:
     return F.sqrt(F.pow(shared, 2) / F.col("length") / F.col("n_seeds"))
 
 
-def _pool(seeds: DataFrame, sessions: DataFrame, recent: int) -> DataFrame:
+def _latest_sessions(sessions: DataFrame, recent: int) -> DataFrame:
+    """The list of the ``recent`` latest ``sessions`` of every ``item_id``."""
+    members = sessions.select(*_SESSION, F.explode("items").alias("item_id"))
+    latest = top_k(members, ["item_id"], _latest_first(), recent)
+    return latest.groupBy("item_id").agg(F.collect_list(F.struct(*_SESSION)).alias("sessions"))
+
+
+def _pool(seeds: DataFrame, lists: DataFrame, recent: int) -> DataFrame:
     """Each request with the ``recent`` latest sessions of each seed, and bounds on the seeds that these hold.
 
     A session holds ``at_least`` the seeds that brought it in. It can hold another only if that one's list is full.
     """
-    latest = as_lookup(
-        top_k(sessions.select(*_SESSION, F.explode("items").alias("item_id")), ["item_id"], _latest_first(), recent)
-        .groupBy("item_id")
-        .agg(F.collect_list(F.struct(*_SESSION)).alias("sessions"), (F.count("*") == recent).alias("full"))
-    )
+    latest = lists.withColumn("full", F.size("sessions") == recent)
     at_most = F.least(F.col("n_full") + F.count_if(~F.col("full")), "length")
     return (
         spread(seeds.join(latest, "item_id"), "query_id")
@@ -85,6 +96,29 @@ def _votes(closest: DataFrame, sessions: DataFrame, top_n: int, max_narrow: int)
     return listed.union(looked_up.select(*vote))
 
 
+def _answers_by_joins(
+    requests: DataFrame, lists: DataFrame, sessions: DataFrame, top_n: int, recent: int, similar: int, max_narrow: int
+) -> DataFrame:
+    seeds = requests.select("query_id", F.size("seeds").alias("n_seeds"), F.explode("seeds").alias("item_id"))
+    closest = _closest(_pool(seeds, lists, recent), requests, sessions, similar)
+    scores = (
+        _votes(closest, sessions, top_n, max_narrow)
+        .join(seeds, ["query_id", "item_id"], "left_anti")
+        .groupBy("query_id", "item_id")
+        .agg(F.sum("similarity").alias("score"))
+    )
+    return best_scored(scores, "query_id", top_n)
+
+
+def _unfit_for_blocks(requests: DataFrame, lists: DataFrame, max_narrow: int) -> DataFrame:
+    """Each ``query_id`` that occurs twice, or whose lists hold too much or a very long session."""
+    sizes = lists.select("item_id", list_volume().alias("volume"), F.array_max("sessions.length").alias("longest"))
+    met = requests.select("query_id", F.explode("seeds").alias("item_id")).join(sizes, "item_id").groupBy("query_id")
+    large = met.agg(((F.sum("volume") > _REQUEST_VOLUME) | (F.max("longest") > max_narrow)).alias("is_unfit"))
+    repeated = requests.groupBy("query_id").agg(F.count("*") > 1)
+    return large.union(repeated).where("is_unfit").select("query_id")
+
+
 def by_similar_sessions(
     requests: DataFrame,
     sequences: DataFrame,
@@ -102,12 +136,11 @@ def by_similar_sessions(
         sequences.select("user_id", "start_ts", F.size("item_ids"), F.sort_array("item_ids")).toDF(*_SESSION, "items")
     )
     requests = requests.select("query_id", F.array_distinct(F.array_compact("item_ids")).alias("seeds"))
-    seeds = requests.select("query_id", F.size("seeds").alias("n_seeds"), F.explode("seeds").alias("item_id"))
-    closest = _closest(_pool(seeds, sessions, recent), requests, sessions, similar)
-    scores = (
-        _votes(closest, sessions, top_n, max_narrow)
-        .join(seeds, ["query_id", "item_id"], "left_anti")
-        .groupBy("query_id", "item_id")
-        .agg(F.sum("similarity").alias("score"))
-    )
-    return best_scored(scores, "query_id", top_n)
+    requests = requests.where(F.col("query_id").isNotNull())
+    lists = materialize(_latest_sessions(sessions, recent))
+    unfit = materialize(_unfit_for_blocks(requests, lists, max_narrow))
+    if unfit.isEmpty():
+        return answers_in_blocks(requests, lists, sessions, top_n, similar)
+    usual, others = (requests.join(unfit, "query_id", how) for how in ("left_anti", "left_semi"))
+    joined = _answers_by_joins(others, lists, sessions, top_n, recent, similar, max_narrow)
+    return answers_in_blocks(usual, lists, sessions, top_n, similar).unionByName(joined)
