@@ -1,4 +1,5 @@
 import itertools
+import re
 
 import pytest
 
@@ -7,7 +8,7 @@ from clicktrail.llm.line_dedup import LineSimilarity, dedup_lines
 from clicktrail.llm.queries import documents_without_repeated_lines
 from clicktrail.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, docs_table, jaccard, lowest_connected, prose, reworded, with_clashing_columns
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 RULE = LineSimilarity()
 WHITE_SPACE = " \t\r\x0b\x0c"
@@ -121,3 +122,9 @@ def test_the_query_counts_the_removed_bytes(spark, folder):
 
 def test_no_documents_give_no_rows(spark, similarity):
     assert dedup_lines(docs_table(spark, []), similarity).count() == 0
+
+
+def test_band_keys_scatter_their_groups_and_need_no_lambda_for_full_lines(spark):
+    plan = physical_plan(RULE.band_keys(spark.range(3).selectExpr("id AS line_id", "sha2(string(id), 512) AS line")))
+    assert re.search(r"HashAggregate\(keys=\[\w+#\w+, line_id#", plan)
+    assert re.search(rf"WHEN \(n_bins#\w+ = {RULE.bands}\) THEN array\(xxhash64", plan)
