@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.errors import InputError
@@ -77,16 +78,21 @@ class HybridModel:
 
         Each seed contributes the first ``top_n`` of its list, so a model with shorter lists refuses to answer.
         """
-        if top_n > self.list_length:
-            raise InputError(f"the model has lists of {self.list_length} items; train it for top_n={top_n} or more")
-        in_seed_order = F.flatten(ordered_list(F.slice("neighbor_ids", 1, top_n), "seed_pos"))
-        unseen = F.array_except(in_seed_order, F.collect_list("item_id"))
-        return (
-            seeds_of(requests)
-            .join(self.lists, "item_id")
-            .groupBy("query_id")
-            .agg(F.slice(unseen, 1, top_n).alias("recommended"))
-        )
+        return self.answer_lengths(requests, [top_n]).select("query_id", F.col("answers")[0].alias("recommended"))
+
+    def answer_lengths(self, requests: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        """As ``answer``, with the array ``answers``: one for each of ``lengths``. The seeds fetch their lists once."""
+        longest = max(lengths)
+        if longest > self.list_length:
+            raise InputError(f"the model has lists of {self.list_length} items; train it for top_n={longest} or more")
+        lists = ordered_list(F.slice("neighbor_ids", 1, longest), "seed_pos")
+
+        def of_length(top_n: int) -> Column:
+            heads = lists if top_n == longest else F.transform(lists, lambda ids: F.slice(ids, 1, top_n))
+            return F.slice(F.array_except(F.flatten(heads), F.collect_list("item_id")), 1, top_n)
+
+        answers = F.array(*map(of_length, lengths)).alias("answers")
+        return seeds_of(requests).join(self.lists, "item_id").groupBy("query_id").agg(answers)
 
     def recommend(self, requests: DataFrame, top_n: int = HYBRID_TOP_N) -> DataFrame:
         """The answers as rows of ``query_id``, ``rec_rank`` and ``item_id``."""
