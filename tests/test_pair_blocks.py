@@ -7,7 +7,7 @@ import pytest
 from clicktrail.operators import baskets as basket_limits
 from clicktrail.operators import pair_blocks
 from clicktrail.operators.baskets import split_baskets
-from clicktrail.operators.blocks import fewest_blocks
+from clicktrail.operators.blocks import fewest_blocks, packed, unpacked
 from clicktrail.operators.membership import Membership
 from clicktrail.operators.overlaps import narrow_overlaps, nearest
 from clicktrail.operators.similarity_matrix import SimilarityMatrix
@@ -67,3 +67,12 @@ def test_an_item_is_described_once_in_a_parcel():
 
 def test_pairs_that_are_wanted_one_way_need_only_part_of_a_basket():
     assert parcel_bytes(one_way=True) < 0.75 * parcel_bytes(one_way=False)
+
+
+def test_rising_ids_are_packed_as_their_gaps():
+    ids = np.append(np.random.default_rng(0).integers(1, 200, 20_000).cumsum(), [2**63 - 1, -(2**63), 5])
+    table = pa.table({"long": ids, "int": ids.astype(np.int32), "null": pa.nulls(len(ids), pa.int64())})
+    table = table.append_column("text", [["a"] * len(ids)])
+    parcel = packed(table, rising=table.column_names)
+    assert unpacked(pa.scalar(parcel)) == table
+    assert len(parcel) < 0.85 * len(packed(table))
