@@ -47,7 +47,7 @@ def test_blocks_grow_in_number_with_what_they_must_hold():
     assert [fewest_blocks([(1, volume)], 100, 1) for volume in (950, 9950)] == [10, 100]
 
 
-def parcel_bytes(one_way):
+def parcel_bytes(one_way, **options):
     """The bytes per pair of members that 3,000 weighted baskets of 20 among 5,000 items take to reach 40 blocks."""
     draw = np.random.default_rng(0)
     items = np.concatenate([draw.choice(5000, 20, replace=False) for _ in range(3000)])
@@ -58,7 +58,8 @@ def parcel_bytes(one_way):
         "weight": draw.integers(1, 50, len(items)) / 10,
         "block": (items % 40).astype(np.int64),
     }
-    return sum(parcel.nbytes for parcel in pair_blocks._parcels([pa.record_batch(members)], one_way)) / 20 / len(items)
+    parcels = pair_blocks._parcels([pa.record_batch(members)], one_way, **options)
+    return sum(parcel.nbytes for parcel in parcels) / 20 / len(items)
 
 
 def test_an_item_is_described_once_in_a_parcel():
@@ -76,3 +77,20 @@ def test_rising_ids_are_packed_as_their_gaps():
     parcel = packed(table, rising=table.column_names)
     assert unpacked(pa.scalar(parcel)) == table
     assert len(parcel) < 0.85 * len(packed(table))
+
+
+def test_a_block_gets_exact_masses_only_of_its_own_items():
+    assert parcel_bytes(one_way=False, coarse=True) < 0.85 * parcel_bytes(one_way=False)
+
+
+def test_masses_that_are_too_close_for_a_block_are_told_apart_afterwards(spark):
+    """Item 0 has the same overlap with all others, and those with the highest ids are lighter by a hair."""
+    baskets = [dict.fromkeys(range(41), 1.0), *({item: 1 - item / 1e6} for item in range(1, 41))]
+    lists = nearest(split_baskets(members_table(spark, baskets, True)), 3, 12)
+    assert rows(lists.where("item_id = 0"), "neighbor_rank", "neighbor_id") == [(1, 40), (2, 39), (3, 38)]
+    assert_are_nearest(lists, baskets, 3)
+
+
+def test_the_items_of_a_lone_basket_leave_no_pair_in_doubt(spark):
+    split = split_baskets(members_table(spark, [dict.fromkeys(range(200), 0.3)], True))
+    assert pair_blocks.block_pairs(split, 3, 12).count() == 600
