@@ -94,3 +94,13 @@ def test_masses_that_are_too_close_for_a_block_are_told_apart_afterwards(spark):
 def test_the_items_of_a_lone_basket_leave_no_pair_in_doubt(spark):
     split = split_baskets(members_table(spark, [dict.fromkeys(range(200), 0.3)], True))
     assert pair_blocks.block_pairs(split, 3, 12).count() == 600
+
+
+def test_a_few_rare_weights_do_not_lengthen_the_codes_of_all():
+    draw, places = np.random.default_rng(0), np.arange(100_000)
+    weights = np.where(places % 50 == 0, draw.integers(600, size=len(places)) / 7, draw.geometric(0.05, len(places)))
+    members = {"basket": places, "item_id": places * 0, "mass": places * 0.0, "weight": weights, "block": places * 0}
+    [parcel] = pair_blocks._parcels([pa.record_batch(members)], one_way=False)
+    assert parcel.nbytes / len(places) < 0.9
+    arrived = unpacked(parcel["members"][0])
+    assert arrived["rare_weight"].fill_null(arrived["weight"]).to_pylist() == weights.tolist()
