@@ -128,3 +128,17 @@ def test_band_keys_scatter_their_groups_and_need_no_lambda_for_full_lines(spark)
     plan = physical_plan(RULE.band_keys(spark.range(3).selectExpr("id AS line_id", "sha2(string(id), 512) AS line")))
     assert re.search(r"HashAggregate\(keys=\[\w+#\w+, line_id#", plan)
     assert re.search(rf"WHEN \(n_bins#\w+ = {RULE.bands}\) THEN array\(xxhash64", plan)
+
+
+def test_a_row_updates_only_the_aggregates_of_its_own_bin_or_word(spark):
+    lines = spark.range(3).selectExpr("id AS line_id", "sha2(string(id), 512) AS line")
+    assert "FILTER (WHERE (bin#" in physical_plan(RULE.band_keys(lines))
+    assert "FILTER (WHERE (word#" in physical_plan(RULE.outlines(lines))
+    [(_, size, *words, _)] = rows(RULE.outlines(literal_table(spark, [(0, "short")], "line_id long, line string")))
+    assert size == sum((word % 2**64).bit_count() for word in words) == 1
+
+
+def test_repeated_shingles_make_no_link(spark):
+    texts = [prose(12, 0), " ".join([prose(12, 0)[:20]] * 30), prose(12, 0) + "!"]
+    lines = literal_table(spark, enumerate(texts), "line_id long, line string")
+    assert rows(RULE.verify(literal_table(spark, [(0, 1), (0, 2)], "a long, b long"), lines)) == [(0, 2)]
