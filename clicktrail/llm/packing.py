@@ -3,6 +3,7 @@
 The choices of best-two-fit (Friesen and Langston, 1991) depend only on how many pieces there are of each length. They
 are therefore made on that histogram, whose size the capacity bounds, as patterns with a number of repeats. Spark
 numbers the pieces of each length and joins them to their places, so the whole corpus is packed as one instance.
+Token ids take no part in that: they are joined to the placed pieces at the end, in one shuffle and without a sort.
 """
 
 import bisect
@@ -120,13 +121,13 @@ def pack_documents(
     cut = functools.partial(_cut, capacity=capacity, end_id=end_id, with_ids=with_ids)
     fields = _PIECE_FIELDS + (", ids array<int>" if with_ids else "")
     of_text = over_tokens(spark, tokenizer, cut, f"array<struct<{fields}>>")
-    pieces = materialize(docs.select("doc_id", F.inline(of_text)))
+    # A ``doc_id`` may repeat or be null, so a piece needs a key of its own to find its ids again.
+    pieces = materialize(docs.select("doc_id", F.inline(of_text)).withColumn("key", F.monotonically_increasing_id()))
 
     rows = list(_places(dict(pieces.groupBy("length").count().collect()), capacity))
     places = literal_table(spark, rows, _PLACES_SCHEMA)
-    ranked = rank_within(pieces, ["length"], ["doc_id", "piece", "ids_crc32"])
-    release(pieces)
-    return (
+    ranked = rank_within(pieces.drop("ids"), ["length"], ["doc_id", "piece", "ids_crc32"])
+    placed = (
         ranked.join(F.broadcast(places) if len(rows) <= _MAX_BROADCAST_PLACES else places, "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
@@ -137,9 +138,13 @@ def pack_documents(
             "ids_crc32",
             "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-            *(["ids"] if with_ids else []),
+            "key",
         )
     )
+    if with_ids:
+        return placed.hint("shuffle_hash").join(pieces.select("key", "ids"), "key").drop("key")
+    release(pieces)
+    return placed.drop("key")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

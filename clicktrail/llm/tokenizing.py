@@ -22,9 +22,12 @@ from clicktrail.llm.texts import as_lists, over_texts
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _REMEMBERED_BYTES = 48 << 20
-_SLICE_BYTES = 8 << 20
+_CHUNK_BYTES = 1 << 18
 _FRAGMENTS_PER_CALL = 4096
 
+# Every slice scans all remembered fragments, so smaller ones cost time, and larger ones memory.
+_SLICE_BYTES = 4 << 20
+
 # Every kind of cut, next to the characters whose treatment differs between tokenizers.
 _PROBE = (
     "It's a test, isn't it?  Yes.\n\n  x = 12.50; y\t\r\nend.\n"
@@ -77,6 +80,14 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return fragments, np.searchsorted(cuts, offsets)
 
 
+def _appended(stored: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """``stored`` followed by ``more``. Only a short last chunk is copied, so the whole is never held twice."""
+    chunks = stored.chunks
+    if chunks and chunks[-1].nbytes < _CHUNK_BYTES:
+        more = pa.concat_arrays([chunks.pop(), more])
+    return pa.chunked_array([*chunks, more])
+
+
 class Encoder:
     """A tokenizer with a bounded memory of the fragments that it has encoded."""
 
@@ -84,8 +95,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = pa.array([], pa.string())
-        self._known_ids = self._encode_each(self._known)
+        self._known = pa.chunked_array([], pa.string())
+        self._known_ids = pa.chunked_array([], pa.list_(pa.uint32()))
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" ".join([_PROBE, *special, _PROBE])])
         self.by_fragments = self._encode_by_fragments(probe).equals(self._encode_each(probe))
@@ -114,13 +125,14 @@ class Encoder:
             half = len(self._known) // 2
             self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         asked = pc.index_in(self._known, fragments)
+        found_ids = self._known_ids.filter(asked.is_valid())
         places = np.full(len(fragments), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        places[asked.drop_null().to_numpy()] = np.arange(len(found_ids))
         new = fragments.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
-        return self._known_ids.take(places)
+        places[places < 0] = len(found_ids) + np.arange(len(new))
+        new_ids = self._encode_each(new)
+        self._known, self._known_ids = _appended(self._known, new), _appended(self._known_ids, new_ids)
+        return pa.concat_arrays([*found_ids.chunks, new_ids]).take(places)
 
 
 @functools.lru_cache(maxsize=1)

@@ -1,5 +1,6 @@
 import itertools
 import math
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -9,14 +10,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from clicktrail.llm import tokenizing
 from clicktrail.llm.packing import assemble_sequences, best_two_fit, pack_documents
 from clicktrail.llm.queries import TOKENIZER, packed_pieces
-from clicktrail.llm.tokenizing import Encoder, tokenizer_file
+from clicktrail.llm.texts import over_texts
+from clicktrail.llm.tokenizing import Encoder, over_tokens, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, docs_table, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 PARTS = [*"aZ1 \n\t\r.,'!\x1c\x85\u00a0\u2003\u3000\u0301éΣß世😀", "  ", "'s", "word", "<|endoftext|>"]
 
@@ -46,6 +49,33 @@ def test_forgetting_fragments_changes_no_id(tokenizers, monkeypatch):
         assert encoder.encode(pa.array([prose(300, seed)])).to_pylist() == plain_ids(tokenizer, [prose(300, seed)])
 
 
+def test_a_new_word_is_remembered_without_a_copy_of_all_others():
+    path, pool = tokenizer_file(TOKENIZER), pa.default_memory_pool()
+    encoder, empty = Encoder(Path(path).read_text(encoding="utf-8")), pool.bytes_allocated()
+    for seed in range(20):
+        encoder.encode(pa.array([prose(20_000, seed)]))
+    texts = [prose(10, seed) for seed in range(21)]
+    remembered, before = pool.bytes_allocated() - empty, pool.total_bytes_allocated()
+    assert encoder.encode(pa.array(texts)).to_pylist() == plain_ids(Tokenizer.from_file(path), texts)
+    assert pool.total_bytes_allocated() - before < remembered / 2
+
+
+@pytest.fixture
+def large_partition(spark):
+    """12 MB in one partition, as texts of 10 kB."""
+    return spark.range(1200, numPartitions=1).selectExpr("rpad(string(id), 10000, ' word') AS text")
+
+
+def test_a_worker_receives_a_large_partition_in_small_batches(spark, large_partition):
+    held = over_texts(spark, lambda texts: pa.array([texts.get_total_buffer_size()] * len(texts)), "long")
+    assert large_partition.select(F.max(held)).first()[0] < 5_000_000
+
+
+def test_a_worker_tokenizes_about_four_megabytes_at_once(spark, large_partition):
+    n_texts = over_tokens(spark, tokenizer_file(TOKENIZER), lambda ids: pa.array([len(ids)] * len(ids)), "long")
+    assert large_partition.select(F.max(n_texts)).first()[0] <= 420
+
+
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
@@ -106,6 +136,17 @@ def test_every_row_comes_back_from_the_sequences(spark):
     assert max(map(len, sequences.values())) == 64
 
 
+def test_token_ids_are_stored_once_and_never_sorted(spark, written_plans):
+    docs = docs_table(spark, [(1, prose(90, 1)), (1, prose(90, 1)), (1, prose(90, 2)), (None, "a"), (None, "b")])
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER), capacity=64, with_ids=True)
+    storing = [plan for plan in written_plans if re.search(r"\bids#", plan)]
+    assert len(storing) == 1
+    assert re.findall("Sort|Exchange", storing[0].split("ArrowEvalPython")[0]) == []
+    assert re.search(r"Sort|\w+Join", physical_plan(pieces))[0] == "ShuffledHashJoin"
+    assert rows(pieces.drop("ids")) == rows(pack_documents(docs, tokenizer_file(TOKENIZER), capacity=64))
+    assert all(zlib.crc32(np.array(ids, "<u4")) == checksum for ids, checksum in rows(pieces, "ids", "ids_crc32"))
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(docs_table(spark, []), tokenizer_file(TOKENIZER)).count() == 0
 
